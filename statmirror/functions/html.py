@@ -12,7 +12,7 @@ import html.entities
 import re
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from statmirror.tasks import ship_package
@@ -48,7 +48,7 @@ def attribute_value(attribute: Column) -> Column:
 
 def decode_entities(value: Column) -> Column:
     """Decode ``&amp;``, ``&#46;`` and the like once. Only values with ``&`` are sent to Python."""
-    ship_package()
+    ship_package(SparkSession.active())
     decode = F.arrow_udf(_decode_batch, "string")
     return F.coalesce(decode(F.when(value.contains("&"), value)), value)
 

@@ -75,12 +75,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         return F.nullif(trim_space(cell(name)), F.lit(""))
 
     reason = F.when(~is_accepted, layout["verdict"]).when(
-        F.size(cells) > layout["width"], "overlong_line"
+        F.array_size(cells) > layout["width"], "overlong_line"
     )
     kind = F.when(reason.isNotNull(), "rejected").when(is_header, "header").otherwise("row")
     return (
         lines.where(is_header | (is_accepted & has_text(F.col("line"))))
-        .withColumn("cells", F.split("line", "\t"))
+        .withColumn("cells", F.when(~is_header, F.split("line", "\t")))
         .withColumns(
             {
                 "kind": kind,
@@ -90,7 +90,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
                 "period": text("period"),
                 "value": parse_value(cell("value")),
                 "footnote_codes": text("footnote_codes"),
-                "is_short": F.size(cells) < layout["width"],
+                "is_short": F.array_size(cells) < layout["width"],
                 "has_value_text": has_text(cell("value")),
                 "line": F.when(reason.isNotNull(), F.col("line")),
             }

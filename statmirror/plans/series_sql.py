@@ -35,10 +35,12 @@ YEARLY_TOTALS = f"""
 
 BEST_COMPLETE_YEAR = f"""
     WITH calendars AS (
-        SELECT series_id, year, period[1] AS calendar, sum(value) AS total
+        SELECT series_id, year, period[1] AS calendar, sum(value) AS total, count(*) AS n
         FROM {PERIOD_VALUES} WHERE regexp_full_match(period, 'Q0[1-4]|M0[1-9]|M1[0-2]|A01')
-        GROUP BY ALL HAVING count(*) = CASE calendar WHEN 'Q' THEN 4 WHEN 'M' THEN 12 ELSE 1 END),
-    years AS (SELECT series_id, year, arg_max(total, calendar) AS total FROM calendars GROUP BY ALL)
+        GROUP BY ALL),
+    years AS (
+        SELECT series_id, year, arg_max(total, calendar) AS total FROM calendars
+        WHERE n = CASE calendar WHEN 'Q' THEN 4 WHEN 'M' THEN 12 ELSE 1 END GROUP BY ALL)
     SELECT series_id, first(year ORDER BY total DESC, year) AS year, max(total)::DOUBLE AS value,
            count(*) AS complete_years
     FROM years GROUP BY series_id"""

@@ -51,7 +51,8 @@ def read_whole_files(spark: SparkSession, path: str, max_bytes: int | None = Non
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     if max_bytes is not None:
         files = files.where(F.col("length") <= max_bytes)
-    return stack(files.select("path", F.col("content").cast("string")), _empty_files(spark, path))
+    files = files.select(F.col("_metadata.file_path").alias("path"), F.col("content").cast("string"))
+    return stack(files, _empty_files(spark, path))
 
 
 def read_series_lines(

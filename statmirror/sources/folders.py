@@ -28,13 +28,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(child.getPath().getName() for child in file_system.listStatus(location))
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as an absolute URI with its scheme."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def open_for_tasks(spark: SparkSession, path: str) -> tuple[arrow_fs.FileSystem, str]:
     """The same place as a file system and a path that Python tasks can use."""
-    file_system, location = _resolve(spark, path)
-    uri = file_system.makeQualified(location).toUri()
-    if uri.getScheme() == "file":
-        return arrow_fs.LocalFileSystem(), uri.getPath()
-    return arrow_fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri.toASCIIString()))
+    return arrow_fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", qualified(spark, path)))
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -37,7 +37,7 @@ def list_files(
     The columns are ``path``, ``size_bytes`` and ``version``, the time of the last write in
     nanoseconds. A small tree takes one pass; a large one is spread wider with each further pass.
     """
-    ship_package()
+    ship_package(starts.sparkSession)
     tasks = starts.sparkSession.sparkContext.defaultParallelism
     explore = partial(_explore, file_system, budget)
     passes, pending = [], starts

@@ -15,7 +15,7 @@ from statmirror.scratch import materialize
 from statmirror.sources import folders
 from statmirror.sources.bucket import ENCODED_FOLDER, ENCODED_SUFFIX, OBJECTS_FOLDER, Bucket
 from statmirror.sources.listing import list_files
-from statmirror.sources.tables import empty_table
+from statmirror.sources.tables import empty_table, stream_folder
 from statmirror.tasks import call_per_row
 
 # The longest beginning of a prefix that is sure to be a folder path: short names, no dot segments.
@@ -36,7 +36,6 @@ class ObjectStore:
         self.spark = spark
         self.folder = folder
         self.objects_folder = f"{folder}/{OBJECTS_FOLDER}"
-        self.events_folder = f"{folder}/events"
         self.bucket = Bucket(*folders.open_for_tasks(spark, folder))
 
     def put(self, objects: DataFrame) -> None:
@@ -116,6 +115,11 @@ class ObjectStore:
         )
         self._append("events", events)
 
+    def events(self) -> DataFrame:
+        """The stream of this store's announcements, from the first one on."""
+        self.bucket.file_system.create_dir(f"{self.bucket.root}/events")
+        return stream_folder(self.spark, f"{self.folder}/events", "store_events")
+
     def _files(self, owners: DataFrame | None) -> DataFrame:
         """The files that can hold the owners' objects, deleted ones included."""
         plain, encoded = (f"{self.bucket.root}/{name}/" for name in (OBJECTS_FOLDER, ENCODED_FOLDER))

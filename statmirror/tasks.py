@@ -2,24 +2,47 @@
 
 from __future__ import annotations
 
+import io
+import weakref
+import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark import SparkContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-import statmirror
+from statmirror.scratch import scratch_folder
+from statmirror.sources.folders import open_for_tasks, qualified
 
 # Results are handed back once they hold this many bytes, so that large bodies do not pile up.
 FLUSH_BYTES = 32 * 1024 * 1024
 
+_SHIPPED_TO: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
-def ship_package() -> None:
-    """Send this package's functions along with each task, so executors need not install it."""
-    cloudpickle.register_pickle_by_value(statmirror)
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on the executors, so that they need not install it."""
+    package = Path(__file__).parent
+    # A package that is no folder was imported from an archive, which --py-files has shipped.
+    if spark.sparkContext in _SHIPPED_TO or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+
+    folder = scratch_folder(spark, package.name)
+    name = f"{Path(folder).name}.zip"
+    file_system, path = open_for_tasks(spark, folder)
+    file_system.create_dir(path)
+    with file_system.open_output_stream(f"{path}/{name}") as output:
+        output.write(content.getvalue())
+    spark.sparkContext.addPyFile(qualified(spark, f"{folder}/{name}"))
+    _SHIPPED_TO.add(spark.sparkContext)
 
 
 def call_per_row(
@@ -34,7 +57,7 @@ def call_per_row(
     ``adds`` declares those columns; any that a call leaves out are null. Columns in ``drops``
     are not sent back. Spark may run a task twice, so a call must be safe to repeat.
     """
-    ship_package()
+    ship_package(rows.sparkSession)
     added = StructType.fromDDL(adds)
     added_arrow = to_arrow_schema(added)
     kept = [name for name in rows.columns if name not in drops]
