@@ -18,7 +18,9 @@ VALUE_TYPE = "decimal(15,3)"
 
 def parse_year(cell: Column) -> Column:
     """A possibly padded four-digit year as an integer; null for anything else."""
-    return trimmed_match(cell, FOUR_DIGIT_YEAR).cast("int")
+    # Four bytes that read as 1000 or more can only be four digits, which spares most cells a match.
+    bare = F.when(F.octet_length(cell) == 4, cell).try_cast("int")
+    return F.when(bare >= 1000, bare).otherwise(trimmed_match(cell, FOUR_DIGIT_YEAR).cast("int"))
 
 
 def parse_value(cell: Column) -> Column:
@@ -45,6 +47,19 @@ def ratio(dividend: Column, divisor: Column) -> Column:
     return F.try_divide(dividend.cast("double"), divisor.cast("double"))
 
 
+def varies(number: Column) -> Column:
+    """An aggregate: whether a group has two different values."""
+    return F.min(number) < F.max(number)
+
+
+def sample_stddev(number: Column) -> Column:
+    """An aggregate: the standard deviation with divisor n - 1, null for fewer than two values.
+
+    Equal values give exactly 0, where merging partial results would leave a trace of noise.
+    """
+    return F.when(varies(number), F.stddev_samp(number)).when(F.count(number) > 1, 0.0)
+
+
 def floor_to(number: Column, step: int) -> Column:
     """The greatest multiple of ``step`` that is not above a whole number."""
     return number - F.pmod(number, F.lit(step))

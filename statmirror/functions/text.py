@@ -19,7 +19,8 @@ def trim_space(text: Column) -> Column:
     printable ASCII on both sides once their plain spaces are gone.
     """
     trimmed = F.trim(text)
-    is_done = trimmed.between("!", "~") & F.substring(trimmed, -1, 1).between("!", "~")
+    last_byte = F.substring(trimmed.cast("binary"), -1, 1)
+    is_done = trimmed.between("!", "~") & last_byte.between(F.lit(b"!"), F.lit(b"~"))
     return F.when(is_done, trimmed).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
@@ -32,7 +33,8 @@ def trimmed_match(text: Column, pattern: str) -> Column:
 
 def has_text(text: Column) -> Column:
     """Whether the cell holds anything but white space. False for null."""
-    return F.coalesce(text.rlike(f"[^{WHITE_SPACE}]"), F.lit(False))
+    starts_printable = F.ltrim(text).between("!", "~")
+    return text.isNotNull() & (starts_printable | (F.ltrim(text, F.lit(WHITE_SPACE)) != ""))
 
 
 def column_name(header: Column) -> Column:

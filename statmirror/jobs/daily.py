@@ -12,10 +12,12 @@ from statmirror.jobs.reports import DEFAULT_SETTINGS, Reports, ReportSettings, b
 from statmirror.operators.documents import flatten_records, valid_documents
 from statmirror.operators.relational import project, stack
 from statmirror.operators.series_files import file_verdict, loaded_rows, parse_lines, split_lines
+from statmirror.operators.skew import Lookup, join_lookup
 from statmirror.scratch import materialize
 from statmirror.sources.hosts import Hosts
 from statmirror.sources.manifest import Manifest
 from statmirror.sources.store import ObjectStore
+from statmirror.tasks import together
 
 STAGES = ["mirror", "landing", "reports"]
 
@@ -45,23 +47,31 @@ def daily_run(
     _, landings = mirror_and_land(roots, manifest, store, hosts, out)
     landed = landings.where(F.col("outcome") == "landed")
 
-    inputs = _usable_inputs(roots.join(landed, "root_id", "semi"), store)
-    series = loaded_rows(parse_lines(split_lines(inputs.drop("records"))), "root_id")
-    records = flatten_records(inputs.drop("content"), keep_empty=True)
-    reports = build_reports(series, records, settings, by=["root_id"]).publish(out)
-    return _summarize([roots, landings, landed, inputs], reports)
+    usable, files, documents = _report_inputs(roots.join(landed, "root_id", "semi"), store)
+    series = loaded_rows(parse_lines(split_lines(files)), "root_id")
+    records = flatten_records(documents, keep_empty=True)
+    reports = build_reports(materialize(series, "series"), records, settings, by=["root_id"])
+    return _summarize([roots, landings, landed, usable], reports.publish(out))
 
 
-def _usable_inputs(roots: DataFrame, store: ObjectStore) -> DataFrame:
-    """Each root's series file and population records as stored, if both can be used."""
+def _report_inputs(roots: DataFrame, store: ObjectStore) -> list[DataFrame]:
+    """The roots whose stored series file and document can both be used, and those two inputs."""
+    text = decode_strictly(F.col("content"))
 
-    def stored_text(key: str, name: str) -> DataFrame:
-        objects = store.read(project(roots, "root_id", object_key=key))
-        return objects.select("root_id", decode_strictly(F.col("content")).alias(name))
+    def read_files() -> DataFrame:
+        pieces = store.read_in_pieces(project(roots, "root_id", object_key="series_key"))
+        pieces = pieces.select("root_id", text.alias("content"))
+        return materialize(pieces.withColumn("verdict", file_verdict(F.col("content"))), "files")
 
-    files = stored_text("series_key", "content").where(file_verdict(F.col("content")) == "ok")
-    documents = valid_documents(stored_text("landing_key", "body"))
-    return materialize(files.join(documents, "root_id"), "report-inputs")
+    def read_documents() -> DataFrame:
+        objects = store.read(project(roots, "root_id", object_key="landing_key"))
+        return materialize(valid_documents(objects.select("root_id", text.alias("body"))), "documents")
+
+    files, documents = together(roots.sparkSession, read_files, read_documents)
+    accepted = files.groupBy("root_id").agg(F.every(F.col("verdict") == "ok").alias("is_accepted"))
+    usable = Lookup.measure(accepted.where("is_accepted").join(documents, "root_id", "semi"))
+    inputs = [join_lookup(rows, usable, ["root_id"], "semi") for rows in (files, documents)]
+    return [usable.rows, *inputs]
 
 
 def _summarize(survivors: list[DataFrame], reports: Reports) -> DataFrame:

@@ -19,6 +19,7 @@ from statmirror.sources.hosts import Hosts
 from statmirror.sources.manifest import Manifest
 from statmirror.sources.store import ObjectStore
 from statmirror.sources.versioned import report_problems
+from statmirror.tasks import together
 
 LOCKED_ERROR = "The object is locked"
 
@@ -65,9 +66,12 @@ def transfer(roots: DataFrame, known: DataFrame, store: ObjectStore, hosts: Host
     plan = plan_cycle(walk, known, store, hosts)
     label = F.col("label")
 
-    store.delete(_keys_to_delete(plan, known))
     needs_copy = label.isin("new", "changed")
-    copies = hosts.download(plan.where(needs_copy).drop("error"), store)
+    copies, _ = together(
+        roots.sparkSession,
+        lambda: hosts.download(plan.where(needs_copy).drop("error"), store),
+        lambda: store.delete(_keys_to_delete(plan, known)),
+    )
 
     is_copied = F.col("result") == "landed"
     outcome = (

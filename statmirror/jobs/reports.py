@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ from statmirror.scratch import materialize
 from statmirror.sources.files import read_series_lines, read_whole_files
 from statmirror.sources.tables import empty_table
 from statmirror.sources.versioned import CsvReport, report_problems, write_csv_report
+from statmirror.tasks import together
 
 REPORT_SCHEMAS = {
     "best_year": "series_id string, year int, value double",
@@ -54,7 +56,8 @@ class Reports(NamedTuple):
     def publish(self, out: str) -> Reports:
         """Replace the CSV reports under ``out`` and return them as read back."""
         named = self._asdict().items()
-        return Reports(*(write_csv_report(rows, f"{out}/{name}") for name, rows in named))
+        writes = [partial(write_csv_report, rows, f"{out}/{name}") for name, rows in named]
+        return Reports(*together(self.best_year.sparkSession, *writes))
 
     def as_one_table(self) -> DataFrame:
         """The rows of all three, told apart by the column ``report``."""
@@ -83,14 +86,17 @@ def refresh_reports(
 
     Rejected files, overlong lines and invalid documents are listed in ``out/rejected``.
     """
-    parsed = materialize(parse_lines(lines), "series")
-    documents = materialize(parse_documents(documents).select("path", "records"), "population")
-    invalid = documents.where(F.isnull("records")).select(
+    parsed, population = together(
+        lines.sparkSession,
+        lambda: materialize(parse_lines(lines), "series"),
+        lambda: materialize(parse_documents(documents).select("path", "records"), "population"),
+    )
+    invalid = population.where(F.isnull("records")).select(
         "path", F.lit("invalid_document").alias("reason")
     )
     rejected = stack(rejected_lines(parsed, "path"), invalid)
     report_problems(rejected, f"{out}/rejected", "Files and lines left out of the reports")
-    return build_reports(loaded_rows(parsed), flatten_records(documents), settings).publish(out)
+    return build_reports(loaded_rows(parsed), flatten_records(population), settings).publish(out)
 
 
 def build_reports(

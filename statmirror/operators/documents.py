@@ -126,7 +126,8 @@ def _typed_record(record: Column) -> Column:
 
 
 def _text_member(member: Column) -> Column:
-    return F.when(F.schema_of_variant(member) == "STRING", trim_space(member.cast("string")))
+    text = F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
+    return evaluate_once(text, trim_space)
 
 
 def _count_member(member: Column) -> Column:

@@ -7,10 +7,9 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statmirror.operators.series import ANNUAL_AVERAGES
-from statmirror.operators.skew import join_lookup
+from statmirror.operators.series import period_values
+from statmirror.operators.skew import Lookup, join_lookup
 from statmirror.operators.sync_log import is_outcome, unique_entries
-from statmirror.scratch import materialize
 
 # Limits for how alike the runs of one file are taken to be. At 0 a file's own history would be
 # ignored, and at 1 a single run would settle its probability.
@@ -36,51 +35,38 @@ def forecast_series(current: DataFrame, year: int) -> DataFrame:
     """
     series = Window.partitionBy("series_id")
     years = Window.partitionBy("series_id", "period").orderBy("year")
-    value, past = F.col("value"), F.col("past")
-
-    def models(target: Column, lags: range) -> list[Column]:
-        drifted = [
-            F.lag(past, lag).over(years) + F.col("step") * (target - F.lag("year", lag).over(years))
-            for lag in lags
-        ]
-        middle = sum(drifted) - F.greatest(*drifted) - F.least(*drifted)
-        return [drifted[0], F.coalesce(middle, drifted[0]), F.col("level")]
-
+    past, rise = F.col("past"), F.col("rise")
     step = (past - F.lag(past).over(years)) / (F.col("year") - F.lag("year").over(years))
+    median_step = F.coalesce(F.median("step").over(series), F.lit(0.0))
+    # "rise" is what the trend adds between a row's year and the forecast's. "moved" holds the
+    # row's value and the three before it, each with its rise added.
     history = (
-        current.where(value.isNotNull() & ~F.col("period").isin(*ANNUAL_AVERAGES))
+        period_values(current)
         .where(F.col("year") <= year)
-        .withColumn("past", F.when(F.col("year") < year, value.cast("double")))
+        .withColumn("past", F.when(F.col("year") < year, F.col("value").cast("double")))
         .repartition("series_id")
-        .withColumn("step", step)
+        .withColumns({"step": step, "actual": F.lead("value").over(years)})
         .withColumns(
-            {
-                "step": F.coalesce(F.median("step").over(series), F.lit(0.0)),
-                "level": F.median(past).over(series),
-            }
+            {"rise": median_step * (year - F.col("year")), "level": F.median(past).over(series)}
         )
+        .withColumn("moved", F.array(*(F.lag(past + rise, lag).over(years) for lag in range(4))))
     )
-    fits, forecasts = models(F.col("year"), range(1, 4)), models(F.lit(year), range(3))
-    scored = history.withColumns(
-        {
-            "errors": F.array(*(symmetric_error(fit, past) for fit in fits)),
-            "forecasts": F.array(*forecasts),
-            "actual": F.lead(value).over(years),
-        }
-    )
-    # All models are judged on the same rows: those that have an earlier value to drift from.
-    errors = F.when(F.col("errors")[0].isNotNull(), F.col("errors"))
-    ranking = [
-        F.struct(
-            F.avg(errors[model].cast("decimal(10,9)")).over(series).alias("error"),
-            F.lit(model).alias("model"),
-        )
-        for model in range(len(fits))
-    ]
+
+    def models(first: int, less: Column) -> Column:
+        moved = [F.col("moved")[lag] for lag in range(first, first + 3)]
+        middle = moved[0] + moved[1] + moved[2] - F.greatest(*moved) - F.least(*moved)
+        guesses = F.array(moved[0] - less, F.coalesce(middle, moved[0]) - less, "level")
+        return F.when(moved[0].isNotNull(), guesses)
+
+    def score(model: int) -> Column:
+        error = F.avg(symmetric_error(F.col("fits")[model], past)).over(series)
+        return F.struct(error.alias("error"), F.lit(model).alias("model"))
+
     return (
-        scored.withColumn("forecast", F.get("forecasts", F.least(*ranking)["model"]))
+        history.withColumn("fits", models(1, rise))
+        .withColumn("model", F.least(*map(score, range(3)))["model"])
         .where(F.col("year") == year - 1)
-        .select("series_id", "period", "forecast", "actual")
+        .select("series_id", "period", F.get(models(0, F.lit(0)), "model").alias("forecast"), "actual")
     )
 
 
@@ -100,11 +86,11 @@ def predict_file_changes(log: DataFrame, cutoff: datetime) -> DataFrame:
         F.count("*").cast("double").alias("checks"),
         F.count_if("changed").cast("double").alias("copies"),
     )
-    files = materialize(files, "change-rates")
-    share, weight = _fit_prior(files)
+    history = Lookup.measure(files)
+    share, weight = _fit_prior(history.rows)
     probability = (F.col("copies") + share * weight) / (F.col("checks") + weight)
-    rates = files.select("url", probability.alias("probability"))
-    return join_lookup(coming, rates, ["url"]).select("entry_id", "url", "changed", "probability")
+    known = join_lookup(coming, history, ["url"])
+    return known.select("entry_id", "url", "changed", probability.alias("probability"))
 
 
 def _fit_prior(files: DataFrame) -> tuple[float, float]:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from statmirror.functions.numbers import format_thousands
+from statmirror.functions.numbers import format_thousands, ratio, sample_stddev
 from statmirror.operators.documents import flatten_records
 from statmirror.operators.series import FIRST_YEAR, LAST_YEAR
 from statmirror.operators.skew import Timeline
@@ -29,7 +29,7 @@ def population_stats(
     ``formatted`` adds both statistics as readable text.
     """
     population = F.when(F.col("year").between(first_year, last_year), F.col("population"))
-    mean, deviation = F.avg(population), F.stddev_samp(population)
+    mean, deviation = F.avg(population), sample_stddev(population)
     texts = {"mean_text": mean, "stddev_text": deviation} if formatted else {}
     return records.groupBy(*by).agg(
         F.count(population).alias("records"),
@@ -60,14 +60,21 @@ def growth(records: DataFrame) -> DataFrame:
 
 
 def project_trend(records: DataFrame, years_ahead: int = 2, min_years: int = 3) -> DataFrame:
-    """Estimates from each nation's least-squares line for its missing and its next years."""
+    """Estimates from each nation's least-squares line for its missing and its next years.
+
+    The sums are exact, so a population that never changes has a slope of exactly 0.
+    """
+    year, population = F.col("year").cast("decimal(5)"), F.col("population").cast("decimal(19)")
+    count, sum_of_years = F.count("*").cast("decimal(5)"), F.sum(year)
+    covariance = count * F.sum(year * population) - sum_of_years * F.sum(population)
+    variance = count * F.sum(year * year) - sum_of_years * sum_of_years
     lines = (
         yearly_population(records, NATION)
         .groupBy(*NATION)
         .agg(
-            F.regr_slope("population", "year").alias("slope"),
-            F.avg("year").alias("mean_year"),
-            F.avg("population").alias("mean_population"),
+            ratio(covariance, variance).alias("slope"),
+            ratio(sum_of_years, count).alias("mean_year"),
+            ratio(F.sum(population), count).alias("mean_population"),
             F.count("*").alias("fitted_years"),
             F.collect_list("year").alias("years"),
         )
@@ -88,8 +95,9 @@ def revisions(valid: DataFrame) -> DataFrame:
     documents = materialize(valid, "documents")
     versions = documents.select("object_key", "landed_at", "doc_id")
     pairs = (
-        Timeline(versions, "object_key", "landed_at", "doc_id")
-        .with_previous(versions, "previous_doc_id", F.col("doc_id"))
+        Timeline(versions, ["object_key"], "landed_at", "doc_id")
+        .with_previous(versions)
+        .select("object_key", "doc_id", F.col("previous.doc_id").alias("previous_doc_id"))
         .where(F.col("previous_doc_id").isNotNull())
         .withColumn("source_id", F.explode(F.array("doc_id", "previous_doc_id")))
         .join(documents.select(F.col("doc_id").alias("source_id"), "records"), "source_id")

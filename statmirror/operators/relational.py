@@ -9,6 +9,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from statmirror.functions.numbers import sample_stddev
 from statmirror.operators.skew import join_lookup
 
 
@@ -54,7 +55,7 @@ def column_mean(rows: DataFrame, column: str) -> DataFrame:
 
 def column_stddev(rows: DataFrame, column: str) -> DataFrame:
     """One row with the sample standard deviation, which is null for fewer than two values."""
-    return rows.agg(F.stddev_samp(named(column)).alias(f"stddev_{column}"))
+    return rows.agg(sample_stddev(named(column)).alias(f"stddev_{column}"))
 
 
 def distinct_keys(rows: DataFrame, *columns: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statmirror.functions.numbers import parse_value, parse_year, ratio
+from statmirror.functions.numbers import parse_value, parse_year, ratio, sample_stddev
 from statmirror.functions.reuse import compute_once
 from statmirror.functions.text import has_text, trim_space
 from statmirror.operators.relational import (
@@ -151,7 +151,7 @@ def range_stats(
     return values.groupBy("series_id").agg(
         F.count("*").alias("value_count"),
         ratio(F.sum("value"), F.count("*")).alias("mean_value"),
-        F.stddev_samp("value").alias("stddev_value"),
+        sample_stddev(F.col("value")).alias("stddev_value"),
         F.min("value").alias("min_value"),
         F.max("value").alias("max_value"),
     )

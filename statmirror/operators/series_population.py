@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statmirror.functions.numbers import ratio
+from statmirror.functions.numbers import ratio, varies
 from statmirror.functions.reuse import compute_once
 from statmirror.operators.population import yearly_population
 from statmirror.operators.relational import filter_equals, group_sum, join_on_key
@@ -92,12 +92,14 @@ def correlation(
 ) -> DataFrame:
     """Pearson's correlation of one period of each series with population; null if either is flat."""
     pairs = _with_population(filter_equals(current, period=period).dropna(), records, "inner")
-    spread = F.stddev_pop("value") * F.stddev_pop("population")
+    value, population = F.col("value"), F.col("population")
+    both_vary = varies(value) & varies(population)
+    spread = F.when(both_vary, F.stddev_pop(value) * F.stddev_pop(population))
     correlations = pairs.groupBy("series_id").agg(
         F.count("*").alias("years"),
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
-        ratio(F.covar_pop("value", "population"), spread).alias("correlation"),
+        ratio(F.covar_pop(value, population), spread).alias("correlation"),
     )
     return correlations.where(F.col("years") >= min_years)
 

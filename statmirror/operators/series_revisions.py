@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmirror.operators.relational import latest_per_group
 from statmirror.operators.series import KEY, keyed_rows
+from statmirror.operators.skew import Timeline
 
 # Of several landed rows with one key, the greatest by these columns holds.
 LANDING_ORDER = ["landed_at", "file_id", "line_no"]
@@ -15,26 +16,21 @@ LANDING_ORDER = ["landed_at", "file_id", "line_no"]
 def revision_history(observations: DataFrame) -> DataFrame:
     """For each key whose value ever changed between releases: how often, how far and when."""
     release = ["released_at", "release_id"]
-    in_order = Window.partitionBy(*KEY).orderBy(*release)
-    steps = (
-        keyed_rows(observations, *release, "value")
+    timeline = Timeline(observations, KEY, *release)
+    printed = (
+        timeline.gather(keyed_rows(observations, *release, "value"))
         .groupBy(*KEY, *release)
         .agg(F.max("value").alias("value"))
-        .withColumns(
-            {
-                "previous": F.lag("value").over(in_order),
-                "is_first": F.lag("release_id").over(in_order).isNull(),
-                "is_last": F.lead("release_id").over(in_order).isNull(),
-            }
-        )
     )
-    value, previous = F.col("value"), F.col("previous")
-    is_revision = ~F.col("is_first") & ~value.eqNullSafe(previous)
+    steps = timeline.with_previous(printed, "value").where(F.col("previous").isNotNull())
+
+    value, previous = F.col("value"), F.col("previous.value")
+    is_revision = ~value.eqNullSafe(previous)
     history = steps.groupBy(*KEY).agg(
-        F.count("*").alias("releases"),
+        (F.count("*") + 1).alias("releases"),
         F.count_if(is_revision).alias("revisions"),
-        F.max(F.when(F.col("is_first"), value)).alias("first_value"),
-        F.max(F.when(F.col("is_last"), value)).alias("latest_value"),
+        F.min("previous")["value"].alias("first_value"),
+        F.max(F.struct(*release, "value"))["value"].alias("latest_value"),
         F.max(F.abs(value - previous)).alias("largest_step"),
         F.max(F.when(is_revision, F.col("released_at"))).alias("last_revised_at"),
     )

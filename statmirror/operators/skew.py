@@ -10,7 +10,9 @@ Two session settings choose between the plans. They change the speed, never the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -23,32 +25,45 @@ BROADCAST_BYTES_SETTING = "spark.statmirror.broadcastBytes"
 HOT_KEY_ROWS_SETTING = "spark.statmirror.hotKeyRows"
 DEFAULTS = {BROADCAST_BYTES_SETTING: 32 * 1024 * 1024, HOT_KEY_ROWS_SETTING: 250_000}
 
-# A key that is not among this many largest holds under a ten-thousandth of the rows, so it can
-# take the ordinary path. This bounds the list of hot keys, which is broadcast.
-MOST_HOT_KEYS = 10_000
+# Keys are counted in this many hash buckets, so the count needs next to no shuffle and its result
+# has a fixed size. A key that shares its bucket with a hot one is spread too, which does no harm.
+KEY_BUCKETS = 8192
 
 # A median is located first among buckets of 2**16 consecutive numbers, then inside one of them.
 MEDIAN_BUCKET_BITS = 16
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
-    """The keys that are too large for one task and the ``_pieces`` that each needs, if any."""
-    limit = _setting(rows, HOT_KEY_ROWS_SETTING)
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    largest = (
-        rows.groupBy(*keys)
-        .agg(F.count("*").alias("_rows"))
-        .where(F.col("_rows") > limit)
-        .orderBy(F.desc("_rows"))
-        .limit(MOST_HOT_KEYS)
-        .select(*keys, F.least(F.ceil(F.col("_rows") / limit), F.lit(tasks)).alias("_pieces"))
-    )
-    found = largest.collect()
-    return F.broadcast(rows.sparkSession.createDataFrame(found, largest.schema)) if found else None
+def tasks_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Count the keys and say over how many tasks a row's key has to be spread; None if none is hot."""
+    typed_keys = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
+    bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(KEY_BUCKETS)).cast("int")
+    counts = dict(rows.groupBy(bucket).count().collect())
+    fair_share = max(_setting(rows, HOT_KEY_ROWS_SETTING), 2 * sum(counts.values()) / KEY_BUCKETS)
+    tasks = [math.ceil(counts.get(number, 1) / fair_share) for number in range(KEY_BUCKETS)]
+    if max(tasks) == 1:
+        return None
+    return F.get(F.from_json(F.lit(str(tasks)), "array<int>"), bucket)
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """The smaller side of a join, with an upper bound of its size in memory."""
+
+    rows: DataFrame
+    size_bytes: int
+
+    @classmethod
+    def measure(cls, rows: DataFrame) -> Lookup:
+        """Compute ``rows`` once and take their size on the way."""
+        return cls(*materialize_measured(rows, "lookup", _size_bytes(rows)))
+
+    def narrow(self, condition: Column, *columns: str) -> Lookup:
+        """Some of the rows and columns, for which the bound still holds."""
+        return Lookup(self.rows.where(condition).select(*columns), self.size_bytes)
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
+    rows: DataFrame, lookup: DataFrame | Lookup, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join on a key that may be hot in ``rows``, such as a year or a root.
 
@@ -57,68 +72,80 @@ def join_lookup(
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A lookup cannot be joined as {how!r}.")
-    lookup, size = materialize_measured(lookup, "lookup", F.sum(_row_bytes(lookup)))
-    if size <= _setting(rows, BROADCAST_BYTES_SETTING):
-        return rows.join(F.broadcast(lookup), list(on), how)
-    return _salted_join(rows, lookup, list(on), how)
+    if not isinstance(lookup, Lookup):
+        lookup = Lookup.measure(lookup)
+    if lookup.size_bytes <= _setting(rows, BROADCAST_BYTES_SETTING):
+        return rows.join(F.broadcast(lookup.rows), list(on), how)
+    return _salted_join(rows, lookup.rows, list(on), how)
 
 
 def join_on_prefix(rows: DataFrame, path: str, owners: DataFrame, prefix: str) -> DataFrame:
     """Pair each row with every owner whose ``prefix``, which ends in ``/``, begins its ``path``.
 
-    Each path is cut at the depths that the prefixes have, which makes this an equi-join.
+    Each path is cut at the few depths that the prefixes have, which makes this an equi-join.
     """
-    depths = owners.agg(F.collect_set(slash_count(F.col(prefix)))).scalar()
+    owners, size, depths = materialize_measured(
+        owners, "prefixes", _size_bytes(owners), F.collect_set(slash_count(F.col(prefix)))
+    )
     folders = (
-        rows.withColumn("_depth", depths)
-        .withColumn("_depth", F.explode("_depth"))
+        rows.withColumn("_depth", F.explode(F.lit(depths).cast("array<int>")))
         .where(F.col("_depth").between(1, slash_count(F.col(path))))
         .withColumn(prefix, folder_at(F.col(path), F.col("_depth")))
     )
-    return join_lookup(folders.drop("_depth"), owners, [prefix])
+    return join_lookup(folders.drop("_depth"), Lookup(owners, size), [prefix])
 
 
 class Timeline:
-    """Looks back along each key's rows in the order of a time and then a unique id.
+    """Looks back along each key's rows in the order of a time and then an id that breaks ties.
 
     An ordinary key is one window partition. A hot key is cut into minutes: each minute is
     summed up, the summaries are scanned in order, and each minute starts from what the earlier
     ones carry in. Hot keys are looked for once, in the ``rows`` given here.
     """
 
-    def __init__(self, rows: DataFrame, key: str, time: str, row_id: str):
-        self._key, self._time, self._order = key, time, [time, row_id]
-        self._hot = hot_keys(rows, [key])
+    def __init__(self, rows: DataFrame, keys: Sequence[str], time: str, row_id: str):
+        self._keys, self._time, self._order = list(keys), time, [time, row_id]
+        self._tasks = tasks_per_key(rows, keys)
 
-    def with_previous(self, rows: DataFrame, name: str, value: Column) -> DataFrame:
-        """Add the ``value`` of the key's previous row, which is null for its first row."""
-        rows = self._with_earlier(rows, name, F.max, F.struct(*self._order, value.alias("value")))
-        return rows.withColumn(name, F.col(name)["value"])
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """If no key is hot, shuffle by key now, so that deduplicating and scanning share a shuffle."""
+        return rows.repartition(*self._keys) if self._tasks is None else rows
+
+    def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """Add ``previous``: time, id and ``columns`` of the key's row before; null for its first."""
+        rows = rows.withColumn("previous", F.struct(*self._order, *columns))
+        return self._look_back(rows, "previous", F.max, F.lag("previous").over)
 
     def with_count_before(self, rows: DataFrame, name: str, condition: Column) -> DataFrame:
         """Add how many of the key's earlier rows meet ``condition``."""
-        return self._with_earlier(rows, name, F.sum, condition.cast("bigint")).fillna({name: 0})
 
-    def _with_earlier(
-        self, rows: DataFrame, name: str, combine: Callable[[str], Column], value: Column
+        def count(in_order: WindowSpec) -> Column:
+            return F.coalesce(F.sum(name).over(_earlier(in_order)), F.lit(0))
+
+        return self._look_back(rows.withColumn(name, condition.cast("bigint")), name, F.sum, count)
+
+    def _look_back(
+        self,
+        rows: DataFrame,
+        name: str,
+        summarize: Callable[[str], Column],
+        scan: Callable[[WindowSpec], Column],
     ) -> DataFrame:
-        key = self._key
-        rows = rows.withColumn(name, value)
-        if self._hot is None:
-            return rows.withColumn(name, combine(name).over(_earlier([key], self._order)))
+        keys = self._keys
+        if self._tasks is None:
+            return rows.withColumn(name, scan(_ordered(keys, *self._order)))
 
-        minute = F.when(F.col("_pieces").isNotNull(), time_slot(F.col(self._time), 1))
-        rows = rows.join(self._hot, key, "left").withColumn("_minute", minute).drop("_pieces")
+        rows = rows.withColumn("_minute", F.when(self._tasks > 1, time_slot(F.col(self._time), 1)))
         carried = (
-            rows.where(F.col("_minute").isNotNull())
-            .groupBy(key, "_minute")
-            .agg(combine(name).alias(name))
-            .withColumn(name, combine(name).over(_earlier([key], ["_minute"])))
+            rows.where(self._tasks > 1)
+            .groupBy(*keys, "_minute")
+            .agg(summarize(name).alias(name))
+            .withColumn(name, summarize(name).over(_earlier(_ordered(keys, "_minute"))))
         )
         # A carried row has no time, so it sorts before the real rows of its minute.
         return (
             rows.unionByName(carried, allowMissingColumns=True)
-            .withColumn(name, combine(name).over(_earlier([key, "_minute"], self._order)))
+            .withColumn(name, scan(_ordered([*keys, "_minute"], *self._order)))
             .where(F.col(self._time).isNotNull())
             .drop("_minute")
         )
@@ -137,7 +164,7 @@ def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame
     holds_middle = F.col("_half").between(F.col("_before"), F.col("_before") + F.col("_rows"))
 
     def rows_before(partition: Sequence[str], order: str) -> Column:
-        return F.coalesce(F.sum("_rows").over(_earlier(partition, [order])), F.lit(0))
+        return F.coalesce(F.sum("_rows").over(_earlier(_ordered(partition, order))), F.lit(0))
 
     middle_buckets = (
         counts.groupBy(*keys, "_bucket")
@@ -161,26 +188,28 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) ->
 
     The salt is a hash of the row, so a task that runs again sends its rows the same way.
     """
-    hot = hot_keys(rows, on)
-    if hot is None:
+    tasks = tasks_per_key(rows, on)
+    # Compression can make a large lookup look small on disk, and Spark would broadcast it.
+    lookup = lookup.hint("merge")
+    if tasks is None:
         return rows.join(lookup, on, how)
-    pieces = F.coalesce("_pieces", F.lit(1))
-    dealt = rows.join(hot, on, "left").withColumn(
-        "_salt", F.pmod(F.xxhash64(*rows.columns), pieces)
-    )
-    copied = lookup.join(hot, on, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0), pieces - 1))
-    )
-    return dealt.drop("_pieces").join(copied.drop("_pieces"), [*on, "_salt"], how).drop("_salt")
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), tasks).cast("int"))
+    copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
+    return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
+
+
+def _ordered(partition: Sequence[str], *order: str) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(*order)
 
 
-def _earlier(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
-    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+def _earlier(in_order: WindowSpec) -> WindowSpec:
+    return in_order.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _row_bytes(rows: DataFrame) -> Column:
-    """A row's size in memory, from above: its cells as text plus a fixed slot for each."""
-    return F.octet_length(F.struct("*").cast("string")).cast("bigint") + 16 * len(rows.columns)
+def _size_bytes(rows: DataFrame) -> Column:
+    """An aggregate: the table's size in memory, from above, as text plus a slot for each cell."""
+    row = F.octet_length(F.struct("*").cast("string")).cast("bigint") + 16 * len(rows.columns)
+    return F.coalesce(F.sum(row), F.lit(0))
 
 
 def _setting(rows: DataFrame, name: str) -> int:

@@ -60,14 +60,15 @@ def bandwidth_saved(log: DataFrame) -> DataFrame:
 def version_history(log: DataFrame) -> DataFrame:
     """Which version of each file the mirror held, from when to when, and what ended it."""
     acting = log.where(is_outcome("copied", "deleted"))
-    timeline = Timeline(acting, "url", "logged_at", "entry_id")
+    timeline = Timeline(acting, ["url"], "logged_at", "entry_id")
 
     # What the mirror holds after an entry: a token, or null after a delete.
     held = F.when(is_outcome("copied"), F.coalesce("last_modified", F.lit("")))
-    entries = unique_entries(acting, "url", "logged_at", "target_key", held.alias("held"))
-    entries = timeline.with_previous(entries, "held_before", F.col("held"))
-    changes = entries.where(~F.col("held").eqNullSafe(F.col("held_before")))
-    starts, ends = F.col("held").isNotNull(), F.col("held_before").isNotNull()
+    entries = timeline.gather(acting.withColumn("held", held))
+    entries = unique_entries(entries, "url", "logged_at", "target_key", "held")
+    entries = timeline.with_previous(entries, "held")
+    changes = entries.where(~F.col("held").eqNullSafe(F.col("previous.held")))
+    starts, ends = F.col("held").isNotNull(), F.col("previous.held").isNotNull()
     changes = timeline.with_count_before(changes, "versions_before", starts)
 
     # A change ends the version before it, starts the next one, or does both.
@@ -91,9 +92,10 @@ def version_history(log: DataFrame) -> DataFrame:
 def failure_streaks(log: DataFrame, min_failures: int = 2) -> DataFrame:
     """The unbroken runs of failures of each file, with the last error and the time of recovery."""
     failed = F.col("failed")
-    entries = unique_entries(log, "url", "logged_at", is_outcome("failed").alias("failed"), "error")
+    timeline = Timeline(log, ["url"], "logged_at", "entry_id")
+    entries = timeline.gather(log.withColumn("failed", is_outcome("failed")))
+    entries = unique_entries(entries, "url", "logged_at", "failed", "error")
     # The failures of a streak and the entry that ends it have equally many successes behind them.
-    timeline = Timeline(log, "url", "logged_at", "entry_id")
     entries = timeline.with_count_before(entries, "streak", ~failed)
 
     failure = F.when(failed, F.struct("logged_at", "entry_id", "error"))

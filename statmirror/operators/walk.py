@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from statmirror.functions.keys import climbs_out, folder_at, slash_count, target_key, with_slash
 from statmirror.operators.links import directory_entries, is_readable
 from statmirror.operators.relational import stack, top_per_group
-from statmirror.operators.skew import join_lookup, join_on_prefix
+from statmirror.operators.skew import Lookup, join_lookup, join_on_prefix
 from statmirror.scratch import materialize
 
 
@@ -25,17 +25,20 @@ class Walk:
     """What was found under a set of roots.
 
     ``found`` has ``root_id``, ``url``, ``rel_path``, ``depth`` and ``target_key`` for each file
-    seen, also under roots whose walk broke. ``roots`` has each root's ``target_prefix``, whether
-    its walk ``is_complete``, its ``verdict`` and its number of ``files``.
+    seen, also under roots whose walk broke.
     """
 
     found: DataFrame
-    roots: DataFrame
+    verdicts: Lookup
+
+    @property
+    def roots(self) -> DataFrame:
+        """Each root's ``target_prefix``, ``verdict``, ``files`` and whether its walk ``is_complete``."""
+        return self.verdicts.rows
 
     def files(self) -> DataFrame:
         """The files of the roots whose every directory could be read."""
-        complete = self.roots.where("is_complete").select("root_id")
-        return join_lookup(self.found, complete, ["root_id"], "semi")
+        return self._of_roots(self.found, F.col("is_complete"))
 
     def syncable_roots(self) -> DataFrame:
         """The roots for which a sync may go ahead."""
@@ -43,7 +46,10 @@ class Walk:
 
     def of_syncable_roots(self, rows: DataFrame) -> DataFrame:
         """The rows, of any table with a ``root_id``, that belong to syncable roots."""
-        return join_lookup(rows, self.syncable_roots().select("root_id"), ["root_id"], "semi")
+        return self._of_roots(rows, F.col("verdict") == "ok")
+
+    def _of_roots(self, rows: DataFrame, condition: Column) -> DataFrame:
+        return join_lookup(rows, self.verdicts.narrow(condition, "root_id"), ["root_id"], "semi")
 
 
 def walk_directory(roots: DataFrame, pages: DataFrame) -> Walk:
@@ -65,7 +71,7 @@ def walk_directory(roots: DataFrame, pages: DataFrame) -> Walk:
     )
     found = top_per_group(routes, ["root_id", "url"], [F.asc("depth"), F.asc("rel_path")])
     found = materialize(found, "files")
-    return Walk(found, materialize(_judge_roots(directories, found), "roots"))
+    return Walk(found, Lookup.measure(_judge_roots(directories, found)))
 
 
 def crawl_coverage(roots: DataFrame, pages: DataFrame) -> DataFrame:
@@ -98,7 +104,7 @@ def _reach(roots: DataFrame, entries: DataFrame) -> DataFrame:
     # Within one URL, the length of a prefix is enough to tell which directory is meant.
     link = F.struct(F.length("page_url").alias("start"), F.length("url").alias("end"), "name")
     links_on_the_way = (
-        join_on_prefix(links.select("url"), "url", bases, "base")
+        join_on_prefix(links.select("url").distinct(), "url", bases, "base")
         .where(url != base)
         .withColumn("level", F.explode(F.sequence(slash_count(base) + 1, slash_count(url))))
         .withColumn("stop", folder_at(url, F.col("level")))

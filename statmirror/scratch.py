@@ -27,11 +27,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_measured(rows: DataFrame, purpose: str, measure: Column) -> tuple[DataFrame, int]:
-    """Materialize ``rows`` and compute one whole-number aggregate of them in the same pass."""
+def materialize_measured(rows: DataFrame, purpose: str, *measures: Column) -> tuple:
+    """The materialized table, followed by small aggregates of it that cost no second pass."""
     observation = Observation()
-    table = materialize(rows.observe(observation, measure.alias("measure")), purpose)
-    return table, observation.get["measure"] or 0
+    named = [measure.alias(str(index)) for index, measure in enumerate(measures)]
+    table = materialize(rows.observe(observation, *named), purpose)
+    values = observation.get
+    return table, *(values[str(index)] for index in range(len(measures)))
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from statmirror.functions.times import epoch_micros, from_epoch_micros
 from statmirror.sources.store import ObjectStore
+from statmirror.tasks import together
 
 
 def restore_store(objects: DataFrame, folder: str) -> ObjectStore:
     """Lay a table of ``object_key``, ``content`` and ``locked`` out as a store in ``folder``."""
     store = ObjectStore(objects.sparkSession, folder)
-    store.put(objects)
-    store.lock(objects.where("locked"))
+    together(store.spark, lambda: store.fill(objects), lambda: store.lock(objects.where("locked")))
     return store
 
 
@@ -24,7 +24,7 @@ def restore_landings(versions: DataFrame, id_column: str, content_column: str, f
     """
     name = F.concat_ws(".", epoch_micros(F.col("landed_at")), id_column)
     store = ObjectStore(versions.sparkSession, folder)
-    store.put(versions.select(name.alias("object_key"), F.col(content_column).alias("content")))
+    store.fill(versions.select(name.alias("object_key"), F.col(content_column).alias("content")))
     return store.objects_folder
 
 

@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import hashlib
+import io
+import os
 import posixpath
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import suppress
+from functools import partial
+from typing import TypeVar
 
+import pyarrow as pa
 from pyarrow import fs as arrow_fs
 
 OBJECTS_FOLDER = "objects"
@@ -18,6 +23,8 @@ ENCODED_SUFFIX = ".object"
 _LONGEST_NAME = 255
 _ENCODED_NAME_LENGTH = 240
 
+T = TypeVar("T")
+
 
 class Bucket:
     """Maps keys to files under ``root``, on any file system that Arrow can open.
@@ -36,25 +43,32 @@ class Bucket:
 
         The object appears whole or not at all, and an earlier one stays until then.
         """
-        upload = f"{self.root}/{UPLOADS_FOLDER}/{uuid.uuid4().hex}"
+        # With one folder per process, writers do not queue for the same directory.
+        upload = f"{self.root}/{UPLOADS_FOLDER}/{os.getpid()}/{uuid.uuid4().hex}"
         size, digest = 0, hashlib.md5(usedforsecurity=False)
         try:
-            with self._open_upload(upload) as output:
+            with self._open(upload) as output:
                 for chunk in chunks:
                     output.write(chunk)
                     digest.update(chunk)
                     size += len(chunk)
-            self._put_in_place(upload, key)
+            self._at_free_path(key, partial(self._move, upload))
         except BaseException:
             with suppress(OSError):
                 self.file_system.delete_file(upload)
             raise
         return {"size_bytes": size, "content_md5": digest.hexdigest()}
 
+    def fill(self, key: str, content: bytes) -> dict:
+        """Write straight to the object's file. Faster than :meth:`write`, but not atomic."""
+        with self._at_free_path(key, self._open) as output:
+            output.write(content)
+        return {"size_bytes": len(content)}
+
     def stat(self, key: str) -> dict:
-        """The object's ``version``; nothing if there is no such object."""
+        """The object's ``version`` and ``size_bytes``; nothing if there is no such object."""
         info = self._find(key)
-        return {"version": info.mtime_ns} if info else {}
+        return {"version": info.mtime_ns, "size_bytes": info.size} if info else {}
 
     def read(self, key: str) -> dict:
         """The object's ``version`` and ``content``; nothing if there is no such object."""
@@ -64,6 +78,18 @@ class Bucket:
         with self.file_system.open_input_file(info.path) as source:
             return {"version": info.mtime_ns, "content": source.read()}
 
+    def read_lines(self, key: str, start: int, end: int) -> dict:
+        """As ``content``, the object's first line and the later ones that begin in a byte range."""
+        with io.BufferedReader(self.file_system.open_input_file(self._find(key).path)) as source:
+            header = source.readline()
+            if start > len(header):
+                source.seek(start - 1)
+                source.readline()
+            lines = source.read(max(end - source.tell(), 0))
+            if lines and not lines.endswith(b"\n"):
+                lines += source.readline()
+        return {"content": header + lines}
+
     def _find(self, key: str) -> arrow_fs.FileInfo | None:
         files = [info for info in self.file_system.get_file_info(self._paths(key)) if info.is_file]
         return max(files, key=lambda info: info.mtime_ns, default=None)
@@ -77,21 +103,12 @@ class Bucket:
             return [f"{self.root}/{OBJECTS_FOLDER}/{key}", encoded]
         return [encoded]
 
-    def _open_upload(self, upload: str):
+    def _open(self, path: str) -> pa.NativeFile:
         try:
-            return self.file_system.open_output_stream(upload)
+            return self.file_system.open_output_stream(path, compression=None)
         except FileNotFoundError:
-            self.file_system.create_dir(posixpath.dirname(upload))
-            return self.file_system.open_output_stream(upload)
-
-    def _put_in_place(self, upload: str, key: str) -> None:
-        paths = self._paths(key)
-        try:
-            self._move(upload, paths[0])
-        except OSError:
-            if not self._is_blocked(paths[0]):
-                raise
-            self._move(upload, paths[-1])
+            self.file_system.create_dir(posixpath.dirname(path))
+            return self.file_system.open_output_stream(path, compression=None)
 
     def _move(self, upload: str, path: str) -> None:
         self.file_system.create_dir(posixpath.dirname(path))
@@ -99,6 +116,16 @@ class Bucket:
             raise IsADirectoryError(path)
         self.file_system.move(upload, path)
 
+    def _at_free_path(self, key: str, create: Callable[[str], T]) -> T:
+        """Create the object's file at its plain path or, if that is in the way, its encoded one."""
+        paths = self._paths(key)
+        try:
+            return create(paths[0])
+        except OSError:
+            if not self._is_blocked(paths[0]):
+                raise
+            return create(paths[-1])
+
     def _is_blocked(self, path: str) -> bool:
         """Whether a folder lies where the file would go, or a file where one of its folders would."""
         parents = [path[:end] for end in range(len(self.root), len(path)) if path[end] == "/"]

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from statmirror.operators.relational import stack
 from statmirror.scratch import materialize_measured
-from statmirror.tasks import ship_package
+from statmirror.tasks import deal_out, ship_package
 
 # How many subfolders a task opens on its own before it hands the rest back to be dealt out again.
 SUBFOLDERS_PER_TASK = 2_000
@@ -38,14 +38,11 @@ def list_files(
     nanoseconds. A small tree takes one pass; a large one is spread wider with each further pass.
     """
     ship_package(starts.sparkSession)
-    tasks = starts.sparkSession.sparkContext.defaultParallelism
     explore = partial(_explore, file_system, budget)
     passes, pending = [], starts
     while True:
-        entries = pending.select("path").repartition(tasks, "path")
-        entries, left = materialize_measured(
-            entries.mapInArrow(explore, _ENTRY_COLUMNS), "listing", F.count_if("is_pending")
-        )
+        entries = deal_out(pending.select("path"), "path").mapInArrow(explore, _ENTRY_COLUMNS)
+        entries, left = materialize_measured(entries, "listing", F.count_if("is_pending"))
         passes.append(entries)
         if not left:
             return stack(*passes).where(~F.col("is_pending")).drop("is_pending")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,9 @@ from statmirror.sources import folders
 from statmirror.sources.bucket import ENCODED_FOLDER, ENCODED_SUFFIX, OBJECTS_FOLDER, Bucket
 from statmirror.sources.listing import list_files
 from statmirror.sources.tables import empty_table, stream_folder
-from statmirror.tasks import call_per_row
+from statmirror.tasks import call_per_row, deal_out
+
+PIECE_BYTES = 32 * 1024 * 1024
 
 # The longest beginning of a prefix that is sure to be a folder path: short names, no dot segments.
 _PLAIN_FOLDERS = r"^(?:(?!\.\.?/)[^/\x00]{1,63}/)*+"
@@ -38,13 +41,12 @@ class ObjectStore:
         self.objects_folder = f"{folder}/{OBJECTS_FOLDER}"
         self.bucket = Bucket(*folders.open_for_tasks(spark, folder))
 
-    def put(self, objects: DataFrame) -> None:
-        """Write each row's ``content`` under its ``object_key``."""
-        bucket = self.bucket
-        bucket.file_system.create_dir(f"{bucket.root}/{OBJECTS_FOLDER}")
+    def fill(self, objects: DataFrame) -> None:
+        """Write each row's ``content`` under its ``object_key``, in a store that nobody reads yet."""
+        self.bucket.file_system.create_dir(f"{self.bucket.root}/{OBJECTS_FOLDER}")
         written = call_per_row(
             objects.select("object_key", F.col("content").cast("binary")),
-            lambda key, content: bucket.write(key, [content]),
+            self.bucket.fill,
             arguments=["object_key", "content"],
             adds="size_bytes bigint",
             drops=["object_key", "content"],
@@ -52,13 +54,23 @@ class ObjectStore:
         written.write.format("noop").mode("append").save()
 
     def read(self, keys: DataFrame) -> DataFrame:
-        """Add the ``content`` at each row's ``object_key``, null if there is no such object."""
-        found = call_per_row(
-            keys, self.bucket.read, ["object_key"], "version bigint, content binary"
-        )
-        marked = self._deletions().distinct().withColumn("_deleted", F.lit(True))
-        return found.join(marked, ["object_key", "version"], "left").select(
-            *keys.columns, F.when(F.col("_deleted").isNull(), F.col("content")).alias("content")
+        """The rows whose ``object_key`` exists, each with its ``content``."""
+        return self._call_on_live(keys, self.bucket.read, "content binary")
+
+    def read_in_pieces(self, keys: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+        """As :meth:`read` for text with a header line, but a large object comes as several rows.
+
+        Each piece is the header and a run of whole lines, so different tasks can parse them.
+        """
+        sized = self._call_on_live(keys, self.bucket.stat, "size_bytes bigint")
+        starts = F.sequence(F.lit(0), F.col("size_bytes"), F.lit(piece_bytes))
+        pieces = sized.select(*keys.columns, F.explode(starts).alias("_start"))
+        return call_per_row(
+            deal_out(pieces, "object_key", "_start").withColumn("_end", F.col("_start") + piece_bytes),
+            self.bucket.read_lines,
+            arguments=["object_key", "_start", "_end"],
+            adds="content binary",
+            drops=["_start", "_end"],
         )
 
     def list(self, owners: DataFrame | None = None) -> DataFrame:
@@ -79,8 +91,7 @@ class ObjectStore:
 
         Returns the distinct keys with ``locked``, which is true for those that were refused.
         """
-        targets = self.with_locks(keys.select("object_key").distinct())
-        targets = targets.repartition(self.spark.sparkContext.defaultParallelism, "object_key")
+        targets = deal_out(self.with_locks(keys.select("object_key").distinct()), "object_key")
         found = call_per_row(targets, self.bucket.stat, ["object_key"], "version bigint")
         found = materialize(found, "deletes")
         markers = found.where(~F.col("locked") & F.col("version").isNotNull())
@@ -120,6 +131,15 @@ class ObjectStore:
         self.bucket.file_system.create_dir(f"{self.bucket.root}/events")
         return stream_folder(self.spark, f"{self.folder}/events", "store_events")
 
+    def _call_on_live(self, keys: DataFrame, call: Callable[[str], dict], adds: str) -> DataFrame:
+        """Markers are joined before the call, so that what it returns is never shuffled."""
+        markers = self._deletions().groupBy("object_key").agg(F.max("version").alias("_deleted"))
+        marked = deal_out(keys.join(markers, "object_key", "left"), "object_key")
+        found = call_per_row(marked, call, ["object_key"], f"version bigint, {adds}")
+        version = F.col("version")
+        is_live = version.isNotNull() & ~version.eqNullSafe(F.col("_deleted"))
+        return found.where(is_live).drop("version", "_deleted")
+
     def _files(self, owners: DataFrame | None) -> DataFrame:
         """The files that can hold the owners' objects, deleted ones included."""
         plain, encoded = (f"{self.bucket.root}/{name}/" for name in (OBJECTS_FOLDER, ENCODED_FOLDER))

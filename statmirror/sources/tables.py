@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statmirror.sources import folders
+from statmirror.tasks import deal_out
 
 SCHEMAS = {
     "observations": (
@@ -61,7 +62,7 @@ def read_documents(spark: SparkSession, tables: str, name: str) -> DataFrame:
     rows = read_table(spark, tables, name)
     cores = spark.sparkContext.defaultParallelism
     if folders.size_bytes(spark, f"{tables}/{name}.parquet") < cores * ROW_GROUP_BYTES:
-        return rows.repartition(cores, rows.columns[0])
+        return deal_out(rows, rows.columns[0])
     return rows
 
 

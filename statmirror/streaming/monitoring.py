@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from statmirror.functions.numbers import floor_to
 from statmirror.functions.times import MICROS_PER_MINUTE, epoch_micros
 from statmirror.functions.urls import url_host
-from statmirror.operators.relational import project, stack
+from statmirror.operators.relational import project, stack, top_per_group
 from statmirror.operators.sync_log import is_outcome
-from statmirror.scratch import materialize
 from statmirror.streaming.keyed_table import KeyedTable
 from statmirror.streaming.notifications import QUEUE_TIMEOUT_MINUTES, is_creation
-from statmirror.streaming.runner import StreamRun
+from statmirror.streaming.runner import StreamRun, cached
 
 _COPY = ["entry_id", "target_key", "logged_at"]
 
@@ -58,12 +57,11 @@ def confirm_copies(log: DataFrame, events: DataFrame, run: StreamRun) -> DataFra
     matched = KeyedTable(spark, run.path("copies"), news.drop("event_time").schema, ["entry_id"])
 
     def match(batch: DataFrame) -> None:
-        batch = materialize(batch, "copy-news")
         is_copy, touched = F.isnotnull("entry_id"), batch.select("target_key")
-        first_delivery = F.min("first_delivered_at").alias("first_delivered_at")
-        announced.upsert(batch.where(~is_copy).groupBy(*notice).agg(first_delivery))
-        affected = stack(batch.where(is_copy), matched.read(touched)).select(*_COPY).distinct()
-        matched.upsert(earliest_notice(affected, announced.read(touched)))
+        with cached(batch):
+            announced.upsert(top_per_group(batch.where(~is_copy), notice, earliest))
+            affected = stack(batch.where(is_copy), matched.read(touched)).select(*_COPY).distinct()
+            matched.upsert(earliest_notice(affected, announced.read(touched)))
 
     run.for_each_batch(news, match)
     confirmed = F.isnotnull("first_delivered_at").alias("confirmed")

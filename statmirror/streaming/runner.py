@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -34,3 +35,12 @@ class StreamRun:
         """Hand each batch of new or updated rows to ``apply``, which must be safe to repeat."""
         writer = changes.writeStream.outputMode("update")
         self.write(writer.foreachBatch(lambda batch, _: apply(batch)))
+
+
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a batch in the executors' memory while it is written to several tables."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()

@@ -17,9 +17,8 @@ from statmirror.operators.series_files import (
     split_lines,
 )
 from statmirror.operators.series_revisions import LANDING_ORDER
-from statmirror.scratch import materialize
 from statmirror.streaming.keyed_table import KeyedTable
-from statmirror.streaming.runner import StreamRun
+from statmirror.streaming.runner import StreamRun, cached
 
 
 def ingest_series(files: DataFrame, run: StreamRun) -> DataFrame:
@@ -37,9 +36,9 @@ def ingest_series(files: DataFrame, run: StreamRun) -> DataFrame:
     )
 
     def load(batch: DataFrame) -> None:
-        parsed = materialize(batch, "series")
-        rejected.upsert(rejected_lines(parsed, "file_id"))
-        values.upsert(top_per_group(loaded_rows(parsed, *LANDING_ORDER), KEY, latest))
+        with cached(batch):
+            rejected.upsert(rejected_lines(batch, "file_id"))
+            values.upsert(top_per_group(loaded_rows(batch, *LANDING_ORDER), KEY, latest))
 
     run.for_each_batch(lines, load)
     return values.read().select(*KEY, "value", "footnote_codes", "file_id", "landed_at")

@@ -1,4 +1,4 @@
-"""Run small Python helpers, such as one request or one file write per row, inside Spark tasks."""
+"""Getting work onto the executors, above all per-row I/O such as a request or a file write."""
 
 from __future__ import annotations
 
@@ -6,11 +6,12 @@ import io
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
-from pyspark import SparkContext
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -45,6 +46,18 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED_TO.add(spark.sparkContext)
 
 
+def deal_out(rows: DataFrame, *columns: str) -> DataFrame:
+    """Spread rows over all cores. Spark goes by their size, which says nothing about their cost."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
+
+
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """Submit a few independent Spark actions at once, so that none waits for another's last task."""
+    with ThreadPoolExecutor(len(actions)) as threads:
+        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        return [action.result() for action in running]
+
+
 def call_per_row(
     rows: DataFrame,
     call: Callable[..., Mapping[str, Any]],

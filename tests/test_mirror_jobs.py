@@ -52,7 +52,7 @@ def test_a_cycle_changes_exactly_what_it_reports_and_the_next_copies_nothing(spa
 
     sync_mirror(**vars(site))
     assert digests(site.store) == expected
-    assert not list(Path(site.store.bucket.root, "uploads").iterdir())
+    assert not list(Path(site.store.bucket.root, "uploads").glob("*/*"))
 
     reported = set(problems(spark, site, "mirror", "root_id bigint, url string").collect())
     assert reported >= {row[:2] for row in outcomes if row[3] == "failed"}
@@ -77,7 +77,7 @@ def test_missing_or_damaged_state_stops_the_cycle_before_any_change(spark, site,
 
 
 def test_only_landed_answers_replace_their_object_and_are_announced(spark, awkward, site, tmp_path):
-    site.store.put(site.roots.selectExpr("landing_key AS object_key", "'old' AS content"))
+    site.store.fill(site.roots.selectExpr("landing_key AS object_key", "'old' AS content"))
     land_api_documents(site.roots, site.store, site.hosts, site.out)
 
     calls, stored = list(world(awkward).land_api_documents()), digests(site.store)

@@ -61,8 +61,8 @@ def test_a_hot_timeline_carries_across_its_pieces(spark, as_if_large):
         for entry in range(300)
     ]
     rows = spark.createDataFrame(entries, "key string, time timestamp_ntz, id bigint")
-    timeline = skew.Timeline(rows, "key", "time", "id")
-    rows = timeline.with_previous(rows, "previous", F.col("id"))
+    timeline = skew.Timeline(rows, ["key"], "time", "id")
+    rows = timeline.with_previous(rows).withColumn("previous", F.col("previous.id"))
     rows = timeline.with_count_before(rows, "even", F.col("id") % 2 == 0)
 
     def looking_back(entry: tuple) -> tuple:

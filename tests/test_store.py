@@ -24,15 +24,15 @@ def objects(spark, contents: dict[str, bytes]):
 
 def test_any_key_is_stored_listed_and_read(spark, store, tmp_path):
     contents = {key: key.encode() for key in ODD_KEYS}
-    store.put(objects(spark, contents))
+    store.fill(objects(spark, contents))
     assert_rows(store.list(), [(key, len(content), False) for key, content in contents.items()])
     wanted = objects(spark, {**contents, "absent": b""}).select("object_key")
-    assert_rows(store.read(wanted), [*contents.items(), ("absent", None)])
+    assert_rows(store.read(wanted), contents.items())
     assert [path.name for path in tmp_path.iterdir()] == ["a store"]
 
 
 def test_listing_by_prefix_finds_the_odd_keys_too(spark, store):
-    store.put(objects(spark, dict.fromkeys(ODD_KEYS, b"")))
+    store.fill(objects(spark, dict.fromkeys(ODD_KEYS, b"")))
     prefixes = ["a/", "a/b/", "../", "/", "a//", "d" * 100 + "/", "none/"]
     owners = spark.createDataFrame([(prefix,) for prefix in prefixes], "prefix string")
     assert_rows(
@@ -43,20 +43,32 @@ def test_listing_by_prefix_finds_the_odd_keys_too(spark, store):
 
 def test_deleting_spares_locked_objects_and_a_new_write_revives_a_key(spark, store):
     everything = objects(spark, {"free": b"1", "held": b"2", "absent": b""})
-    store.put(everything.where("object_key != 'absent'"))
+    store.fill(everything.where("object_key != 'absent'"))
     store.lock(everything.where("object_key = 'held'"))
 
     for _ in range(2):
         assert_rows(store.delete(everything), [("free", False), ("held", True), ("absent", False)])
     assert_rows(store.list(), [("held", 1, True)])
-    assert_rows(store.read(everything.select("object_key")).dropna(), [("held", b"2")])
+    assert_rows(store.read(everything.select("object_key")), [("held", b"2")])
     assert_rows(store.reclaimable().select("object_key"), [("free",)])
 
-    store.put(objects(spark, {"free": b"333", "held": b"44"}))
+    store.fill(objects(spark, {"free": b"333", "held": b"44"}))
     assert_rows(store.list(), [("free", 3, False), ("held", 2, True)])
     assert store.reclaimable().isEmpty()
 
 
+@pytest.mark.parametrize("piece_bytes", [1, 3, 7, 1000])
+def test_pieces_repeat_the_header_and_hold_every_other_line_once(spark, store, piece_bytes):
+    contents = {"open": b"header\na\n\nlong line\nb", "closed": b"h\r\na\r\n", "bare": b"h", "no": b""}
+    store.fill(objects(spark, contents))
+    pieces = store.read_in_pieces(store.list().select("object_key"), piece_bytes).collect()
+    for key, content in contents.items():
+        lines = content.splitlines(keepends=True)
+        own = [text.splitlines(keepends=True) for name, text in pieces if name == key]
+        assert own and all(piece[:1] == lines[:1] for piece in own)
+        assert sorted(line for piece in own for line in piece[1:]) == sorted(lines[1:])
+
+
 def test_a_broken_write_leaves_the_old_object_and_nothing_else(store, tmp_path):
     def breaking_off():
         yield b"half"
