@@ -52,7 +52,8 @@ def _init(spark: SparkSession, options: Options) -> bool:
 def _mirror(spark: SparkSession, options: Options) -> bool:
     """run one mirror cycle for every root"""
     manifest, store = Manifest(spark, options.manifest), ObjectStore(spark, options.store)
-    cycle = mirror.sync_mirror(_roots(spark, options), manifest, store, _hosts(options), options.out)
+    roots, hosts, refresh = _roots(spark, options), _hosts(options), options.refresh_unversioned
+    cycle = mirror.sync_mirror(roots, manifest, store, hosts, options.out, refresh)
     write_table(cycle.outcomes, f"{options.out}/outcomes")
     return cycle.problems().isEmpty()
 
@@ -76,7 +77,8 @@ def _daily(spark: SparkSession, options: Options) -> bool:
 def _repair(spark: SparkSession, options: Options) -> bool:
     """copy vanished files again and delete untracked objects"""
     state, store = read_manifest(spark, options.manifest), ObjectStore(spark, options.store)
-    repairs = repair.repair_mirror(_roots(spark, options), state, store, _hosts(options), options.out)
+    roots, hosts = _roots(spark, options), _hosts(options)
+    repairs = repair.repair_mirror(roots, state, store, hosts, options.out)
     return write_table(repairs, f"{options.out}/repairs").where("error IS NOT NULL").isEmpty()
 
 
@@ -141,7 +143,9 @@ def _parser() -> argparse.ArgumentParser:
 
     web, report = _web_options(), _report_options()
     command("init", _init, "manifest")
-    command("mirror", _mirror, "roots manifest store out", web)
+    command("mirror", _mirror, "roots manifest store out", web).add_argument(
+        "--refresh-unversioned", action="store_true", help="always copy files that have no version"
+    )
     command("land", _land, "roots store out", web)
     command("daily", _daily, "roots manifest store out", web, report)
     command("repair", _repair, "roots manifest store out", web)
@@ -165,7 +169,8 @@ def _web_options() -> argparse.ArgumentParser:
         ("--download-timeout", float, default.download_timeout_seconds, "the same for a file"),
         ("--backoff", float, default.client.backoff_seconds, "seconds before the second attempt"),
     ]:
-        parser.add_argument(flag, type=kind, default=value, metavar="N", help=f"{meaning} ({value})")
+        description = f"{meaning} (default: {value})"
+        parser.add_argument(flag, type=kind, default=value, metavar="N", help=description)
     return parser
 
 

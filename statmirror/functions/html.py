@@ -7,15 +7,13 @@ markup that is never closed runs to the end of the page, so matching takes linea
 
 from __future__ import annotations
 
-import html
 import html.entities
-import re
+import json
 
-import pyarrow as pa
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from statmirror.tasks import ship_package
+from statmirror.functions.text import REPLACEMENT_CHARACTER
 
 _VALUE = r"""(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+)"""
 _ASSIGNMENT = rf"(?:\s*+=\s*+{_VALUE})?+"
@@ -31,7 +29,13 @@ _DECLARATION = r"[!?/][^>]*+"
 _MARKUP = f"(?is)<(?:{_COMMENT}|{_RAW_TEXT}|{_ANCHOR}|{_OTHER_TAG}|{_DECLARATION})"
 
 _HREF_OR_OTHER = rf"(?i)(href(?=[\s/>=]){_ASSIGNMENT})|{_ATTRIBUTE}"
-_CHARACTER_ESCAPE = re.compile(r"&(?:#[0-9]+;?|#[xX][0-9a-fA-F]+;?|([A-Za-z][A-Za-z0-9]*[;=]?))")
+
+# In an attribute only a whole name is decoded, so that a query such as ?a=1&copy=2 stays intact.
+_ENTITY_OR_TEXT = "&#[0-9]+;?|&#[xX][0-9a-fA-F]+;?|&[A-Za-z0-9]*[;=]?|[^&]+"
+
+# The names of HTML5, and the numbers that it reads as Windows-1252 or as invalid.
+_ENTITIES = {f"&{name}": text for name, text in html.entities.html5.items()}
+_RENUMBERED = {code: html.unescape(f"&#{code};") for code in [0, *range(0x80, 0xA0)]}
 
 
 def href_attributes(page: Column) -> Column:
@@ -47,20 +51,24 @@ def attribute_value(attribute: Column) -> Column:
 
 
 def decode_entities(value: Column) -> Column:
-    """Decode ``&amp;``, ``&#46;`` and the like once. Only values with ``&`` are sent to Python."""
-    ship_package(SparkSession.active())
-    decode = F.arrow_udf(_decode_batch, "string")
-    return F.coalesce(decode(F.when(value.contains("&"), value)), value)
-
-
-def _decode_batch(values: pa.Array) -> pa.Array:
-    decoded = [value and _CHARACTER_ESCAPE.sub(_decode_one, value) for value in values.to_pylist()]
-    return pa.array(decoded, pa.string())
-
-
-def _decode_one(escape: re.Match[str]) -> str:
-    """In an attribute only whole names count, which keeps queries such as ``?a=1&copy=2`` whole."""
-    name = escape.group(1)
-    if name:
-        return html.entities.html5.get(name, escape.group())
-    return html.unescape(escape.group())
+    """Decode ``&amp;``, ``&#46;`` and the like, once."""
+    pieces = F.transform(F.regexp_extract_all(value, F.lit(_ENTITY_OR_TEXT), 0), _decode_piece)
+    return F.when(value.contains("&"), F.array_join(pieces, "")).otherwise(value)
+
+
+def _decode_piece(piece: Column) -> Column:
+    hexadecimal = F.regexp_extract(piece, r"^&#[xX]0*([0-9a-fA-F]{1,6});?\z", 1)
+    decimal = F.regexp_extract(piece, "^&#([0-9]+)", 1)
+    code = F.when(hexadecimal != "", F.conv(hexadecimal, 16, 10)).otherwise(decimal).try_cast("int")
+    is_character = (code <= 0x10FFFF) & ~code.between(0xD800, 0xDFFF)
+    numbered = F.coalesce(
+        _look_up(_RENUMBERED, code.cast("string")),
+        F.when(is_character, F.format_string("%c", code)),
+        F.lit(REPLACEMENT_CHARACTER),
+    )
+    named = F.when(piece.startswith("&"), _look_up(_ENTITIES, piece))
+    return F.when(piece.startswith("&#"), numbered).otherwise(F.coalesce(named, piece))
+
+
+def _look_up(table: dict, key: Column) -> Column:
+    return F.try_element_at(F.from_json(F.lit(json.dumps(table)), "map<string, string>"), key)

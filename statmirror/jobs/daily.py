@@ -11,7 +11,7 @@ from statmirror.jobs.mirror import Cycle, sync_mirror
 from statmirror.jobs.reports import DEFAULT_SETTINGS, Reports, ReportSettings, build_reports
 from statmirror.operators.documents import flatten_records, valid_documents
 from statmirror.operators.relational import project, stack
-from statmirror.operators.series_files import file_verdict, loaded_rows, parse_lines, split_lines
+from statmirror.operators.series_files import loaded_rows, parse_lines, split_lines
 from statmirror.operators.skew import Lookup, join_lookup
 from statmirror.scratch import materialize
 from statmirror.sources.hosts import Hosts
@@ -47,30 +47,32 @@ def daily_run(
     _, landings = mirror_and_land(roots, manifest, store, hosts, out)
     landed = landings.where(F.col("outcome") == "landed")
 
-    usable, files, documents = _report_inputs(roots.join(landed, "root_id", "semi"), store)
-    series = loaded_rows(parse_lines(split_lines(files)), "root_id")
-    records = flatten_records(documents, keep_empty=True)
-    reports = build_reports(materialize(series, "series"), records, settings, by=["root_id"])
-    return _summarize([roots, landings, landed, usable], reports.publish(out))
+    usable, lines, documents = _report_inputs(roots.join(landed, "root_id", "semi"), store)
+    series, records = loaded_rows(lines, "root_id"), flatten_records(documents, keep_empty=True)
+    reports = build_reports(series, records, settings, by=["root_id"]).publish(out)
+    return _summarize([roots, landings, landed, usable], reports)
 
 
 def _report_inputs(roots: DataFrame, store: ObjectStore) -> list[DataFrame]:
-    """The roots whose stored series file and document can both be used, and those two inputs."""
-    text = decode_strictly(F.col("content"))
+    """The roots whose stored series file and document can both be used, and those two, parsed."""
+    # What is not UTF-8 counts as empty, which neither parser accepts.
+    text = F.coalesce(decode_strictly(F.col("content")), F.lit(""))
 
-    def read_files() -> DataFrame:
+    def read_lines() -> DataFrame:
         pieces = store.read_in_pieces(project(roots, "root_id", object_key="series_key"))
-        pieces = pieces.select("root_id", text.alias("content"))
-        return materialize(pieces.withColumn("verdict", file_verdict(F.col("content"))), "files")
+        files = pieces.select("root_id", text.alias("content"))
+        return materialize(parse_lines(split_lines(files)), "series")
 
     def read_documents() -> DataFrame:
         objects = store.read(project(roots, "root_id", object_key="landing_key"))
-        return materialize(valid_documents(objects.select("root_id", text.alias("body"))), "documents")
-
-    files, documents = together(roots.sparkSession, read_files, read_documents)
-    accepted = files.groupBy("root_id").agg(F.every(F.col("verdict") == "ok").alias("is_accepted"))
-    usable = Lookup.measure(accepted.where("is_accepted").join(documents, "root_id", "semi"))
-    inputs = [join_lookup(rows, usable, ["root_id"], "semi") for rows in (files, documents)]
+        bodies = objects.select("root_id", text.alias("body"))
+        return materialize(valid_documents(bodies), "documents")
+
+    lines, documents = together(roots.sparkSession, read_lines, read_documents)
+    headers = lines.where(F.col("line_no") == 1).groupBy("root_id")
+    accepted = headers.agg(F.every(F.col("kind") == "header").alias("is_ok")).where("is_ok")
+    usable = Lookup.measure(accepted.join(documents, "root_id", "semi"))
+    inputs = [join_lookup(rows, usable, ["root_id"], "semi") for rows in (lines, documents)]
     return [usable.rows, *inputs]
 
 

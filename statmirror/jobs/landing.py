@@ -30,5 +30,6 @@ def land_api_documents(calls: DataFrame, store: ObjectStore, hosts: Hosts, out:
     )
     is_landed = F.col("outcome") == "landed"
     store.announce(project(landings.where(is_landed), "size_bytes", object_key="landing_key"))
-    report_problems(landings.where(~is_landed), f"{out}/landing_problems", "Calls that did not land")
+    failed = landings.where(~is_landed)
+    report_problems(failed, f"{out}/landing_problems", "Calls that did not land")
     return landings

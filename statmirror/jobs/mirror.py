@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statmirror.operators import reconcile
-from statmirror.operators.relational import project, stack
+from statmirror.operators.relational import distinct_keys, project, stack
 from statmirror.operators.walk import Walk, walk_directory
 from statmirror.scratch import materialize
 from statmirror.sources.hosts import Hosts
@@ -40,8 +40,8 @@ class Cycle:
 
     def problems(self) -> DataFrame:
         """``root_id``, ``url``, ``target_key`` and ``error`` of aborted roots and of failures."""
-        aborted = self.walk.roots.where(F.col("verdict") != "ok")
-        failures = stack(self.outcomes, self.leftovers, project(aborted, "root_id", error="verdict"))
+        aborted = project(self.walk.roots.where("verdict != 'ok'"), "root_id", error="verdict")
+        failures = stack(self.outcomes, self.leftovers, aborted)
         return failures.select("root_id", "url", "target_key", "error").dropna(subset=["error"])
 
     def clean_roots(self) -> DataFrame:
@@ -51,21 +51,35 @@ class Cycle:
 
 
 def sync_mirror(
-    roots: DataFrame, manifest: Manifest, store: ObjectStore, hosts: Hosts, out: str
+    roots: DataFrame,
+    manifest: Manifest,
+    store: ObjectStore,
+    hosts: Hosts,
+    out: str,
+    refresh_unversioned: bool = False,
 ) -> Cycle:
-    """Run one cycle for all roots. Failures stop nothing; they end up in ``out/mirror_problems``."""
-    cycle = transfer(roots, manifest.read(), store, hosts)
+    """Run one cycle for all roots. Failures stop nothing and go to ``out/mirror_problems``.
+
+    With ``refresh_unversioned``, files whose host sends no version are copied every time.
+    """
+    cycle = transfer(roots, manifest.read(), store, hosts, refresh_unversioned)
     manifest.replace(cycle.state)
     report_problems(cycle.problems(), f"{out}/mirror_problems", "Failed files and aborted roots")
     return cycle
 
 
-def transfer(roots: DataFrame, known: DataFrame, store: ObjectStore, hosts: Hosts) -> Cycle:
+def transfer(
+    roots: DataFrame,
+    known: DataFrame,
+    store: ObjectStore,
+    hosts: Hosts,
+    refresh_unversioned: bool = False,
+) -> Cycle:
     """The part of a cycle before its commit: plan against the state ``known``, change the store."""
     walk = walk_directory(roots, hosts.listings(roots))
-    plan = plan_cycle(walk, known, store, hosts)
-    label = F.col("label")
+    plan = plan_cycle(walk, known, store, hosts, refresh_unversioned)
 
+    label = F.col("label")
     needs_copy = label.isin("new", "changed")
     copies, _ = together(
         roots.sparkSession,
@@ -100,14 +114,16 @@ def transfer(roots: DataFrame, known: DataFrame, store: ObjectStore, hosts: Host
     return Cycle(walk, outcomes, leftovers, reconcile.merge_manifest(known, outcomes))
 
 
-def plan_cycle(walk: Walk, known: DataFrame, store: ObjectStore, hosts: Hosts) -> DataFrame:
+def plan_cycle(
+    walk: Walk, known: DataFrame, store: ObjectStore, hosts: Hosts, refresh_unversioned: bool
+) -> DataFrame:
     """Decide everything while nothing has changed yet, and pin the decisions in a table.
 
     The ``label`` is that of :func:`reconcile.detect_changes`, ``orphan`` or ``leftover``. Where
     it is clear already that a step will fail, ``error`` says why.
     """
     listed = walk.of_syncable_roots(walk.found)
-    changes = reconcile.detect_changes(hosts.probe(listed), known)
+    changes = reconcile.detect_changes(hosts.probe(listed), known, refresh_unversioned)
     orphans = reconcile.find_orphans(walk.of_syncable_roots(known), listed)
     owned = store.list(reconcile.stateless_prefixes(walk.syncable_roots(), known))
     leftovers = reconcile.plan_initial_purge(owned, listed)
@@ -129,4 +145,5 @@ def _keys_to_delete(plan: DataFrame, known: DataFrame) -> DataFrame:
     is_given_up = F.col("label").isin("orphan", "leftover")
     given_up = plan.where(is_given_up)
     needed = stack(plan.where(~is_given_up), known.join(given_up, reconcile.FILE, "anti"))
-    return project(given_up.join(needed, "target_key", "anti"), object_key="target_key")
+    candidates, kept = (distinct_keys(rows, "target_key") for rows in (given_up, needed))
+    return project(candidates.join(kept, "target_key", "anti"), object_key="target_key")

@@ -28,7 +28,9 @@ from statmirror.tasks import together
 
 REPORT_SCHEMAS = {
     "best_year": "series_id string, year int, value double",
-    "series_population": "series_id string, year int, period string, value double, population bigint",
+    "series_population": (
+        "series_id string, year int, period string, value double, population bigint"
+    ),
     "population_stats": "mean_population double, stddev_population double",
 }
 

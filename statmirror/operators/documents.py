@@ -36,7 +36,7 @@ def latest_document(documents: DataFrame, object_key: str = NATIONAL_KEY) -> Dat
 
 
 def data_array(body: Column, record_schema: str) -> Column:
-    """The ``data`` of a body that is one complete JSON object with an array of objects; else null."""
+    """The ``data`` of one complete JSON object if it is an array of objects; else null."""
 
     def if_all_objects(elements: Column) -> Column:
         return F.when(F.forall(elements, F.isnotnull), elements)
@@ -66,7 +66,7 @@ def flatten_records(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
 
 def population_records(documents: DataFrame) -> DataFrame:
     """The records of all valid documents."""
-    return flatten_records(valid_documents(documents))
+    return flatten_records(parse_documents(documents).drop("body"))
 
 
 def validate_documents(documents: DataFrame) -> DataFrame:

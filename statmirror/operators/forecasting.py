@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statmirror.operators.series import period_values
+from statmirror.operators.series import by_series, period_values
 from statmirror.operators.skew import Lookup, join_lookup
 from statmirror.operators.sync_log import is_outcome, unique_entries
 
@@ -41,10 +41,9 @@ def forecast_series(current: DataFrame, year: int) -> DataFrame:
     # "rise" is what the trend adds between a row's year and the forecast's. "moved" holds the
     # row's value and the three before it, each with its rise added.
     history = (
-        period_values(current)
+        by_series(period_values(current))
         .where(F.col("year") <= year)
         .withColumn("past", F.when(F.col("year") < year, F.col("value").cast("double")))
-        .repartition("series_id")
         .withColumns({"step": step, "actual": F.lead("value").over(years)})
         .withColumns(
             {"rise": median_step * (year - F.col("year")), "level": F.median(past).over(series)}
@@ -53,6 +52,7 @@ def forecast_series(current: DataFrame, year: int) -> DataFrame:
     )
 
     def models(first: int, less: Column) -> Column:
+        """What the models say from ``first`` rows back on, with ``less`` of the rise left out."""
         moved = [F.col("moved")[lag] for lag in range(first, first + 3)]
         middle = moved[0] + moved[1] + moved[2] - F.greatest(*moved) - F.least(*moved)
         guesses = F.array(moved[0] - less, F.coalesce(middle, moved[0]) - less, "level")
@@ -66,7 +66,8 @@ def forecast_series(current: DataFrame, year: int) -> DataFrame:
         history.withColumn("fits", models(1, rise))
         .withColumn("model", F.least(*map(score, range(3)))["model"])
         .where(F.col("year") == year - 1)
-        .select("series_id", "period", F.get(models(0, F.lit(0)), "model").alias("forecast"), "actual")
+        .withColumn("forecast", F.get(models(0, F.lit(0)), "model"))
+        .select("series_id", "period", "forecast", "actual")
     )
 
 

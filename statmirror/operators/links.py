@@ -50,11 +50,12 @@ def keep_descendant_links(resolved: DataFrame) -> DataFrame:
 
 def describe_entries(resolved: DataFrame) -> DataFrame:
     """Add the decoded ``name`` that a link leads to, and ``is_dir`` if its href ends in a slash."""
-    return resolved.withColumns({"name": _name(), "is_dir": _target().endswith("/")})
+    name = urls.percent_decode(urls.last_segment(F.col("url")))
+    return resolved.withColumns({"name": name, "is_dir": _target().endswith("/")})
 
 
 def directory_entries(pages: DataFrame) -> DataFrame:
-    """``page_url``, ``url``, ``name`` and ``is_dir`` of all that the pages list, repeats included."""
+    """``page_url``, ``url``, ``name`` and ``is_dir`` of each listed entry, repeats included."""
     links = drop_navigation_links(extract_links(pages).drop("position"))
     return describe_entries(keep_descendant_links(resolve_links(links))).drop("href")
 
@@ -76,10 +77,6 @@ def _target() -> Column:
     return urls.cut_fragment(F.col("href"))
 
 
-def _name() -> Column:
-    return urls.percent_decode(urls.last_segment(F.col("url")))
-
-
 def _is_navigation() -> Column:
     target = _target()
     return target.isNull() | target.isin(NAVIGATION_HREFS) | target.startswith("?")

@@ -62,7 +62,8 @@ def growth(records: DataFrame) -> DataFrame:
 def project_trend(records: DataFrame, years_ahead: int = 2, min_years: int = 3) -> DataFrame:
     """Estimates from each nation's least-squares line for its missing and its next years.
 
-    The sums are exact, so a population that never changes has a slope of exactly 0.
+    The sums are exact, so a population that never changes has a slope of exactly 0. Years have
+    four digits, which bounds the list that is kept of them.
     """
     year, population = F.col("year").cast("decimal(5)"), F.col("population").cast("decimal(19)")
     count, sum_of_years = F.count("*").cast("decimal(5)"), F.sum(year)

@@ -21,17 +21,23 @@ def root_prefixes(roots: DataFrame) -> DataFrame:
     return roots.where(prefix != "").select("root_id", with_slash(prefix).alias("prefix"))
 
 
-def detect_changes(remote: DataFrame, manifest: DataFrame) -> DataFrame:
+def detect_changes(
+    remote: DataFrame, manifest: DataFrame, refresh_unversioned: bool = False
+) -> DataFrame:
     """Add a ``label`` to each probed file: probe_failed, new, unchanged or changed.
 
     ``remote_token`` is null where the probe failed. Tokens are opaque text, so an older or a
-    reformatted one is a change, and so is a null one in the manifest.
+    reformatted one is a change, and so is a null one in the manifest. A file whose host sends no
+    token always looks unchanged, unless ``refresh_unversioned`` is set.
     """
+    is_same = F.col("remote_token") == F.col("state_token")
+    if refresh_unversioned:
+        is_same &= F.col("remote_token") != ""
     known = project(manifest, *FILE, state_token="last_modified").withColumn("_known", F.lit(True))
     label = (
         F.when(F.col("remote_token").isNull(), "probe_failed")
         .when(F.col("_known").isNull(), "new")
-        .when(F.col("remote_token") == F.col("state_token"), "unchanged")
+        .when(is_same, "unchanged")
         .otherwise("changed")
     )
     return remote.join(known, FILE, "left").withColumn("label", label).drop("_known")
@@ -85,12 +91,13 @@ def audit_mirror(
 
     ``objects`` is the whole store, and ``owned`` pairs roots with the objects under their prefix.
     """
-    tracked = project(manifest, "root_id", "url", object_key="target_key")
+    tracked = manifest.groupBy("root_id", F.col("target_key").alias("object_key")).agg(
+        F.min("url").alias("url")
+    )
     missing = (
         join_lookup(tracked, prefixes.select("root_id"), ["root_id"], "semi")
         .join(objects, "object_key", "anti")
-        .groupBy("root_id", "object_key", F.lit("missing").alias("finding"))
-        .agg(F.min("url").alias("url"))
+        .select("root_id", "object_key", F.lit("missing").alias("finding"), "url")
     )
     untracked = owned.join(tracked, ["root_id", "object_key"], "anti").select(
         "root_id", "object_key", F.lit("untracked").alias("finding"), "size_bytes"

@@ -82,7 +82,7 @@ def final_replies(replies: DataFrame, rule: RetryRule, *payload: str) -> DataFra
 
 
 def probe_results(file_replies: DataFrame) -> DataFrame:
-    """Per ``url`` whether HEAD ``succeeded`` and its version token, ``''`` if the host sent none."""
+    """Per ``url`` whether HEAD ``succeeded``, and its version token: ``''`` if none was sent."""
     heads = file_replies.where(F.col("method") == "HEAD")
     succeeded = F.col("verdict") == ACCEPT
     return final_replies(heads, FILE_RULE, "last_modified").select(

@@ -46,7 +46,7 @@ def type_observations(raw: DataFrame) -> DataFrame:
 
 
 def type_and_flag(raw: DataFrame) -> DataFrame:
-    """As :func:`type_observations`, plus ``malformed``: a year or value that was text but no number."""
+    """Type the rows and mark as ``malformed`` those whose year or value is other text."""
     typed = type_observations(raw.withColumns({"_year": F.col("year"), "_value": F.col("value")}))
     lost_year = F.col("year").isNull() & has_text(F.col("_year"))
     lost_value = F.col("value").isNull() & has_text(F.col("_value"))
@@ -65,16 +65,21 @@ def keyed_rows(observations: DataFrame, *columns: str) -> DataFrame:
 
 
 def current_values(observations: DataFrame) -> DataFrame:
-    """One value per series, year and period: that of the latest release, or its greatest.
-
-    However often a series is reprinted, it is left with one row per slot of its calendar. That
-    is what makes it safe to partition the result by series.
-    """
+    """One value per series, year and period: the greatest of its latest release."""
     precedence = ["released_at", "release_id", "value"]
     latest = latest_per_group(keyed_rows(observations, *precedence), KEY, precedence)
     return latest.select(*KEY, "value")
 
 
+def by_series(current: DataFrame) -> DataFrame:
+    """Bring each series' current values together, so that all later steps share one shuffle.
+
+    This is safe for a hot series: however often it was reprinted, it is down to one row per slot
+    of its calendar.
+    """
+    return current.repartition("series_id")
+
+
 def period_values(current: DataFrame) -> DataFrame:
     """The numbers that add up to a year: no nulls and no annual averages."""
     return current.where(F.col("value").isNotNull() & ~F.col("period").isin(*ANNUAL_AVERAGES))
@@ -113,6 +118,7 @@ def best_year_per_series(series: DataFrame, by: Sequence[str] = ()) -> DataFrame
 
 def best_year_listing(best_years: DataFrame, lines: int = LISTING_LINES) -> DataFrame:
     """The first ``lines`` of the best-year report by series, each with its ``position``."""
+    # The window has no partitions, but it only sees the rows that are left after the limit.
     position = F.row_number().over(Window.orderBy(F.asc_nulls_last("series_id")))
     return first_rows(best_years, lines, ["series_id"]).select(position.alias("position"), "*")
 
@@ -125,7 +131,7 @@ def best_complete_year(current: DataFrame) -> DataFrame:
         return F.when(F.count(value) == len(periods), F.sum(value))
 
     totals = (
-        period_values(current)
+        by_series(period_values(current))
         .groupBy("series_id", "year")
         .agg(F.coalesce(*map(total_if_complete, CALENDARS)).alias("value"))
         .where(F.col("value").isNotNull())

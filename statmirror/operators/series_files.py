@@ -41,11 +41,6 @@ def header_layout(header: Column) -> Column:
     return evaluate_once(F.transform(_header_cells(header), column_name), describe)
 
 
-def file_verdict(content: Column) -> Column:
-    """``ok``, or why a file is rejected: ``empty``, ``header_clash`` or ``missing_column``."""
-    return header_layout(_first_line(content))["verdict"]
-
-
 def split_lines(files: DataFrame) -> DataFrame:
     """One row per line of each file's ``content``: the file's ``layout``, ``line_no`` and ``line``.
 

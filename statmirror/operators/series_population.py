@@ -11,7 +11,7 @@ from statmirror.functions.numbers import ratio, varies
 from statmirror.functions.reuse import compute_once
 from statmirror.operators.population import yearly_population
 from statmirror.operators.relational import filter_equals, group_sum, join_on_key
-from statmirror.operators.series import KEY, period_values, pick_best_year
+from statmirror.operators.series import KEY, by_series, period_values, pick_best_year
 
 # The series and period that the joined report shows by default.
 REPORT_SERIES_ID = "PRS30006032"
@@ -64,7 +64,7 @@ def join_coverage(series: DataFrame, records: DataFrame) -> DataFrame:
 
 def best_year_per_capita(current: DataFrame, records: DataFrame) -> DataFrame:
     """Each series' year with the largest total per million people."""
-    totals = group_sum(period_values(current), ["series_id", "year"], "value")
+    totals = group_sum(by_series(period_values(current)), ["series_id", "year"], "value")
     per_capita = _with_population(totals, records, "inner").select(
         "series_id",
         "year",
@@ -90,7 +90,7 @@ def quarterly_wide(current: DataFrame, records: DataFrame) -> DataFrame:
 def correlation(
     current: DataFrame, records: DataFrame, period: str = REPORT_PERIOD, min_years: int = 3
 ) -> DataFrame:
-    """Pearson's correlation of one period of each series with population; null if either is flat."""
+    """Pearson's correlation of each series' ``period`` with population; null if either is flat."""
     pairs = _with_population(filter_equals(current, period=period).dropna(), records, "inner")
     value, population = F.col("value"), F.col("population")
     both_vary = varies(value) & varies(population)

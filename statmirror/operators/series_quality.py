@@ -13,6 +13,7 @@ from statmirror.operators.series import (
     ANNUAL_AVERAGES,
     CALENDARS,
     KEY,
+    by_series,
     keyed_rows,
     period_values,
     survey_code,
@@ -43,7 +44,8 @@ def coverage_gaps(current: DataFrame) -> DataFrame:
 
     def year_and_period(position: Column, end: str) -> list[Column]:
         period = F.format_string("%s%02d", "calendar", position % per_year + 1)
-        return [(position / per_year).cast("int").alias(f"{end}_year"), period.alias(f"{end}_period")]
+        year = (position / per_year).cast("int")
+        return [year.alias(f"{end}_year"), period.alias(f"{end}_period")]
 
     return gaps.select(
         "series_id",
@@ -89,7 +91,7 @@ def outliers(current: DataFrame, deviations: int = 10, min_values: int = 12) ->
     scaled = (F.col("value") * THOUSANDTHS).cast("double")
     distance = F.abs(scaled - F.col("median"))
     return (
-        period_values(current)
+        by_series(period_values(current))
         .withColumns({"values": F.count("*").over(series), "median": F.median(scaled).over(series)})
         .where(F.col("values") >= min_values)
         .withColumn("deviation", F.median(distance).over(series))

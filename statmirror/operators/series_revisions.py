@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmirror.operators.relational import latest_per_group
-from statmirror.operators.series import KEY, keyed_rows
+from statmirror.operators.series import KEY, by_series, keyed_rows
 from statmirror.operators.skew import Timeline
 
 # Of several landed rows with one key, the greatest by these columns holds.
@@ -43,8 +43,8 @@ def upsert(current: DataFrame, landed: DataFrame) -> DataFrame:
     Each row has its ``previous_value`` and an ``action``: inserted, updated, unchanged or kept.
     """
     source = latest_per_group(landed.select(*KEY, "value", *LANDING_ORDER), KEY, LANDING_ORDER)
-    new = source.select(*KEY, F.col("value").alias("landed_value"), F.lit(True).alias("is_landed"))
-    old = current.select(*KEY, F.col("value").alias("previous_value"), F.lit(True).alias("is_known"))
+    new = source.selectExpr(*KEY, "value AS landed_value", "true AS is_landed")
+    old = current.selectExpr(*KEY, "value AS previous_value", "true AS is_known")
 
     is_kept, landed_value = F.col("is_landed").isNull(), F.col("landed_value")
     action = (
@@ -63,7 +63,8 @@ def upsert(current: DataFrame, landed: DataFrame) -> DataFrame:
 
 def best_years_before_and_after(merged: DataFrame) -> DataFrame:
     """Each series' best year and its sum on both sides of an :func:`upsert`, in one pass."""
-    totals = merged.groupBy("series_id", "year").agg(
+    years = by_series(merged).groupBy("series_id", "year")
+    totals = years.agg(
         F.sum("previous_value").alias("old"),
         F.sum("value").alias("new"),
         F.bool_or(F.col("action") != "inserted").alias("existed"),

@@ -34,7 +34,7 @@ MEDIAN_BUCKET_BITS = 16
 
 
 def tasks_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Count the keys and say over how many tasks a row's key has to be spread; None if none is hot."""
+    """Count the keys. Gives the number of tasks that a row's key needs, or None if none is hot."""
     typed_keys = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
     bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(KEY_BUCKETS)).cast("int")
     counts = dict(rows.groupBy(bucket).count().collect())
@@ -108,11 +108,11 @@ class Timeline:
         self._tasks = tasks_per_key(rows, keys)
 
     def gather(self, rows: DataFrame) -> DataFrame:
-        """If no key is hot, shuffle by key now, so that deduplicating and scanning share a shuffle."""
+        """If no key is hot, shuffle by key now, so that deduplicating first costs no second one."""
         return rows.repartition(*self._keys) if self._tasks is None else rows
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Add ``previous``: time, id and ``columns`` of the key's row before; null for its first."""
+        """Add ``previous``: the time, id and ``columns`` of the key's row before, if any."""
         rows = rows.withColumn("previous", F.struct(*self._order, *columns))
         return self._look_back(rows, "previous", F.max, F.lag("previous").over)
 

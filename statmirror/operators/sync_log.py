@@ -117,7 +117,8 @@ def mirror_lag(log: DataFrame) -> DataFrame:
     changed_at = parse_http_date(F.col("last_modified"))
     lag = epoch_seconds(F.col("logged_at")) - epoch_seconds(changed_at)
     host = url_host(F.col("url")).alias("host")
-    lags = materialize(unique_entries(log.where(is_outcome("copied")), host, lag.alias("lag")), "lag")
+    copies = log.where(is_outcome("copied"))
+    lags = materialize(unique_entries(copies, host, lag.alias("lag")), "lags")
     totals = lags.groupBy("host").agg(
         F.count("*").alias("copies"),
         F.count_if(F.isnull("lag")).alias("unreadable"),

@@ -33,7 +33,7 @@ class Walk:
 
     @property
     def roots(self) -> DataFrame:
-        """Each root's ``target_prefix``, ``verdict``, ``files`` and whether its walk ``is_complete``."""
+        """Each root's ``target_prefix``, ``verdict``, count of ``files`` and ``is_complete``."""
         return self.verdicts.rows
 
     def files(self) -> DataFrame:
@@ -113,7 +113,9 @@ def _reach(roots: DataFrame, entries: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_set("link")).alias("links"))
     )
     at_base = F.array(_route(F.length(base), F.lit(0), F.lit("")))
-    routes = F.aggregate("links", at_base, _follow, lambda known: _best_routes(known, F.length(url)))
+    routes = F.aggregate(
+        "links", at_base, _follow, finish=lambda known: _best_routes(known, F.length(url))
+    )
     below = links_on_the_way.select("root_id", "target_prefix", "url", F.inline(routes))
     starts = bases.select("root_id", "target_prefix", base.alias("url"), F.inline(at_base))
     return stack(starts, below).drop("end")
@@ -139,10 +141,9 @@ def _best_routes(known: Column, end: Column) -> Column:
     A folder that continues the smallest one stays too, as it may sort first once a name follows.
     """
     routes = F.array_distinct(F.filter(known, lambda route: route["end"] == end))
-    best = F.array_min(routes)
+    depth, folder = (F.array_min(routes)[field] for field in ("depth", "folder"))
     return F.filter(
-        routes,
-        lambda route: (route["depth"] == best["depth"]) & route["folder"].startswith(best["folder"]),
+        routes, lambda route: (route["depth"] == depth) & route["folder"].startswith(folder)
     )
 
 

@@ -1,6 +1,7 @@
 """Named queries over a folder of tables.
 
-Each query takes ``(spark, tables)`` and returns a DataFrame. One that writes does so in a new
-scratch folder, so the tables are never changed. A ``*_sql`` module beside each query module
-states the same results in DuckDB's SQL, for the tests.
+Each query takes ``(spark, tables)`` and returns a DataFrame. The tables are never changed: a
+query that publishes something does so in ``out``, where it replaces the earlier result, or else in
+a new scratch folder. A ``*_sql`` module beside each query module states the same results in
+DuckDB's SQL, for the tests.
 """

@@ -22,7 +22,18 @@ from statmirror.plans import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-MODULES = [series, series_files, population, reports, crawl, store, mirror, sync_log, streams, steps]
+MODULES = [
+    series,
+    series_files,
+    population,
+    reports,
+    crawl,
+    store,
+    mirror,
+    sync_log,
+    streams,
+    steps,
+]
 
 
 def named_queries() -> dict[str, Query]:

@@ -44,7 +44,7 @@ DOCUMENTS = """(
         SELECT *, coalesce(json_type(parsed) = 'OBJECT', false) AS is_object,
                CASE WHEN json_type(parsed, '$.data') = 'ARRAY'
                     THEN json_extract(parsed, '$.data[*]') END AS items
-        FROM (SELECT *, CASE WHEN json_valid(body) THEN body END AS parsed FROM population_docs)))"""
+        FROM (SELECT *, if(json_valid(body), body, NULL) AS parsed FROM population_docs)))"""
 
 RAW_RECORDS = f"""(
     SELECT doc_id, object_key, is_current, unnest(items) AS item,

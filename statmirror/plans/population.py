@@ -26,14 +26,14 @@ def population_stats(spark: SparkSession, tables: str) -> DataFrame:
     return population.population_stats(records, formatted=True, by=version)
 
 
-def flatten_population(spark: SparkSession, tables: str) -> DataFrame:
+def flatten_population(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """A folder of JSON documents, loaded into one table of typed records."""
     landed = read_documents(spark, tables, "population_docs")
     folder = restore_landings(landed, "doc_id", "body", scratch_folder(spark, "landed"))
     files = identify_landings(read_whole_files(spark, folder), "doc_id")
     keys = read_table(spark, tables, "population_docs").select("doc_id", "object_key")
     bodies = files.select("doc_id", F.col("content").alias("body")).join(keys, "doc_id")
-    records = ingest.load_population(bodies, scratch_folder(spark, "population"))
+    records = ingest.load_population(bodies, out or scratch_folder(spark, "population"))
     return records.select(
         "doc_id", "position", "object_key", "nation_id", "nation", "year", "population"
     )

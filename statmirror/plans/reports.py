@@ -13,37 +13,41 @@ from statmirror.scratch import scratch_folder
 from statmirror.sources.archive import restore_landings
 from statmirror.sources.tables import read_table
 from statmirror.sources.versioned import write_csv_report
+from statmirror.tasks import together
 
 
-def run_reports(spark: SparkSession, tables: str) -> DataFrame:
+def run_reports(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """All three reports from the current raw series files and population document."""
-    work = scratch_folder(spark, "reports")
     files = latest_versions(read_table(spark, tables, "series_files"), "file_id")
     document = latest_document(read_table(spark, tables, "population_docs"))
-    series_path = restore_landings(files, "file_id", "content", f"{work}/series")
-    population_path = restore_landings(document, "doc_id", "body", f"{work}/population")
-    return reports.run_reports(spark, series_path, population_path, f"{work}/out").as_one_table()
+    series_path, population_path = together(
+        spark,
+        lambda: restore_landings(files, "file_id", "content", scratch_folder(spark, "landed")),
+        lambda: restore_landings(document, "doc_id", "body", scratch_folder(spark, "landed")),
+    )
+    out = out or scratch_folder(spark, "reports")
+    return reports.run_reports(spark, series_path, population_path, out).as_one_table()
 
 
 def series_with_population(
     spark: SparkSession,
     tables: str,
+    out: str | None = None,
     series_id: str = series_population.REPORT_SERIES_ID,
     period: str = series_population.REPORT_PERIOD,
 ) -> DataFrame:
     """One series and period beside the population of the same year, published as CSV."""
-    report = series_population.series_with_population(
-        inputs.observations(spark, tables), inputs.national_records(spark, tables), series_id, period
-    )
-    return decimals_as_doubles(write_csv_report(report, scratch_folder(spark, "series_population")))
+    series, records = inputs.observations(spark, tables), inputs.national_records(spark, tables)
+    report = series_population.series_with_population(series, records, series_id, period)
+    return decimals_as_doubles(write_csv_report(report, out or scratch_folder(spark, "report")))
 
 
-def export_joined_report(spark: SparkSession, tables: str) -> DataFrame:
+def export_joined_report(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Every observation beside the population of its year, published as CSV and read back."""
     report = series_population.all_series_with_population(
         inputs.observations(spark, tables), inputs.national_records(spark, tables)
     )
-    return decimals_as_doubles(write_csv_report(report, scratch_folder(spark, "joined_report")))
+    return decimals_as_doubles(write_csv_report(report, out or scratch_folder(spark, "report")))
 
 
 def population_join_coverage(spark: SparkSession, tables: str) -> DataFrame:

@@ -11,7 +11,8 @@ from statmirror.plans.inputs_sql import (
 
 RUN_REPORTS = f"""
     WITH series AS (SELECT * FROM {FILE_ROWS} WHERE is_current), records AS {NATIONAL_RECORDS}
-    SELECT 'series_population' AS report, series_id, year, period, value::DOUBLE AS value, population
+    SELECT 'series_population' AS report, series_id, year, period, value::DOUBLE AS value,
+           population
     FROM series JOIN records USING (year) WHERE series_id = 'PRS30006032' AND period = 'Q01'
     UNION ALL BY NAME
     SELECT 'best_year' AS report, * FROM ({best_year("series")})

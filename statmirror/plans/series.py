@@ -24,10 +24,10 @@ def best_year_listing(spark: SparkSession, tables: str) -> DataFrame:
     return series.best_year_listing(best_year_per_series(spark, tables))
 
 
-def clean_observations(spark: SparkSession, tables: str) -> DataFrame:
+def clean_observations(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """The raw history written as a typed table, with rows marked whose numbers were malformed."""
     typed = series.type_and_flag(read_table(spark, tables, "observations"))
-    return decimals_as_doubles(write_table(typed, scratch_folder(spark, "observations")))
+    return decimals_as_doubles(write_table(typed, out or scratch_folder(spark, "observations")))
 
 
 def distinct_series_periods(spark: SparkSession, tables: str) -> DataFrame:

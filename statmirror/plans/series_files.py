@@ -13,11 +13,13 @@ from statmirror.sources.archive import identify_landings, restore_landings
 from statmirror.sources.files import read_series_lines
 from statmirror.sources.tables import read_documents
 from statmirror.sources.versioned import VersionedTable, write_csv_report
+from statmirror.tasks import together
 
 
-def read_series_files(spark: SparkSession, tables: str) -> DataFrame:
+def read_series_files(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """A folder of raw files with untidy, differing headers, loaded into one typed table."""
-    parsed = ingest.load_series(_lines_from_folder(spark, tables), scratch_folder(spark, "series"))
+    lines = _lines_from_folder(spark, tables)
+    parsed = ingest.load_series(lines, out or scratch_folder(spark, "series"))
     return decimals_as_doubles(series_files.loaded_rows(parsed, "file_id", "line_no"))
 
 
@@ -31,23 +33,24 @@ def validate_series_files(spark: SparkSession, tables: str) -> DataFrame:
     return series_files.validate_files(_parsed_lines(spark, tables), "file_id")
 
 
-def upsert_observations(spark: SparkSession, tables: str) -> DataFrame:
+def upsert_observations(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """The table of current values after the landed files have been merged into it."""
-    out, current = scratch_folder(spark, "upsert"), inputs.current(spark, tables)
+    out, current = out or scratch_folder(spark, "upsert"), inputs.current(spark, tables)
     table = VersionedTable(spark, f"{out}/current_values", current.schema)
-    table.replace(current)
-    merged = ingest.upsert_series(table, _lines_from_folder(spark, tables), f"{out}/landed")
-    return decimals_as_doubles(merged)
+    _, lines = together(
+        spark, lambda: table.replace(current), lambda: _lines_from_folder(spark, tables)
+    )
+    return decimals_as_doubles(ingest.upsert_series(table, lines, f"{out}/landed"))
 
 
-def best_year_changes(spark: SparkSession, tables: str) -> DataFrame:
+def best_year_changes(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Publish the best-year report with the landed files in it; show the series that changed."""
     parsed = series_files.reject_keyless(_parsed_lines(spark, tables))
     landed = series_files.loaded_rows(parsed, *series_revisions.LANDING_ORDER)
     merged = series_revisions.upsert(inputs.current(spark, tables), landed)
     best_years = materialize(series_revisions.best_years_before_and_after(merged), "best-years")
     report = project(best_years, "series_id", year="new_year", value="new_value")
-    write_csv_report(report, scratch_folder(spark, "best_year"))
+    write_csv_report(report, out or scratch_folder(spark, "best_year"))
     return decimals_as_doubles(series_revisions.changed_best_years(best_years))
 
 

@@ -1,4 +1,4 @@
-"""Single steps of the larger jobs as queries of their own, for seeing what each does to the data."""
+"""Single steps of the larger jobs as queries, for seeing what each does to the data."""
 
 from __future__ import annotations
 
@@ -53,7 +53,8 @@ def to_number(spark: SparkSession, tables: str) -> DataFrame:
 
 def to_integer(spark: SparkSession, tables: str) -> DataFrame:
     """Each record's population truncated to whole people."""
-    return to_number(spark, tables).withColumn("population", numbers.to_integer(F.col("population")))
+    population = numbers.to_integer(F.col("population"))
+    return to_number(spark, tables).withColumn("population", population)
 
 
 def format_thousands(spark: SparkSession, tables: str) -> DataFrame:
@@ -86,8 +87,8 @@ def distinct_keys(spark: SparkSession, tables: str) -> DataFrame:
 
 def group_sum(spark: SparkSession, tables: str) -> DataFrame:
     """The sum of the values per series and year."""
-    totals = relational.group_sum(inputs.observations(spark, tables), ["series_id", "year"], "value")
-    return decimals_as_doubles(totals)
+    observations = inputs.observations(spark, tables)
+    return decimals_as_doubles(relational.group_sum(observations, ["series_id", "year"], "value"))
 
 
 def column_mean(spark: SparkSession, tables: str) -> DataFrame:

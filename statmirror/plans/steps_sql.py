@@ -29,7 +29,8 @@ TO_NUMBER = f"""
     FROM {RAW_RECORDS}"""
 
 TO_INTEGER = f"""
-    SELECT doc_id, position, try_cast(trunc(population) AS BIGINT) AS population FROM ({TO_NUMBER})"""
+    SELECT doc_id, position, try_cast(trunc(population) AS BIGINT) AS population
+    FROM ({TO_NUMBER})"""
 
 PROJECT = f"""
     SELECT series_id, year, period, value::DOUBLE AS value, release_id AS release
@@ -50,7 +51,8 @@ COLUMN_MEAN = f"SELECT avg(value)::DOUBLE AS mean_value FROM {OBSERVATIONS}"
 COLUMN_STDDEV = f"SELECT stddev_samp(value) AS stddev_value FROM {OBSERVATIONS}"
 
 JOIN_ON_KEY = f"""
-    SELECT year, series_id, value, population FROM ({GROUP_SUM}) JOIN {NATIONAL_RECORDS} USING (year)"""
+    SELECT year, series_id, value, population
+    FROM ({GROUP_SUM}) JOIN {NATIONAL_RECORDS} USING (year)"""
 
 TOP_PER_GROUP = f"""
     SELECT * FROM ({GROUP_SUM}) QUALIFY row_number() OVER (

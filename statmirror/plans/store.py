@@ -60,7 +60,7 @@ def verify_skipped_files(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def list_objects(spark: SparkSession, tables: str) -> DataFrame:
-    """An inventory of the store's folder under each root's prefix, made without reading contents."""
+    """The store's files under each root's prefix, listed without reading their contents."""
     prefixes = reconcile.root_prefixes(inputs.roots(spark, tables))
     return inputs.store(spark, tables).list(prefixes).selectExpr(
         "root_id", "object_key", "substr(object_key, length(prefix) + 1) AS rel_path", "size_bytes"
@@ -69,7 +69,8 @@ def list_objects(spark: SparkSession, tables: str) -> DataFrame:
 
 def audit_mirror(spark: SparkSession, tables: str) -> DataFrame:
     """Tracked files that vanished and objects that nothing tracks, both of which a cycle misses."""
-    prefixes, objects = reconcile.root_prefixes(inputs.roots(spark, tables)), _objects(spark, tables)
+    prefixes = reconcile.root_prefixes(inputs.roots(spark, tables))
+    objects = _objects(spark, tables)
     owned = join_on_prefix(objects, "object_key", prefixes, "prefix")
     return reconcile.audit_mirror(prefixes, read_table(spark, tables, "sync_state"), objects, owned)
 

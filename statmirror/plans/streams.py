@@ -1,4 +1,7 @@
-"""The streaming jobs, each run over everything that its tables hold and then stopped."""
+"""The streaming jobs, each run over everything that its tables hold and then stopped.
+
+Given the same ``run`` again, a query resumes from its checkpoint and reads only the new files.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +13,7 @@ from statmirror.operators.relational import decimals_as_doubles, project
 from statmirror.operators.series import type_observations
 from statmirror.operators.series_files import split_lines
 from statmirror.scratch import scratch_folder
-from statmirror.sources.tables import read_table, stream_table
+from statmirror.sources.tables import read_documents, read_table, stream_table
 from statmirror.streaming import arrivals, monitoring, notifications, series
 from statmirror.streaming.runner import StreamRun
 
@@ -41,7 +44,9 @@ def stream_arrival_bursts(
     return arrivals.track_bursts(_arrivals(spark, tables), run or _new_run(spark))
 
 
-def stream_redeliveries(spark: SparkSession, tables: str, run: StreamRun | None = None) -> DataFrame:
+def stream_redeliveries(
+    spark: SparkSession, tables: str, run: StreamRun | None = None
+) -> DataFrame:
     """One row per change of the store, with how often and how late it was delivered."""
     events = stream_table(spark, tables, "store_events")
     return notifications.count_redeliveries(events, run or _new_run(spark))
@@ -59,7 +64,7 @@ def stream_series_ingest(
     spark: SparkSession, tables: str, run: StreamRun | None = None
 ) -> DataFrame:
     """The table of current values, kept up to date as raw series files land."""
-    files = stream_table(spark, tables, "series_files")
+    files = read_documents(spark, tables, "series_files", stream=True)
     return decimals_as_doubles(series.ingest_series(files, run or _new_run(spark)))
 
 
@@ -73,7 +78,7 @@ def stream_population_stats(
     spark: SparkSession, tables: str, run: StreamRun | None = None
 ) -> DataFrame:
     """Each document's population statistics, kept current as new versions overwrite it."""
-    documents = stream_table(spark, tables, "population_docs")
+    documents = read_documents(spark, tables, "population_docs", stream=True)
     return series.keep_population_stats(documents, run or _new_run(spark))
 
 

@@ -9,7 +9,8 @@ ARRIVAL_STREAM = """
     SELECT coalesce(message_id, 'Unknown') AS message_id, event_name, object_key, event_time,
            delivered_at
     FROM store_events
-    WHERE starts_with(event_name, 'ObjectCreated:') AND starts_with(object_key, 'data/population/')"""
+    WHERE starts_with(event_name, 'ObjectCreated:')
+        AND starts_with(object_key, 'data/population/')"""
 
 REFRESH_ON_ARRIVAL = f"SELECT * FROM ({RUN_REPORTS}) WHERE EXISTS ({ARRIVAL_STREAM})"
 

@@ -6,7 +6,8 @@ SUMMARIZE_OUTCOMES = f"""
     SELECT root_id, run_id, count(*) AS entries, count(*) FILTER (outcome = 'copied') AS copied,
            count(*) FILTER (outcome = 'skipped') AS skipped,
            count(*) FILTER (outcome = 'deleted') AS deleted,
-           count(*) FILTER (outcome = 'failed') AS failed, bool_and(outcome <> 'failed') AS succeeded,
+           count(*) FILTER (outcome = 'failed') AS failed,
+           bool_and(outcome <> 'failed') AS succeeded,
            min(logged_at) AS first_logged_at, max(logged_at) AS last_logged_at
     FROM {LOG_ENTRIES} GROUP BY ALL"""
 

@@ -127,7 +127,7 @@ class Bucket:
             return create(paths[-1])
 
     def _is_blocked(self, path: str) -> bool:
-        """Whether a folder lies where the file would go, or a file where one of its folders would."""
+        """Whether a folder has the file's name, or a file has that of one of its folders."""
         parents = [path[:end] for end in range(len(self.root), len(path)) if path[end] == "/"]
         own, *above = self.file_system.get_file_info([path, *parents])
         return own.type == arrow_fs.FileType.Directory or any(info.is_file for info in above)

@@ -51,7 +51,7 @@ def read_whole_files(spark: SparkSession, path: str, max_bytes: int | None = Non
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     if max_bytes is not None:
         files = files.where(F.col("length") <= max_bytes)
-    files = files.select(F.col("_metadata.file_path").alias("path"), F.col("content").cast("string"))
+    files = files.selectExpr("_metadata.file_path AS path", "CAST(content AS string)")
     return stack(files, _empty_files(spark, path))
 
 

@@ -1,8 +1,9 @@
-"""Questions about paths, answered by the file system that Spark itself uses for them."""
+"""Small operations on paths, through the file system that Spark itself uses for them."""
 
 from __future__ import annotations
 
 import re
+from contextlib import closing
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import SparkSession
@@ -28,6 +29,13 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(child.getPath().getName() for child in file_system.listStatus(location))
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create one small file, which must not exist yet."""
+    file_system, location = _resolve(spark, path)
+    with closing(file_system.create(location, False)) as output:
+        output.write(content)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as an absolute URI with its scheme."""
     file_system, location = _resolve(spark, path)

@@ -42,7 +42,7 @@ class ObjectStore:
         self.bucket = Bucket(*folders.open_for_tasks(spark, folder))
 
     def fill(self, objects: DataFrame) -> None:
-        """Write each row's ``content`` under its ``object_key``, in a store that nobody reads yet."""
+        """Write each ``content`` under its ``object_key``, in a store that nobody reads yet."""
         self.bucket.file_system.create_dir(f"{self.bucket.root}/{OBJECTS_FOLDER}")
         written = call_per_row(
             objects.select("object_key", F.col("content").cast("binary")),
@@ -65,8 +65,9 @@ class ObjectStore:
         sized = self._call_on_live(keys, self.bucket.stat, "size_bytes bigint")
         starts = F.sequence(F.lit(0), F.col("size_bytes"), F.lit(piece_bytes))
         pieces = sized.select(*keys.columns, F.explode(starts).alias("_start"))
+        pieces = pieces.withColumn("_end", F.col("_start") + piece_bytes)
         return call_per_row(
-            deal_out(pieces, "object_key", "_start").withColumn("_end", F.col("_start") + piece_bytes),
+            deal_out(pieces, "object_key", "_start"),
             self.bucket.read_lines,
             arguments=["object_key", "_start", "_end"],
             adds="content binary",
@@ -142,7 +143,8 @@ class ObjectStore:
 
     def _files(self, owners: DataFrame | None) -> DataFrame:
         """The files that can hold the owners' objects, deleted ones included."""
-        plain, encoded = (f"{self.bucket.root}/{name}/" for name in (OBJECTS_FOLDER, ENCODED_FOLDER))
+        plain = f"{self.bucket.root}/{OBJECTS_FOLDER}/"
+        encoded = f"{self.bucket.root}/{ENCODED_FOLDER}/"
         areas = [plain, encoded] if owners is None else [encoded]
         starts = self.spark.range(1).select(F.explode(F.lit(areas)).alias("path"))
         if owners is not None:

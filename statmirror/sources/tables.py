@@ -53,13 +53,13 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{tables}/{name}.parquet")
 
 
-def read_documents(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """Read a table whose rows are whole files, for work that costs far more than the scan.
+def read_documents(spark: SparkSession, tables: str, name: str, stream: bool = False) -> DataFrame:
+    """Read or stream a table whose rows are whole files, for work that outweighs the scan.
 
     A table with too few row groups to occupy every core is dealt out by its first column, which
     is unique. A larger one is not shuffled.
     """
-    rows = read_table(spark, tables, name)
+    rows = (stream_table if stream else read_table)(spark, tables, name)
     cores = spark.sparkContext.defaultParallelism
     if folders.size_bytes(spark, f"{tables}/{name}.parquet") < cores * ROW_GROUP_BYTES:
         return deal_out(rows, rows.columns[0])

@@ -96,9 +96,9 @@ def _bursts_by_slot(landings: DataFrame) -> DataFrame:
     pause = epoch_micros(F.col("first_event_time")) - epoch_micros(previous_end)
     opens = pause.isNull() | (pause > QUEUE_TIMEOUT_MINUTES * MICROS_PER_MINUTE)
     burst = Window.partitionBy("object_key", "burst")
+    totals = {"last_event_time": F.max, "landings": F.sum, "deliveries": F.sum}
     figures = {
-        name: F.when(F.col("opens"), combine(name).over(burst))
-        for name, combine in [("last_event_time", F.max), ("landings", F.sum), ("deliveries", F.sum)]
+        name: F.when(F.col("opens"), total(name).over(burst)) for name, total in totals.items()
     }
     return (
         slots.withColumn("opens", opens)

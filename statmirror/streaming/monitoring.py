@@ -32,7 +32,8 @@ def watch_host_failures(log: DataFrame, run: StreamRun, window: str = "5 minutes
             (F.col("failed") / F.col("entries")).alias("failure_share"),
         )
     )
-    table = KeyedTable(log.sparkSession, run.path("windows"), counts.schema, ["host", "window_start"])
+    key = ["host", "window_start"]
+    table = KeyedTable(log.sparkSession, run.path("windows"), counts.schema, key)
     run.for_each_batch(counts, table.upsert)
     return table.read()
 

@@ -27,7 +27,7 @@ def ingest_series(files: DataFrame, run: StreamRun) -> DataFrame:
     The later landing wins, whichever arrives first. What cannot be used goes to ``rejected``.
     """
     spark, latest = files.sparkSession, [F.desc(name) for name in LANDING_ORDER]
-    lines = reject_keyless(parse_lines(split_lines(files.select("file_id", "landed_at", "content"))))
+    lines = reject_keyless(parse_lines(split_lines(files.drop("object_key"))))
     values = KeyedTable(
         spark, run.path("values"), loaded_rows(lines, *LANDING_ORDER).schema, KEY, latest
     )

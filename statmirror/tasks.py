@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from statmirror.scratch import scratch_folder
-from statmirror.sources.folders import open_for_tasks, qualified
+from statmirror.sources import folders
 
 # Results are handed back once they hold this many bytes, so that large bodies do not pile up.
 FLUSH_BYTES = 32 * 1024 * 1024
@@ -36,13 +36,9 @@ def ship_package(spark: SparkSession) -> None:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
 
-    folder = scratch_folder(spark, package.name)
-    name = f"{Path(folder).name}.zip"
-    file_system, path = open_for_tasks(spark, folder)
-    file_system.create_dir(path)
-    with file_system.open_output_stream(f"{path}/{name}") as output:
-        output.write(content.getvalue())
-    spark.sparkContext.addPyFile(qualified(spark, f"{folder}/{name}"))
+    path = f"{scratch_folder(spark, package.name)}.zip"
+    folders.write_bytes(spark, path, content.getvalue())
+    spark.sparkContext.addPyFile(folders.qualified(spark, path))
     _SHIPPED_TO.add(spark.sparkContext)
 
 
@@ -52,7 +48,7 @@ def deal_out(rows: DataFrame, *columns: str) -> DataFrame:
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
-    """Submit a few independent Spark actions at once, so that none waits for another's last task."""
+    """Submit a few independent Spark actions at once and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as threads:
         running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

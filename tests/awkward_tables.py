@@ -36,21 +36,20 @@ def _minutes(count: float) -> datetime:
 
 
 def _series_cells(rng: random.Random) -> list[str]:
-    return [
-        rng.choice(["PRS30006032  ", " PRS30006032　", "prs30006032", "A", "É😀x y", " "]),
-        rng.choice(["2012", "2013", " 2014 ", "2015 ", "2018", "2022", "2023", "98", "", "２０１３"]),
-        rng.choice([*QUARTERS, " Q01", "Q05", "q01", "M01", "M12", "M13", "A01", "S01", ""]),
-        rng.choice(["1", " 1.0", "-2.5", "0", "0.001", "7", "-", "NaN", "1,204.5", "1.2345", "1e3", " "]),
-        rng.choice(["", " R ", 'say "so", twice', "\\N", "#é"]),
-    ]
+    ids = ["PRS30006032  ", "\u00a0PRS30006032\u3000", "prs30006032", "A", "É😀x y", " "]
+    years = ["2012", "2013", " 2014 ", "2015\u2003", "2018", "2022", "2023", "98", "", "２０１３"]
+    periods = [*QUARTERS, " Q01", "Q05", "q01", "M01", "M12", "M13", "A01", "S01", ""]
+    values = ["1", " 1.0", "-2.5", "0", "0.001", "7", "-", "NaN", "1,204.5", "1.2345", "1e3", " "]
+    footnotes = ["", " R ", 'say "so", twice', "\\N", "#é"]
+    return [rng.choice(cells) for cells in (ids, years, periods, values, footnotes)]
 
 
 def observations(rng: random.Random) -> list[tuple]:
     releases = [(3, _minutes(0)), (1, _minutes(20)), (2, _minutes(20)), (2, _minutes(80))]
-    rows = [
-        (*(None if rng.random() < 0.04 else cell for cell in _series_cells(rng)), *rng.choice(releases))
-        for _ in range(1500)
-    ]
+    rows = []
+    for _ in range(1500):
+        cells = [None if rng.random() < 0.04 else cell for cell in _series_cells(rng)]
+        rows.append((*cells, *rng.choice(releases)))
 
     def year(series: str, number: int, periods: list[str], values: list) -> None:
         for period, value in zip(periods, values):
@@ -67,6 +66,7 @@ def observations(rng: random.Random) -> list[tuple]:
     year("FAR", 0, ["A01"], [-1])
     year("FAR", 9999, ["A01"], [-1])
     for number in range(14):
+        year("FLAT", 2010 + number, QUARTERS, ["0.007"] * 4)
         year(f"TOP{number}", 2013, ["A01"], [number // 3])
     return rows + rng.sample(rows, 60)
 
@@ -77,13 +77,13 @@ def series_files(rng: random.Random) -> list[tuple]:
         for _ in range(60):
             cells = _series_cells(rng)
             cells = [cells[index] for index in order]
-            cells = rng.choice([cells] * 6 + [cells[:-1], cells[:2], [*cells, ""], [" ", "　"] * 4])
-            lines.append("\t".join(cells))
+            faulty = [cells[:-1], cells[:2], [*cells, ""], [" ", "\u3000"] * 4]
+            lines.append("\t".join(rng.choice([cells] * 6 + faulty)))
         return end.join(lines) + rng.choice(["", end, end * 2])
 
     contents = [
         "series_id  \tyear\tperiod\t  value\tfootnote_codes\n" + body([0, 1, 2, 3, 4], "\n"),
-        "﻿ Series ID \tYEAR\tPeriod \tValue\r\n" + body([0, 1, 2, 3], "\r\n"),
+        "\ufeff Series ID \tYEAR\tPeriod\u00a0\tValue\r\n" + body([0, 1, 2, 3], "\r\n"),
         "value\tFootnote Codes\tperiod\tyear\tseries_id\tÄ  b.c\n" + body([3, 4, 2, 1, 0, 1], "\n"),
         "series_id\tyear\tperiod\tvalue\t\n" + body([0, 1, 2, 3, 3], "\r\n"),
         HEADER + body([0, 1, 2, 3], "\n"),
@@ -105,9 +105,11 @@ def series_files(rng: random.Random) -> list[tuple]:
 def population_docs(rng: random.Random) -> list[tuple]:
     def record() -> dict:
         members = {
-            "Nation ID": rng.choice(["N0", " N0 ", "N0", "n0", "", None, 5]),
+            "Nation ID": rng.choice(["N0", " N0\u00a0", "N0", "n0", "", None, 5]),
             "Nation": rng.choice(["Ünion, The", " x ", "", None, True, 'two\r\n"lines"']),
-            "Year": rng.choice([2012, "2013", " 2014 ", 2015, 2018, "2022", 13, "latest", None, [2013]]),
+            "Year": rng.choice(
+                [2012, "2013", " 2014 ", 2015, 2018, "2022", 13, "latest", None, [2013]]
+            ),
             "Population": rng.choice(
                 [1000, 1010.9, " 1030.5 ", 3_000_000_000, 2.5e3, 0, -7.9, "n/a", "1e3", None, True]
             ),
@@ -119,8 +121,9 @@ def population_docs(rng: random.Random) -> list[tuple]:
         return json.dumps({"seal": {"x": 1}, "data": data}, indent=rng.choice([None, 2]))
 
     good = document(6)
-    invalid = [good[:-1], good[: len(good) // 2], good + " x", good + good, f"[{good}]", f"{good},{{}}"]
-    invalid += ["", " ", "null", "{}", "{'data': []}", '{"data": null}', '{"data": {}}', '{"Data": []}']
+    invalid = [good[:-1], good[: len(good) // 2], good + " x", good + good, f"[{good}]"]
+    invalid += [f"{good},{{}}", "", " ", "null", "{}", "{'data': []}"]
+    invalid += ['{"data": null}', '{"data": {}}', '{"Data": []}']
     invalid += ['{"data": [1]}', '{"data": [{}, null]}', '{"data": [[]]}', '{"data": "[]"}']
     bodies = invalid + [' {"data": []}\n', '{"data": [{}]}'] + [document(25) for _ in range(40)]
     rng.shuffle(bodies)
@@ -181,10 +184,12 @@ def store_events(rng: random.Random) -> list[tuple]:
 
 def mirrors(rng: random.Random) -> dict[str, list[tuple]]:
     """Roots with every verdict, overlapping prefixes, and keys that no file system would take."""
-    host = "https://h.example/"
+    host, api = "https://h.example/", "https://api.example/"
+    away = ["../", "#", "?C=N", "/plain/", "//o.example/z"]
+    no_file_names = ["%2E", "a%2F%2Fb", "tail%2F", "n%00l", "back%5Cslash", "é" * 200]
     listings = {
-        "plain/": ["s.tsv", "a+b%20c", "100%", "p&amp;q", "x/y.txt", "sub/", "s.tsv#again", "../", "#"],
-        "plain/sub/": ["f", "_hidden", ".dot", "../../plain/sub/g", "?C=N", "/plain/", "//o.example/z"],
+        "plain/": ["s.tsv", "a+b%20c", "100%", "p&amp;q", "x/y.txt", "sub/", "s.tsv#again", *away],
+        "plain/sub/": ["f", "_hidden", ".dot", "../../plain/sub/g", *away],
         "plain/unlinked/": ["lost"],
         "routes/": ["a/", "a/a%2Fd/", "a/b/c/", "a/b/deep.txt"],
         "routes/a/": ["b/", "a%2Fd/d/"],
@@ -192,7 +197,7 @@ def mirrors(rng: random.Random) -> dict[str, list[tuple]]:
         "routes/a/b/c/": ["end"],
         "routes/a/a%2Fd/": ["d/"],
         "routes/a/a%2Fd/d/": ["a", "z"],
-        "odd/": ["x", "x/", "%2E", "a%2F%2Fb", "tail%2F", "n%00l", "back%5Cslash", "é" * 200, "q?i=1"],
+        "odd/": ["x", "x/", *no_file_names, "q?i=1"],
         "odd/x/": ["inner", "r%E9sum%C3%A9", "c:d", "./c:d"],
         "broken/": ["f", "gone/", "denied/"],
         "empty/": ["..", "?sort"],
@@ -237,8 +242,8 @@ def mirrors(rng: random.Random) -> dict[str, list[tuple]]:
     ]
     state.append((host + "plain/vanished", 0, "m/plain/vanished", "v1"))
     replies.append((host + "plain/vanished", "GET", 2, 200, "v1", b"still served", 5, None))
-    keys = [*files.values(), "m/plain2/x", "m/plain", "m/routes/_x", "m/routes/a/../b", "loose", "/", ""]
-    keys += ["m/./twice//left", "m/routes/end", "m/routes/c/end/below"]
+    keys = [*files.values(), "m/plain2/x", "m/plain", "m/routes/_x", "m/routes/a/../b"]
+    keys += ["loose", "/", "", "m/./twice//left", "m/routes/end", "m/routes/c/end/below"]
     objects = {key: rng.choice(bodies) for key in keys if rng.random() < 0.85}
 
     # Roots whose mirror succeeds, so that each stage after it gets something to stop at.
@@ -264,7 +269,7 @@ def mirrors(rng: random.Random) -> dict[str, list[tuple]]:
         listings[f"chain{number}/"] = ["s.tsv"]
         replies += [(url, method, 1, 200, "v1", content, 9, None) for method in ("HEAD", "GET")]
         api_replies += [
-            (f"https://api.example/{len(roots)}", attempt, *reply, 9, None)
+            (f"{api}{len(roots)}", attempt, *reply, 9, None)
             for attempt, reply in enumerate(answers, start=1)
         ]
         roots.append((f"chain{number}", f"m/chain{number}"))
@@ -276,7 +281,7 @@ def mirrors(rng: random.Random) -> dict[str, list[tuple]]:
     pages += [(host + "broken/denied/", 403, page(["f"])), (host + "plain/silent/", None, None)]
     return {
         "mirror_roots": [
-            (root, host + base, prefix, f"{prefix}/s.tsv", f"https://api.example/{root}", f"p/{root}")
+            (root, host + base, prefix, f"{prefix}/s.tsv", f"{api}{root}", f"p/{root}")
             for root, (base, prefix) in enumerate(roots)
         ],
         "listing_pages": pages,

@@ -105,7 +105,9 @@ class World:
         root.is_complete = root.reached.keys() <= self.links.keys()
         root.files = {url: min(found) for url, found in routes.items()}
         prefix = root.target_prefix and folder(root.target_prefix)
-        root.keys = {url: (prefix + path).replace("\\", "/") for url, (_, path) in root.files.items()}
+        root.keys = {
+            url: (prefix + path).replace("\\", "/") for url, (_, path) in root.files.items()
+        }
         faults = {
             "no_prefix": not prefix,
             "unreadable": not root.is_complete,
@@ -131,7 +133,7 @@ class World:
 
     def _leftovers(self, root: SimpleNamespace) -> list[SimpleNamespace]:
         prefix, listed = folder(root.target_prefix), set(root.keys.values())
-        return [o for key, o in self.objects.items() if key.startswith(prefix) and key not in listed]
+        return [self.objects[key] for key in self.objects.keys() - listed if key.startswith(prefix)]
 
     def _cycle(self, root: SimpleNamespace):
         """url, key, outcome, token and body written."""
@@ -241,7 +243,8 @@ class World:
             stored = [row for row in self._orphans(root) if row.target_key in self.objects]
             for url, key in root.keys.items():
                 reply = self._reply(url, "GET")
-                if self._label(root, url)[0] == "new" and reply and reply.status == 200 and reply.body:
+                is_new = self._label(root, url)[0] == "new"
+                if is_new and reply and reply.status == 200 and reply.body:
                     same = [
                         (row.url, row.target_key)
                         for row in stored
@@ -334,7 +337,9 @@ def _report_figures(series_file: bytes, document: bytes) -> tuple | None:
     counts = [record.get("Population") for record in data]
     counts = [_decimal(count) if isinstance(count, str) else count for count in counts]
     in_range = [
-        int(count) for year, count in zip(years, counts) if count is not None and year in range(2013, 2019)
+        int(count)
+        for year, count in zip(years, counts)
+        if count is not None and year in range(2013, 2019)
     ]
     ids, totals, joined = set(), defaultdict(Decimal), 0
     for line in lines:

@@ -14,7 +14,8 @@ from tests.support import settings, write_tables
 def spark():
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a task that fails is tried again.
+            "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
             "spark.ui.showConsoleProgress": "false",
             # Times mean UTC in any session. This zone skips an hour within the test data's dates.

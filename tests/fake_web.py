@@ -9,7 +9,7 @@ import urllib.error
 import urllib.request
 import urllib.response
 
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 
 class FakeWeb(urllib.request.BaseHandler):
@@ -40,6 +40,15 @@ class FakeWeb(urllib.request.BaseHandler):
         return response
 
 
+class TaskKillingWeb(FakeWeb):
+    """Ends the first attempt of every task at its third request."""
+
+    def default_open(self, request: urllib.request.Request):
+        if TaskContext.get().attemptNumber() == 0 and len(self.requests) == 2:
+            raise RuntimeError("The executor is gone.")
+        return super().default_open(request)
+
+
 def ok(body: bytes | str, **headers: str) -> tuple:
     content = body.encode() if isinstance(body, str) else body
     return 200, content, {name.replace("_", "-"): value for name, value in headers.items()}

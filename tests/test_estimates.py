@@ -86,7 +86,8 @@ def test_forecasts_beat_repeating_the_last_year(spark, sample_tables):
 
     last = groups(
         sample_tables,
-        f"SELECT series_id, period, value::DOUBLE FROM {inputs_sql.PERIOD_VALUES} WHERE year = 2022",
+        f"""SELECT series_id, period, value::DOUBLE FROM {inputs_sql.PERIOD_VALUES}
+            WHERE year = 2022""",
     )
     rows = series.forecast_series(spark, sample_tables).dropna().collect()
     baseline = fmean(error(last[row[:2]], row.actual) for row in rows)

@@ -68,16 +68,18 @@ def test_reports_replace_the_earlier_ones_and_list_what_they_left_out(spark, tmp
 
 def test_invalid_documents_are_set_aside_with_their_body(spark, tmp_path):
     bodies = [(1, '{"data": [{"Year": 2013}]}'), (2, '{"data": []}'), (3, '{"data": [], "x": NaN}')]
-    records = ingest.load_population(spark.createDataFrame(bodies, "id int, body string"), str(tmp_path))
+    documents = spark.createDataFrame(bodies, "id int, body string")
+    records = ingest.load_population(documents, str(tmp_path))
     table = VersionedTable(spark, str(tmp_path), "id int, body string, kind string").read()
     assert_rows(records.select("id", "year"), [(1, 2013)])
     assert_rows(table.where("kind = 'rejected'").drop("kind"), bodies[2:])
 
 
 def test_any_text_survives_a_csv_report(spark, tmp_path):
-    texts = [None, "", " ", '"', '""', "a,b", "\\", "\\N", "null", "#", "a\nb", "a\r\nb", "\r", "é😀"]
-    rows = [(left, right) for left in [*texts, "x" * 100_000] for right in texts]
-    assert_rows(write_csv_report(spark.createDataFrame(rows, "a string, b string"), str(tmp_path)), rows)
+    texts = [None, "", " ", '"', '""', "a,b", "\\", "\\N", "null", "#", "a\nb", "a\r\nb", "\r"]
+    rows = [(left, right) for left in [*texts, "é😀", "x" * 100_000] for right in texts]
+    report = spark.createDataFrame(rows, "a string, b string")
+    assert_rows(write_csv_report(report, str(tmp_path)), rows)
 
 
 def test_a_write_that_fails_leaves_the_earlier_table_in_force(spark, tmp_path):

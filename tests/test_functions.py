@@ -33,7 +33,8 @@ def links_of(spark, pages: list[str]) -> list[list[str | None]]:
 
 
 def test_trimming_agrees_with_python(spark):
-    cells = mixtures([*text.WHITE_SPACE, "a", "é", "~", "~~", "!", "\x00", "​", "😀", " ", " "])
+    others = ["a", "é", "~", "~~", "!", "\x00", "\u200b", "😀"]
+    cells = mixtures([*text.WHITE_SPACE, " ", " ", *others])
     assert evaluate(spark, text.trim_space, [*cells, None]) == [*map(str.strip, cells), None]
     assert evaluate(spark, text.has_text, cells) == [bool(cell.strip()) for cell in cells]
 
@@ -78,15 +79,20 @@ def test_the_brute_force_resolver_gives_the_standard_examples(href, url):
 
 
 def test_links_agree_with_an_html_parser(spark):
-    markup = ['<a href="a">', "<A\nHREF = 'b>c'>", "<a href=d/>", "<a href>", '<a href="">', "1 < 2"]
+    markup = ['<a href="a">', "<A\nHREF = 'b>c'>", "<a href=d/>", "<a href>", '<a href="">']
     markup += ['<a title="href=x" data-href=y href="e" href=f>', "<abbr href=n>", "</a>", "it's"]
     markup += ['<img alt="<a href=no>">', "<!-- <a href=no>\n-->", "<!DOCTYPE html>", "<a name=x>"]
     markup += ["<script>'<a href=no>'</script>", "<STYLE x='>'><a href=no></style >"]
-    markup += ['<a href="&amp;amp;&#46;&#x5F;&eacute;&lowbar;&x;">', '<a href="?a&copy=1">']
+    markup += ['<a href="&amp;amp;&#46;&#x5F;&eacute;&lowbar;&x;">', "1 < 2"]
     markup += ['<a href="<!--">', "<a href=it's>", '<a class="x"href="g">', '<a href="two\nlines">']
+    markup += ['<a href="&#0;&#128&#x1F600;&#xD800;&#99999999999999999999;&#x;&#;&amp &">']
     pages = mixtures(markup, count=600)
-    expected = [brute_force.hrefs(page.replace("&copy=", "&amp;copy=").encode()) for page in pages]
-    assert links_of(spark, pages) == expected
+    assert links_of(spark, pages) == [brute_force.hrefs(page.encode()) for page in pages]
+
+
+def test_query_parameters_that_begin_like_an_entity_stay_as_they_are(spark):
+    href = "get?a=1&copy=2&region=3"
+    assert links_of(spark, [f'<a href="{href}">']) == [[href]]
 
 
 def test_markup_that_is_never_closed_hides_the_rest_of_the_page(spark):
@@ -99,7 +105,7 @@ def test_markup_that_is_never_closed_hides_the_rest_of_the_page(spark):
 def test_only_the_published_number_formats_are_read(spark, ansi):
     with settings(spark, {"spark.sql.ansi.enabled": ansi}):
         years = evaluate(spark, numbers.parse_year, [" 2013\n", "0098", "98", "+201", "２０１３", None])
-        values = [" -1.25 ", "1.", ".5", "+1", "1e3", "NaN", "1" * 13, "0.0001"]
+        values = ["\u00a0-1.25 ", "1.", ".5", "+1", "1e3", "NaN", "1" * 13, "0.0001"]
         assert years == [2013, 98, None, None, None, None]
         assert evaluate(spark, numbers.parse_value, values) == [Decimal("-1.25")] + [None] * 7
         with pytest.raises(PySparkException, match="Not a number: soon"):
@@ -109,7 +115,8 @@ def test_only_the_published_number_formats_are_read(spark, ansi):
 def test_numbers_are_truncated_and_formatted(spark):
     doubles = [1150.9, -7.9, 3e9, 0.125, 2.675, None]
     assert evaluate(spark, numbers.to_number, ["12.0", "1e3", None]) == [12.0, 1000.0, None]
-    assert evaluate(spark, numbers.to_integer, doubles, "double") == [1150, -7, 3 * 10**9, 0, 2, None]
+    integers = evaluate(spark, numbers.to_integer, doubles, "double")
+    assert integers == [1150, -7, 3 * 10**9, 0, 2, None]
     assert evaluate(spark, numbers.format_thousands, doubles, "double") == [
         *["1,150.90", "-7.90", "3,000,000,000.00", "0.12", "2.67"],
         None,
@@ -117,7 +124,7 @@ def test_numbers_are_truncated_and_formatted(spark):
 
 
 def test_times_survive_the_trip_through_microseconds(spark):
-    moments = [datetime(2024, 3, 10, 2, 30, 0, 1), datetime(1969, 12, 31, 23, 59, 59, 5), datetime.max]
+    moments = [datetime(2024, 3, 10, 2, 30, 0, 1), datetime(1969, 1, 1, 0, 0, 0, 5), datetime.max]
     micros = [(moment - datetime(1970, 1, 1)) // timedelta(microseconds=1) for moment in moments]
     assert evaluate(spark, times.epoch_micros, moments, "timestamp_ntz") == micros
     assert evaluate(spark, times.from_epoch_micros, micros, "bigint") == moments

@@ -18,7 +18,7 @@ from statmirror.sources.live_hosts import LiveHosts
 from statmirror.sources.store import ObjectStore
 from statmirror.sources.versioned import VersionedTable
 from tests.awkward_tables import HEADER, NATIONAL
-from tests.fake_web import FakeWeb, index, ok
+from tests.fake_web import FakeWeb, TaskKillingWeb, index, ok
 from tests.support import assert_rows
 
 URL = "https://h.example/pub/"
@@ -79,12 +79,23 @@ def test_a_download_that_is_cut_short_keeps_the_old_object(spark, tmp_path):
     store, large = ObjectStore(spark, str(tmp_path)), b"x" * 3_000_000
     store.bucket.write("cut", [b"old"])
     web = hosts({URL + "cut": [ok("half", Content_Length="8")], URL + "large": [None, ok(large)]})
-    files = spark.createDataFrame([(URL + key, key) for key in ("cut", "large")], ["url", "target_key"])
+    wanted = [(URL + key, key) for key in ("cut", "large")]
+    files = spark.createDataFrame(wanted, ["url", "target_key"])
     copies = web.download(files, store).select("target_key", "result", "size_bytes")
     assert_rows(copies, [("cut", "exhausted", None), ("large", "landed", len(large))])
     assert [store.bucket.read(key)["content"] for key in ("cut", "large")] == [b"old", large]
 
 
+def test_tasks_that_are_lost_midway_are_repeated_without_harm(spark, tmp_path):
+    store, keys = ObjectStore(spark, str(tmp_path)), [str(number) for number in range(20)]
+    web = TaskKillingWeb({URL + key: [ok(key)] for key in keys})
+    files = spark.createDataFrame([(URL + key, key) for key in keys], ["url", "target_key"])
+    copies = LiveHosts(HttpClient(handlers=[web]), max_requests=2).download(files, store)
+    assert_rows(copies.select("target_key", "result"), [(key, "landed") for key in keys])
+    stored = store.read(store.list()).select("object_key", "content")
+    assert_rows(stored, [(key, key.encode()) for key in keys])
+
+
 def test_a_tree_that_is_too_deep_aborts_its_root(spark):
     web = hosts({URL + "d/" * depth: index("d/", "f") for depth in range(9)}, max_depth=2)
     roots = spark.createDataFrame([(1, URL, "m")], ["root_id", "base_url", "target_prefix"])
@@ -109,7 +120,8 @@ def test_two_days_on_the_command_line(spark, tmp_path, monkeypatch):
     store, out = ObjectStore(spark, str(tmp_path / "store")), str(tmp_path / "out")
     manifest = ["--manifest", str(tmp_path / "manifest")]
     places = ["--store", store.folder, "--out", out]
-    web = [*places, "--roots", str(tmp_path / "roots.jsonl"), "--backoff", "0", "--max-requests", "2"]
+    web = [*places, "--roots", str(tmp_path / "roots.jsonl")]
+    web += ["--backoff", "0", "--max-requests", "2"]
 
     def written(name: str, schema: str):
         return VersionedTable(spark, f"{out}/{name}", schema).read()

@@ -10,6 +10,7 @@ import pytest
 from statmirror.jobs.landing import land_api_documents
 from statmirror.jobs.mirror import sync_mirror
 from statmirror.jobs.repair import repair_mirror
+from statmirror.operators.reconcile import detect_changes
 from statmirror.plans import inputs, steps
 from statmirror.plans.inputs_sql import SUCCESSFUL_REPLIES
 from statmirror.sources.manifest import Manifest
@@ -63,6 +64,15 @@ def test_a_cycle_changes_exactly_what_it_reports_and_the_next_copies_nothing(spa
     assert digests(site.store) == expected
 
 
+def test_files_without_a_version_are_refreshed_only_on_request(spark):
+    tokens = [(1, "bare", ""), (1, "dated", "v1")]
+    remote = spark.createDataFrame(tokens, ["root_id", "url", "remote_token"])
+    known = remote.withColumnRenamed("remote_token", "last_modified")
+    for refresh, label in [(False, "unchanged"), (True, "changed")]:
+        labels = detect_changes(remote, known, refresh).select("url", "label")
+        assert_rows(labels, [("bare", label), ("dated", "unchanged")])
+
+
 def test_missing_or_damaged_state_stops_the_cycle_before_any_change(spark, site, tmp_path):
     before = digests(site.store)
     for part in Path(site.manifest.folder.removeprefix("file:")).rglob("part-*"):
@@ -82,7 +92,8 @@ def test_only_landed_answers_replace_their_object_and_are_announced(spark, awkwa
 
     calls, stored = list(world(awkward).land_api_documents()), digests(site.store)
     assert [stored[call[1]] for call in calls] == [call[-1] or md5(b"old") for call in calls]
-    arrivals = record_arrivals(watched_arrivals(site.store.events(), "p/"), StreamRun(str(tmp_path)))
+    announced = watched_arrivals(site.store.events(), "p/")
+    arrivals = record_arrivals(announced, StreamRun(str(tmp_path)))
     assert_rows(arrivals.select("object_key"), [call[1:2] for call in calls if call[-1]])
     failed = problems(spark, site, "landing", "root_id bigint")
     assert_rows(failed, [call[:1] for call in calls if not call[-1]])

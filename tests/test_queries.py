@@ -1,8 +1,9 @@
-"""Every exact query against its SQL or a brute-force version, on ordinary and on awkward tables."""
+"""Every exact query against SQL or brute force, on ordinary, awkward and empty tables."""
 
 from __future__ import annotations
 
 import importlib
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -56,9 +57,19 @@ def empty_tables(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
 
 
+@pytest.fixture(scope="module", params=["sample_tables", "awkward", "empty_tables"])
+def checks(spark, request) -> dict[str, Future]:
+    """The finished checks of the selected queries. Jobs this small are best run side by side."""
+    tables = request.getfixturevalue(request.param)
+    selected = [item for item in request.session.items if "checks" in item.fixturenames]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    with ThreadPoolExecutor(4) as threads:
+        return {name: threads.submit(check, spark, name, tables) for name in names}
+
+
 @pytest.mark.parametrize("name", EXACT)
-def test_query_gives_the_expected_rows(spark, tables, name):
-    check(spark, name, tables)
+def test_query_gives_the_expected_rows(checks, name):
+    checks[name].result()
 
 
 @pytest.mark.parametrize("name", SIZE_AWARE)
@@ -66,9 +77,6 @@ def test_the_plan_for_large_data_gives_the_same_rows(spark, awkward, as_if_large
     check(spark, name, awkward)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_runs_on_empty_tables(spark, empty_tables, name):
-    if name in TESTED_ELSEWHERE:
-        assert QUERIES[name](spark, empty_tables).isEmpty()
-    else:
-        check(spark, name, empty_tables)
+@pytest.mark.parametrize("name", sorted(TESTED_ELSEWHERE))
+def test_the_other_queries_run_on_empty_tables(spark, empty_tables, name):
+    assert QUERIES[name](spark, empty_tables).isEmpty()

@@ -35,8 +35,8 @@ def test_a_salted_join_equals_a_plain_one(lopsided, lookup, as_if_large, how):
 
 def test_a_salted_join_spreads_the_hot_key(spark, lopsided, lookup, as_if_large):
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = skew.join_lookup(lopsided, lookup, ["key"]).withColumn("task", F.spark_partition_id())
-        assert joined.where("key = 0").select("task").distinct().count() >= 4
+        joined = skew.join_lookup(lopsided, lookup, ["key"]).select("key", F.spark_partition_id())
+        assert joined.where("key = 0").distinct().count() >= 4
 
 
 def test_a_small_lookup_spares_the_shuffle(lopsided, lookup):
@@ -56,10 +56,8 @@ def test_prefixes_match_whole_folders_only(spark):
 
 def test_a_hot_timeline_carries_across_its_pieces(spark, as_if_large):
     rng, start = random.Random(2), datetime(2024, 3, 1)
-    entries = [
-        (rng.choice(["hot", f"cold{entry}"]), start + timedelta(seconds=20 * rng.randrange(30)), entry)
-        for entry in range(300)
-    ]
+    times = [start + timedelta(seconds=20 * rng.randrange(30)) for _ in range(300)]
+    entries = [(rng.choice(["hot", f"cold{n}"]), time, n) for n, time in enumerate(times)]
     rows = spark.createDataFrame(entries, "key string, time timestamp_ntz, id bigint")
     timeline = skew.Timeline(rows, ["key"], "time", "id")
     rows = timeline.with_previous(rows).withColumn("previous", F.col("previous.id"))

@@ -59,7 +59,8 @@ def test_deleting_spares_locked_objects_and_a_new_write_revives_a_key(spark, sto
 
 @pytest.mark.parametrize("piece_bytes", [1, 3, 7, 1000])
 def test_pieces_repeat_the_header_and_hold_every_other_line_once(spark, store, piece_bytes):
-    contents = {"open": b"header\na\n\nlong line\nb", "closed": b"h\r\na\r\n", "bare": b"h", "no": b""}
+    contents = {"open": b"header\na\n\nlong line\nb", "closed": b"h\r\na\r\n"}
+    contents |= {"bare": b"h", "empty": b""}
     store.fill(objects(spark, contents))
     pieces = store.read_in_pieces(store.list().select("object_key"), piece_bytes).collect()
     for key, content in contents.items():

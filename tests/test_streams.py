@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from statmirror.plans import streams, streams_sql
+from statmirror.plans.catalog import named_queries
 from statmirror.sources.tables import stream_table
 from statmirror.streaming import arrivals
 from statmirror.streaming.keyed_table import KeyedTable
@@ -19,7 +20,7 @@ from tests import awkward_tables
 from tests.awkward_tables import HEADER, NATIONAL
 from tests.support import assert_matches_sql, assert_rows, write_tables
 
-STREAMS = [name for name in vars(streams) if name.upper() in vars(streams_sql) and name.islower()]
+STREAMS = [name for name, query in named_queries().items() if query.__module__ == streams.__name__]
 
 
 def event(message_id: str | None, key: str = NATIONAL, minute: int = 0) -> tuple:
@@ -35,7 +36,7 @@ def forget_last_commit(run: StreamRun) -> None:
         (commits / name).unlink(missing_ok=True)
 
 
-@pytest.mark.parametrize("name", [name for name in STREAMS if not name.startswith("_")])
+@pytest.mark.parametrize("name", STREAMS)
 def test_restarts_repeats_and_late_rows_change_nothing(spark, tmp_path, name):
     tables, run = awkward_tables.build(), StreamRun(str(tmp_path / "stream"))
     for rows in tables.values():
@@ -61,10 +62,11 @@ def test_a_late_landing_joins_two_bursts(spark, tmp_path):
 def test_reports_are_refreshed_by_watched_events_only(spark, tmp_path):
     def land(version: int, *events: tuple) -> list[tuple]:
         file = (version, "s", datetime(2024, 3, version), f"{HEADER}A\t2013\tQ01\t{version}")
-        tables = write_tables(tmp_path, series_files=[file], population_docs=[], store_events=events)
+        tables = write_tables(tmp_path, series_files=[file], store_events=events)
         reports = streams.refresh_on_arrival(spark, tables, StreamRun(str(tmp_path / "stream")))
         return sorted(reports.select("report", "value").collect())
 
+    write_tables(tmp_path, population_docs=[])
     assert land(1, event("a", "data/series/s")) == []
     assert land(2, event(None)) == [("best_year", 2.0), ("population_stats", None)]
     assert land(3, event("b", "data/population_old/x"))[0] == ("best_year", 2.0)
