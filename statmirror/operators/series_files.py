@@ -17,6 +17,8 @@ from statmirror.operators.series import KEY, has_full_key
 REQUIRED_COLUMNS = ["series_id", "year", "period", "value"]
 COLUMNS = [*REQUIRED_COLUMNS, "footnote_codes"]
 
+BLOCK_LINES = 20_000
+
 # Each type can hold all that the ones before it can.
 _TYPE_LADDER = ["bigint", "double", "string"]
 
@@ -41,16 +43,37 @@ def header_layout(header: Column) -> Column:
     return evaluate_once(F.transform(_header_cells(header), column_name), describe)
 
 
+def cut_into_blocks(files: DataFrame, lines: int = BLOCK_LINES) -> DataFrame:
+    """Cut each long file's ``content`` into blocks that different tasks can parse.
+
+    Every block starts with the file's header. ``skipped_lines`` counts the lines between the two.
+    """
+    content, index, block = F.col("content"), F.col("_index"), F.col("_block")
+    cut = F.regexp_extract_all(content, F.lit(rf"(?:[^\n]*+\n|[^\n]++){{1,{lines}}}+"), 0)
+    blocks = F.when(F.octet_length(content) > lines, cut).otherwise(F.array(content))
+    header = F.when(index > 0, F.substring_index(content, "\n", 1))
+    return (
+        files.select("*", F.posexplode_outer(blocks).alias("_index", "_block"))
+        .withColumn("content", F.concat_ws("\n", header, block))
+        .withColumn("skipped_lines", F.when(index > 0, index * lines - 1))
+        .drop("_index", "_block")
+    )
+
+
 def split_lines(files: DataFrame) -> DataFrame:
-    """One row per line of each file's ``content``: the file's ``layout``, ``line_no`` and ``line``.
+    """One row per line of each file or block: the file's ``layout``, ``line_no`` and ``line``.
 
     Other columns are kept. The CR of a CRLF stays on the line, where it counts as padding.
     """
-    content = F.col("content")
-    lines = files.withColumn("layout", header_layout(_first_line(content))).select(
-        "*", F.posexplode(F.split(content, "\n")).alias("line_no", "line")
+    content, index = F.col("content"), F.col("line_no")
+    skipped = F.col("skipped_lines") if "skipped_lines" in files.columns else F.lit(None)
+    return (
+        files.withColumn("layout", header_layout(_first_line(content)))
+        .select("*", F.posexplode(F.split(content, "\n")).alias("line_no", "line"))
+        .where(skipped.isNull() | (index > 0))
+        .withColumn("line_no", index + 1 + F.coalesce(skipped, F.lit(0)))
+        .drop("content", "skipped_lines")
     )
-    return lines.drop("content").withColumn("line_no", F.col("line_no") + 1)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:

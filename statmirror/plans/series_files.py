@@ -25,12 +25,14 @@ def read_series_files(spark: SparkSession, tables: str, out: str | None = None)
 
 def infer_series_schemas(spark: SparkSession, tables: str) -> DataFrame:
     """Every file's raw and cleaned column names with inferred types, which shows schema drift."""
-    return series_files.infer_schemas(read_documents(spark, tables, "series_files"), "file_id")
+    return series_files.infer_schemas(_blocks(spark, tables), "file_id")
 
 
 def validate_series_files(spark: SparkSession, tables: str) -> DataFrame:
     """A verdict on every file and the counts of its faulty lines."""
-    return series_files.validate_files(_parsed_lines(spark, tables), "file_id")
+    # Repeats are counted per file, which needs no further shuffle while files stay whole.
+    files = read_documents(spark, tables, "series_files")
+    return series_files.validate_files(_parse(files), "file_id")
 
 
 def upsert_observations(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
@@ -45,7 +47,7 @@ def upsert_observations(spark: SparkSession, tables: str, out: str | None = None
 
 def best_year_changes(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """Publish the best-year report with the landed files in it; show the series that changed."""
-    parsed = series_files.reject_keyless(_parsed_lines(spark, tables))
+    parsed = series_files.reject_keyless(_parse(_blocks(spark, tables)))
     landed = series_files.loaded_rows(parsed, *series_revisions.LANDING_ORDER)
     merged = series_revisions.upsert(inputs.current(spark, tables), landed)
     best_years = materialize(series_revisions.best_years_before_and_after(merged), "best-years")
@@ -54,8 +56,11 @@ def best_year_changes(spark: SparkSession, tables: str, out: str | None = None)
     return decimals_as_doubles(series_revisions.changed_best_years(best_years))
 
 
-def _parsed_lines(spark: SparkSession, tables: str) -> DataFrame:
-    files = read_documents(spark, tables, "series_files")
+def _blocks(spark: SparkSession, tables: str) -> DataFrame:
+    return read_documents(spark, tables, "series_files", series_files.cut_into_blocks)
+
+
+def _parse(files: DataFrame) -> DataFrame:
     return series_files.parse_lines(series_files.split_lines(files))
 
 

@@ -11,7 +11,7 @@ from statmirror.jobs.reports import published_reports, refresh_reports
 from statmirror.operators.documents import latest_document, latest_versions
 from statmirror.operators.relational import decimals_as_doubles, project
 from statmirror.operators.series import type_observations
-from statmirror.operators.series_files import split_lines
+from statmirror.operators.series_files import cut_into_blocks, split_lines
 from statmirror.scratch import scratch_folder
 from statmirror.sources.tables import read_documents, read_table, stream_table
 from statmirror.streaming import arrivals, monitoring, notifications, series
@@ -27,8 +27,11 @@ def refresh_on_arrival(spark: SparkSession, tables: str, run: StreamRun | None =
     """The three reports as last recomputed after a population document landed."""
     run = run or _new_run(spark)
 
+    def latest_in_blocks(versions: DataFrame) -> DataFrame:
+        return cut_into_blocks(latest_versions(versions, "file_id"))
+
     def refresh() -> None:
-        files = latest_versions(read_table(spark, tables, "series_files"), "file_id")
+        files = read_documents(spark, tables, "series_files", latest_in_blocks)
         document = latest_document(read_table(spark, tables, "population_docs"))
         lines = split_lines(project(files, "content", path="object_key"))
         refresh_reports(lines, project(document, "body", path="object_key"), run.path("reports"))
@@ -64,7 +67,7 @@ def stream_series_ingest(
     spark: SparkSession, tables: str, run: StreamRun | None = None
 ) -> DataFrame:
     """The table of current values, kept up to date as raw series files land."""
-    files = read_documents(spark, tables, "series_files", stream=True)
+    files = read_documents(spark, tables, "series_files", cut_into_blocks, stream=True)
     return decimals_as_doubles(series.ingest_series(files, run or _new_run(spark)))
 
 

@@ -12,9 +12,12 @@ from statmirror.operators.skew import join_lookup
 from statmirror.scratch import materialize
 from statmirror.sources import folders
 from statmirror.sources.listing import list_files
+from statmirror.tasks import bytes_per_core
 
-# A series file up to this size is parsed by one task. A larger one is read in parallel pieces.
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
+# One task parses a series file of up to a core's share of all bytes, within these limits. A
+# larger file is read in parallel pieces.
+MIN_WHOLE_BYTES = 4 * 1024 * 1024
+MAX_WHOLE_BYTES = 32 * 1024 * 1024
 
 
 def read_delimited(
@@ -42,29 +45,36 @@ def read_json_document(
     return spark.read.json(path, schema=schema, multiLine=True, mode="FAILFAST")
 
 
-def read_whole_files(spark: SparkSession, path: str, max_bytes: int | None = None) -> DataFrame:
+def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``path`` and ``content`` of a file, or of each file under a folder, empty ones included.
 
     The content is the file's bytes as text, whatever the name ends in. As everywhere in Spark,
     names that start with ``_`` or a dot are not data.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-    if max_bytes is not None:
-        files = files.where(F.col("length") <= max_bytes)
-    files = files.selectExpr("_metadata.file_path AS path", "CAST(content AS string)")
-    return stack(files, _empty_files(spark, path))
+    return _as_text(_scan(spark, path), path)
 
 
 def read_series_lines(
-    spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession, path: str, whole_file_bytes: int | None = None
 ) -> DataFrame:
     """The numbered lines of the series files at ``path``, each with its own file's layout."""
-    lines = split_lines(read_whole_files(spark, path, whole_file_bytes))
+    files = _scan(spark, path)
+    limit = whole_file_bytes or min(max(bytes_per_core(files), MIN_WHOLE_BYTES), MAX_WHOLE_BYTES)
+    lines = split_lines(_as_text(files.where(F.col("length") <= limit), path))
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    large = text.where(F.col("_metadata.file_size") > whole_file_bytes)
+    large = text.where(F.col("_metadata.file_size") > limit)
     return lines if large.isEmpty() else stack(lines, _number_lines(large))
 
 
+def _scan(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+
+
+def _as_text(files: DataFrame, path: str) -> DataFrame:
+    texts = files.selectExpr("_metadata.file_path AS path", "CAST(content AS string)")
+    return stack(texts, _empty_files(files.sparkSession, path))
+
+
 def _empty_files(spark: SparkSession, path: str) -> DataFrame:
     """Spark's sources pass over empty files, but an empty download has to be reported."""
     file_system, root = folders.open_for_tasks(spark, path)

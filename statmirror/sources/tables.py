@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from statmirror.sources import folders
-from statmirror.tasks import deal_out
+from statmirror.tasks import bytes_per_core, deal_out
 
 SCHEMAS = {
     "observations": (
@@ -53,17 +54,22 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{tables}/{name}.parquet")
 
 
-def read_documents(spark: SparkSession, tables: str, name: str, stream: bool = False) -> DataFrame:
+def read_documents(
+    spark: SparkSession,
+    tables: str,
+    name: str,
+    cut: Callable[[DataFrame], DataFrame] | None = None,
+    stream: bool = False,
+) -> DataFrame:
     """Read or stream a table whose rows are whole files, for work that outweighs the scan.
 
-    A table with too few row groups to occupy every core is dealt out by its first column, which
-    is unique. A larger one is not shuffled.
+    If the table has too few row groups to occupy every core, the files are dealt out by their
+    first column, or the pieces that ``cut`` makes of them evenly. A larger table is not shuffled.
     """
-    rows = (stream_table if stream else read_table)(spark, tables, name)
-    cores = spark.sparkContext.defaultParallelism
-    if folders.size_bytes(spark, f"{tables}/{name}.parquet") < cores * ROW_GROUP_BYTES:
-        return deal_out(rows, rows.columns[0])
-    return rows
+    table = read_table(spark, tables, name)
+    files = stream_table(spark, tables, name) if stream else table
+    rows, key = (cut(files), []) if cut else (files, files.columns[:1])
+    return deal_out(rows, *key) if bytes_per_core(table) < ROW_GROUP_BYTES else rows
 
 
 def stream_table(spark: SparkSession, tables: str, name: str) -> DataFrame:

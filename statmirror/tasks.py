@@ -42,6 +42,12 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED_TO.add(spark.sparkContext)
 
 
+def bytes_per_core(scan: DataFrame) -> int:
+    """Each core's share of the files behind a plain scan, from the listing that Spark has made."""
+    size = int(scan._jdf.queryExecution().analyzed().stats().sizeInBytes())
+    return size // scan.sparkSession.sparkContext.defaultParallelism
+
+
 def deal_out(rows: DataFrame, *columns: str) -> DataFrame:
     """Spread rows over all cores. Spark goes by their size, which says nothing about their cost."""
     return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from statmirror.jobs import ingest
 from statmirror.jobs.reports import ReportSettings, published_reports, run_reports
+from statmirror.operators import series_files
 from statmirror.operators.cleaning import clean_table, explode_records, flatten_struct
-from statmirror.operators.series_files import parse_lines
+from statmirror.operators.series_files import parse_lines, split_lines
 from statmirror.sources import files
 from statmirror.sources.manifest import Manifest
+from statmirror.sources.tables import read_table
 from statmirror.sources.versioned import MissingTableError, VersionedTable, write_csv_report
 from tests import awkward_tables
 from tests.awkward_tables import HEADER
@@ -44,6 +46,16 @@ def test_a_file_read_in_pieces_gives_the_same_lines(spark, tmp_path):
         assert_rows(parsed(100), whole)
 
 
+@pytest.mark.parametrize("lines", [1, 7])
+def test_a_file_cut_into_blocks_gives_the_same_lines_and_types(spark, awkward, lines):
+    whole = read_table(spark, awkward, "series_files")
+    blocks = series_files.cut_into_blocks(whole, lines)
+    assert blocks.count() > 4 * whole.count()
+    assert_rows(parse_lines(split_lines(blocks)), parse_lines(split_lines(whole)).collect())
+    schemas = series_files.infer_schemas(whole, "file_id").collect()
+    assert_rows(series_files.infer_schemas(blocks, "file_id"), schemas)
+
+
 def test_reports_replace_the_earlier_ones_and_list_what_they_left_out(spark, tmp_path):
     series, document, out = tmp_path / "series", tmp_path / "population.json", str(tmp_path / "out")
     series.mkdir()
