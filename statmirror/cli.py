@@ -9,7 +9,7 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from statmirror.jobs import daily, landing, mirror, repair, reports
 from statmirror.plans.catalog import named_queries
@@ -17,9 +17,9 @@ from statmirror.session import build_session
 from statmirror.sources.http_client import HttpClient
 from statmirror.sources.live_hosts import LiveHosts
 from statmirror.sources.manifest import Manifest, read_manifest
+from statmirror.sources.roots import InvalidRootsError, read_roots
 from statmirror.sources.store import ObjectStore
-from statmirror.sources.tables import SCHEMAS
-from statmirror.sources.versioned import write_table
+from statmirror.sources.versioned import MissingTableError, write_table
 from statmirror.streaming import arrivals
 from statmirror.streaming.runner import StreamRun
 
@@ -39,8 +39,12 @@ LOCATIONS = {
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     logging.basicConfig(format="%(levelname)s %(message)s")
-    options = _parser().parse_args(arguments)
-    return 0 if options.run(build_session(), options) else 1
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    try:
+        return 0 if options.run(build_session(), options) else 1
+    except (MissingTableError, FileExistsError, InvalidRootsError) as mistake:
+        parser.error(str(mistake))
 
 
 def _init(spark: SparkSession, options: Options) -> bool:
@@ -52,7 +56,8 @@ def _init(spark: SparkSession, options: Options) -> bool:
 def _mirror(spark: SparkSession, options: Options) -> bool:
     """run one mirror cycle for every root"""
     manifest, store = Manifest(spark, options.manifest), ObjectStore(spark, options.store)
-    roots, hosts, refresh = _roots(spark, options), _hosts(options), options.refresh_unversioned
+    roots, hosts = read_roots(spark, options.roots), _hosts(options)
+    refresh = options.refresh_unversioned
     cycle = mirror.sync_mirror(roots, manifest, store, hosts, options.out, refresh)
     write_table(cycle.outcomes, f"{options.out}/outcomes")
     return cycle.problems().isEmpty()
@@ -60,7 +65,7 @@ def _mirror(spark: SparkSession, options: Options) -> bool:
 
 def _land(spark: SparkSession, options: Options) -> bool:
     """land every root's API answer"""
-    roots, store = _roots(spark, options), ObjectStore(spark, options.store)
+    roots, store = read_roots(spark, options.roots), ObjectStore(spark, options.store)
     landings = landing.land_api_documents(roots, store, _hosts(options), options.out)
     return landings.where("error IS NOT NULL").isEmpty()
 
@@ -68,16 +73,15 @@ def _land(spark: SparkSession, options: Options) -> bool:
 def _daily(spark: SparkSession, options: Options) -> bool:
     """take every root through mirror, landing and reports"""
     manifest, store = Manifest(spark, options.manifest), ObjectStore(spark, options.store)
-    summary = daily.daily_run(
-        _roots(spark, options), manifest, store, _hosts(options), options.out, _settings(options)
-    )
+    roots, hosts = read_roots(spark, options.roots), _hosts(options)
+    summary = daily.daily_run(roots, manifest, store, hosts, options.out, _settings(options))
     return write_table(summary, f"{options.out}/summary").where("stopped_at IS NOT NULL").isEmpty()
 
 
 def _repair(spark: SparkSession, options: Options) -> bool:
     """copy vanished files again and delete untracked objects"""
     state, store = read_manifest(spark, options.manifest), ObjectStore(spark, options.store)
-    roots, hosts = _roots(spark, options), _hosts(options)
+    roots, hosts = read_roots(spark, options.roots), _hosts(options)
     repairs = repair.repair_mirror(roots, state, store, hosts, options.out)
     return write_table(repairs, f"{options.out}/repairs").where("error IS NOT NULL").isEmpty()
 
@@ -109,13 +113,6 @@ def _query(spark: SparkSession, options: Options) -> bool:
     return True
 
 
-def _roots(spark: SparkSession, options: Options) -> DataFrame:
-    reader = spark.read.schema(SCHEMAS["mirror_roots"])
-    if options.roots.endswith(".jsonl"):
-        return reader.json(options.roots, mode="FAILFAST")
-    return reader.parquet(options.roots)
-
-
 def _hosts(options: Options) -> LiveHosts:
     return LiveHosts(
         HttpClient(dict(options.header), options.backoff),

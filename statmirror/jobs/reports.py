@@ -31,7 +31,9 @@ REPORT_SCHEMAS = {
     "series_population": (
         "series_id string, year int, period string, value double, population bigint"
     ),
-    "population_stats": "mean_population double, stddev_population double",
+    "population_stats": (
+        "mean_population double, stddev_population double, mean_text string, stddev_text string"
+    ),
 }
 
 
@@ -62,11 +64,11 @@ class Reports(NamedTuple):
         return Reports(*together(self.best_year.sparkSession, *writes))
 
     def as_one_table(self) -> DataFrame:
-        """The rows of all three, told apart by the column ``report``."""
+        """The rows of all three, told apart by ``report``, with numbers only as numbers."""
         named = self._asdict().items()
         rows = stack(*(rows.withColumn("report", F.lit(name)) for name, rows in named))
         columns = dict.fromkeys([*self.series_population.columns, *self.population_stats.columns])
-        return decimals_as_doubles(rows.select("report", *columns))
+        return decimals_as_doubles(rows.select("report", *columns).drop("mean_text", "stddev_text"))
 
 
 def run_reports(
@@ -108,7 +110,8 @@ def build_reports(
     by: Sequence[str] = (),
 ) -> Reports:
     """The reports for typed series rows and population records, separately per group of ``by``."""
-    stats = population_stats(records, settings.first_year, settings.last_year, by=by)
+    years = settings.first_year, settings.last_year
+    stats = population_stats(records, *years, formatted=True, by=by)
     return Reports(
         best_year_per_series(series, by),
         series_with_population(series, records, settings.series_id, settings.period, by),

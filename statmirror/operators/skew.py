@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from statmirror.functions.keys import folder_at, slash_count
-from statmirror.functions.times import time_slot
+from statmirror.functions.times import epoch_seconds
 from statmirror.scratch import materialize_measured
 
 BROADCAST_BYTES_SETTING = "spark.statmirror.broadcastBytes"
@@ -98,8 +98,8 @@ def join_on_prefix(rows: DataFrame, path: str, owners: DataFrame, prefix: str) -
 class Timeline:
     """Looks back along each key's rows in the order of a time and then an id that breaks ties.
 
-    An ordinary key is one window partition. A hot key is cut into minutes: each minute is
-    summed up, the summaries are scanned in order, and each minute starts from what the earlier
+    An ordinary key is one window partition. A hot key is cut into seconds: each second is
+    summed up, the summaries are scanned in order, and each second starts from what the earlier
     ones carry in. Hot keys are looked for once, in the ``rows`` given here.
     """
 
@@ -135,19 +135,20 @@ class Timeline:
         if self._tasks is None:
             return rows.withColumn(name, scan(_ordered(keys, *self._order)))
 
-        rows = rows.withColumn("_minute", F.when(self._tasks > 1, time_slot(F.col(self._time), 1)))
+        is_hot = self._tasks > 1
+        rows = rows.withColumn("_second", F.when(is_hot, epoch_seconds(F.col(self._time))))
         carried = (
-            rows.where(self._tasks > 1)
-            .groupBy(*keys, "_minute")
+            rows.where(is_hot)
+            .groupBy(*keys, "_second")
             .agg(summarize(name).alias(name))
-            .withColumn(name, summarize(name).over(_earlier(_ordered(keys, "_minute"))))
+            .withColumn(name, summarize(name).over(_earlier(_ordered(keys, "_second"))))
         )
-        # A carried row has no time, so it sorts before the real rows of its minute.
+        # A carried row has no time, so it sorts before the real rows of its second.
         return (
             rows.unionByName(carried, allowMissingColumns=True)
-            .withColumn(name, scan(_ordered([*keys, "_minute"], *self._order)))
+            .withColumn(name, scan(_ordered([*keys, "_second"], *self._order)))
             .where(F.col(self._time).isNotNull())
-            .drop("_minute")
+            .drop("_second")
         )
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from statmirror.functions.keys import climbs_out, folder_at, slash_count, target_key, with_slash
 from statmirror.operators.links import directory_entries, is_readable
-from statmirror.operators.relational import stack, top_per_group
+from statmirror.operators.relational import project, stack, top_per_group
 from statmirror.operators.skew import Lookup, join_lookup, join_on_prefix
 from statmirror.scratch import materialize
 
@@ -55,12 +55,10 @@ class Walk:
 def walk_directory(roots: DataFrame, pages: DataFrame) -> Walk:
     """Find the files under each root's ``base_url`` and judge whether the root is safe to sync."""
     entries = materialize(directory_entries(pages), "entries")
-    directories = _reach(roots, entries).join(pages.select("url", "status"), "url", "left")
-    directories = materialize(directories, "directories")
+    reached = _reach(roots, entries).join(pages.select("url", "status"), "url", "left")
+    directories = Lookup.measure(reached.withColumnRenamed("url", "page_url"))
 
-    listed = directories.withColumnRenamed("url", "page_url").join(
-        entries.where(~F.col("is_dir")), "page_url"
-    )
+    listed = join_lookup(entries.where(~F.col("is_dir")), directories, ["page_url"])
     rel_path = F.concat("folder", "name")
     routes = listed.select(
         "root_id",
@@ -71,15 +69,14 @@ def walk_directory(roots: DataFrame, pages: DataFrame) -> Walk:
     )
     found = top_per_group(routes, ["root_id", "url"], [F.asc("depth"), F.asc("rel_path")])
     found = materialize(found, "files")
-    return Walk(found, Lookup.measure(_judge_roots(directories, found)))
+    return Walk(found, Lookup.measure(_judge_roots(directories.rows, found)))
 
 
 def crawl_coverage(roots: DataFrame, pages: DataFrame) -> DataFrame:
     """The ``state`` of each directory under each root: read, unreadable or unlinked."""
-    entries = materialize(directory_entries(pages).where("is_dir"), "entries")
     served = join_on_prefix(pages.select("url", "status"), "url", _bases(roots), "base")
     directories = (
-        stack(_reach(roots, entries), served)
+        stack(_reach(roots, directory_entries(pages)), served)
         .groupBy("root_id", "url")
         .agg(F.min("depth").alias("depth"), F.max("status").alias("status"))
     )
@@ -99,16 +96,17 @@ def _reach(roots: DataFrame, entries: DataFrame) -> DataFrame:
     """The directories that each root reaches, its base included, with ``depth`` and ``folder``."""
     bases = _bases(roots)
     url, base = F.col("url"), F.col("base")
-    links = entries.where("is_dir").select("page_url", "url", "name").distinct()
 
     # Within one URL, the length of a prefix is enough to tell which directory is meant.
     link = F.struct(F.length("page_url").alias("start"), F.length("url").alias("end"), "name")
+    links = entries.where("is_dir").select(url.alias("stop"), link.alias("link")).distinct()
+    links = Lookup.measure(links)
     links_on_the_way = (
-        join_on_prefix(links.select("url").distinct(), "url", bases, "base")
+        join_on_prefix(project(links.rows, url="stop").distinct(), "url", bases, "base")
         .where(url != base)
         .withColumn("level", F.explode(F.sequence(slash_count(base) + 1, slash_count(url))))
         .withColumn("stop", folder_at(url, F.col("level")))
-        .join(links.select(url.alias("stop"), link.alias("link")), "stop")
+        .transform(join_lookup, links, ["stop"])
         .groupBy(*bases.columns, "url")
         .agg(F.sort_array(F.collect_set("link")).alias("links"))
     )

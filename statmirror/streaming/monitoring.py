@@ -76,24 +76,27 @@ def earliest_notice(
 
     A range join would pair all copies of a busy key with all its notices. Instead, time is cut
     into slots as long as a copy's range, which therefore covers the end of one slot and the start
-    of the next. A running minimum from each end of every slot answers both halves.
+    of the next. A running minimum from each end of every slot answers both halves. Only distinct
+    times take part, so a slot's size is bounded by the ticks of the clock.
     """
     reach = minutes * MICROS_PER_MINUTE
     direction = F.col("direction")
     moment = F.coalesce(
         epoch_micros(F.col("event_time")), epoch_micros(F.col("logged_at")) + direction * reach
     )
-    # Notices have no entry id and sort first, so one exactly on the edge of a range is inside it.
+    # Notices have no logged_at and sort first, so one exactly on the edge of a range is inside it.
     sweep = (
         Window.partitionBy("target_key", "direction", floor_to(moment, 2 * reach))
-        .orderBy(moment * direction, "entry_id")
+        .orderBy(moment * direction, "logged_at")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    return (
-        stack(copies, notices)
+    asked = ["target_key", "logged_at"]
+    answers = (
+        stack(copies.select(*asked).distinct(), notices)
         .withColumn("direction", F.explode(F.lit([-1, 1]).cast("array<bigint>")))
         .withColumn("first_delivered_at", F.min("first_delivered_at").over(sweep))
-        .where(F.col("entry_id").isNotNull())
-        .groupBy(*_COPY)
+        .where(F.col("logged_at").isNotNull())
+        .groupBy(*asked)
         .agg(F.min("first_delivered_at").alias("first_delivered_at"))
     )
+    return copies.join(answers, asked)

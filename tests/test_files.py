@@ -14,6 +14,7 @@ from statmirror.operators.cleaning import clean_table, explode_records, flatten_
 from statmirror.operators.series_files import parse_lines, split_lines
 from statmirror.sources import files
 from statmirror.sources.manifest import Manifest
+from statmirror.sources.roots import InvalidRootsError, read_roots
 from statmirror.sources.tables import read_table
 from statmirror.sources.versioned import MissingTableError, VersionedTable, write_csv_report
 from tests import awkward_tables
@@ -72,8 +73,9 @@ def test_reports_replace_the_earlier_ones_and_list_what_they_left_out(spark, tmp
 
     faults = [("nothing", "empty"), ("page", "missing_column"), ("plain.gz", "overlong_line")]
     assert run('{"data": [') == [*faults, ("population.json", "invalid_document")]
-    assert_rows(published_reports(spark, out).population_stats, [(None, None)])
+    assert_rows(published_reports(spark, out).population_stats, [(None,) * 4])
     assert run('{"data": [{"Year": "2013", "Population": 7.9}]}') == faults
+    assert_rows(published_reports(spark, out).population_stats, [(7.0, None, "7.00", None)])
     assert_rows(published_reports(spark, out).best_year, [("A", 2013, 1.0)])
     assert_rows(published_reports(spark, out).series_population, [("A", 2013, "Q01", 1.0, 7)])
 
@@ -111,6 +113,12 @@ def test_a_version_without_its_success_mark_is_ignored(spark, tmp_path):
     assert_rows(table.read(), [(0,)])
 
 
+def test_incomplete_and_repeated_roots_are_refused(spark, tmp_path):
+    (tmp_path / "roots.jsonl").write_text('{"root_id": 1, "base_url": "https://h.example/"}\n' * 2)
+    with pytest.raises(InvalidRootsError, match="2 lack target_prefix, .*1 repeat root_id"):
+        read_roots(spark, str(tmp_path / "roots.jsonl"))
+
+
 def test_missing_state_is_not_empty_state(spark, tmp_path):
     with pytest.raises(MissingTableError):
         Manifest(spark, str(tmp_path)).read()
