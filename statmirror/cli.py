@@ -13,6 +13,7 @@ from pyspark.sql import SparkSession
 
 from statmirror.jobs import daily, landing, mirror, repair, reports
 from statmirror.plans.catalog import named_queries
+from statmirror.scratch import releasing_scratch
 from statmirror.session import build_session
 from statmirror.sources.http_client import HttpClient
 from statmirror.sources.live_hosts import LiveHosts
@@ -41,8 +42,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(message)s")
     parser = _parser()
     options = parser.parse_args(arguments)
+    spark = build_session()
     try:
-        return 0 if options.run(build_session(), options) else 1
+        with releasing_scratch(spark):
+            return 0 if options.run(spark, options) else 1
     except (MissingTableError, FileExistsError, InvalidRootsError) as mistake:
         parser.error(str(mistake))
 

@@ -4,11 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from statmirror.sources import folders
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_TABLES_TO_RELEASE: ContextVar[list[str]] = ContextVar("tables_to_release")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name an unused folder under the cluster's shared checkpoint folder."""
@@ -23,7 +30,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     the optimizer the table's real size.
     """
     folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, mode="errorifexists")
+    _TABLES_TO_RELEASE.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -36,6 +44,23 @@ def materialize_measured(rows: DataFrame, purpose: str, *measures: Column) -> tu
     return table, *(values[str(index)] for index in range(len(measures)))
 
 
+@contextmanager
+def releasing_scratch(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the tables that :func:`materialize` created inside it.
+
+    Nothing else is touched. DataFrames that read those tables must not be used afterwards.
+    """
+    created: list[str] = []
+    outer = _TABLES_TO_RELEASE.set(created)
+    try:
+        yield
+    finally:
+        _TABLES_TO_RELEASE.reset(outer)
+        for table in created:
+            file_system, location = folders.resolve(spark, table)
+            file_system.delete(location, True)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

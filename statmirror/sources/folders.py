@@ -11,13 +11,13 @@ from pyspark.sql import SparkSession
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.exists(location)
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a small folder; none if it does not exist."""
-    file_system, location = _resolve(spark, folder)
+    file_system, location = resolve(spark, folder)
     if not file_system.exists(location):
         return []
     return sorted(child.getPath().getName() for child in file_system.listStatus(location))
@@ -25,14 +25,14 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Create one small file, which must not exist yet."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     with closing(file_system.create(location, False)) as output:
         output.write(content)
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as an absolute URI with its scheme."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = resolve(spark, path)
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
@@ -41,6 +41,7 @@ def open_for_tasks(spark: SparkSession, path: str) -> tuple[arrow_fs.FileSystem,
     return arrow_fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", qualified(spark, path)))
 
 
-def _resolve(spark: SparkSession, path: str):
+def resolve(spark: SparkSession, path: str) -> tuple:
+    """The Hadoop file system and path objects for ``path``."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

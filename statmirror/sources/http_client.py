@@ -14,6 +14,9 @@ from functools import cached_property
 
 from statmirror.operators.replies import ACCEPT, REJECT, RetryRule
 
+# A host's Retry-After is honoured up to this long, since the wait holds up a whole task.
+LONGEST_PAUSE_SECONDS = 120
+
 
 class Reply:
     """An accepted reply whose body is still to be read."""
@@ -21,8 +24,7 @@ class Reply:
     def __init__(self, response: http.client.HTTPResponse):
         self.headers = response.headers
         self._response = response
-        length = self.headers.get("Content-Length", "")
-        self._bytes_due = int(length) if length.isdecimal() else 0
+        self._bytes_due = _number(self.headers, "Content-Length")
 
     def read(self, size: int | None = None) -> bytes:
         """Read on. A body that ends early is an error, so that half a file is never stored."""
@@ -51,9 +53,10 @@ class HttpClient:
         """
         for attempt in range(1, rule.attempts + 1):
             ending = {"attempts": attempt, **self._attempt(method, url, rule, timeout, use)}
+            pause = min(ending.pop("retry_after", 0), LONGEST_PAUSE_SECONDS)
             if ending.get("result") != "exhausted" or attempt == rule.attempts:
                 return ending
-            time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
+            time.sleep(max(pause, self.backoff_seconds * 2 ** (attempt - 1)))
         raise ValueError("A retry rule must allow at least one attempt.")
 
     def _attempt(
@@ -69,8 +72,12 @@ class HttpClient:
                     return {"status": status, **use(Reply(response))}
         except (OSError, ValueError, http.client.HTTPException) as failure:
             return {"result": "exhausted", "error": repr(failure)}
-        result = "rejected" if rule.judge(status) == REJECT else "exhausted"
-        return {"status": status, "result": result, "error": f"HTTP {status}"}
+        return {
+            "status": status,
+            "result": "rejected" if rule.judge(status) == REJECT else "exhausted",
+            "error": f"HTTP {status}",
+            "retry_after": _number(response.headers, "Retry-After"),
+        }
 
     def _open(self, method: str, url: str, timeout: float):
         address = urllib.parse.quote(url, safe=string.punctuation)
@@ -83,3 +90,8 @@ class HttpClient:
     @cached_property
     def _opener(self) -> urllib.request.OpenerDirector:
         return urllib.request.build_opener(*self.handlers)
+
+
+def _number(headers: Mapping[str, str], name: str) -> int:
+    text = headers.get(name, "")
+    return int(text) if text.isdecimal() else 0

@@ -79,8 +79,13 @@ def stream_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 
 def stream_folder(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Stream the Parquet files of any folder that has the schema of the table ``name``."""
-    return spark.readStream.schema(SCHEMAS[name]).parquet(folder)
+    """Stream the Parquet files of any folder that has the schema of the table ``name``.
+
+    A backlog is worked off a few row groups per core at a time, so a stop loses little work.
+    """
+    batch_bytes = 8 * ROW_GROUP_BYTES * spark.sparkContext.defaultParallelism
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
+    return reader.parquet(folder)
 
 
 def empty_table(spark: SparkSession, schema: str | StructType) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statmirror.functions.times import MICROS_PER_MINUTE, epoch_micros, time_slot
+from statmirror.scratch import releasing_scratch
 from statmirror.streaming.keyed_table import KeyedTable
 from statmirror.streaming.notifications import QUEUE_TIMEOUT_MINUTES, is_creation
 from statmirror.streaming.runner import StreamRun
@@ -43,7 +44,8 @@ def refresh_on_arrival(
 ) -> DataFrame:
     """Call ``refresh`` once for each batch that has arrivals; return the messages handled so far.
 
-    A batch counts as handled only after its refresh has succeeded.
+    A batch counts as handled only after its refresh has succeeded. The scratch tables of a
+    refresh are removed after it, so that a stream can run for months.
     """
     handled = KeyedTable(
         arrivals.sparkSession, run.path("handled"), "message_id string", ["message_id"]
@@ -51,7 +53,8 @@ def refresh_on_arrival(
 
     def handle(batch: DataFrame) -> None:
         if not batch.isEmpty():
-            refresh()
+            with releasing_scratch(arrivals.sparkSession):
+                refresh()
             handled.upsert(batch.distinct())
 
     run.for_each_batch(arrivals.select("message_id"), handle)

@@ -7,6 +7,7 @@ import weakref
 import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from pathlib import Path
 from typing import Any
 
@@ -55,8 +56,10 @@ def deal_out(rows: DataFrame, *columns: str) -> DataFrame:
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Submit a few independent Spark actions at once and return their results in order."""
+    # Each thread needs a copy of its own of the caller's job group and context.
+    inheriting = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(len(actions)) as threads:
-        running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [threads.submit(copy_context().run, action) for action in inheriting]
         return [action.result() for action in running]
 
 

@@ -63,6 +63,19 @@ def test_requests_carry_headers_and_timeout_and_wait_longer_each_time(monkeypatc
     }
 
 
+def test_a_host_may_ask_for_a_longer_wait_within_reason(monkeypatch):
+    waits = []
+    monkeypatch.setattr("time.sleep", waits.append)
+    asks = [(429, b"", {"Retry-After": seconds}) for seconds in ("7", "86400", "soon")]
+    assert get(FakeWeb({URL: [*asks, ok("x")]}), API_RULE)["body"] == b"x"
+    assert waits == [7, 120, 0]
+
+
+def test_redirects_are_followed():
+    web = FakeWeb({URL: [(302, b"", {"Location": URL + "moved"})], URL + "moved": [ok("x")]})
+    assert get(web) == {"attempts": 1, "status": 200, "body": b"x"}
+
+
 def test_urls_cannot_reach_local_files():
     assert get(FakeWeb({}), url=Path(__file__).as_uri())["result"] == "rejected"
 

@@ -6,7 +6,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from statmirror.scratch import CHECKPOINT_SETTING, scratch_folder
+from statmirror.scratch import CHECKPOINT_SETTING, materialize, releasing_scratch, scratch_folder
+from statmirror.sources import folders
+from statmirror.sources.versioned import write_table
+from statmirror.tasks import together
 
 
 def cluster(configuration: dict[str, str]) -> SimpleNamespace:
@@ -23,3 +26,12 @@ def test_each_scratch_folder_is_a_new_one_in_the_shared_folder():
 def test_a_cluster_without_a_shared_folder_is_refused():
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         scratch_folder(cluster({}), "plan")
+
+
+def test_a_block_releases_its_own_intermediate_tables_and_nothing_else(spark):
+    earlier = materialize(spark.range(1), "earlier")
+    with releasing_scratch(spark):
+        [inside] = together(spark, lambda: materialize(earlier, "inside"))
+        result = write_table(inside, scratch_folder(spark, "result"))
+    kept = [folders.exists(spark, table.inputFiles()[0]) for table in (earlier, inside, result)]
+    assert kept == [True, False, True]

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import random
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
+from threading import Semaphore
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -73,6 +75,23 @@ def test_reports_are_refreshed_by_watched_events_only(spark, tmp_path):
     assert land(4, event("c"), event("c"))[0] == ("best_year", 4.0)
 
 
+def test_a_stream_with_an_interval_picks_up_events_until_it_is_stopped(spark, tmp_path):
+    tables = write_tables(tmp_path / "tables", store_events=[event("a")])
+    write_tables(tmp_path / "later", store_events=[event("b")])
+    landed = arrivals.watched_arrivals(stream_table(spark, tables, "store_events"))
+    run, refreshed = StreamRun(str(tmp_path / "stream"), every="1 second"), Semaphore(0)
+    with ThreadPoolExecutor(1) as thread:
+        thread.submit(arrivals.refresh_on_arrival, landed, refreshed.release, run)
+        try:
+            assert refreshed.acquire(timeout=120)
+            [later] = (tmp_path / "later").glob("*/*")
+            later.rename(Path(tables, "store_events.parquet", later.name))
+            assert refreshed.acquire(timeout=120)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+
+
 def test_a_failed_refresh_leaves_its_events_for_the_next_start(spark, tmp_path):
     tables = write_tables(tmp_path, store_events=[event("a"), event("a"), event(None)])
     landed = arrivals.watched_arrivals(stream_table(spark, tables, "store_events"))
