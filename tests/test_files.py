@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,14 +13,20 @@ from statmirror.jobs.reports import ReportSettings, published_reports, run_repor
 from statmirror.operators import series_files
 from statmirror.operators.cleaning import clean_table, explode_records, flatten_struct
 from statmirror.operators.series_files import parse_lines, split_lines
+from statmirror.plans.series_files import best_year_changes, upsert_observations
 from statmirror.sources import files
 from statmirror.sources.manifest import Manifest
 from statmirror.sources.roots import InvalidRootsError, read_roots
 from statmirror.sources.tables import read_table
-from statmirror.sources.versioned import MissingTableError, VersionedTable, write_csv_report
+from statmirror.sources.versioned import (
+    CsvReport,
+    MissingTableError,
+    VersionedTable,
+    write_csv_report,
+)
 from tests import awkward_tables
 from tests.awkward_tables import HEADER
-from tests.support import assert_rows, settings
+from tests.support import assert_rows, settings, write_tables
 
 
 def test_padded_numbers_are_still_numbers(spark, tmp_path):
@@ -80,6 +87,34 @@ def test_reports_replace_the_earlier_ones_and_list_what_they_left_out(spark, tmp
     assert_rows(published_reports(spark, out).series_population, [("A", 2013, "Q01", 1.0, 7)])
 
 
+@pytest.fixture
+def landed_tables(tmp_path) -> str:
+    day = datetime(2024, 3, 1)
+    loaded = [(series_id, "2013", "Q01", "1", None, 1, day) for series_id in "AB"]
+    landed = [(1, "good", day, f"{HEADER}A\t2014\tQ01\t2\n\t2014\tQ01\t3"), (2, "bad", day, "")]
+    return write_tables(tmp_path, observations=loaded, series_files=landed)
+
+
+def test_an_upsert_sets_rows_aside_and_can_be_repeated(spark, landed_tables, tmp_path):
+    merged = upsert_observations(spark, landed_tables, str(tmp_path / "out"))
+    lines = VersionedTable(spark, f"{tmp_path}/out/landed", "file_id bigint, reason string").read()
+    assert_rows(lines.select("file_id", "reason").dropna(), [(1, "missing_key"), (2, "empty")])
+
+    schema = "series_id string, year int, period string, value decimal(15,3)"
+    table = VersionedTable(spark, f"{tmp_path}/out/current_values", schema)
+    landed = split_lines(read_table(spark, landed_tables, "series_files"))
+    again = ingest.upsert_series(table, landed, str(tmp_path / "again"))
+    assert_rows(again.select("action"), [("kept",), ("kept",), ("unchanged",)])
+    assert_rows(table.read(), merged.drop("previous_value", "action").collect())
+
+
+def test_the_best_year_report_covers_the_series_that_did_not_change(spark, landed_tables, tmp_path):
+    changes = best_year_changes(spark, landed_tables, str(tmp_path / "out"))
+    report = CsvReport(spark, str(tmp_path / "out"), "series_id string, year int, value double")
+    assert_rows(changes, [("A", 2013, 1.0, 2014, 2.0)])
+    assert_rows(report.read(), [("A", 2014, 2.0), ("B", 2013, 1.0)])
+
+
 def test_invalid_documents_are_set_aside_with_their_body(spark, tmp_path):
     bodies = [(1, '{"data": [{"Year": 2013}]}'), (2, '{"data": []}'), (3, '{"data": [], "x": NaN}')]
     documents = spark.createDataFrame(bodies, "id int, body string")
