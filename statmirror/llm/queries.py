@@ -5,8 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statmirror.llm import line_dedup, minhash, quality_classifier, quality_rules
+from statmirror.llm import (
+    embedding_dedup,
+    language_id,
+    line_dedup,
+    minhash,
+    quality_classifier,
+    quality_rules,
+    suffix_dedup,
+    toxicity,
+)
 from statmirror.llm.inputs import (
+    held_out_fifth,
     held_out_third,
     production_mixture,
     production_packing,
@@ -15,6 +25,13 @@ from statmirror.llm.inputs import (
 )
 
 
+def identify_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's language, learned from the ``lang`` of those outside the held-out third."""
+    docs = read(spark, tables, "documents")
+    model = language_id.fit_language_model(docs, training_labels(docs, "lang", held_out_third()))
+    return _with_held_out(model.predict(docs), held_out_third())
+
+
 def pack_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 4096 tokens."""
     return production_packing(read(spark, tables, "documents"))
@@ -25,6 +42,11 @@ def deduplicate_lines(spark: SparkSession, tables: str) -> DataFrame:
     return line_dedup.deduplicate_lines(read(spark, tables, "documents"))
 
 
+def find_embedding_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """The groups of embeddings that cosines of at least 0.9 connect, and whom each keeps."""
+    return embedding_dedup.find_embedding_duplicates(read(spark, tables, "embeddings"))
+
+
 def classify_quality(spark: SparkSession, tables: str) -> DataFrame:
     """How likely each document is good, learned from the labels outside the held-out third."""
     labels = training_labels(read(spark, tables, "labels"), "quality", held_out_third())
@@ -32,6 +54,25 @@ def classify_quality(spark: SparkSession, tables: str) -> DataFrame:
     return _with_held_out(scored, held_out_third())
 
 
+def remove_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """How many of each document's bytes lie in 50 that an earlier one has, and what is left."""
+    cut = suffix_dedup.remove_repeated_passages(read(spark, tables, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def score_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each document is toxic and why, by the labels outside the held-out fifth."""
+    docs = read(spark, tables, "documents")
+    labels = training_labels(read(spark, tables, "labels"), "toxic", held_out_fifth())
+    return _with_held_out(toxicity.fit_toxicity_model(docs, labels).score(docs), held_out_fifth())
+
+
 def apply_quality_rules(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's counts and verdict. No language loses over 5% more of its good documents."""
     holdout = read(spark, tables, "labels").select("doc_id", F.col("quality").alias("label"))

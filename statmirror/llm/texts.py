@@ -73,10 +73,6 @@ class Texts:
     def __len__(self) -> int:
         return len(self.values)
 
-    def lower(self) -> Texts:
-        """The texts in Unicode lower case. They must be valid UTF-8."""
-        return Texts(pc.utf8_lower(self.column))
-
     def translate(self, table: bytes) -> np.ndarray:
         """``data`` with each byte looked up in a table of 256."""
         return np.frombuffer(self._joined.translate(table), np.uint8)
@@ -88,6 +84,13 @@ class Texts:
         per_text = np.diff(np.searchsorted(starts, self.starts), append=len(starts))
         return Tokens(starts, sizes, self.hash_spans(starts, sizes), per_text)
 
+    def sort_keys(self) -> np.ndarray:
+        """One row of 64-bit symbols per text, which order the texts as their bytes do."""
+        places = 8 * np.arange((self.sizes.max() + 7) // 8)
+        octets = self.octets[self.starts[:, None] + np.minimum(places, self.sizes[:, None])]
+        octets &= _LOW_BYTES[np.clip(self.sizes[:, None] - places, 0, 8)]
+        return np.column_stack([octets.byteswap(), self.sizes.astype(np.uint64)])
+
     def hash_spans(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each non-empty stretch of ``data``."""
         counts = (sizes + 7) >> 3
