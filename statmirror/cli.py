@@ -11,7 +11,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from statmirror.jobs import daily, landing, mirror, repair, reports
+from statmirror.jobs import daily, landing, mirror, repair, reports, wide_join
 from statmirror.plans.catalog import named_queries
 from statmirror.scratch import releasing_scratch
 from statmirror.session import build_session
@@ -20,7 +20,7 @@ from statmirror.sources.live_hosts import LiveHosts
 from statmirror.sources.manifest import Manifest, read_manifest
 from statmirror.sources.roots import InvalidRootsError, read_roots
 from statmirror.sources.store import ObjectStore
-from statmirror.sources.versioned import MissingTableError, write_table
+from statmirror.sources.versioned import write_table
 from statmirror.streaming import arrivals
 from statmirror.streaming.runner import StreamRun
 
@@ -46,7 +46,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         with releasing_scratch(spark):
             return 0 if options.run(spark, options) else 1
-    except (MissingTableError, FileExistsError, InvalidRootsError) as mistake:
+    except (FileNotFoundError, FileExistsError, InvalidRootsError) as mistake:
         parser.error(str(mistake))
 
 
@@ -61,7 +61,7 @@ def _mirror(spark: SparkSession, options: Options) -> bool:
     manifest, store = Manifest(spark, options.manifest), ObjectStore(spark, options.store)
     roots, hosts = read_roots(spark, options.roots), _hosts(options)
     refresh = options.refresh_unversioned
-    cycle = mirror.sync_mirror(roots, manifest, store, hosts, options.out, refresh)
+    cycle = mirror.sync_mirror(roots, manifest, store, hosts, options.out, refresh, options.wave)
     write_table(cycle.outcomes, f"{options.out}/outcomes")
     return cycle.problems().isEmpty()
 
@@ -77,7 +77,8 @@ def _daily(spark: SparkSession, options: Options) -> bool:
     """take every root through mirror, landing and reports"""
     manifest, store = Manifest(spark, options.manifest), ObjectStore(spark, options.store)
     roots, hosts = read_roots(spark, options.roots), _hosts(options)
-    summary = daily.daily_run(roots, manifest, store, hosts, options.out, _settings(options))
+    settings = _settings(options)
+    summary = daily.daily_run(roots, manifest, store, hosts, options.out, settings, options.wave)
     return write_table(summary, f"{options.out}/summary").where("stopped_at IS NOT NULL").isEmpty()
 
 
@@ -101,6 +102,12 @@ def _reports(spark: SparkSession, options: Options) -> bool:
     return True
 
 
+def _join(spark: SparkSession, options: Options) -> bool:
+    """join raw files by year with all their columns and members, known or not"""
+    wide_join.join_all_columns(spark, options.series, options.population, options.out)
+    return True
+
+
 def _watch(spark: SparkSession, options: Options) -> bool:
     """write the three reports whenever the store announces a population document"""
     landed = arrivals.watched_arrivals(ObjectStore(spark, options.store).events(), options.prefix)
@@ -118,11 +125,12 @@ def _query(spark: SparkSession, options: Options) -> bool:
 
 def _hosts(options: Options) -> LiveHosts:
     return LiveHosts(
-        HttpClient(dict(options.header), options.backoff),
+        HttpClient(dict(options.header), options.backoff, max_wait_seconds=options.max_wait),
         max_requests=options.max_requests,
         max_per_host=options.max_per_host,
         timeout_seconds=options.timeout,
         download_timeout_seconds=options.download_timeout,
+        max_depth=options.max_depth,
     )
 
 
@@ -151,6 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     command("repair", _repair, "roots manifest store out", web)
     command("reclaimable", _reclaimable, "store out")
     command("reports", _reports, "series population out", report)
+    command("join", _join, "series population out")
     watch = command("watch", _watch, "store series population out", report)
     watch.add_argument("--prefix", default=arrivals.WATCHED_PREFIX, help="the keys to watch")
     watch.add_argument("--every", help="keep running and look this often, such as '1 minute'")
@@ -168,6 +177,9 @@ def _web_options() -> argparse.ArgumentParser:
         ("--timeout", float, default.timeout_seconds, "seconds to wait for an answer"),
         ("--download-timeout", float, default.download_timeout_seconds, "the same for a file"),
         ("--backoff", float, default.client.backoff_seconds, "seconds before the second attempt"),
+        ("--max-wait", float, default.client.max_wait_seconds, "fail beyond this Retry-After"),
+        ("--max-depth", int, default.max_depth, "abort a root with directories deeper than this"),
+        ("--wave", int, None, "files to copy between two commits; None is 1,000 for each core"),
     ]:
         description = f"{meaning} (default: {value})"
         parser.add_argument(flag, type=kind, default=value, metavar="N", help=description)

@@ -15,6 +15,11 @@ PLAIN_DECIMAL = WHOLE_NUMBER + r"(?:\.[0-9]{1,3})?"
 # Holds every plain decimal exactly, so sums and ties do not depend on the order of rows.
 VALUE_TYPE = "decimal(15,3)"
 
+ANY_DECIMAL = r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]{1,3})?"
+
+# Holds every 64-bit integer exactly, which a double does not.
+EXACT_TYPE = "decimal(38,19)"
+
 
 def parse_year(cell: Column) -> Column:
     """A possibly padded four-digit year as an integer; null for anything else."""
@@ -28,9 +33,12 @@ def parse_value(cell: Column) -> Column:
     return trimmed_match(cell, PLAIN_DECIMAL).cast(VALUE_TYPE)
 
 
-def to_number(text: Column, strict: bool = True) -> Column:
-    """Numeric text in any notation as a double. Other text fails the job, or is null if lenient."""
-    number = text.try_cast("double")
+def to_number(text: Column, strict: bool = True, data_type: str = "double") -> Column:
+    """Digits with any sign, point and exponent as a number; ``NaN`` and ``12d`` are none.
+
+    Other text fails the job, or is null if lenient. Ask for ``EXACT_TYPE`` to keep all digits.
+    """
+    number = trimmed_match(text, ANY_DECIMAL).try_cast(data_type)
     if not strict:
         return number
     failure = F.raise_error(F.concat(F.lit("Not a number: "), text))

@@ -24,6 +24,12 @@ def trim_space(text: Column) -> Column:
     return F.when(is_done, trimmed).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
+def text_or_null(text: Column) -> Column:
+    """The trimmed text; null if nothing is left."""
+    trimmed = trim_space(text)
+    return F.when(trimmed != "", trimmed)
+
+
 def trimmed_match(text: Column, pattern: str) -> Column:
     """The trimmed text if all of it matches ``pattern``, which allows no white space; else null."""
     whole = rf"^(?:{pattern})\z"

@@ -2,33 +2,65 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statmirror.functions.text import decode_strictly
 from statmirror.jobs.landing import land_api_documents
-from statmirror.jobs.mirror import Cycle, sync_mirror
-from statmirror.jobs.reports import DEFAULT_SETTINGS, Reports, ReportSettings, build_reports
+from statmirror.jobs.mirror import Cycle, Plan, is_given_up, needs_copy, plan_cycle, run_cycle
+from statmirror.jobs.reports import (
+    DEFAULT_SETTINGS,
+    UNREPORTED,
+    Reports,
+    ReportSettings,
+    build_reports,
+)
 from statmirror.operators.documents import flatten_records, valid_documents
 from statmirror.operators.relational import project, stack
 from statmirror.operators.series_files import loaded_rows, parse_lines, split_lines
 from statmirror.operators.skew import Lookup, join_lookup
 from statmirror.scratch import materialize
-from statmirror.sources.hosts import Hosts
+from statmirror.sources.hosts import Hosts, with_destination
 from statmirror.sources.manifest import Manifest
 from statmirror.sources.store import ObjectStore
 from statmirror.tasks import together
 
 STAGES = ["mirror", "landing", "reports"]
 
+# A root's own copy of an object lies at <prefix>/<root_id>/<key>.
+OWN_COPIES_PREFIX = "_own_copies"
+
+_INPUT_KEYS = ["series_key", "landing_key"]
+
 
 def mirror_and_land(
-    roots: DataFrame, manifest: Manifest, store: ObjectStore, hosts: Hosts, out: str
-) -> tuple[Cycle, DataFrame]:
-    """Mirror all roots, then land the API answers of those whose mirror had no failure."""
-    cycle = sync_mirror(roots, manifest, store, hosts, out)
-    mirrored = roots.join(cycle.clean_roots(), "root_id", "semi")
-    return cycle, land_api_documents(mirrored, store, hosts, out)
+    roots: DataFrame,
+    manifest: Manifest,
+    store: ObjectStore,
+    hosts: Hosts,
+    out: str,
+    wave_files: int | None = None,
+) -> tuple[Cycle, DataFrame, Lookup]:
+    """Mirror all roots, then land the API answers of those whose mirror had no failure.
+
+    A root may report from a key that another root overwrites or deletes. It then gets a copy of its
+    own, which starts as the object is now and takes only this root's changes. Returns the cycle,
+    the landings, and the ``copy_key`` of each such ``root_id`` and ``target_key``.
+    """
+    plan = plan_cycle(roots, manifest.read(), store, hosts)
+    own = Lookup.measure(_contested_inputs(roots, plan))
+    if own.size_bytes:
+        store.copy(own.rows.withColumnRenamed("target_key", "object_key"))
+    plan = replace(plan, steps=_with_copy_key(plan.steps, "target_key", own))
+    cycle = run_cycle(plan, plan.waves(wave_files), manifest, store, hosts, out)
+    if own.size_bytes:
+        steps = plan.steps.dropna(subset="copy_key").groupBy(F.col("copy_key").alias("object_key"))
+        is_gone = F.every(is_given_up() & F.isnull("error"))
+        store.delete(steps.agg(is_gone.alias("is_gone")).where("is_gone"))
+    mirrored = _with_copy_key(roots.join(cycle.clean_roots(), "root_id", "semi"), "landing_key", own)
+    return cycle, land_api_documents(mirrored, store, hosts, out), own
 
 
 def daily_run(
@@ -38,33 +70,61 @@ def daily_run(
     hosts: Hosts,
     out: str,
     settings: ReportSettings = DEFAULT_SETTINGS,
+    wave_files: int | None = None,
 ) -> DataFrame:
     """Take every root through the chain as far as it gets, all roots together, stage by stage.
 
     The reports under ``out`` have a ``root_id`` column. Returns one row per root, with the stage
     that it ``stopped_at`` or else the key figures of its reports.
     """
-    _, landings = mirror_and_land(roots, manifest, store, hosts, out)
+    _, landings, own = mirror_and_land(roots, manifest, store, hosts, out, wave_files)
     landed = landings.where(F.col("outcome") == "landed")
 
-    usable, lines, documents = _report_inputs(roots.join(landed, "root_id", "semi"), store)
+    usable, lines, documents = _report_inputs(roots.join(landed, "root_id", "semi"), store, own)
     series, records = loaded_rows(lines, "root_id"), flatten_records(documents, keep_empty=True)
     reports = build_reports(series, records, settings, by=["root_id"]).publish(out)
     return _summarize([roots, landings, landed, usable], reports)
 
 
-def _report_inputs(roots: DataFrame, store: ObjectStore) -> list[DataFrame]:
+def _contested_inputs(roots: DataFrame, plan: Plan) -> DataFrame:
+    series, landings = (project(roots, "root_id", target_key=key) for key in _INPUT_KEYS)
+    changes = stack(plan.steps.where(needs_copy() | is_given_up()), landings)
+    writers = changes.groupBy("target_key").agg(
+        F.min("root_id").alias("first"), F.max("root_id").alias("last")
+    )
+    copy_key = F.concat_ws("/", F.lit(OWN_COPIES_PREFIX), "root_id", "target_key")
+    return (
+        stack(series, landings)
+        .join(writers, "target_key")
+        .where("root_id != first OR root_id != last")
+        .select("root_id", "target_key", copy_key.alias("copy_key"))
+        .distinct()
+    )
+
+
+def _with_copy_key(rows: DataFrame, key: str, own: Lookup) -> DataFrame:
+    if not own.size_bytes:
+        return with_destination(rows)
+    renamed = replace(own, rows=own.rows.withColumnRenamed("target_key", key))
+    return join_lookup(rows, renamed, ["root_id", key], "left")
+
+
+def _report_inputs(roots: DataFrame, store: ObjectStore, own: Lookup) -> list[DataFrame]:
     """The roots whose stored series file and document can both be used, and those two, parsed."""
     # What is not UTF-8 counts as empty, which neither parser accepts.
     text = F.coalesce(decode_strictly(F.col("content")), F.lit(""))
 
+    def objects_at(key: str) -> DataFrame:
+        keyed = _with_copy_key(roots, key, own)
+        return keyed.select("root_id", F.coalesce("copy_key", key).alias("object_key"))
+
     def read_lines() -> DataFrame:
-        pieces = store.read_in_pieces(project(roots, "root_id", object_key="series_key"))
+        pieces = store.read_in_pieces(objects_at("series_key"))
         files = pieces.select("root_id", text.alias("content"))
-        return materialize(parse_lines(split_lines(files)), "series")
+        return materialize(parse_lines(split_lines(files)).drop(*UNREPORTED), "series")
 
     def read_documents() -> DataFrame:
-        objects = store.read(project(roots, "root_id", object_key="landing_key"))
+        objects = store.read(objects_at("landing_key"))
         bodies = objects.select("root_id", text.alias("body"))
         return materialize(valid_documents(bodies), "documents")
 

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statmirror.operators.relational import project
-from statmirror.sources.hosts import Hosts
+from statmirror.sources.hosts import Hosts, with_destination
 from statmirror.sources.store import ObjectStore
 from statmirror.sources.versioned import report_problems
+from statmirror.tasks import together
 
 
 def land_api_documents(calls: DataFrame, store: ObjectStore, hosts: Hosts, out: str) -> DataFrame:
@@ -17,7 +18,8 @@ def land_api_documents(calls: DataFrame, store: ObjectStore, hosts: Hosts, out:
     Each landing is announced in the store's events. A call that does not land leaves the old
     object as it was and ends up in ``out/landing_problems``. The JSON itself is not checked.
     """
-    requests = project(calls, "root_id", url="api_url", target_key="landing_key")
+    calls = with_destination(calls)
+    requests = project(calls, "root_id", "copy_key", url="api_url", target_key="landing_key")
     landings = hosts.land(requests, store).select(
         "root_id",
         F.col("target_key").alias("landing_key"),
@@ -29,7 +31,7 @@ def land_api_documents(calls: DataFrame, store: ObjectStore, hosts: Hosts, out:
         "error",
     )
     is_landed = F.col("outcome") == "landed"
-    store.announce(project(landings.where(is_landed), "size_bytes", object_key="landing_key"))
-    failed = landings.where(~is_landed)
-    report_problems(failed, f"{out}/landing_problems", "Calls that did not land")
+    landed = project(landings.where(is_landed), "size_bytes", object_key="landing_key")
+    problems = landings.where(~is_landed), f"{out}/landing_problems", "Calls that did not land"
+    together(store.spark, lambda: store.announce(landed), lambda: report_problems(*problems))
     return landings

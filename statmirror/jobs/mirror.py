@@ -1,27 +1,66 @@
 """The mirror cycle: copy new and changed files, delete what is gone, and record the state.
 
-A cycle plans everything, then changes the store, then commits the manifest. Every change can be
-repeated without harm, so a cycle that stops at any point is resumed by running it again.
+A cycle plans everything, deletes, and then copies in waves, committing each to the manifest and
+the log. Every change can be repeated without harm, so a cycle that stops at any point is resumed
+by running it again, and downloads at most one wave a second time.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmirror.operators import reconcile
-from statmirror.operators.relational import distinct_keys, project, stack
+from statmirror.operators.relational import project, stack
 from statmirror.operators.walk import Walk, walk_directory
-from statmirror.scratch import materialize
+from statmirror.scratch import materialize_measured
 from statmirror.sources.hosts import Hosts
 from statmirror.sources.manifest import Manifest
-from statmirror.sources.store import ObjectStore
+from statmirror.sources.run_log import RunLog
+from statmirror.sources.store import LOCKED_ERROR, ObjectStore
 from statmirror.sources.versioned import report_problems
-from statmirror.tasks import together
+from statmirror.tasks import in_waves, together
 
-LOCKED_ERROR = "The object is locked"
+# Unless the caller says otherwise, a wave has about this many files for each core.
+WAVE_FILES_PER_CORE = 1_000
+
+OUTCOME_COLUMNS = [
+    *reconcile.FILE,
+    "target_key",
+    "outcome",
+    "last_modified",
+    "content_md5",
+    "size_bytes",
+    "error",
+]
+
+
+@dataclass(frozen=True)
+class Plan:
+    """What a cycle will do, decided against the state ``known`` while nothing has changed yet.
+
+    The ``label`` of a step is that of :func:`reconcile.detect_changes`, ``orphan`` or
+    ``leftover``. Where it is clear already that a step will fail, ``error`` says why.
+    """
+
+    walk: Walk
+    known: DataFrame
+    steps: DataFrame
+    n_copies: int
+
+    def copies(self) -> DataFrame:
+        """The steps that download a file."""
+        return self.steps.where(needs_copy()).drop("size_bytes", "error")
+
+    def waves(self, files: int | None = None) -> list[DataFrame]:
+        """All copies, in at least one wave, with about ``files`` in each."""
+        cores = self.steps.sparkSession.sparkContext.defaultParallelism
+        count = math.ceil(self.n_copies / (files or cores * WAVE_FILES_PER_CORE))
+        return in_waves(self.copies(), count, *reconcile.FILE)
 
 
 @dataclass(frozen=True)
@@ -30,13 +69,13 @@ class Cycle:
 
     ``outcomes`` has a row for each listed or tracked file of the roots that ran: copied, skipped,
     deleted or failed. ``leftovers`` has one for each object found under a root without state:
-    purged or locked. ``state`` is the manifest that records all this.
+    purged, locked or failed. ``log`` has the entries that the cycle wrote.
     """
 
     walk: Walk
     outcomes: DataFrame
     leftovers: DataFrame
-    state: DataFrame
+    log: RunLog
 
     def problems(self) -> DataFrame:
         """``root_id``, ``url``, ``target_key`` and ``error`` of aborted roots and of failures."""
@@ -50,6 +89,16 @@ class Cycle:
         return self.walk.syncable_roots().select("root_id").join(failing, "root_id", "anti")
 
 
+def needs_copy() -> Column:
+    """Whether a step downloads a file."""
+    return F.col("label").isin("new", "changed")
+
+
+def is_given_up() -> Column:
+    """Whether a step deletes an object."""
+    return F.col("label").isin("orphan", "leftover")
+
+
 def sync_mirror(
     roots: DataFrame,
     manifest: Manifest,
@@ -57,73 +106,29 @@ def sync_mirror(
     hosts: Hosts,
     out: str,
     refresh_unversioned: bool = False,
+    wave_files: int | None = None,
 ) -> Cycle:
-    """Run one cycle for all roots. Failures stop nothing and go to ``out/mirror_problems``.
+    """Run one cycle for all roots, and append each file's outcome to ``out/sync_log.parquet``.
 
-    With ``refresh_unversioned``, files whose host sends no version are copied every time.
+    Failures stop nothing and go to ``out/mirror_problems``. With ``refresh_unversioned``, files
+    whose host sends no version are copied every time.
     """
-    cycle = transfer(roots, manifest.read(), store, hosts, refresh_unversioned)
-    manifest.replace(cycle.state)
-    report_problems(cycle.problems(), f"{out}/mirror_problems", "Failed files and aborted roots")
-    return cycle
+    plan = plan_cycle(roots, manifest.read(), store, hosts, refresh_unversioned)
+    return run_cycle(plan, plan.waves(wave_files), manifest, store, hosts, out)
 
 
-def transfer(
+def plan_cycle(
     roots: DataFrame,
     known: DataFrame,
     store: ObjectStore,
     hosts: Hosts,
     refresh_unversioned: bool = False,
-) -> Cycle:
-    """The part of a cycle before its commit: plan against the state ``known``, change the store."""
+) -> Plan:
+    """Walk and probe the hosts, and pin every decision in a table."""
     walk = walk_directory(roots, hosts.listings(roots))
-    plan = plan_cycle(walk, known, store, hosts, refresh_unversioned)
-
-    label = F.col("label")
-    needs_copy = label.isin("new", "changed")
-    copies, _ = together(
-        roots.sparkSession,
-        lambda: hosts.download(plan.where(needs_copy).drop("error"), store),
-        lambda: store.delete(_keys_to_delete(plan, known)),
-    )
-
-    is_copied = F.col("result") == "landed"
-    outcome = (
-        F.when(F.col("error").isNotNull(), "failed")
-        .when(is_copied, "copied")
-        .when(label == "orphan", "deleted")
-        .otherwise("skipped")
-    )
-    token = F.when(is_copied, F.col("remote_token")).when(
-        outcome != "deleted", F.col("state_token")
-    )
-    outcomes = stack(copies, plan.where(~needs_copy & (label != "leftover"))).select(
-        "root_id",
-        "url",
-        "target_key",
-        outcome.alias("outcome"),
-        token.alias("last_modified"),
-        "content_md5",
-        "size_bytes",
-        "error",
-    )
-    purge_outcome = F.when(F.isnull("error"), "purged").otherwise("locked")
-    leftovers = plan.where(label == "leftover").select(
-        "root_id", "target_key", purge_outcome.alias("outcome"), "error"
-    )
-    return Cycle(walk, outcomes, leftovers, reconcile.merge_manifest(known, outcomes))
-
-
-def plan_cycle(
-    walk: Walk, known: DataFrame, store: ObjectStore, hosts: Hosts, refresh_unversioned: bool
-) -> DataFrame:
-    """Decide everything while nothing has changed yet, and pin the decisions in a table.
-
-    The ``label`` is that of :func:`reconcile.detect_changes`, ``orphan`` or ``leftover``. Where
-    it is clear already that a step will fail, ``error`` says why.
-    """
     listed = walk.of_syncable_roots(walk.found)
     changes = reconcile.detect_changes(hosts.probe(listed), known, refresh_unversioned)
+    changes = store.with_sizes(changes, F.when(F.col("label") == "unchanged", F.col("target_key")))
     orphans = reconcile.find_orphans(walk.of_syncable_roots(known), listed)
     owned = store.list(reconcile.stateless_prefixes(walk.syncable_roots(), known))
     leftovers = reconcile.plan_initial_purge(owned, listed)
@@ -134,16 +139,80 @@ def plan_cycle(
         leftovers.withColumns({"label": F.lit("leftover"), "key_in_use": F.lit(False)}),
     ).withColumnsRenamed({"object_key": "target_key", "last_modified": "state_token"})
     refused = F.when(F.col("locked") & ~F.col("key_in_use"), LOCKED_ERROR)
-    plan = stack(changes, removals.withColumn("error", refused)).select(
-        "root_id", "url", "target_key", "label", "state_token", "remote_token", "error"
+    steps = stack(changes, removals.withColumn("error", refused).drop("size_bytes")).select(
+        *reconcile.FILE, "target_key", "label", "state_token", "remote_token", "size_bytes", "error"
     )
-    return materialize(plan, "plan")
+    return Plan(walk, known, *materialize_measured(steps, "plan", F.count_if(needs_copy())))
+
+
+def run_cycle(
+    plan: Plan,
+    waves: Sequence[DataFrame],
+    manifest: Manifest,
+    store: ObjectStore,
+    hosts: Hosts,
+    out: str,
+) -> Cycle:
+    """Carry out a plan whose copies are cut into ``waves``.
 
+    Nothing is committed before the deletes are done, since a root that has state is never purged.
+    """
+    spark = store.spark
+
+    def copy(wave: DataFrame) -> DataFrame:
+        return _with_outcomes(hosts.download(wave, store))
 
-def _keys_to_delete(plan: DataFrame, known: DataFrame) -> DataFrame:
-    """Roots share the store, so a key that one gives up stays while any lists or tracks it."""
-    is_given_up = F.col("label").isin("orphan", "leftover")
-    given_up = plan.where(is_given_up)
-    needed = stack(plan.where(~is_given_up), known.join(given_up, reconcile.FILE, "anti"))
-    candidates, kept = (distinct_keys(rows, "target_key") for rows in (given_up, needed))
-    return project(candidates.join(kept, "target_key", "anti"), object_key="target_key")
+    log, removals, *copied = together(
+        spark,
+        lambda: RunLog(plan.walk.syncable_roots(), out),
+        lambda: delete_given_up(plan, store),
+        lambda: copy(waves[0]),
+    )
+    for wave in waves[1:]:
+        log.append(copied[-1])
+        manifest.record_copies(copied[-1])
+        copied.append(copy(wave))
+
+    is_leftover = F.col("label") == "leftover"
+    untouched = plan.steps.where(~needs_copy() & ~is_given_up())
+    others = _with_outcomes(stack(untouched, removals.where(~is_leftover)))
+    error = F.col("error")
+    purge = F.when(error == LOCKED_ERROR, "locked").when(error.isNotNull(), "failed")
+    leftovers = removals.where(is_leftover).select(
+        "root_id", "target_key", purge.otherwise("purged").alias("outcome"), "error"
+    )
+    cycle = Cycle(plan.walk, stack(others, *copied).select(OUTCOME_COLUMNS), leftovers, log)
+    problems = cycle.problems(), f"{out}/mirror_problems", "Failed files and aborted roots"
+    together(
+        spark,
+        lambda: log.append(stack(others, copied[-1])),
+        lambda: manifest.replace(reconcile.merge_manifest(plan.known, cycle.outcomes)),
+        lambda: report_problems(*problems),
+    )
+    return cycle
+
+
+def delete_given_up(plan: Plan, store: ObjectStore) -> DataFrame:
+    """Delete the orphans and leftovers, and return their steps with the ``error`` of each.
+
+    Roots share the store, so a key that one gives up stays while any other lists or tracks it.
+    """
+    tracked_elsewhere = plan.walk.of_other_roots(plan.known)
+    claims = stack(plan.steps, tracked_elsewhere).groupBy(F.col("target_key").alias("object_key"))
+    is_free = F.every(F.coalesce(is_given_up(), F.lit(False)))
+    results = store.delete(claims.agg(is_free.alias("is_free")).where("is_free"))
+    failures = project(results.dropna(subset="error"), target_key="object_key", failure="error")
+    removals = plan.steps.where(is_given_up()).join(failures, "target_key", "left")
+    return removals.withColumn("error", F.coalesce("error", "failure")).drop("failure")
+
+
+def _with_outcomes(steps: DataFrame) -> DataFrame:
+    outcome = (
+        F.when(F.col("error").isNotNull(), "failed")
+        .when(needs_copy(), "copied")
+        .when(is_given_up(), "deleted")
+        .otherwise("skipped")
+    )
+    token = F.when(outcome == "copied", F.col("remote_token"))
+    token = token.when(outcome != "deleted", F.col("state_token"))
+    return steps.withColumns({"outcome": outcome, "last_modified": token})

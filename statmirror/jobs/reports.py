@@ -36,6 +36,9 @@ REPORT_SCHEMAS = {
     ),
 }
 
+# What parsing finds out about a line and no report uses.
+UNREPORTED = ["footnote_codes", "is_short", "has_value_text"]
+
 
 @dataclass(frozen=True)
 class ReportSettings:
@@ -79,8 +82,12 @@ def run_reports(
     settings: ReportSettings = DEFAULT_SETTINGS,
 ) -> Reports:
     """Turn raw series files and a population document into the CSV reports under ``out``."""
-    documents = read_whole_files(spark, population_path).withColumnRenamed("content", "body")
-    return refresh_reports(read_series_lines(spark, series_path), documents, out, settings)
+    lines, documents = together(
+        spark,
+        lambda: read_series_lines(spark, series_path),
+        lambda: read_whole_files(spark, population_path).withColumnRenamed("content", "body"),
+    )
+    return refresh_reports(lines, documents, out, settings)
 
 
 def refresh_reports(
@@ -90,17 +97,26 @@ def refresh_reports(
 
     Rejected files, overlong lines and invalid documents are listed in ``out/rejected``.
     """
+    parsed, population = parse_inputs(lines, documents, out)
+    return build_reports(loaded_rows(parsed), flatten_records(population), settings).publish(out)
+
+
+def parse_inputs(
+    lines: DataFrame, documents: DataFrame, out: str, all_columns: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """Parse lines and documents once, and list what cannot be used in ``out/rejected``."""
+    records = parse_documents(documents, all_columns).select("path", "records")
     parsed, population = together(
         lines.sparkSession,
-        lambda: materialize(parse_lines(lines), "series"),
-        lambda: materialize(parse_documents(documents).select("path", "records"), "population"),
+        lambda: materialize(parse_lines(lines).drop(*UNREPORTED), "series"),
+        lambda: materialize(records, "population"),
     )
     invalid = population.where(F.isnull("records")).select(
         "path", F.lit("invalid_document").alias("reason")
     )
     rejected = stack(rejected_lines(parsed, "path"), invalid)
     report_problems(rejected, f"{out}/rejected", "Files and lines left out of the reports")
-    return build_reports(loaded_rows(parsed), flatten_records(population), settings).publish(out)
+    return parsed, population
 
 
 def build_reports(

@@ -4,18 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from statmirror.functions.numbers import parse_value, parse_year, to_integer
 from statmirror.functions.reuse import compute_once, evaluate_once
-from statmirror.functions.text import trim_space
+from statmirror.functions.text import text_or_null, trim_space
 from statmirror.operators.cleaning import explode_records, flatten_struct
 from statmirror.operators.relational import latest_per_group
+from statmirror.operators.skew import join_lookup
+from statmirror.session import prefer_settings
 
 NATIONAL_KEY = "data/population/national.json"
 
 # The members of a record. A variant keeps a number apart from text that looks like one.
 RECORD_SCHEMA = "struct<`Nation ID`: variant, Nation: variant, Year: string, Population: variant>"
 
+# Without this, one member that is an object and repeats a name would spoil its whole document.
+JSON_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -23,9 +29,14 @@ _STRICT_JSON = {
 }
 
 
+def latest_ids(versions: DataFrame, id_column: str) -> DataFrame:
+    """The id of the version of each ``object_key`` that landed last."""
+    return latest_per_group(versions, ["object_key"], ["landed_at", id_column]).select(id_column)
+
+
 def latest_versions(versions: DataFrame, id_column: str) -> DataFrame:
-    """The version of each ``object_key`` that landed last."""
-    return latest_per_group(versions, ["object_key"], ["landed_at", id_column])
+    """Those versions. They are picked by id, so that no content is sorted to find them."""
+    return join_lookup(versions, latest_ids(versions, id_column), [id_column], "semi")
 
 
 def latest_document(documents: DataFrame, object_key: str = NATIONAL_KEY) -> DataFrame:
@@ -44,10 +55,30 @@ def data_array(body: Column, record_schema: str) -> Column:
     return evaluate_once(_whole_object(body, f"array<{record_schema}>")["data"], if_all_objects)
 
 
-def parse_documents(documents: DataFrame) -> DataFrame:
-    """Add ``records``, the typed elements of each ``body``'s ``data``; null if it is invalid."""
-    elements = data_array(F.col("body"), RECORD_SCHEMA)
-    return documents.withColumn("records", F.transform(elements, _typed_record))
+def parse_documents(documents: DataFrame, all_members: bool = False) -> DataFrame:
+    """Add ``records``, the typed elements of each ``body``'s ``data``; null if it is invalid.
+
+    With ``all_members``, a record's ``other_members`` maps each name but Year and Population to its
+    trimmed text, or to its JSON if it is no text.
+    """
+    prefer_settings(documents.sparkSession, JSON_SETTINGS)
+    records = F.transform(data_array(F.col("body"), RECORD_SCHEMA), _typed_record)
+    if all_members:
+        members = data_array(F.col("body"), "map<string, string>")
+        records = F.zip_with(records, members, _with_other_members)
+    return documents.withColumn("records", records)
+
+
+def raw_records(documents: DataFrame) -> DataFrame:
+    """Replace each ``body`` by ``data``: its records with their four members as untouched text."""
+
+    def as_text(record: Column) -> Column:
+        names = StructType.fromDDL(RECORD_SCHEMA).names
+        return F.struct(*(record[name].cast("string").alias(name) for name in names))
+
+    prefer_settings(documents.sparkSession, JSON_SETTINGS)
+    data = F.transform(data_array(F.col("body"), RECORD_SCHEMA), as_text)
+    return documents.withColumn("data", data).drop("body")
 
 
 def valid_documents(documents: DataFrame) -> DataFrame:
@@ -90,7 +121,7 @@ def validate_documents(documents: DataFrame) -> DataFrame:
         .otherwise("no_data")
     )
     counts = [F.col(name).cast("bigint") for name in ("records", "bad_records", "repeated_years")]
-    current = latest_versions(documents.drop("body"), "doc_id")
+    current = latest_ids(documents, "doc_id")
     return (
         counted.select("doc_id", "object_key", verdict.alias("verdict"), *counts)
         .join(current.select("doc_id", F.lit(True).alias("is_current")), "doc_id", "left")
@@ -125,6 +156,15 @@ def _typed_record(record: Column) -> Column:
     )
 
 
+def _with_other_members(record: Column, members: Column) -> Column:
+    # Of a name that occurs twice the last one counts, as it does for the typed members.
+    names, texts = F.reverse(F.map_keys(members)), F.reverse(F.map_values(members))
+    others = F.array_except(names, F.lit(["Year", "Population"]))
+    last = F.transform(others, lambda name: texts[F.array_position(names, name) - 1])
+    by_name = F.map_from_arrays(others, F.transform(last, text_or_null))
+    return record.withField("other_members", by_name)
+
+
 def _text_member(member: Column) -> Column:
     text = F.when(F.schema_of_variant(member) == "STRING", member.cast("string"))
     return evaluate_once(text, trim_space)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from statmirror.functions.numbers import PLAIN_DECIMAL, WHOLE_NUMBER, parse_value, parse_year
 from statmirror.functions.reuse import compute_once, evaluate_once
-from statmirror.functions.text import column_name, has_text, trim_space
+from statmirror.functions.text import column_name, has_text, text_or_null, trim_space
 from statmirror.operators.series import KEY, has_full_key
 
 REQUIRED_COLUMNS = ["series_id", "year", "period", "value"]
@@ -60,13 +60,17 @@ def cut_into_blocks(files: DataFrame, lines: int = BLOCK_LINES) -> DataFrame:
     )
 
 
-def split_lines(files: DataFrame) -> DataFrame:
+def split_lines(files: DataFrame, all_columns: bool = False) -> DataFrame:
     """One row per line of each file or block: the file's ``layout``, ``line_no`` and ``line``.
 
-    Other columns are kept. The CR of a CRLF stays on the line, where it counts as padding.
+    Other columns are kept. The CR of a CRLF stays on the line, where it counts as padding. With
+    ``all_columns``, each line also gets the ``names`` of all its file's columns.
     """
     content, index = F.col("content"), F.col("line_no")
     skipped = F.col("skipped_lines") if "skipped_lines" in files.columns else F.lit(None)
+    if all_columns:
+        names = F.transform(_header_cells(_first_line(content)), column_name)
+        files = files.withColumn("names", names)
     return (
         files.withColumn("layout", header_layout(_first_line(content)))
         .select("*", F.posexplode(F.split(content, "\n")).alias("line_no", "line"))
@@ -81,7 +85,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     The kinds are ``header``, ``row`` and ``rejected``. A rejected line has a ``reason``: either
     ``overlong_line``, or the verdict on its whole file, of which only line 1 is kept. Blank
-    lines are dropped.
+    lines are dropped. Lines that come with ``names`` get ``other_cells``, which maps each column
+    that is not required to its trimmed text.
     """
     layout, cells = F.col("layout"), F.col("cells")
     is_header, is_accepted = F.col("line_no") == 1, layout["verdict"] == "ok"
@@ -90,15 +95,21 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         return F.get(cells, layout[name] - 1)
 
     def text(name: str) -> Column:
-        return F.nullif(trim_space(cell(name)), F.lit(""))
+        return text_or_null(cell(name))
 
     reason = F.when(~is_accepted, layout["verdict"]).when(
         F.array_size(cells) > layout["width"], "overlong_line"
     )
     kind = F.when(reason.isNotNull(), "rejected").when(is_header, "header").otherwise("row")
+    lines = lines.where(is_header | (is_accepted & has_text(F.col("line"))))
+    lines = lines.withColumn("cells", F.when(~is_header, F.split("line", "\t")))
+    if "names" in lines.columns:
+        texts = F.transform("names", lambda _, index: text_or_null(F.get(cells, index)))
+        by_name = F.when(is_accepted, F.map_from_arrays("names", texts))
+        others = F.map_filter(by_name, lambda name, _: ~name.isin(REQUIRED_COLUMNS))
+        lines = lines.withColumn("other_cells", others)
     return (
-        lines.where(is_header | (is_accepted & has_text(F.col("line"))))
-        .withColumn("cells", F.when(~is_header, F.split("line", "\t")))
+        lines.drop("names")
         .withColumns(
             {
                 "kind": kind,
@@ -119,7 +130,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def loaded_rows(parsed: DataFrame, *keep: str) -> DataFrame:
     """The usable lines of :func:`parse_lines`: the columns ``keep``, then the typed cells."""
-    return parsed.where(F.col("kind") == "row").select(*keep, *COLUMNS)
+    cells = [name for name in COLUMNS if name in parsed.columns]
+    return parsed.where(F.col("kind") == "row").select(*keep, *cells)
 
 
 def rejected_lines(parsed: DataFrame, *keep: str) -> DataFrame:

@@ -19,6 +19,9 @@ from statmirror.operators.relational import project, stack, top_per_group
 from statmirror.operators.skew import Lookup, join_lookup, join_on_prefix
 from statmirror.scratch import materialize
 
+# No host sends this status. It marks a page that a crawl with a limit on depth did not request.
+TOO_DEEP_STATUS = -(2**31)
+
 
 @dataclass(frozen=True)
 class Walk:
@@ -48,8 +51,12 @@ class Walk:
         """The rows, of any table with a ``root_id``, that belong to syncable roots."""
         return self._of_roots(rows, F.col("verdict") == "ok")
 
-    def _of_roots(self, rows: DataFrame, condition: Column) -> DataFrame:
-        return join_lookup(rows, self.verdicts.narrow(condition, "root_id"), ["root_id"], "semi")
+    def of_other_roots(self, rows: DataFrame) -> DataFrame:
+        """The rows that :meth:`of_syncable_roots` leaves out."""
+        return self._of_roots(rows, F.col("verdict") == "ok", "anti")
+
+    def _of_roots(self, rows: DataFrame, condition: Column, how: str = "semi") -> DataFrame:
+        return join_lookup(rows, self.verdicts.narrow(condition, "root_id"), ["root_id"], how)
 
 
 def walk_directory(roots: DataFrame, pages: DataFrame) -> Walk:
@@ -148,13 +155,14 @@ def _best_routes(known: Column, end: Column) -> Column:
 def _judge_roots(directories: DataFrame, found: DataFrame) -> DataFrame:
     keys = found.groupBy("root_id", "target_key").agg(F.count("*").alias("urls"))
     facts = stack(
-        directories.select("root_id", "target_prefix", is_readable().alias("is_read")),
+        directories.select("root_id", "target_prefix", "status", is_readable().alias("is_read")),
         keys.select("root_id", "urls", climbs_out(F.col("target_key")).alias("is_unsafe")),
     )
     prefix, is_complete = F.max("target_prefix"), F.bool_and("is_read")
     files = F.coalesce(F.sum("urls"), F.lit(0))
     verdict = (
         F.when(prefix == "", "no_prefix")
+        .when(F.min("status") == TOO_DEEP_STATUS, "too_deep")
         .when(~is_complete, "unreadable")
         .when(files == 0, "empty")
         .when(F.bool_or("is_unsafe"), "unsafe_path")

@@ -2,31 +2,33 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from statmirror.jobs import reports
+from statmirror.jobs import reports, wide_join
 from statmirror.operators import series_population
 from statmirror.operators.documents import latest_document, latest_versions
 from statmirror.operators.relational import decimals_as_doubles
 from statmirror.plans import inputs
 from statmirror.scratch import scratch_folder
-from statmirror.sources.archive import restore_landings
-from statmirror.sources.tables import read_table
+from statmirror.sources.archive import identify_landings, restore_landings
+from statmirror.sources.tables import read_documents, read_table
 from statmirror.sources.versioned import write_csv_report
 from statmirror.tasks import together
 
 
 def run_reports(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
     """All three reports from the current raw series files and population document."""
-    files = latest_versions(read_table(spark, tables, "series_files"), "file_id")
-    document = latest_document(read_table(spark, tables, "population_docs"))
-    series_path, population_path = together(
-        spark,
-        lambda: restore_landings(files, "file_id", "content", scratch_folder(spark, "landed")),
-        lambda: restore_landings(document, "doc_id", "body", scratch_folder(spark, "landed")),
-    )
-    out = out or scratch_folder(spark, "reports")
-    return reports.run_reports(spark, series_path, population_path, out).as_one_table()
+    paths, out = _restore_current_inputs(spark, tables), out or scratch_folder(spark, "reports")
+    return reports.run_reports(spark, *paths, out).as_one_table()
+
+
+def join_all_columns(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:
+    """The same inputs joined by year with all their columns and members, written and read back."""
+    paths, out = _restore_current_inputs(spark, tables), out or scratch_folder(spark, "joined")
+    rows = wide_join.join_all_columns(spark, *paths, out).with_entries()
+    return decimals_as_doubles(identify_landings(rows, "file_id").drop("landed_at"))
 
 
 def series_with_population(
@@ -78,3 +80,18 @@ def series_population_correlation(spark: SparkSession, tables: str) -> DataFrame
     return series_population.correlation(
         inputs.current(spark, tables), inputs.national_records(spark, tables)
     )
+
+
+def _restore_current_inputs(spark: SparkSession, tables: str) -> list[str]:
+    """Folders with the latest version of each series file and of the national document."""
+
+    def restore_series() -> str:
+        latest = partial(latest_versions, id_column="file_id")
+        files = read_documents(spark, tables, "series_files", latest)
+        return restore_landings(files, "file_id", "content", scratch_folder(spark, "landed"))
+
+    def restore_population() -> str:
+        document = latest_document(read_table(spark, tables, "population_docs"))
+        return restore_landings(document, "doc_id", "body", scratch_folder(spark, "landed"))
+
+    return together(spark, restore_series, restore_population)

@@ -3,9 +3,13 @@
 from statmirror.plans.inputs_sql import (
     CURRENT_VALUES,
     FILE_ROWS,
+    LINES,
     NATIONAL_RECORDS,
     OBSERVATIONS,
     PERIOD_VALUES,
+    RAW_RECORDS,
+    RECORDS,
+    SPACE,
     best_year,
 )
 
@@ -70,3 +74,29 @@ SERIES_POPULATION_CORRELATION = f"""
                 THEN corr(value, population) END AS correlation
     FROM {PERIOD_VALUES} JOIN {_YEARLY_POPULATION} USING (year)
     WHERE period = 'Q01' GROUP BY ALL HAVING count(*) >= 3"""
+
+
+def _entry(name: str, text: str) -> str:
+    return f"replace(lower(trim({name}, {SPACE})), ' ', '_') || '=' || nullif(trim({text}, {SPACE}), '')"
+
+
+JOIN_ALL_COLUMNS = f"""
+    SELECT file_id, line_no, position, series_id, year, period, value::DOUBLE AS value, population,
+           list_sort(list_filter(cell_entries, lambda e: e IS NOT NULL)) AS other_cells,
+           list_sort(list_filter(member_entries, lambda e: e IS NOT NULL)) AS other_members
+    FROM (SELECT * FROM {FILE_ROWS} WHERE is_current)
+    JOIN (
+        SELECT file_id, line_no, [
+            {_entry("name", "cells[list_position(names, name)]")}
+            FOR name IN names IF name NOT IN ('series_id', 'year', 'period', 'value')
+        ] AS cell_entries
+        FROM {LINES}) USING (file_id, line_no)
+    JOIN (
+        SELECT doc_id, position, year, population FROM {RECORDS}
+        WHERE is_current AND object_key = 'data/population/national.json') USING (year)
+    JOIN (
+        SELECT doc_id, position, [
+            {_entry("name", "json_extract_string(item, '/' || name)")}
+            FOR name IN json_keys(item) IF name NOT IN ('Year', 'Population')
+        ] AS member_entries
+        FROM {RAW_RECORDS}) USING (doc_id, position)"""

@@ -30,9 +30,7 @@ def infer_series_schemas(spark: SparkSession, tables: str) -> DataFrame:
 
 def validate_series_files(spark: SparkSession, tables: str) -> DataFrame:
     """A verdict on every file and the counts of its faulty lines."""
-    # Repeats are counted per file, which needs no further shuffle while files stay whole.
-    files = read_documents(spark, tables, "series_files")
-    return series_files.validate_files(_parse(files), "file_id")
+    return series_files.validate_files(_parse(_blocks(spark, tables)), "file_id")
 
 
 def upsert_observations(spark: SparkSession, tables: str, out: str | None = None) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statmirror.functions import keys, numbers, text, urls
-from statmirror.operators import cleaning, documents, links, relational, series
+from statmirror.functions import numbers, text
+from statmirror.operators import cleaning, documents, links, reconcile, relational, series
 from statmirror.operators.relational import decimals_as_doubles
 from statmirror.operators.series_population import REPORT_PERIOD, REPORT_SERIES_ID
 from statmirror.plans import inputs
@@ -15,18 +15,16 @@ from statmirror.sources import manifest, versioned
 from statmirror.sources.store import ObjectStore
 from statmirror.sources.tables import read_documents, read_table
 
-_TEXT_MEMBERS = "struct<`Nation ID`: string, Nation: string, Year: string>"
-
 
 def explode_records(spark: SparkSession, tables: str) -> DataFrame:
-    """One row per record of each valid population document, with the record's year as written."""
-    records = _raw_records(spark, tables, _TEXT_MEMBERS)
-    return records.select("doc_id", "position", F.col("record.Year").alias("year"))
+    """One row per record of each valid population document, with the record's members as JSON."""
+    members = F.to_json("record", {"ignoreNullFields": "false"})
+    return _raw_records(spark, tables).withColumn("record", members)
 
 
 def flatten_struct(spark: SparkSession, tables: str) -> DataFrame:
-    """The text members of each population record as columns, named and filled as written."""
-    return cleaning.flatten_struct(_raw_records(spark, tables, _TEXT_MEMBERS))
+    """The members of each population record as text columns, named and padded as written."""
+    return cleaning.flatten_struct(_raw_records(spark, tables))
 
 
 def normalize_columns(spark: SparkSession, tables: str) -> DataFrame:
@@ -46,15 +44,15 @@ def trim_strings(spark: SparkSession, tables: str) -> DataFrame:
 
 def to_number(spark: SparkSession, tables: str) -> DataFrame:
     """Each record's population as a number with its fraction; null where it is other text."""
-    records = _raw_records(spark, tables, "struct<Population: string>")
-    population = numbers.to_number(text.trim_space(F.col("record.Population")), strict=False)
-    return records.select("doc_id", "position", population.alias("population"))
+    population = numbers.to_number(F.col("record.Population"), strict=False)
+    return _raw_records(spark, tables).select("doc_id", "position", population.alias("population"))
 
 
 def to_integer(spark: SparkSession, tables: str) -> DataFrame:
-    """Each record's population truncated to whole people."""
-    population = numbers.to_integer(F.col("population"))
-    return to_number(spark, tables).withColumn("population", population)
+    """Each record's population truncated to whole people, with all of its digits."""
+    exact = numbers.to_number(F.col("record.Population"), False, numbers.EXACT_TYPE)
+    population = numbers.to_integer(exact)
+    return _raw_records(spark, tables).select("doc_id", "position", population.alias("population"))
 
 
 def format_thousands(spark: SparkSession, tables: str) -> DataFrame:
@@ -152,12 +150,11 @@ def describe_entries(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def target_key(spark: SparkSession, tables: str) -> DataFrame:
-    """Each tracked file's key beside the one that its URL and its root's prefix give today."""
-    roots = inputs.roots(spark, tables).select("root_id", "base_url", "target_prefix")
-    tracked = relational.join_on_key(read_table(spark, tables, "sync_state"), roots, "root_id")
-    below_base = F.substr("url", F.length(keys.with_slash(F.col("base_url"))) + 1)
-    expected = keys.target_key(F.col("target_prefix"), urls.percent_decode(below_base))
-    return tracked.select("root_id", "url", "target_key", expected.alias("expected_key"))
+    """Each tracked file's key beside the one that it would get today; null if it is not listed."""
+    listed = inputs.walk(spark, tables).files()
+    expected = relational.project(listed, *reconcile.FILE, expected_key="target_key")
+    tracked = read_table(spark, tables, "sync_state").drop("last_modified")
+    return tracked.join(expected, reconcile.FILE, "left")
 
 
 def read_manifest(spark: SparkSession, tables: str) -> DataFrame:
@@ -173,12 +170,11 @@ def copy_objects(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def delete_objects(spark: SparkSession, tables: str) -> DataFrame:
-    """Retire the mirrors: every tracked key is deleted, and the locked ones are told apart."""
+    """Retire the mirrors: every tracked key is deleted, or has an error that says why not."""
     tracked = relational.project(read_table(spark, tables, "sync_state"), object_key="target_key")
     return inputs.store(spark, tables).delete(tracked)
 
 
-def _raw_records(spark: SparkSession, tables: str, record_schema: str) -> DataFrame:
-    data = documents.data_array(F.col("body"), record_schema)
-    landed = read_documents(spark, tables, "population_docs")
-    return cleaning.explode_records(landed.select("doc_id", data.alias("data")))
+def _raw_records(spark: SparkSession, tables: str) -> DataFrame:
+    landed = read_documents(spark, tables, "population_docs").select("doc_id", "body")
+    return cleaning.explode_records(documents.raw_records(landed))

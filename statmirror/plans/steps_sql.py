@@ -2,20 +2,33 @@
 
 from statmirror.plans.inputs_sql import NATIONAL_RECORDS, OBSERVATIONS, RAW_RECORDS, SPACE
 
-EXPLODE_RECORDS = f"SELECT doc_id, position, item ->> 'Year' AS year FROM {RAW_RECORDS}"
+
+def member_text(name: str) -> str:
+    """SQL for a record's member as text. A whole number has no fraction."""
+    text = f"item ->> '{name}'"
+    return f"if(json_type(item -> '{name}') = 'DOUBLE', regexp_replace({text}, '[.]0$', ''), {text})"
+
 
 NORMALIZE_COLUMNS = f"""
-    SELECT doc_id, position, item ->> 'Nation ID' AS nation_id, item ->> 'Nation' AS nation,
-           item ->> 'Year' AS year
+    SELECT doc_id, position, {member_text("Nation ID")} AS nation_id,
+           {member_text("Nation")} AS nation, item ->> 'Year' AS year,
+           {member_text("Population")} AS population
     FROM {RAW_RECORDS}"""
 
 FLATTEN_STRUCT = f"""
-    SELECT doc_id, position, nation_id AS "Nation ID", nation AS "Nation", year AS "Year"
+    SELECT doc_id, position, nation_id AS "Nation ID", nation AS "Nation", year AS "Year",
+           population AS "Population"
     FROM ({NORMALIZE_COLUMNS})"""
 
+EXPLODE_RECORDS = f"""
+    SELECT doc_id, position,
+           to_json(struct_pack("Nation ID", "Nation", "Year", "Population"))::VARCHAR AS record
+    FROM ({FLATTEN_STRUCT})"""
+
 CLEAN_TABLE = f"""
     SELECT doc_id, position, trim(nation_id, {SPACE}) AS nation_id,
-           trim(nation, {SPACE}) AS nation, trim(year, {SPACE}) AS year
+           trim(nation, {SPACE}) AS nation, trim(year, {SPACE}) AS year,
+           trim(population, {SPACE}) AS population
     FROM ({NORMALIZE_COLUMNS})"""
 
 TRIM_STRINGS = f"""
@@ -24,13 +37,15 @@ TRIM_STRINGS = f"""
            trim(footnote_codes, {SPACE}) AS footnote_codes, release_id, released_at
     FROM observations"""
 
+_DIGITS = "regexp_extract(population, '^[-+.0-9eE]+$')"
+
 TO_NUMBER = f"""
-    SELECT doc_id, position, try_cast(trim(item ->> 'Population', {SPACE}) AS DOUBLE) AS population
-    FROM {RAW_RECORDS}"""
+    SELECT doc_id, position, try_cast({_DIGITS} AS DOUBLE) AS population FROM ({CLEAN_TABLE})"""
 
 TO_INTEGER = f"""
-    SELECT doc_id, position, try_cast(trunc(population) AS BIGINT) AS population
-    FROM ({TO_NUMBER})"""
+    SELECT doc_id, position,
+           try_cast(trunc(try_cast({_DIGITS} AS DECIMAL(38, 19))) AS BIGINT) AS population
+    FROM ({CLEAN_TABLE})"""
 
 PROJECT = f"""
     SELECT series_id, year, period, value::DOUBLE AS value, release_id AS release
@@ -71,5 +86,6 @@ WRITE_CSV_REPORT = GROUP_SUM
 READ_MANIFEST = "SELECT url, root_id, target_key, last_modified FROM sync_state"
 
 DELETE_OBJECTS = """
-    SELECT DISTINCT target_key AS object_key, coalesce(locked, false) AS locked
+    SELECT DISTINCT target_key AS object_key, coalesce(locked, false) AS locked,
+           if(locked, 'The object is locked', NULL) AS error
     FROM sync_state LEFT JOIN stored_objects o ON o.object_key = target_key"""

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statmirror.operators import contents, reconcile
+from statmirror.operators import contents, reconcile, staleness
 from statmirror.operators.relational import project
 from statmirror.operators.replies import probe_results
 from statmirror.operators.skew import join_on_prefix
 from statmirror.operators.walk import Walk
 from statmirror.plans import inputs
 from statmirror.sources.tables import read_table
+from statmirror.streaming.arrivals import watched_arrivals
+from statmirror.streaming.notifications import is_creation
 
 
 def detect_changes(spark: SparkSession, tables: str) -> DataFrame:
@@ -85,6 +87,16 @@ def duplicate_objects(spark: SparkSession, tables: str) -> DataFrame:
     return contents.duplicate_objects(read_table(spark, tables, "stored_objects"))
 
 
+def find_stale_reports(spark: SparkSession, tables: str) -> DataFrame:
+    """When and for how long each root's reports lagged behind its series file."""
+    events = read_table(spark, tables, "store_events")
+    return staleness.stale_periods(
+        inputs.roots(spark, tables),
+        project(events.where(is_creation()), series_key="object_key", changed_at="event_time"),
+        project(watched_arrivals(events), landing_key="object_key", refreshed_at="delivered_at"),
+    )
+
+
 def _objects(spark: SparkSession, tables: str) -> DataFrame:
     return contents.with_size(read_table(spark, tables, "stored_objects")).drop("content")
 

@@ -45,3 +45,16 @@ DUPLICATE_OBJECTS = """
            octet_length(content) AS size_bytes, count(*) AS copies,
            octet_length(content) * (count(*) - 1) AS spare_bytes
     FROM stored_objects WHERE octet_length(content) > 0 GROUP BY content HAVING count(*) > 1"""
+
+FIND_STALE_REPORTS = """
+    WITH created AS (SELECT * FROM store_events WHERE starts_with(event_name, 'ObjectCreated:'))
+    SELECT root_id, min(event_time) AS stale_from, count(*) AS changes, refreshed_at,
+           (epoch_us(refreshed_at) - epoch_us(min(event_time))) // 1000000 AS stale_seconds
+    FROM (
+        SELECT root_id, c.event_time, min(r.delivered_at) AS refreshed_at
+        FROM mirror_roots
+        JOIN created c ON c.object_key = series_key
+        LEFT JOIN created r ON r.object_key = landing_key AND r.delivered_at >= c.event_time
+                           AND starts_with(r.object_key, 'data/population/')
+        GROUP BY ALL)
+    GROUP BY root_id, refreshed_at"""

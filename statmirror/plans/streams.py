@@ -33,7 +33,7 @@ def refresh_on_arrival(spark: SparkSession, tables: str, run: StreamRun | None =
     def refresh() -> None:
         files = read_documents(spark, tables, "series_files", latest_in_blocks)
         document = latest_document(read_table(spark, tables, "population_docs"))
-        lines = split_lines(project(files, "content", path="object_key"))
+        lines = split_lines(project(files, "content", "skipped_lines", path="object_key"))
         refresh_reports(lines, project(document, "body", path="object_key"), run.path("reports"))
 
     arrivals.refresh_on_arrival(_arrivals(spark, tables), refresh, run)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+import warnings
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -23,14 +24,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_shared_folder(spark)}/statmirror-{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, partition_by: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a scratch table and return that table.
 
     This cuts the lineage, keeps side effects from running again on the next action, and tells
     the optimizer the table's real size.
     """
     folder = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(folder, mode="errorifexists")
+    rows.write.parquet(folder, mode="errorifexists", partitionBy=partition_by)
     _TABLES_TO_RELEASE.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -64,9 +65,12 @@ def releasing_scratch(spark: SparkSession) -> Iterator[None]:
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    is_cluster = context.master.partition("[")[0] != "local"
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if is_cluster:
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="statmirror-"))
         folder = context.getCheckpointDir()
+    if is_cluster and folder.startswith("file:"):
+        warnings.warn(f"{folder} must be one folder, mounted on every machine.", stacklevel=1)
     return folder.rstrip("/")

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-RUNTIME_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Landed files are small and many. The default charges 4 MB for each, which wastes tasks.
-    "spark.sql.files.openCostInBytes": str(256 * 1024),
-    # The streams drop no late row, so their state outgrows the heap.
+# The streams drop no late row, so their state outgrows the heap.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -19,6 +16,13 @@ RUNTIME_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+RUNTIME_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Landed files are small and many. The default charges 4 MB for each, which wastes tasks.
+    "spark.sql.files.openCostInBytes": str(256 * 1024),
+}
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     # One cycle compiles more classes than the default cache holds.
@@ -31,7 +35,28 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Runtime settings that the cluster or the caller made are kept."""
     builder = SparkSession.builder.appName("statmirror")
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    for name, value in RUNTIME_SETTINGS.items():
+    prefer_settings(spark, RUNTIME_SETTINGS)
+    return spark
+
+
+def prefer_settings(spark: SparkSession, values: Mapping[str, str]) -> None:
+    """Make each of the settings that nobody has made yet."""
+    for name, value in values.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
-    return spark
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Make the settings for the length of the block."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

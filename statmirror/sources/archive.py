@@ -9,6 +9,9 @@ from statmirror.functions.times import epoch_micros, from_epoch_micros
 from statmirror.sources.store import ObjectStore
 from statmirror.tasks import together
 
+# A folder of restored files holds at most 2**12 of them.
+FOLDER_BITS = 12
+
 
 def restore_store(objects: DataFrame, folder: str) -> ObjectStore:
     """Lay a table of ``object_key``, ``content`` and ``locked`` out as a store in ``folder``."""
@@ -20,9 +23,13 @@ def restore_store(objects: DataFrame, folder: str) -> ObjectStore:
 def restore_landings(versions: DataFrame, id_column: str, content_column: str, folder: str) -> str:
     """Write each landed version as a file under ``folder`` and return where the files are.
 
-    The versions of one key would overwrite each other, so a file is named ``<landing time>.<id>``.
+    The versions of one key would overwrite each other, so a file is named ``<landing time>.<id>``
+    plus the ending of its key. Subfolders by id keep each folder small enough for one task to list.
     """
-    name = F.concat_ws(".", epoch_micros(F.col("landed_at")), id_column)
+    subfolder = F.shiftright(id_column, FOLDER_BITS)
+    ending = F.regexp_extract("object_key", r"(\.[A-Za-z0-9]{1,16})?\z", 0)
+    landed_at = epoch_micros(F.col("landed_at"))
+    name = F.format_string("%d/%d.%d%s", subfolder, landed_at, id_column, ending)
     store = ObjectStore(versions.sparkSession, folder)
     store.fill(versions.select(name.alias("object_key"), F.col(content_column).alias("content")))
     return store.objects_folder
@@ -30,7 +37,7 @@ def restore_landings(versions: DataFrame, id_column: str, content_column: str, f
 
 def identify_landings(rows: DataFrame, id_column: str) -> DataFrame:
     """Replace the ``path`` of a restored file by the id and ``landed_at`` in its name."""
-    name = F.substring_index("path", "/", -1)
+    name = F.substring_index(F.substring_index("path", "/", -1), ".", 2)
     return rows.select(
         F.substring_index(name, ".", -1).cast("bigint").alias(id_column),
         from_epoch_micros(F.substring_index(name, ".", 1).cast("bigint")).alias("landed_at"),

@@ -2,29 +2,31 @@
 
 from __future__ import annotations
 
+import errno
 import hashlib
-import io
 import os
 import posixpath
 import uuid
 from collections.abc import Callable, Iterable
 from contextlib import suppress
 from functools import partial
-from typing import TypeVar
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 
+from statmirror.sources.markers import MARKERS_FOLDER, are_marked, set_mark
+from statmirror.sources.pieces import read_range
+
 OBJECTS_FOLDER = "objects"
 ENCODED_FOLDER = "encoded"
 UPLOADS_FOLDER = "uploads"
 ENCODED_SUFFIX = ".object"
 
+CHUNK_BYTES = 1024 * 1024
+
 _LONGEST_NAME = 255
 _ENCODED_NAME_LENGTH = 240
 
-T = TypeVar("T")
-
 
 class Bucket:
     """Maps keys to files under ``root``, on any file system that Arrow can open.
@@ -38,10 +40,11 @@ class Bucket:
         self.file_system = file_system
         self.root = root
 
-    def write(self, key: str, chunks: Iterable[bytes]) -> dict:
+    def write(self, key: str, chunks: Iterable[bytes], copy_key: str | None = None) -> dict:
         """Store the chunks under ``key`` and return ``size_bytes`` and ``content_md5``.
 
-        The object appears whole or not at all, and an earlier one stays until then.
+        The object appears whole or not at all, and an earlier one stays until then. A ``copy_key``
+        gets the same bytes, whoever else is writing to ``key``.
         """
         # With one folder per process, writers do not queue for the same directory.
         upload = f"{self.root}/{UPLOADS_FOLDER}/{os.getpid()}/{uuid.uuid4().hex}"
@@ -52,6 +55,8 @@ class Bucket:
                     output.write(chunk)
                     digest.update(chunk)
                     size += len(chunk)
+            if copy_key is not None:
+                self._copy_file(upload, copy_key)
             self._at_free_path(key, partial(self._move, upload))
         except BaseException:
             with suppress(OSError):
@@ -61,38 +66,59 @@ class Bucket:
 
     def fill(self, key: str, content: bytes) -> dict:
         """Write straight to the object's file. Faster than :meth:`write`, but not atomic."""
-        with self._at_free_path(key, self._open) as output:
-            output.write(content)
+
+        def create(path: str) -> None:
+            with self._open(path) as output:
+                output.write(content)
+
+        self._at_free_path(key, create)
         return {"size_bytes": len(content)}
 
-    def stat(self, key: str) -> dict:
-        """The object's ``version`` and ``size_bytes``; nothing if there is no such object."""
+    def copy(self, key: str, copy_key: str) -> dict:
+        """Make ``copy_key`` hold what ``key`` holds now, which may be nothing."""
         info = self._find(key)
-        return {"version": info.mtime_ns, "size_bytes": info.size} if info else {}
+        return self._copy_file(info.path, copy_key) if info else self.delete(copy_key)
+
+    def delete(self, key: str) -> dict:
+        """Mark the object as deleted, if there is one. Returns the ``error`` if that fails."""
+        try:
+            for info in self.file_system.get_file_info(self._paths(key)):
+                if info.is_file:
+                    set_mark(self.file_system, info.path, is_deleted=True)
+        except OSError as failure:
+            return {"error": str(failure)}
+        return {}
+
+    def stat(self, key: str | None) -> dict:
+        """The object's ``size_bytes``; nothing if there is no such object."""
+        info = None if key is None else self._find(key)
+        return {"size_bytes": info.size} if info else {}
 
     def read(self, key: str) -> dict:
-        """The object's ``version`` and ``content``; nothing if there is no such object."""
+        """The object's ``content``; nothing if there is no such object."""
         info = self._find(key)
         if not info:
             return {}
         with self.file_system.open_input_file(info.path) as source:
-            return {"version": info.mtime_ns, "content": source.read()}
+            return {"content": source.read()}
 
     def read_lines(self, key: str, start: int, end: int) -> dict:
         """As ``content``, the object's first line and the later ones that begin in a byte range."""
-        with io.BufferedReader(self.file_system.open_input_file(self._find(key).path)) as source:
-            header = source.readline()
-            if start > len(header):
-                source.seek(start - 1)
-                source.readline()
-            lines = source.read(max(end - source.tell(), 0))
-            if lines and not lines.endswith(b"\n"):
-                lines += source.readline()
-        return {"content": header + lines}
+        return {"content": b"".join(read_range(self.file_system, self._find(key).path, start, end))}
+
+    def _copy_file(self, path: str, key: str) -> dict:
+        with self.file_system.open_input_file(path) as source:
+            return self.write(key, iter(partial(source.read, CHUNK_BYTES), b""))
 
     def _find(self, key: str) -> arrow_fs.FileInfo | None:
-        files = [info for info in self.file_system.get_file_info(self._paths(key)) if info.is_file]
-        return max(files, key=lambda info: info.mtime_ns, default=None)
+        try:
+            for info in map(self.file_system.get_file_info, self._paths(key)):
+                if info.is_file and not are_marked(self.file_system, [info.path])[0]:
+                    return info
+        except OSError as failure:
+            if failure.errno != errno.ENAMETOOLONG:
+                raise
+        return None
 
     def _paths(self, key: str) -> list[str]:
         """Where the object can lie, the preferred place first."""
@@ -116,15 +142,16 @@ class Bucket:
             raise IsADirectoryError(path)
         self.file_system.move(upload, path)
 
-    def _at_free_path(self, key: str, create: Callable[[str], T]) -> T:
+    def _at_free_path(self, key: str, create: Callable[[str], None]) -> None:
         """Create the object's file at its plain path or, if that is in the way, its encoded one."""
         paths = self._paths(key)
         try:
-            return create(paths[0])
+            create(path := paths[0])
         except OSError:
-            if not self._is_blocked(paths[0]):
+            if not self._is_blocked(path):
                 raise
-            return create(paths[-1])
+            create(path := paths[-1])
+        set_mark(self.file_system, path, is_deleted=False)
 
     def _is_blocked(self, path: str) -> bool:
         """Whether a folder has the file's name, or a file has that of one of its folders."""
@@ -134,4 +161,5 @@ class Bucket:
 
 
 def _is_file_name(name: str) -> bool:
-    return name not in ("", ".", "..") and "\0" not in name and len(name.encode()) <= _LONGEST_NAME
+    is_reserved = name in ("", ".", "..", MARKERS_FOLDER)
+    return not is_reserved and "\0" not in name and len(name.encode()) <= _LONGEST_NAME

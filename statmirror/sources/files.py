@@ -1,40 +1,41 @@
-"""Reading raw text and JSON files from any location that Spark can reach."""
+"""Reading raw text and JSON files."""
 
 from __future__ import annotations
 
+from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from statmirror.operators.relational import stack
-from statmirror.operators.series_files import header_layout, split_lines
-from statmirror.operators.skew import join_lookup
-from statmirror.scratch import materialize
+from statmirror.operators.series_files import split_lines
 from statmirror.sources import folders
-from statmirror.sources.listing import list_files
-from statmirror.tasks import bytes_per_core
-
-# One task parses a series file of up to a core's share of all bytes, within these limits. A
-# larger file is read in parallel pieces.
-MIN_WHOLE_BYTES = 4 * 1024 * 1024
-MAX_WHOLE_BYTES = 32 * 1024 * 1024
+from statmirror.sources.listing import Listing, list_files
+from statmirror.sources.pieces import PIECE_BYTES, TASK_BYTES, cut_into_ranges, read_range
+from statmirror.tasks import call_per_row, deal_out
 
 
 def read_delimited(
-    spark: SparkSession, path: str, sep: str = "\t", schema: str | StructType | None = None
+    spark: SparkSession,
+    path: str,
+    sep: str = "\t",
+    schema: str | StructType | None = None,
+    multiline: bool = False,
 ) -> DataFrame:
     """Read delimited files that share one header. Types are inferred unless ``schema`` is given.
 
-    Padding is removed first, so that a blank cell does not turn a column of numbers into text.
+    A file with another header fails the job. Padding is removed first, so that a blank cell does
+    not turn a column of numbers into text. ``multiline`` allows line breaks in quoted cells.
     """
     return spark.read.csv(
         path,
         schema=schema,
         sep=sep,
         header=True,
+        enforceSchema=False,
         inferSchema=schema is None,
         ignoreLeadingWhiteSpace=True,
         ignoreTrailingWhiteSpace=True,
+        multiLine=multiline,
     )
 
 
@@ -42,76 +43,63 @@ def read_json_document(
     spark: SparkSession, path: str, schema: str | StructType | None = None
 ) -> DataFrame:
     """Read each file as one JSON document, in any layout. A malformed one fails the job."""
-    return spark.read.json(path, schema=schema, multiLine=True, mode="FAILFAST")
+    return spark.read.json(path, schema, multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``path`` and ``content`` of a file, or of each file under a folder, empty ones included.
+    """The ``path`` and ``content`` of a file, or of each file under a folder.
 
-    The content is the file's bytes as text, whatever the name ends in. As everywhere in Spark,
-    names that start with ``_`` or a dot are not data.
+    The content is the file's bytes as text. Every file counts, whatever its name or size, unless
+    it has been deleted from the store that it lies in.
     """
-    return _as_text(_scan(spark, path), path)
-
+    file_system, listing = _list_live_files(spark, path)
 
-def read_series_lines(
-    spark: SparkSession, path: str, whole_file_bytes: int | None = None
-) -> DataFrame:
-    """The numbered lines of the series files at ``path``, each with its own file's layout."""
-    files = _scan(spark, path)
-    limit = whole_file_bytes or min(max(bytes_per_core(files), MIN_WHOLE_BYTES), MAX_WHOLE_BYTES)
-    lines = split_lines(_as_text(files.where(F.col("length") <= limit), path))
-    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
-    large = text.where(F.col("_metadata.file_size") > limit)
-    return lines if large.isEmpty() else stack(lines, _number_lines(large))
+    def read(file: str) -> dict:
+        with file_system.open_input_file(file) as source:
+            return {"content": source.read()}
 
+    files = deal_out(listing.files.select("path"), "path", tasks=listing.total_bytes / TASK_BYTES)
+    return _as_text(call_per_row(files, read, ["path"], "content binary"))
 
-def _scan(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
-
-
-def _as_text(files: DataFrame, path: str) -> DataFrame:
-    texts = files.selectExpr("_metadata.file_path AS path", "CAST(content AS string)")
-    return stack(texts, _empty_files(files.sparkSession, path))
 
+def read_series_lines(
+    spark: SparkSession, path: str, piece_bytes: int = PIECE_BYTES, all_columns: bool = False
+) -> DataFrame:
+    """The numbered lines of the same files, each with its own file's layout.
 
-def _empty_files(spark: SparkSession, path: str) -> DataFrame:
-    """Spark's sources pass over empty files, but an empty download has to be reported."""
+    Files of all sizes are read in ranges of ``piece_bytes``. The lines of each range that has a
+    successor are counted first, so that every range knows its line numbers and no text is shuffled.
+    """
+    file_system, listing = _list_live_files(spark, path)
+    tasks, place = listing.total_bytes / TASK_BYTES, ["path", "_start", "_end"]
+
+    def count(file: str, start: int, end: int, size: int) -> dict:
+        lines = read_range(file_system, file, start, end)[1] if end < size else b""
+        return {"skipped_lines": lines.count(b"\n")}
+
+    def read(file: str, start: int, end: int) -> dict:
+        return {"content": b"".join(read_range(file_system, file, start, end))}
+
+    ranges = deal_out(cut_into_ranges(listing.files, piece_bytes), *place, tasks=tasks)
+    if listing.largest_bytes > piece_bytes:
+        earlier = Window.partitionBy("path").orderBy("_start")
+        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+        ranges = call_per_row(ranges, count, [*place, "size_bytes"], "skipped_lines int")
+        ranges = ranges.withColumn("skipped_lines", F.sum("skipped_lines").over(earlier).cast("int"))
+        ranges = deal_out(ranges, *place, tasks=tasks)
+    blocks = call_per_row(ranges, read, place, "content binary", ["_start", "_end", "size_bytes"])
+    return split_lines(_as_text(blocks), all_columns)
+
+
+def _list_live_files(spark: SparkSession, path: str) -> tuple[arrow_fs.FileSystem, Listing]:
+    if not folders.exists(spark, path):
+        raise FileNotFoundError(f"There is no file or folder at {path}.")
     file_system, root = folders.open_for_tasks(spark, path)
-    files = list_files(spark.range(1).select(F.lit(root).alias("path")), file_system)
-    is_hidden = F.substr("path", F.lit(len(root) + 1)).rlike("/[_.]")
-    empty = files.where((F.col("size_bytes") == 0) & ~is_hidden)
-    return empty.select("path", F.lit("").alias("content"))
-
+    start = spark.range(1, numPartitions=1).select(F.lit(root).alias("path"))
+    listing = list_files(start, file_system)
+    live = listing.files.where(~F.col("is_deleted")).drop("is_deleted")
+    return file_system, listing._replace(files=live)
 
-def _number_lines(text: DataFrame) -> DataFrame:
-    """Number the lines of files that several tasks read, and hand each task its file's header.
 
-    Ids are consecutive within a piece, so a line's number is its id plus one shift per piece.
-    """
-    lines = text.select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("piece"),
-        F.monotonically_increasing_id().alias("id"),
-        F.col("value").alias("line"),
-    )
-    lines = materialize(lines, "lines")
-    so_far = Window.partitionBy("path").orderBy("piece")
-    pieces = (
-        lines.groupBy("path", "piece")
-        .agg(
-            F.count("*").alias("lines"),
-            F.max("id").alias("last_id"),
-            F.min_by("line", "id").alias("first_line"),
-        )
-        .select(
-            "path",
-            "piece",
-            (F.sum("lines").over(so_far) - F.col("last_id")).alias("shift"),
-            F.first("first_line").over(so_far).alias("header"),
-        )
-        .select("path", "piece", "shift", header_layout(F.col("header")).alias("layout"))
-    )
-    line_no = (F.col("id") + F.col("shift")).cast("int")
-    numbered = join_lookup(lines, pieces, ["path", "piece"])
-    return numbered.select("path", "layout", line_no.alias("line_no"), "line")
+def _as_text(files: DataFrame) -> DataFrame:
+    return files.withColumn("content", F.col("content").cast("string"))

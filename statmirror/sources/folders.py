@@ -30,6 +30,13 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         output.write(content)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of one small file."""
+    file_system, location = resolve(spark, path)
+    with closing(file_system.open(location)) as source:
+        return bytes(source.readAllBytes())
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as an absolute URI with its scheme."""
     file_system, location = resolve(spark, path)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import email.utils
 import http.client
+import math
 import string
 import time
 import urllib.error
@@ -14,8 +16,31 @@ from functools import cached_property
 
 from statmirror.operators.replies import ACCEPT, REJECT, RetryRule
 
-# A host's Retry-After is honoured up to this long, since the wait holds up a whole task.
-LONGEST_PAUSE_SECONDS = 120
+# A task sits out a Retry-After of up to this long. A longer one would hold up its other requests.
+LONGEST_PAUSE_SECONDS = 30
+
+
+class Clock:
+    """The time that waits are measured in."""
+
+    def now(self) -> float:
+        return time.time()
+
+    def sleep(self, seconds: float) -> None:
+        time.sleep(seconds)
+
+    def sleep_until(self, moment: float) -> None:
+        while (left := moment - self.now()) > 0:
+            self.sleep(left)
+
+
+class Attempt(urllib.request.Request):
+    """A request that tells handlers which ``attempt`` it is, from 1."""
+
+    def __init__(self, method: str, url: str, headers: Mapping[str, str], attempt: int):
+        address = urllib.parse.quote(url, safe=string.punctuation)
+        super().__init__(address, headers=dict(headers), method=method)
+        self.attempt = attempt
 
 
 class Reply:
@@ -37,36 +62,61 @@ class Reply:
 
 @dataclass(frozen=True)
 class HttpClient:
-    """The caller's ``headers``, the first wait between attempts, and any urllib ``handlers``."""
+    """The caller's ``headers``, the first wait between attempts, and any urllib ``handlers``.
+
+    A request fails if its host asks for a longer wait than ``max_wait_seconds``.
+    """
 
     headers: Mapping[str, str] = field(default_factory=dict)
     backoff_seconds: float = 1.0
     handlers: Sequence[urllib.request.BaseHandler] = ()
+    max_wait_seconds: float = math.inf
+    clock: Clock = field(default_factory=Clock)
 
     def request(
-        self, method: str, url: str, rule: RetryRule, timeout: float, use: Callable[[Reply], dict]
+        self,
+        method: str,
+        url: str,
+        rule: RetryRule,
+        timeout: float,
+        use: Callable[[Reply], dict],
+        attempt: int = 1,
+        due: float = 0,
     ) -> dict:
         """Try until ``rule`` accepts or rejects a reply, waiting twice as long each time.
 
         Returns ``attempts`` and ``status``, and either what ``use`` made of the accepted reply or
         a ``result`` and an ``error``. An attempt that breaks inside ``use`` is retried too.
+
+        No attempt is made before a Retry-After has passed. If that is long, a ``deferral`` is
+        returned instead: the ``attempt`` and the time ``due`` with which to call again.
         """
-        for attempt in range(1, rule.attempts + 1):
-            ending = {"attempts": attempt, **self._attempt(method, url, rule, timeout, use)}
-            pause = min(ending.pop("retry_after", 0), LONGEST_PAUSE_SECONDS)
-            if ending.get("result") != "exhausted" or attempt == rule.attempts:
+        self.clock.sleep_until(due)
+        while True:
+            ending = {"attempts": attempt, **self._attempt(method, url, rule, timeout, use, attempt)}
+            asked = ending.pop("retry_after", 0)
+            is_last = attempt >= rule.attempts or asked > self.max_wait_seconds
+            if ending.get("result") != "exhausted" or is_last:
                 return ending
-            time.sleep(max(pause, self.backoff_seconds * 2 ** (attempt - 1)))
-        raise ValueError("A retry rule must allow at least one attempt.")
+            pause, attempt = max(asked, self.backoff_seconds * 2 ** (attempt - 1)), attempt + 1
+            if asked > LONGEST_PAUSE_SECONDS:
+                return {"deferral": {"attempt": attempt, "due": self.clock.now() + pause}}
+            self.clock.sleep(pause)
 
     def _attempt(
-        self, method: str, url: str, rule: RetryRule, timeout: float, use: Callable[[Reply], dict]
+        self,
+        method: str,
+        url: str,
+        rule: RetryRule,
+        timeout: float,
+        use: Callable[[Reply], dict],
+        number: int,
     ) -> dict:
         # URLs come from data, so they must not be able to reach the executor's own files.
         if not url.lower().startswith(("http://", "https://")):
             return {"result": "rejected", "error": "Not an HTTP URL"}
         try:
-            with self._open(method, url, timeout) as response:
+            with self._open(Attempt(method, url, self.headers, number), timeout) as response:
                 status = response.status
                 if rule.judge(status) == ACCEPT:
                     return {"status": status, **use(Reply(response))}
@@ -76,12 +126,17 @@ class HttpClient:
             "status": status,
             "result": "rejected" if rule.judge(status) == REJECT else "exhausted",
             "error": f"HTTP {status}",
-            "retry_after": _number(response.headers, "Retry-After"),
+            "retry_after": self._retry_after(response.headers),
         }
 
-    def _open(self, method: str, url: str, timeout: float):
-        address = urllib.parse.quote(url, safe=string.punctuation)
-        request = urllib.request.Request(address, headers=dict(self.headers), method=method)
+    def _retry_after(self, headers: Mapping[str, str]) -> float:
+        """The seconds to wait, which a host gives as a number or as a date."""
+        date = email.utils.parsedate_tz(headers.get("Retry-After", ""))
+        if date and date[0] <= 9999:
+            return email.utils.mktime_tz(date) - self.clock.now()
+        return _number(headers, "Retry-After")
+
+    def _open(self, request: Attempt, timeout: float):
         try:
             return self._opener.open(request, timeout=timeout)
         except urllib.error.HTTPError as refusal:

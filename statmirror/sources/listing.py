@@ -1,14 +1,17 @@
 """Listing folder trees on the executors.
 
 Spark's file sources pass over empty files and names that start with ``_`` or a dot, and they
-gather the listing on one machine. An inventory can afford neither.
+gather the listing on one machine. Neither an inventory nor a load of raw files can afford that.
 """
 
 from __future__ import annotations
 
+import itertools
+import os
 from collections import deque
 from collections.abc import Iterator
 from functools import partial
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
@@ -17,36 +20,46 @@ from pyspark.sql import functions as F
 
 from statmirror.operators.relational import stack
 from statmirror.scratch import materialize_measured
+from statmirror.sources.markers import MARKERS_FOLDER, are_marked
 from statmirror.tasks import deal_out, ship_package
 
 # How many subfolders a task opens on its own before it hands the rest back to be dealt out again.
 SUBFOLDERS_PER_TASK = 2_000
 
-_BATCH_ROWS = 10_000
-_ENTRY_COLUMNS = "path string, size_bytes bigint, version bigint, is_pending boolean"
+_PAGE_ENTRIES = 10_000
+_ENTRY_COLUMNS = "path string, size_bytes bigint, is_deleted boolean, is_pending boolean"
 _ENTRY_SCHEMA = pa.schema(
-    {"path": pa.string(), "size_bytes": pa.int64(), "version": pa.int64(), "is_pending": pa.bool_()}
+    {"path": "string", "size_bytes": "int64", "is_deleted": "bool", "is_pending": "bool"}
 )
 
 
+class Listing(NamedTuple):
+    """``files`` has the ``path``, ``size_bytes`` and ``is_deleted`` of each file."""
+
+    files: DataFrame
+    total_bytes: int
+    largest_bytes: int
+
+
 def list_files(
     starts: DataFrame, file_system: arrow_fs.FileSystem, budget: int = SUBFOLDERS_PER_TASK
-) -> DataFrame:
+) -> Listing:
     """Every file at or under each ``path`` of ``starts``, without reading any content.
 
-    The columns are ``path``, ``size_bytes`` and ``version``, the time of the last write in
-    nanoseconds. A small tree takes one pass; a large one is spread wider with each further pass.
+    A small tree takes one pass; a large one is spread wider with each further pass.
     """
     ship_package(starts.sparkSession)
     explore = partial(_explore, file_system, budget)
-    passes, pending = [], starts
+    measures = F.count_if("is_pending"), F.sum("size_bytes"), F.max("size_bytes")
+    passes, pending, total, largest = [], starts.select("path"), 0, 0
     while True:
-        entries = deal_out(pending.select("path"), "path").mapInArrow(explore, _ENTRY_COLUMNS)
-        entries, left = materialize_measured(entries, "listing", F.count_if("is_pending"))
-        passes.append(entries)
+        entries = pending.mapInArrow(explore, _ENTRY_COLUMNS)
+        entries, left, size, top = materialize_measured(entries, "listing", *measures)
+        passes.append(entries.where(~F.col("is_pending")).drop("is_pending"))
+        total, largest = total + (size or 0), max(largest, top or 0)
         if not left:
-            return stack(*passes).where(~F.col("is_pending")).drop("is_pending")
-        pending = entries.where("is_pending")
+            return Listing(stack(*passes), total, largest)
+        pending = deal_out(entries.where("is_pending").select("path"), "path", tasks=left / budget)
 
 
 def _explore(
@@ -56,23 +69,43 @@ def _explore(
     for start in (path.as_py() for batch in batches for path in batch["path"]):
         queue = deque([start])
         while queue:
-            for info in _children(file_system, queue.popleft()):
+            for info, is_deleted in _children(file_system, queue.popleft()):
                 is_folder = info.type == arrow_fs.FileType.Directory
+                if is_folder and info.base_name == MARKERS_FOLDER:
+                    continue
                 if is_folder and budget > 0:
                     budget -= 1
                     queue.append(info.path)
                 elif is_folder or info.is_file:
-                    entries.append((info.path, info.size, info.mtime_ns, is_folder))
-                if len(entries) == _BATCH_ROWS:
+                    entries.append((info.path, info.size, is_deleted, is_folder))
+                if len(entries) == _PAGE_ENTRIES:
                     yield pa.record_batch(list(zip(*entries)), schema=_ENTRY_SCHEMA)
                     entries = []
     if entries:
         yield pa.record_batch(list(zip(*entries)), schema=_ENTRY_SCHEMA)
 
 
-def _children(file_system: arrow_fs.FileSystem, path: str) -> list[arrow_fs.FileInfo]:
-    """What a folder holds, or the file itself if ``path`` is one."""
+def _children(
+    file_system: arrow_fs.FileSystem, path: str
+) -> Iterator[tuple[arrow_fs.FileInfo, bool]]:
+    """What a folder holds, or the file itself if ``path`` is one, and whether each is deleted."""
     info = file_system.get_file_info(path)
     if info.type != arrow_fs.FileType.Directory:
-        return [info]
-    return file_system.get_file_info(arrow_fs.FileSelector(path))
+        yield info, are_marked(file_system, [path])[0]
+        return
+    markers = file_system.get_file_info(f"{path}/{MARKERS_FOLDER}")
+    for page in _pages(file_system, path):
+        if markers.type == arrow_fs.FileType.Directory:
+            yield from zip(page, are_marked(file_system, [child.path for child in page]))
+        else:
+            yield from zip(page, itertools.repeat(False))
+
+
+def _pages(file_system: arrow_fs.FileSystem, folder: str) -> Iterator[list[arrow_fs.FileInfo]]:
+    """Arrow returns a folder in one piece, so a mounted one is read through the system instead."""
+    if not isinstance(file_system, arrow_fs.LocalFileSystem):
+        yield file_system.get_file_info(arrow_fs.FileSelector(folder))
+        return
+    with os.scandir(folder) as children:
+        while page := [child.path for child in itertools.islice(children, _PAGE_ENTRIES)]:
+            yield file_system.get_file_info(page)

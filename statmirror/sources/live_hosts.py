@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import itertools
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmirror.functions.keys import with_slash
@@ -20,21 +22,29 @@ from statmirror.operators.replies import (
     TIMEOUT_SECONDS,
     RetryRule,
 )
-from statmirror.scratch import materialize, materialize_measured
+from statmirror.operators.walk import TOO_DEEP_STATUS
+from statmirror.scratch import materialize_measured
 from statmirror.sources.bucket import Bucket
-from statmirror.sources.hosts import TRANSFER_COLUMNS, store_body
+from statmirror.sources.hosts import DESTINATION, TRANSFER_COLUMNS, store_body, with_destination
 from statmirror.sources.http_client import HttpClient, Reply
 from statmirror.sources.store import ObjectStore
-from statmirror.tasks import call_per_row
+from statmirror.tasks import call_per_row, in_waves
+
+# :meth:`HttpClient.request` for one row, set to go on from where that row's request was put off.
+Request = Callable[..., dict]
+
+_DEFERRAL_TYPE = "struct<attempt: int, due: double>"
 
 
 @dataclass(frozen=True)
 class LiveHosts:
     """Makes at most ``max_requests`` requests at once, and ``max_per_host`` to any one host.
 
-    Bodies go from the connection to the store in chunks and never enter a row. Directories more
-    than ``max_depth`` links from a base are not requested, so a host that makes up an endless
-    tree aborts its root as unreadable and is never mirrored in part.
+    Requests go out in waves of about ``requests_per_task`` for the busiest task, which is all that
+    a lost executor costs. Bodies go from the connection to the store in chunks.
+
+    Trees are followed to any depth. If ``max_depth`` is set, to guard against a host that makes up
+    an endless one, a root with directories beyond it is aborted as ``too_deep``.
     """
 
     client: HttpClient = field(default_factory=HttpClient)
@@ -42,23 +52,31 @@ class LiveHosts:
     max_per_host: int = 2
     timeout_seconds: float = TIMEOUT_SECONDS
     download_timeout_seconds: float = DOWNLOAD_TIMEOUT_SECONDS
-    max_depth: int = 32
+    max_depth: int | None = None
+    requests_per_task: int = 2_000
 
-    def fetch_urls(self, urls: DataFrame, rule: RetryRule = FILE_RULE) -> DataFrame:
-        """Add ``attempts``, ``status``, ``error`` and ``body`` to each ``url``."""
+    def fetch_urls(
+        self, urls: DataFrame, rule: RetryRule = FILE_RULE, count: int | None = None
+    ) -> DataFrame:
+        """Add ``attempts``, ``status``, ``error`` and ``body`` to each of ``count`` ``url``s."""
         adds = "attempts int, status int, error string, body binary"
-        return self._request_each(urls, partial(self._fetch_one, rule), ["url"], adds)
+        return self._request_each(urls, partial(self._fetch_one, rule), ["url"], adds, count)
 
     def listings(self, roots: DataFrame) -> DataFrame:
-        wanted = roots.select(with_slash(F.col("base_url")).alias("url")).distinct()
-        levels = [self.fetch_urls(wanted)]
-        while len(levels) <= self.max_depth:
-            linked = directory_entries(levels[-1]).where("is_dir").select("url").distinct()
-            unseen = linked.join(stack(*levels), "url", "anti")
-            wanted, count = materialize_measured(unseen, "frontier", F.count("*"))
-            if not count:
+        known = roots.select(with_slash(F.col("base_url")).alias("url"), F.lit(True).alias("is_new"))
+        levels = []
+        for depth in itertools.count():
+            known = known.groupBy("url").agg(F.every("is_new").alias("is_new"))
+            known, count = materialize_measured(known, "frontier", F.count_if("is_new"))
+            wanted = known.where("is_new").select("url")
+            if levels and not count:
+                break
+            if self.max_depth is not None and depth > self.max_depth:
+                levels.append(wanted.withColumn("status", F.lit(TOO_DEEP_STATUS)))
                 break
-            levels.append(self.fetch_urls(wanted))
+            levels.append(self.fetch_urls(wanted, count=count))
+            linked = directory_entries(levels[-1]).where("is_dir").selectExpr("url", "true is_new")
+            known = stack(known.withColumn("is_new", F.lit(False)), linked)
         return stack(*levels).select("url", "status", "body")
 
     def probe(self, files: DataFrame) -> DataFrame:
@@ -66,39 +84,71 @@ class LiveHosts:
         return self._request_each(files, self._probe_one, ["url"], adds)
 
     def download(self, files: DataFrame, store: ObjectStore) -> DataFrame:
-        copy = partial(self._download_one, store.bucket)
-        return self._request_each(files, copy, ["url", "target_key"], TRANSFER_COLUMNS)
+        return self._transfer_each(files, partial(self._download_one, store.bucket))
 
     def land(self, calls: DataFrame, store: ObjectStore) -> DataFrame:
-        copy = partial(self._land_one, store.bucket)
-        return self._request_each(calls, copy, ["url", "target_key"], TRANSFER_COLUMNS)
+        return self._transfer_each(calls, partial(self._land_one, store.bucket))
+
+    def _transfer_each(self, rows: DataFrame, copy: Callable[..., dict]) -> DataFrame:
+        arguments = ["url", *DESTINATION]
+        return self._request_each(with_destination(rows), copy, arguments, TRANSFER_COLUMNS)
 
     def _request_each(
-        self, rows: DataFrame, request: Callable[..., dict], arguments: Sequence[str], adds: str
+        self,
+        rows: DataFrame,
+        handle: Callable[..., dict],
+        arguments: Sequence[str],
+        adds: str,
+        count: int | None = None,
     ) -> DataFrame:
-        """A task makes one request at a time, so the partitioning is what enforces both caps."""
+        """Work through the waves, and then through those of the requests that hosts put off."""
+
+        def resume(deferral: dict | None, *cells) -> dict:
+            return handle(partial(self.client.request, **(deferral or {})), *cells)
+
+        call = resume, ["_resume", *arguments], f"{adds}, deferral {_DEFERRAL_TYPE}", ["_resume"]
+        waiting, ended = rows.withColumn("_resume", F.lit(None).cast(_DEFERRAL_TYPE)), []
+        while True:
+            deferred, due = [], 0
+            for wave in self._waves(waiting, count):
+                lanes = wave.repartitionById(self.max_requests, self._task())
+                answers, last_due = materialize_measured(
+                    call_per_row(lanes, *call), "requests", F.max("deferral.due")
+                )
+                ended.append(answers.where(F.isnull("deferral")).drop("deferral"))
+                deferred.append(answers.where(F.isnotnull("deferral")))
+                due = max(due, last_due or 0)
+            if not due:
+                return stack(*ended)
+            self.client.clock.sleep_until(due)
+            waiting = stack(*deferred).select(*rows.columns, F.col("deferral").alias("_resume"))
+
+    def _task(self) -> Column:
+        """A task makes one request at a time, so dealing rows out like this enforces both caps."""
         lane = F.pmod(F.xxhash64("url"), F.lit(self.max_per_host))
-        lanes = rows.repartition(self.max_requests, url_host(F.col("url")), lane)
-        return materialize(call_per_row(lanes, request, arguments, adds), "requests")
+        return F.pmod(F.hash(url_host(F.col("url"))) + lane, F.lit(self.max_requests)).cast("int")
 
-    def _fetch_one(self, rule: RetryRule, url: str) -> dict:
-        def keep_body(reply: Reply) -> dict:
-            return {"body": reply.read()}
+    def _waves(self, rows: DataFrame, count: int | None) -> list[DataFrame]:
+        if count is None or count > self.requests_per_task:
+            per_task = rows.groupBy(self._task()).count().collect()
+            count = max((requests for _, requests in per_task), default=0)
+        return in_waves(rows, math.ceil(count / self.requests_per_task), "url")
 
-        return self.client.request("GET", url, rule, self.timeout_seconds, keep_body)
+    def _fetch_one(self, rule: RetryRule, request: Request, url: str) -> dict:
+        return request("GET", url, rule, self.timeout_seconds, lambda reply: {"body": reply.read()})
 
-    def _probe_one(self, url: str) -> dict:
+    def _probe_one(self, request: Request, url: str) -> dict:
         def keep_token(reply: Reply) -> dict:
             return {"remote_token": reply.headers.get("Last-Modified", "")}
 
-        return self.client.request("HEAD", url, FILE_RULE, self.timeout_seconds, keep_token)
+        return request("HEAD", url, FILE_RULE, self.timeout_seconds, keep_token)
 
-    def _download_one(self, bucket: Bucket, url: str, key: str) -> dict:
-        store = partial(store_body, bucket, key)
-        return self.client.request("GET", url, FILE_RULE, self.download_timeout_seconds, store)
+    def _download_one(self, bucket: Bucket, request: Request, url: str, *keys: str) -> dict:
+        store = partial(store_body, bucket, keys)
+        return request("GET", url, FILE_RULE, self.download_timeout_seconds, store)
 
-    def _land_one(self, bucket: Bucket, url: str, key: str) -> dict:
+    def _land_one(self, bucket: Bucket, request: Request, url: str, *keys: str) -> dict:
         def store_decoded(reply: Reply) -> dict:
-            return store_body(bucket, key, reply, reply.headers.get("Content-Encoding"))
+            return store_body(bucket, keys, reply, reply.headers.get("Content-Encoding"))
 
-        return self.client.request("GET", url, API_RULE, self.timeout_seconds, store_decoded)
+        return request("GET", url, API_RULE, self.timeout_seconds, store_decoded)

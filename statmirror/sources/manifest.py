@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from statmirror.operators.reconcile import FILE
+from statmirror.operators.relational import latest_per_group
 from statmirror.sources.tables import SCHEMAS, empty_table
-from statmirror.sources.versioned import VersionedTable
+from statmirror.sources.versioned import MissingTableError, VersionedTable
+
+# The ending of a version that adds to the ones before it instead of replacing them.
+_COPIES = "-copies"
 
 
 class Manifest(VersionedTable):
@@ -27,6 +33,25 @@ class Manifest(VersionedTable):
         manifest.replace(empty_table(spark, manifest.schema) if rows is None else rows)
         return manifest
 
+    def record_copies(self, outcomes: DataFrame) -> None:
+        """Commit the copied files among ``outcomes``. This costs what it adds, not the whole state."""
+        self._write_version(outcomes.where(F.col("outcome") == "copied"), _COPIES)
+
+    def read(self) -> DataFrame:
+        """The last whole version, with the copies that have been committed since."""
+        versions = []
+        for version in filter(self._is_complete, self._version_names()):
+            versions.append(version)
+            if not version.endswith(_COPIES):
+                break
+        else:
+            raise MissingTableError(f"There is no complete table in {self.folder}.")
+        rows = self._read_versions(versions)
+        if len(versions) == 1:
+            return rows
+        rows = rows.withColumn("_file", F.col("_metadata.file_path"))
+        return latest_per_group(rows, FILE, ["_file"]).drop("_file")
+
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
     """The last completely written state in ``folder``."""

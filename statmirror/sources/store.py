@@ -4,35 +4,36 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmirror.functions.times import from_epoch_micros
 from statmirror.operators.relational import latest_per_group, stack
 from statmirror.operators.skew import join_on_prefix
-from statmirror.scratch import materialize
+from statmirror.scratch import materialize, materialize_measured
 from statmirror.sources import folders
 from statmirror.sources.bucket import ENCODED_FOLDER, ENCODED_SUFFIX, OBJECTS_FOLDER, Bucket
 from statmirror.sources.listing import list_files
+from statmirror.sources.pieces import PIECE_BYTES, TASK_BYTES, cut_into_ranges
 from statmirror.sources.tables import empty_table, stream_folder
 from statmirror.tasks import call_per_row, deal_out
 
-PIECE_BYTES = 32 * 1024 * 1024
+LOCKED_ERROR = "The object is locked"
 
-# The longest beginning of a prefix that is sure to be a folder path: short names, no dot segments.
-_PLAIN_FOLDERS = r"^(?:(?!\.\.?/)[^/\x00]{1,63}/)*+"
+# The longest beginning of a prefix that is sure to be a folder path: short names, no leading dots.
+_PLAIN_FOLDERS = r"^(?:(?!\.)[^/\x00]{1,63}/)*+"
 
 
 class ObjectStore:
-    """Objects as files in a folder, with three small tables beside them.
+    """Objects as files in a folder, with two small tables beside them.
 
     ``locks`` names the objects that may not be deleted, and ``events`` announces new ones.
-    ``deletions`` holds delete markers, as a versioned bucket does: a marker hides the version
-    that it names from :meth:`list` and :meth:`read`, and a later write brings the key back. The
-    bytes stay until the owner of the storage expires :meth:`reclaimable`, so a host that
-    suddenly lists the wrong files cannot destroy a mirror.
+
+    The library never removes a file that it was pointed to. Deleting an object puts a marker beside
+    it (see :mod:`statmirror.sources.markers`), and a later write brings the key back. The bytes
+    stay until the owner of the storage expires :meth:`reclaimable`, so a host that suddenly lists
+    the wrong files cannot destroy a mirror.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -55,23 +56,35 @@ class ObjectStore:
 
     def read(self, keys: DataFrame) -> DataFrame:
         """The rows whose ``object_key`` exists, each with its ``content``."""
-        return self._call_on_live(keys, self.bucket.read, "content binary")
+        dealt = deal_out(keys, "object_key")
+        found = call_per_row(dealt, self.bucket.read, ["object_key"], "content binary")
+        return found.where(F.col("content").isNotNull())
+
+    def with_sizes(self, rows: DataFrame, key: Column) -> DataFrame:
+        """Add the ``size_bytes`` of the object at ``key``; null if there is none."""
+        dealt = deal_out(rows.withColumn("_key", key))
+        return call_per_row(dealt, self.bucket.stat, ["_key"], "size_bytes bigint", ["_key"])
+
+    def copy(self, keys: DataFrame) -> None:
+        """Make each ``copy_key`` hold what its ``object_key`` holds now, which may be nothing."""
+        dealt = deal_out(keys.select("object_key", "copy_key"), "copy_key")
+        copied = call_per_row(dealt, self.bucket.copy, dealt.columns, "size_bytes bigint")
+        copied.write.format("noop").mode("append").save()
 
     def read_in_pieces(self, keys: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
         """As :meth:`read` for text with a header line, but a large object comes as several rows.
 
         Each piece is the header and a run of whole lines, so different tasks can parse them.
         """
-        sized = self._call_on_live(keys, self.bucket.stat, "size_bytes bigint")
-        starts = F.sequence(F.lit(0), F.col("size_bytes"), F.lit(piece_bytes))
-        pieces = sized.select(*keys.columns, F.explode(starts).alias("_start"))
-        pieces = pieces.withColumn("_end", F.col("_start") + piece_bytes)
+        sized = self.with_sizes(keys, F.col("object_key")).dropna(subset="size_bytes")
+        sized, total = materialize_measured(sized, "sizes", F.sum("size_bytes"))
+        place, ranges = ["object_key", "_start", "_end"], cut_into_ranges(sized, piece_bytes)
         return call_per_row(
-            deal_out(pieces, "object_key", "_start"),
+            deal_out(ranges, *keys.columns, "_start", tasks=(total or 0) / TASK_BYTES),
             self.bucket.read_lines,
-            arguments=["object_key", "_start", "_end"],
+            arguments=place,
             adds="content binary",
-            drops=["_start", "_end"],
+            drops=["_start", "_end", "size_bytes"],
         )
 
     def list(self, owners: DataFrame | None = None) -> DataFrame:
@@ -80,8 +93,9 @@ class ObjectStore:
         ``owners`` has a ``prefix`` that ends in ``/``. If given, only those folders are opened,
         and each object comes once per owner whose prefix it has, with that owner's columns.
         """
-        files = latest_per_group(self._files(owners), ["object_key"], ["version"])
-        live = files.join(self._deletions(), ["object_key", "version"], "anti")
+        files = self._files(owners).where(~F.col("is_deleted"))
+        # Of a key's two possible places the plain one counts, and its path sorts last.
+        live = latest_per_group(files, ["object_key"], ["path"])
         objects = self.with_locks(live.select("object_key", "size_bytes"))
         if owners is None:
             return objects
@@ -90,19 +104,19 @@ class ObjectStore:
     def delete(self, keys: DataFrame) -> DataFrame:
         """Delete each ``object_key`` unless it is locked. One that is already gone is a success.
 
-        Returns the distinct keys with ``locked``, which is true for those that were refused.
+        Returns the distinct keys with ``locked`` and, for each that is still there, an ``error``.
         """
+        bucket = self.bucket
+
+        def delete(key: str, is_locked: bool) -> dict:
+            return {"error": LOCKED_ERROR} if is_locked else bucket.delete(key)
+
         targets = deal_out(self.with_locks(keys.select("object_key").distinct()), "object_key")
-        found = call_per_row(targets, self.bucket.stat, ["object_key"], "version bigint")
-        found = materialize(found, "deletes")
-        markers = found.where(~F.col("locked") & F.col("version").isNotNull())
-        self._append("deletions", markers.select("object_key", "version"))
-        return found.drop("version")
+        return materialize(call_per_row(targets, delete, targets.columns, "error string"), "deletes")
 
     def reclaimable(self) -> DataFrame:
         """The ``path`` of every deleted object that still takes up space."""
-        deleted = self._files(None).join(self._deletions(), ["object_key", "version"], "semi")
-        return deleted.select("object_key", "path", "size_bytes")
+        return self._files(None).where("is_deleted").select("object_key", "path", "size_bytes")
 
     def lock(self, keys: DataFrame) -> None:
         """Protect each ``object_key`` from deletion. It can still be overwritten."""
@@ -132,15 +146,6 @@ class ObjectStore:
         self.bucket.file_system.create_dir(f"{self.bucket.root}/events")
         return stream_folder(self.spark, f"{self.folder}/events", "store_events")
 
-    def _call_on_live(self, keys: DataFrame, call: Callable[[str], dict], adds: str) -> DataFrame:
-        """Markers are joined before the call, so that what it returns is never shuffled."""
-        markers = self._deletions().groupBy("object_key").agg(F.max("version").alias("_deleted"))
-        marked = deal_out(keys.join(markers, "object_key", "left"), "object_key")
-        found = call_per_row(marked, call, ["object_key"], f"version bigint, {adds}")
-        version = F.col("version")
-        is_live = version.isNotNull() & ~version.eqNullSafe(F.col("_deleted"))
-        return found.where(is_live).drop("version", "_deleted")
-
     def _files(self, owners: DataFrame | None) -> DataFrame:
         """The files that can hold the owners' objects, deleted ones included."""
         plain = f"{self.bucket.root}/{OBJECTS_FOLDER}/"
@@ -149,19 +154,17 @@ class ObjectStore:
         starts = self.spark.range(1).select(F.explode(F.lit(areas)).alias("path"))
         if owners is not None:
             folder = F.concat(F.lit(plain), F.regexp_extract("prefix", _PLAIN_FOLDERS, 0))
-            starts = stack(starts, owners.select(folder.alias("path")).distinct())
+            starts = stack(starts, owners.select(folder.alias("path")))
 
         path = F.col("path")
         plain_key = F.substr(path, F.lit(len(plain) + 1))
         digits = F.replace(F.substr(path, F.lit(len(encoded) + 1)), F.lit(ENCODED_SUFFIX))
         encoded_key = F.unhex(F.replace(digits, F.lit("/"))).cast("string")
-        return list_files(starts, self.bucket.file_system).withColumn(
+        listing = list_files(deal_out(starts, "path").distinct(), self.bucket.file_system)
+        return listing.files.withColumn(
             "object_key", F.when(path.startswith(plain), plain_key).otherwise(encoded_key)
         )
 
-    def _deletions(self) -> DataFrame:
-        return self._table("deletions", "object_key string, version bigint")
-
     def _table(self, name: str, schema: str) -> DataFrame:
         if not folders.exists(self.spark, f"{self.folder}/{name}"):
             return empty_table(self.spark, schema)

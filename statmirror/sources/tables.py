@@ -49,9 +49,14 @@ SCHEMAS = {
 ROW_GROUP_BYTES = 128 * 1024 * 1024
 
 
+def table_path(tables: str, name: str) -> str:
+    """Where a table lies, as a file or a folder."""
+    return f"{tables}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """Read ``<tables>/<name>.parquet``, which is a file or a folder."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{tables}/{name}.parquet")
+    """Read ``<tables>/<name>.parquet``."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables, name))
 
 
 def read_documents(

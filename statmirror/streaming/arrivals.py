@@ -35,7 +35,7 @@ def watched_arrivals(events: DataFrame, prefix: str = WATCHED_PREFIX) -> DataFra
 def record_arrivals(arrivals: DataFrame, run: StreamRun) -> DataFrame:
     """Append every arrival to a table exactly once, and return that table."""
     table = run.path("arrivals")
-    run.write(arrivals.writeStream.format("parquet").option("path", table))
+    run.write(arrivals.sparkSession, arrivals.writeStream.format("parquet").option("path", table))
     return arrivals.sparkSession.read.schema(arrivals.schema).parquet(table)
 
 

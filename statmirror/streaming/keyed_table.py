@@ -2,27 +2,36 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from contextlib import suppress
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statmirror.operators.relational import top_per_group
+from statmirror.sources import folders
 from statmirror.sources.tables import empty_table
-from statmirror.sources.versioned import VersionedTable
 
-# After this many batches the table is written out whole, so that reads stay cheap.
+# How many buckets a new table gets. An existing one keeps its own.
+BUCKETS_SETTING = "spark.statmirror.tableBuckets"
+
+# A bucket that this many batches have written to is merged, so that reads stay cheap.
 COMPACT_AFTER = 24
 
-_CHANGES = "-changes"
+_INDEX_FILE = "_buckets.json"
 
 
-class KeyedTable(VersionedTable):
+class KeyedTable:
     """One row per key. An upsert writes only its own rows; a read picks each key's winner.
 
     The winner is the first row by ``prefer``, and else the one written last. Either way, writing
     the same batch twice changes nothing, which is what lets a stream repeat one after a stop.
+
+    Each write is a numbered folder, partitioned by a hash bucket of the first key column. It counts
+    once it holds an index of the folders that make up each bucket. Reads by key and merges open
+    only the buckets concerned. A table has one writer at a time.
     """
 
     def __init__(
@@ -34,38 +43,76 @@ class KeyedTable(VersionedTable):
         prefer: Sequence[Column] = (),
         compact_after: int = COMPACT_AFTER,
     ):
-        super().__init__(spark, folder, schema)
+        self.spark = spark
+        self.folder = folder
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
         self.keys = list(keys)
         self.prefer = list(prefer)
         self.compact_after = compact_after
+        versions = [name for name in folders.child_names(spark, folder) if name[1:].isdecimal()]
+        self._last_number = int(versions[-1][1:]) if versions else 0
+        self._index = self._newest_index(versions)
 
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Add rows, at most one per key, and return them as read back."""
-        version = self._write_version(rows, _CHANGES)
-        if len(self._versions_in_force()) > self.compact_after:
-            self.replace(self.read())
-        return self._read_versions([version])
+        written = self._write(rows, replaces=False)
+        if full := [n for n, versions in enumerate(self._index) if len(versions) > self.compact_after]:
+            self._write(self._winners(full), replaces=True)
+        return self._scan(written)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table, or only its rows that equal a row of ``matching`` in that table's columns."""
-        versions = self._versions_in_force()
-        if not versions:
-            return empty_table(self.spark, self.schema)
-        # Version folders are numbered, so the paths of their files sort in the order of writing.
-        rows = self._read_versions(versions).withColumn("_file", F.col("_metadata.file_path"))
+        """The table, or its rows that equal a row of ``matching``, which has leading key columns."""
+        if matching is None:
+            return self._winners(range(len(self._index)))
+        buckets = [number for (number,) in matching.select(self._bucket()).distinct().collect()]
+        return self._winners(buckets, matching)
+
+    def _winners(self, buckets: Sequence[int], matching: DataFrame | None = None) -> DataFrame:
+        paths = [self._path(version, n) for n in buckets for version in self._index[n]]
+        if not paths:
+            return self._scan(paths)
+        # Folders are numbered, so the paths of their files sort in the order of writing.
+        rows = self._scan(paths).withColumn("_file", F.col("_metadata.file_path"))
         if matching is not None:
             wanted = matching.distinct().toDF(*(f"_{name}" for name in matching.columns))
             same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in matching.columns]
             rows = rows.join(wanted, same, "semi")
-        if len(versions) > 1:
+        if any(len(self._index[n]) > 1 for n in buckets):
             rows = top_per_group(rows, self.keys, [*self.prefer, F.desc("_file")])
         return rows.drop("_file")
 
-    def _versions_in_force(self) -> list[str]:
-        """The last whole version and the changes since."""
-        versions = []
-        for version in filter(self._is_complete, self._version_names()):
-            versions.append(version)
-            if not version.endswith(_CHANGES):
-                break
-        return versions
+    def _write(self, rows: DataFrame, replaces: bool) -> list[str]:
+        self._last_number += 1
+        version = f"v{self._last_number:010}"
+        bucketed = rows.to(self.schema).withColumn("bucket", self._bucket())
+        writer = bucketed.hint("rebalance", "bucket").write.partitionBy("bucket")
+        writer.parquet(f"{self.folder}/{version}")
+
+        names = folders.child_names(self.spark, f"{self.folder}/{version}")
+        touched = [int(name.partition("=")[2]) for name in names if name.startswith("bucket=")]
+        for number in touched:
+            self._index[number] = [version] if replaces else [*self._index[number], version]
+        index = json.dumps(self._index).encode()
+        folders.write_bytes(self.spark, f"{self.folder}/{version}/{_INDEX_FILE}", index)
+        return [self._path(version, number) for number in touched]
+
+    def _newest_index(self, versions: Sequence[str]) -> list[list[str]]:
+        for path in (f"{self.folder}/{version}/{_INDEX_FILE}" for version in reversed(versions)):
+            # An index that was cut short by a stop belongs to a batch that will come again.
+            with suppress(json.JSONDecodeError):
+                if folders.exists(self.spark, path):
+                    return json.loads(folders.read_bytes(self.spark, path))
+        cores = self.spark.sparkContext.defaultParallelism
+        return [[] for _ in range(int(self.spark.conf.get(BUCKETS_SETTING, str(cores))))]
+
+    def _bucket(self) -> Column:
+        key = self.schema[self.keys[0]]
+        return F.pmod(F.xxhash64(F.col(key.name).cast(key.dataType)), F.lit(len(self._index)))
+
+    def _path(self, version: str, bucket: int) -> str:
+        return f"{self.folder}/{version}/bucket={bucket}"
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths, ignoreCorruptFiles=False)

@@ -55,7 +55,8 @@ def confirm_copies(log: DataFrame, events: DataFrame, run: StreamRun) -> DataFra
     news = stack(copies, notices)
     notice, earliest = ["target_key", "event_time"], [F.asc("first_delivered_at")]
     announced = KeyedTable(spark, run.path("notices"), notices.schema, notice, earliest)
-    matched = KeyedTable(spark, run.path("copies"), news.drop("event_time").schema, ["entry_id"])
+    copy = ["target_key", "entry_id"]
+    matched = KeyedTable(spark, run.path("copies"), news.drop("event_time").schema, copy)
 
     def match(batch: DataFrame) -> None:
         is_copy, touched = F.isnotnull("entry_id"), batch.select("target_key")

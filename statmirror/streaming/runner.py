@@ -6,9 +6,11 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from statmirror.session import STATE_SETTINGS, changed_settings, prefer_settings
+
 
 @dataclass(frozen=True)
 class StreamRun:
@@ -25,16 +27,26 @@ class StreamRun:
         """A location that belongs to this stream."""
         return f"{self.folder}/{name}"
 
-    def write(self, writer: DataStreamWriter) -> None:
-        """Run a stream that has its sink. A failure is raised, and its batch comes again."""
+    def write(self, spark: SparkSession, writer: DataStreamWriter) -> None:
+        """Run a stream that has its sink. A failure is raised, and its batch comes again.
+
+        The stream keeps its state in RocksDB unless the session has chosen otherwise.
+        """
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.path("checkpoint")).trigger(**trigger)
+        prefer_settings(spark, STATE_SETTINGS)
         writer.start().awaitTermination()
 
     def for_each_batch(self, changes: DataFrame, apply: Callable[[DataFrame], object]) -> None:
         """Hand each batch of new or updated rows to ``apply``, which must be safe to repeat."""
-        writer = changes.writeStream.outputMode("update")
-        self.write(writer.foreachBatch(lambda batch, _: apply(batch)))
+
+        def adaptively(batch: DataFrame, _: int) -> None:
+            # A stream turns this off for its own plan. The writes need it to split hot buckets.
+            with changed_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+                apply(batch)
+
+        writer = changes.writeStream.outputMode("update").foreachBatch(adaptively)
+        self.write(changes.sparkSession, writer)
 
 
 @contextmanager

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import math
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -14,10 +15,11 @@ from typing import Any
 import pyarrow as pa
 from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from statmirror.scratch import scratch_folder
+from statmirror.scratch import materialize, scratch_folder
 from statmirror.sources import folders
 
 # Results are handed back once they hold this many bytes, so that large bodies do not pile up.
@@ -49,9 +51,24 @@ def bytes_per_core(scan: DataFrame) -> int:
     return size // scan.sparkSession.sparkContext.defaultParallelism
 
 
-def deal_out(rows: DataFrame, *columns: str) -> DataFrame:
-    """Spread rows over all cores. Spark goes by their size, which says nothing about their cost."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
+def deal_out(rows: DataFrame, *columns: str, tasks: float = 0) -> DataFrame:
+    """Spread rows over all cores, or over more ``tasks`` if the caller knows of that much work.
+
+    Spark would go by the size of the rows, which says nothing about their cost.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(max(cores, math.ceil(tasks)), *columns)
+
+
+def in_waves(rows: DataFrame, count: int, *columns: str) -> list[DataFrame]:
+    """All rows, dealt by a hash of ``columns`` into ``count`` tables that are each read alone."""
+    if count <= 1:
+        return [rows]
+    # The count seeds the hash, so that a wave can be dealt evenly into further waves or tasks.
+    number = F.pmod(F.xxhash64(F.lit(count), *columns), F.lit(count))
+    dealt = rows.withColumn("_wave", number).hint("rebalance", "_wave")
+    waves = materialize(dealt, "waves", partition_by="_wave")
+    return [waves.where(F.col("_wave") == wave).drop("_wave") for wave in range(count)]
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:

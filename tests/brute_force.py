@@ -195,11 +195,9 @@ class World:
         return [entry[:4] for entry in self.describe_entries()]
 
     def target_key(self):
-        for root in self.roots:
-            prefix = root.target_prefix and folder(root.target_prefix)
-            for url, row in root.known.items():
-                key = prefix + unquote(url[len(folder(root.base_url)) :])
-                yield root.root_id, url, row.target_key, key.replace("\\", "/")
+        listed = {file[:2]: file[-1] for file in self.walk_directory()}
+        for row in self.state:
+            yield row.root_id, row.url, row.target_key, listed.get((row.root_id, row.url))
 
     def walk_directory(self):
         for root in self.roots:
@@ -277,6 +275,24 @@ class World:
                 del state[root_id, url]
         return [(*file, *held) for file, held in state.items()]
 
+    def log_entries(self):
+        """What two cycles in a row log, up to ``size_bytes``."""
+        for root in self.running:
+            for url, key, outcome, _, body in self._cycle(root):
+                token = self._label(root, url)[2] if url in root.keys else None
+                if outcome == "skipped" and key in self.objects:
+                    body = self.objects[key].content
+                yield 1, root.root_id, url, key, outcome, token, size(body)
+                if outcome != "deleted":
+                    again = "failed" if outcome == "failed" else "skipped"
+                    yield 2, root.root_id, url, key, again, token, size(body)
+
+    def copies(self):
+        """The copied rows of a cycle without their outcome, and the attempt that succeeds."""
+        for root_id, url, key, outcome, *state in self.sync_mirror():
+            if outcome == "copied":
+                yield root_id, url, key, *state, self._reply(url, "GET").attempt
+
     def land_api_documents(self):
         for root in self.roots:
             *ending, body = self._call(root.api_url)

@@ -5,9 +5,9 @@ import os
 import pytest
 
 from statmirror.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
-from statmirror.session import build_session
+from statmirror.session import build_session, changed_settings
 from tests import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -50,5 +50,5 @@ def as_if_large(spark):
         HOT_KEY_ROWS_SETTING: "3",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
     }
-    with settings(spark, large):
+    with changed_settings(spark, large):
         yield

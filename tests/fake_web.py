@@ -5,12 +5,15 @@ from __future__ import annotations
 import email.message
 import io
 import sys
+import time
 import urllib.error
 import urllib.request
 import urllib.response
 
 from pyspark import TaskContext, cloudpickle
 
+from statmirror.sources.http_client import Clock
+
 
 class FakeWeb(urllib.request.BaseHandler):
     """Serves each URL's replies in turn and then repeats the last. Other URLs get 404.
@@ -49,6 +52,32 @@ class TaskKillingWeb(FakeWeb):
         return super().default_open(request)
 
 
+class FastClock(Clock):
+    """Runs a thousand times faster than the real one, alike in all processes."""
+
+    def now(self) -> float:
+        return time.time() * 1000
+
+    def sleep(self, seconds: float) -> None:
+        time.sleep(seconds / 1000)
+
+
+class StrictHost(FakeWeb):
+    """Sends the first request for a ``busy`` URL away until ``opens_at``, and holds it to that."""
+
+    def __init__(self, clock: Clock, opens_at: float):
+        super().__init__({})
+        self.clock, self.opens_at = clock, opens_at
+
+    def default_open(self, request: urllib.request.Request):
+        wait = self.opens_at - self.clock.now()
+        assert request.attempt == 1 or wait <= 0, "The client came back too early."
+        refusal = 429, b"", {"Retry-After": str(max(int(wait) + 1, 300))}
+        is_refused = request.attempt == 1 and request.full_url.endswith("busy")
+        self.replies[request.full_url] = [refusal if is_refused else ok("x")]
+        return super().default_open(request)
+
+
 def ok(body: bytes | str, **headers: str) -> tuple:
     content = body.encode() if isinstance(body, str) else body
     return 200, content, {name.replace("_", "-"): value for name, value in headers.items()}

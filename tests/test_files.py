@@ -2,21 +2,25 @@
 
 from __future__ import annotations
 
+import gzip
 import json
+import shutil
 from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from statmirror.jobs import ingest
+from statmirror.jobs import ingest, wide_join
 from statmirror.jobs.reports import ReportSettings, published_reports, run_reports
 from statmirror.operators import series_files
 from statmirror.operators.cleaning import clean_table, explode_records, flatten_struct
+from statmirror.operators.documents import population_records
 from statmirror.operators.series_files import parse_lines, split_lines
 from statmirror.plans.series_files import best_year_changes, upsert_observations
 from statmirror.sources import files
 from statmirror.sources.manifest import Manifest
 from statmirror.sources.roots import InvalidRootsError, read_roots
+from statmirror.sources.store import ObjectStore
 from statmirror.sources.tables import read_table
 from statmirror.sources.versioned import (
     CsvReport,
@@ -26,7 +30,7 @@ from statmirror.sources.versioned import (
 )
 from tests import awkward_tables
 from tests.awkward_tables import HEADER
-from tests.support import assert_rows, settings, write_tables
+from tests.support import assert_rows, write_tables
 
 
 def test_padded_numbers_are_still_numbers(spark, tmp_path):
@@ -36,6 +40,13 @@ def test_padded_numbers_are_still_numbers(spark, tmp_path):
     assert_rows(rows, [("A", 1.5), ("B", None)])
 
 
+def test_a_file_with_another_header_is_refused(spark, tmp_path):
+    (tmp_path / "a").write_text("year\tvalue\n2016\t6\n")
+    (tmp_path / "b").write_text("value\tyear\n7\t2017\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        files.read_delimited(spark, str(tmp_path)).collect()
+
+
 def test_an_indented_document_is_read_whole(spark, tmp_path):
     (tmp_path / "d.json").write_text(json.dumps({"data": [{"Year": 1}, {"Year": 2}]}, indent=2))
     documents = files.read_json_document(spark, str(tmp_path))
@@ -46,12 +57,61 @@ def test_a_file_read_in_pieces_gives_the_same_lines(spark, tmp_path):
     for file_id, _, _, content in awkward_tables.build()["series_files"]:
         (tmp_path / f"file {file_id}").write_bytes(content.encode())
 
-    def parsed(whole_file_bytes: int):
-        return parse_lines(files.read_series_lines(spark, str(tmp_path), whole_file_bytes))
+    def parsed(piece_bytes: int):
+        return parse_lines(files.read_series_lines(spark, str(tmp_path), piece_bytes))
+
+    assert_rows(parsed(37), parsed(10**6).collect())
+
+
+@pytest.mark.parametrize("rows", [3, 400_000])
+def test_neither_name_nor_size_changes_how_a_file_is_read(spark, tmp_path, rows):
+    text = (HEADER + "A\t2013\tQ01\t1\n" * rows).encode()
+    for name in ("a.gz", "_b", ".c"):
+        (tmp_path / name).write_bytes(text)
+    (tmp_path / "real.gz").write_bytes(gzip.compress(text, compresslevel=0))
+    lines = parse_lines(files.read_series_lines(spark, str(tmp_path)))
+    by_name = lines.groupBy(F.substring_index("path", "/", -1))
+    found = by_name.agg(F.count_if(F.col("kind") == "row"), F.max("line_no"), F.max("reason"))
+    loaded = [(name, rows, rows + 1, None) for name in ("a.gz", "_b", ".c")]
+    assert_rows(found, [*loaded, ("real.gz", 0, 1, "missing_column")])
+
+
+def test_a_deleted_series_file_is_in_no_report_even_of_a_copied_store(spark, tmp_path):
+    store = ObjectStore(spark, str(tmp_path / "store"))
+    for name in ("gone", "kept"):
+        store.bucket.write(f"s/{name}", [f"{HEADER}{name}\t2013\tQ01\t1".encode()])
+    store.bucket.write("p", [b'{"data": []}'])
+    store.delete(spark.createDataFrame([("s/gone",)], "object_key string"))
+    copy = shutil.copytree(store.folder, tmp_path / "copy", copy_function=shutil.copyfile)
+
+    reports = run_reports(spark, f"{copy}/objects/s", f"{copy}/objects/p", str(tmp_path / "out"))
+    assert_rows(reports.best_year.select("series_id"), [("kept",)])
+    assert files.read_whole_files(spark, f"{copy}/objects/s/gone").isEmpty()
+    assert_rows(ObjectStore(spark, str(copy)).list().select("object_key"), [("p",), ("s/kept",)])
+
+
+def test_unknown_columns_and_members_each_get_a_column(spark, tmp_path):
+    series, document = tmp_path / "series", tmp_path / "population.json"
+    series.mkdir()
+    (series / "a").write_text(f"Src.Code\tNation\t{HEADER}abc \tx\tA\t2013\tQ01\t1")
+    (series / "b").write_text(f"\tPath\t{HEADER}y\t \tB\t2013\tQ01\t2")
+    record = '"Year": 2013, "Population": 5, "year": " k ", "Nation": 1, "nation": [1], "Nation": "n"'
+    document.write_text(f'{{"data": [{{{record}}}]}}')
+
+    table = wide_join.join_all_columns(spark, str(series), str(document), str(tmp_path / "out"))
+    extras = ["unnamed", "nation", "path_2", "src.code", "nation_2", "nation_3", "year_2"]
+    assert table.rows.columns == [*wide_join.TYPED_COLUMNS, *extras]
+    members = ["nation=[1]", "nation=n", "year=k"]
+    assert_rows(
+        table.with_entries().select("series_id", "population", "other_cells", "other_members"),
+        [("A", 5, ["nation=x", "src.code=abc"], members), ("B", 5, ["=y"], members)],
+    )
+
 
-    whole = parsed(10**6).collect()
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
-        assert_rows(parsed(100), whole)
+def test_a_member_that_repeats_a_name_inside_is_null_and_keeps_its_row(spark):
+    body = '{"data": [{"Year": 2013, "Population": {"a": 1, "a": 2}}]}'
+    records = population_records(spark.createDataFrame([(body,)], "body string"))
+    assert_rows(records.select("year", "population"), [(2013, None)])
 
 
 @pytest.mark.parametrize("lines", [1, 7])
@@ -78,7 +138,8 @@ def test_reports_replace_the_earlier_ones_and_list_what_they_left_out(spark, tmp
         rejected = VersionedTable(spark, f"{out}/rejected", "path string, reason string").read()
         return sorted(rejected.select(F.substring_index("path", "/", -1), "reason").collect())
 
-    faults = [("nothing", "empty"), ("page", "missing_column"), ("plain.gz", "overlong_line")]
+    faults = [("_SUCCESS", "empty"), ("nothing", "empty")]
+    faults += [("page", "missing_column"), ("plain.gz", "overlong_line")]
     assert run('{"data": [') == [*faults, ("population.json", "invalid_document")]
     assert_rows(published_reports(spark, out).population_stats, [(None,) * 4])
     assert run('{"data": [{"Year": "2013", "Population": 7.9}]}') == faults

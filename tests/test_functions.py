@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from statmirror.functions import keys, numbers, text, times, urls
 from statmirror.operators.links import extract_links
+from statmirror.session import changed_settings
 from tests import brute_force
-from tests.support import evaluate, settings
+from tests.support import evaluate
 
 
 def mixtures(pieces: list, count: int = 1500, longest: int = 7) -> list:
@@ -103,7 +104,7 @@ def test_markup_that_is_never_closed_hides_the_rest_of_the_page(spark):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 def test_only_the_published_number_formats_are_read(spark, ansi):
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with changed_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         years = evaluate(spark, numbers.parse_year, [" 2013\n", "0098", "98", "+201", "２０１３", None])
         values = ["\u00a0-1.25 ", "1.", ".5", "+1", "1e3", "NaN", "1" * 13, "0.0001"]
         assert years == [2013, 98, None, None, None, None]
@@ -123,6 +124,16 @@ def test_numbers_are_truncated_and_formatted(spark):
     ]
 
 
+def test_only_digits_are_numbers_and_integers_keep_all_of_theirs(spark):
+    def exactly(text):
+        return numbers.to_integer(numbers.to_number(text, False, numbers.EXACT_TYPE))
+
+    texts = ["12d", "NaN", "Infinity", "0x10", " -1.5e1 ", "9007199254740993.9"]
+    doubles = evaluate(spark, lambda text: numbers.to_number(text, strict=False), texts)
+    assert doubles[:5] == [None, None, None, None, -15.0]
+    assert evaluate(spark, exactly, texts) == [None, None, None, None, -15, 9007199254740993]
+
+
 def test_times_survive_the_trip_through_microseconds(spark):
     moments = [datetime(2024, 3, 10, 2, 30, 0, 1), datetime(1969, 1, 1, 0, 0, 0, 5), datetime.max]
     micros = [(moment - datetime(1970, 1, 1)) // timedelta(microseconds=1) for moment in moments]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import gzip
 import json
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -13,12 +14,13 @@ from statmirror import cli
 from statmirror.jobs.reports import published_reports
 from statmirror.operators.replies import API_RULE, FILE_RULE
 from statmirror.operators.walk import walk_directory
+from statmirror.plans.sync_log import summarize_outcomes
 from statmirror.sources.http_client import HttpClient
 from statmirror.sources.live_hosts import LiveHosts
 from statmirror.sources.store import ObjectStore
 from statmirror.sources.versioned import VersionedTable
 from tests.awkward_tables import HEADER, NATIONAL
-from tests.fake_web import FakeWeb, TaskKillingWeb, index, ok
+from tests.fake_web import FakeWeb, FastClock, StrictHost, TaskKillingWeb, index, ok
 from tests.support import assert_rows
 
 URL = "https://h.example/pub/"
@@ -63,12 +65,26 @@ def test_requests_carry_headers_and_timeout_and_wait_longer_each_time(monkeypatc
     }
 
 
-def test_a_host_may_ask_for_a_longer_wait_within_reason(monkeypatch):
+def test_a_short_retry_after_is_sat_out_and_a_long_one_is_handed_back(monkeypatch):
     waits = []
     monkeypatch.setattr("time.sleep", waits.append)
-    asks = [(429, b"", {"Retry-After": seconds}) for seconds in ("7", "86400", "soon")]
-    assert get(FakeWeb({URL: [*asks, ok("x")]}), API_RULE)["body"] == b"x"
-    assert waits == [7, 120, 0]
+    monkeypatch.setattr("time.time", lambda: 60)
+
+    def asking(*times: str) -> FakeWeb:
+        return FakeWeb({URL: [*((429, b"", {"Retry-After": time}) for time in times), ok("x")]})
+
+    assert get(asking("7", "Thu, 01 Jan 1970 00:01:20 GMT", "soon"), API_RULE)["body"] == b"x"
+    assert get(asking("86400")) == {"deferral": {"attempt": 2, "due": 86460}}
+    assert get(asking("86400"), max_wait_seconds=3600)["result"] == "exhausted"
+    assert waits == [7, 20, 0]
+
+
+def test_no_attempt_is_made_before_a_long_retry_after_has_passed(spark):
+    clock = FastClock()
+    client = HttpClient(handlers=[StrictHost(clock, opens_at=clock.now() + 8000)], clock=clock)
+    urls = spark.createDataFrame([(URL + "busy",), (URL + "free",)], "url string")
+    fetched = LiveHosts(client, max_requests=2).fetch_urls(urls)
+    assert_rows(fetched, [(URL + "busy", 2, 200, None, b"x"), (URL + "free", 1, 200, None, b"x")])
 
 
 def test_redirects_are_followed():
@@ -83,11 +99,19 @@ def test_urls_cannot_reach_local_files():
 def test_no_host_is_called_from_more_tasks_than_allowed(spark):
     urls = spark.range(300).select(F.expr("concat('https://h', id % 3, '/', id)").alias("url"))
     fetched = hosts({}, max_requests=16, max_per_host=2).fetch_urls(urls)
-    tasks = fetched.select(F.substring("url", 9, 2).alias("host"), "_metadata.file_name").distinct()
+    tasks = fetched.select(F.substring("url", 9, 2).alias("host"), F.input_file_name()).distinct()
     assert fetched.count() == 300
     assert tasks.groupBy("host").count().agg(F.max("count")).first()[0] <= 2
 
 
+def test_one_busy_host_is_worked_off_in_short_tasks(spark):
+    urls = spark.range(300).select(F.concat(F.lit(URL), "id").alias("url"))
+    fetched = hosts({}, requests_per_task=50).fetch_urls(urls)
+    per_task = [count for _, count in fetched.groupBy(F.input_file_name()).count().collect()]
+    assert fetched.select("url").distinct().count() == sum(per_task) == 300
+    assert max(per_task) < 70
+
+
 def test_a_download_that_is_cut_short_keeps_the_old_object(spark, tmp_path):
     store, large = ObjectStore(spark, str(tmp_path)), b"x" * 3_000_000
     store.bucket.write("cut", [b"old"])
@@ -109,12 +133,20 @@ def test_tasks_that_are_lost_midway_are_repeated_without_harm(spark, tmp_path):
     assert_rows(stored, [(key, key.encode()) for key in keys])
 
 
-def test_a_tree_that_is_too_deep_aborts_its_root(spark):
+def test_a_tree_is_followed_to_any_depth(spark):
+    pages = {URL + "d/" * depth: index("d/") for depth in range(40)}
+    web = hosts({**pages, URL + "d/" * 40: index("f")})
+    roots = spark.createDataFrame([(1, URL, "m")], ["root_id", "base_url", "target_prefix"])
+    files = walk_directory(roots, web.listings(roots)).files()
+    assert_rows(files.select("target_key"), [("m/" + "d/" * 40 + "f",)])
+
+
+def test_a_tree_beyond_a_given_depth_aborts_its_root(spark):
     web = hosts({URL + "d/" * depth: index("d/", "f") for depth in range(9)}, max_depth=2)
     roots = spark.createDataFrame([(1, URL, "m")], ["root_id", "base_url", "target_prefix"])
     pages = web.listings(roots)
-    assert pages.count() == 3
-    assert walk_directory(roots, pages).roots.first().verdict == "unreadable"
+    assert pages.dropna().count() == 3
+    assert walk_directory(roots, pages).roots.first().verdict == "too_deep"
 
 
 def test_two_days_on_the_command_line(spark, tmp_path, monkeypatch):
@@ -129,7 +161,7 @@ def test_two_days_on_the_command_line(spark, tmp_path, monkeypatch):
     root = {"root_id": 1, "base_url": URL, "target_prefix": "m", "series_key": "m/s.tsv"}
     root |= {"api_url": "https://api.example/", "landing_key": NATIONAL}
     (tmp_path / "roots.jsonl").write_text(json.dumps(root))
-    monkeypatch.setattr(cli, "HttpClient", lambda *given: HttpClient(*given, [FakeWeb(replies)]))
+    monkeypatch.setattr(cli, "HttpClient", partial(HttpClient, handlers=[FakeWeb(replies)]))
     store, out = ObjectStore(spark, str(tmp_path / "store")), str(tmp_path / "out")
     manifest = ["--manifest", str(tmp_path / "manifest")]
     places = ["--store", store.folder, "--out", out]
@@ -150,6 +182,8 @@ def test_two_days_on_the_command_line(spark, tmp_path, monkeypatch):
         written("outcomes", "target_key string, outcome string"),
         [("m/s.tsv", "copied"), ("m/broken", "failed"), ("m/old/notes", "deleted")],
     )
+    runs = summarize_outcomes(spark, out).select("copied", "deleted", "failed")
+    assert_rows(runs, [(2, 0, 0), (1, 1, 1)])
     assert cli.main(["repair", *manifest, *web]) == 0
     assert cli.main(["reclaimable", *places]) == 0
     assert_rows(written("reclaimable", "object_key string"), [("m/old/notes",)])

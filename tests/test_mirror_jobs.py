@@ -2,23 +2,33 @@
 
 from __future__ import annotations
 
+import json
+import random
+from datetime import datetime
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
+from statmirror.jobs.drill import MeteredHosts, Stopped
 from statmirror.jobs.landing import land_api_documents
 from statmirror.jobs.mirror import sync_mirror
 from statmirror.jobs.repair import repair_mirror
 from statmirror.operators.reconcile import detect_changes
-from statmirror.plans import inputs, steps
+from statmirror.plans import inputs, mirror, steps
 from statmirror.plans.inputs_sql import SUCCESSFUL_REPLIES
+from statmirror.plans.sync_log import summarize_outcomes
+from statmirror.session import changed_settings
 from statmirror.sources.manifest import Manifest
+from statmirror.sources.store import ObjectStore
+from statmirror.sources.tables import SCHEMAS, read_table
 from statmirror.sources.versioned import MissingTableError, VersionedTable
 from statmirror.streaming.arrivals import record_arrivals, watched_arrivals
 from statmirror.streaming.runner import StreamRun
+from tests.awkward_tables import HEADER
 from tests.brute_force import md5, world
-from tests.support import assert_rows, run_sql
+from tests.support import assert_rows, run_sql, shuffled_bytes, write_tables
 
 
 @pytest.fixture
@@ -118,3 +128,94 @@ def test_a_lost_store_is_rebuilt_from_the_manifest(spark, tables):
     )
     copies = steps.copy_objects(spark, tables)
     assert_rows(copies.selectExpr("url", "content_md5", "error IS NOT NULL"), expected)
+
+
+def test_two_cycles_append_to_a_log_that_the_summary_reads(spark, tables, tmp_path):
+    entries = mirror.log_mirror_runs(spark, tables, str(tmp_path))
+    assert_rows(entries.select(entries.columns[:7]), world(tables).log_entries())
+    new, old = entries.collect(), read_table(spark, tables, "sync_log")
+    assert all(bool(row.error) == (row.outcome == "failed") for row in new)
+    first, second = ([row.logged_at for row in new if row.cycle == cycle] for cycle in (1, 2))
+    assert max(first) < min(second)
+
+    runs = {(row.cycle, row.root_id) for row in new}
+    assert len({(row.cycle, row.root_id, row.run_id) for row in new}) == len(runs)
+    for name, count in [("entry_id", len(new)), ("run_id", len(runs))]:
+        assert entries.select(name).subtract(old.select(name)).count() == count
+    log = read_table(spark, str(tmp_path), "sync_log")
+    assert old.exceptAll(log).isEmpty() and log.count() == old.count() + len(new)
+    added = summarize_outcomes(spark, str(tmp_path)).subtract(summarize_outcomes(spark, tables))
+    assert added.count() == len(runs)
+
+
+def test_a_restart_requests_only_the_copies_that_were_not_committed(spark, tables):
+    copies = mirror.save_mirror_progress(spark, tables)
+    saved = {row[:2] for row in copies.where("saved").collect()}
+    expected = list(world(tables).copies())
+    assert len(expected) / 2 <= len(saved) < len(expected)
+    ends = [(True, 0) if row[:2] in saved else (False, row[-1]) for row in expected]
+    assert_rows(copies, [(*row[:-1], *end) for row, end in zip(expected, ends)])
+
+
+def test_a_first_run_stopped_between_waves_ends_like_an_unbroken_one(spark, awkward, site, tmp_path):
+    site.manifest = Manifest.create(spark, str(tmp_path / "unbroken"))
+    copies = sync_mirror(**vars(site)).outcomes.where("outcome = 'copied'").count()
+    state, stored = site.manifest.read().collect(), digests(site.store)
+
+    site.manifest = Manifest.create(spark, str(tmp_path / "stopped"))
+    site.store, recorded = inputs.store(spark, awkward), vars(site.hosts)
+    site.hosts = MeteredHosts(**recorded, last_wave=2)
+    with pytest.raises(Stopped):
+        sync_mirror(**vars(site), wave_files=copies // 4)
+    committed = set(site.manifest.read().select("root_id", "url").collect())
+    assert 0 < len(committed) < copies
+
+    site.hosts = MeteredHosts(**recorded)
+    sync_mirror(**vars(site))
+    assert not committed & set(site.hosts.downloads[0].select("root_id", "url").collect())
+    assert_rows(site.manifest.read(), state)
+    assert digests(site.store) == stored
+
+
+def two_roots(tmp_path, **more) -> str:
+    """Two healthy roots that mirror to one series key and land at one landing key."""
+    tables = {name: [] for name in SCHEMAS}
+    for root in (1, 2):
+        base, api = f"https://h.example/{root}/", f"https://api.example/{root}"
+        series = f"{HEADER}A\t2013\tQ01\t{root}".encode()
+        document = json.dumps({"data": [{"Year": 2013, "Population": 100 * root}]}).encode()
+        tables["mirror_roots"].append((root, base, "m", "m/s", api, "p"))
+        tables["listing_pages"].append((base, 200, b'<a href="s">'))
+        tables["api_replies"].append((api, 1, 200, None, document))
+        for method in ("HEAD", "GET"):
+            tables["file_replies"].append((base + "s", method, 1, 200, "v", series))
+    return write_tables(tmp_path, **tables | more)
+
+
+def test_roots_that_share_their_keys_report_their_own_data(spark, tmp_path):
+    summary = mirror.daily_run(spark, two_roots(tmp_path))
+    assert_rows(summary, [(1, None, 1, 1.0, 100.0, 0), (2, None, 1, 2.0, 200.0, 0)])
+
+
+def test_an_orphan_that_cannot_be_deleted_fails_alone_and_stays_tracked(spark, tmp_path):
+    orphan = "https://h.example/1/old", 1, "m/" + "k" * 2200, "v"
+    tables = two_roots(tmp_path, sync_state=[orphan])
+    manifest, store = inputs.manifest(spark, tables), inputs.store(spark, tables)
+    roots, hosts = inputs.roots(spark, tables), inputs.hosts(spark, tables)
+    cycle = sync_mirror(roots, manifest, store, hosts, str(tmp_path / "out"))
+    outcomes = cycle.outcomes.select("root_id", "outcome")
+    assert_rows(outcomes, [(1, "failed"), (1, "copied"), (2, "copied")])
+    assert len(state := manifest.read().collect()) == 3 and orphan in state
+
+
+def test_bodies_that_nobody_asks_for_are_not_shuffled(spark, tmp_path):
+    noise, day = random.Random(0).randbytes, datetime(2024, 3, 1)
+    replies = [(f"https://h.example/{n}", "GET", 1, 200, "v", noise(50_000)) for n in range(40)]
+    versions = [(n, "key", day, noise(25_000).hex()) for n in range(40)]
+    tables = two_roots(tmp_path, file_replies=replies, population_docs=versions)
+    wanted = spark.createDataFrame([(replies[0][0], "key")], ["url", "target_key"])
+    store, latest = ObjectStore(spark, str(tmp_path / "store")), inputs.current_documents
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        copied = shuffled_bytes(spark, lambda: inputs.hosts(spark, tables).download(wanted, store))
+        picked = shuffled_bytes(spark, lambda: latest(spark, tables).select(F.md5("body")).collect())
+    assert 50_000 < copied < 120_000 and picked < 10_000

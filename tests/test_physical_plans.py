@@ -23,7 +23,7 @@ MOST_SHUFFLES = {
     "series_coverage_gaps": 2,
     "series_outliers": 2,
     "forecast_series": 2,
-    "validate_series_files": 1,
+    "validate_series_files": 2,
     "resolve_links": 1,
     "probe_versions": 1,
     "file_version_history": 1,

@@ -14,7 +14,7 @@ from tests.support import assert_matches_sql, assert_rows, write_tables
 
 QUERIES = named_queries()
 
-# These have tests of their own, since their results are estimates or name their errors freely.
+# These have tests of their own, since their results are estimates or leave some cells open.
 TESTED_ELSEWHERE = {
     "approx_distinct_series",
     "approx_value_quantiles",
@@ -22,6 +22,8 @@ TESTED_ELSEWHERE = {
     "forecast_series",
     "predict_file_changes",
     "copy_objects",
+    "log_mirror_runs",
+    "save_mirror_progress",
 }
 EXACT = [name for name in QUERIES if name not in TESTED_ELSEWHERE]
 
@@ -36,6 +38,8 @@ SIZE_AWARE = [
     "daily_run",
     "file_version_history",
     "failure_streaks",
+    "find_stale_reports",
+    "join_all_columns",
 ]
 
 

@@ -28,6 +28,11 @@ def test_a_cluster_without_a_shared_folder_is_refused():
         scratch_folder(cluster({}), "plan")
 
 
+def test_a_local_folder_on_a_cluster_is_warned_about():
+    with pytest.warns(UserWarning, match="every machine"):
+        scratch_folder(cluster({CHECKPOINT_SETTING: "file:///scratch"}), "plan")
+
+
 def test_a_block_releases_its_own_intermediate_tables_and_nothing_else(spark):
     earlier = materialize(spark.range(1), "earlier")
     with releasing_scratch(spark):

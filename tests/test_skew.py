@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from statmirror.operators import skew
-from tests.support import assert_rows, plan_of, settings
+from statmirror.session import changed_settings
+from tests.support import assert_rows, plan_of
 
 
 @pytest.fixture
@@ -34,7 +35,7 @@ def test_a_salted_join_equals_a_plain_one(lopsided, lookup, as_if_large, how):
 
 
 def test_a_salted_join_spreads_the_hot_key(spark, lopsided, lookup, as_if_large):
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         joined = skew.join_lookup(lopsided, lookup, ["key"]).select("key", F.spark_partition_id())
         assert joined.where("key = 0").distinct().count() >= 4
 

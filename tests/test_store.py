@@ -6,11 +6,11 @@ import pytest
 from pyarrow.fs import LocalFileSystem
 
 from statmirror.sources.listing import list_files
-from statmirror.sources.store import ObjectStore
+from statmirror.sources.store import LOCKED_ERROR, ObjectStore
 from tests.support import assert_rows
 
 ODD_KEYS = ["a", "a/b", "a/b/c", "_x", ".x", "a b/%20+?*:é", "../out", "a//b", "a/", "/", "", "n\0"]
-ODD_KEYS += ["x.gz", "l" * 300, "d" * 100 + "/f"]
+ODD_KEYS += ["x.gz", "l" * 300, "d" * 100 + "/f", ".deleted/_x", "e/.deleted"]
 
 
 @pytest.fixture
@@ -33,7 +33,7 @@ def test_any_key_is_stored_listed_and_read(spark, store, tmp_path):
 
 def test_listing_by_prefix_finds_the_odd_keys_too(spark, store):
     store.fill(objects(spark, dict.fromkeys(ODD_KEYS, b"")))
-    prefixes = ["a/", "a/b/", "../", "/", "a//", "d" * 100 + "/", "none/"]
+    prefixes = ["a/", "a/b/", "../", "/", "a//", "d" * 100 + "/", "none/", ".deleted/"]
     owners = spark.createDataFrame([(prefix,) for prefix in prefixes], "prefix string")
     assert_rows(
         store.list(owners).select("prefix", "object_key"),
@@ -46,8 +46,9 @@ def test_deleting_spares_locked_objects_and_a_new_write_revives_a_key(spark, sto
     store.fill(everything.where("object_key != 'absent'"))
     store.lock(everything.where("object_key = 'held'"))
 
+    results = [("free", False, None), ("held", True, LOCKED_ERROR), ("absent", False, None)]
     for _ in range(2):
-        assert_rows(store.delete(everything), [("free", False), ("held", True), ("absent", False)])
+        assert_rows(store.delete(everything), results)
     assert_rows(store.list(), [("held", 1, True)])
     assert_rows(store.read(everything.select("object_key")), [("held", b"2")])
     assert_rows(store.reclaimable().select("object_key"), [("free",)])
@@ -88,4 +89,4 @@ def test_a_tree_beyond_one_tasks_budget_is_listed_completely(spark, tmp_path):
         path.touch()
     start = spark.createDataFrame([(str(tmp_path),)], "path string")
     listed = list_files(start, LocalFileSystem(), budget=1)
-    assert_rows(listed.select("path"), [(str(path),) for path in paths])
+    assert_rows(listed.files.select("path"), [(str(path),) for path in paths])

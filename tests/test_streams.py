@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
@@ -14,9 +15,11 @@ from pyspark.sql import functions as F
 
 from statmirror.plans import streams, streams_sql
 from statmirror.plans.catalog import named_queries
+from statmirror.session import changed_settings
 from statmirror.sources.tables import stream_table
+from statmirror.sources.versioned import VersionedTable
 from statmirror.streaming import arrivals
-from statmirror.streaming.keyed_table import KeyedTable
+from statmirror.streaming.keyed_table import BUCKETS_SETTING, KeyedTable
 from statmirror.streaming.runner import StreamRun
 from tests import awkward_tables
 from tests.awkward_tables import HEADER, NATIONAL
@@ -75,6 +78,22 @@ def test_reports_are_refreshed_by_watched_events_only(spark, tmp_path):
     assert land(4, event("c"), event("c"))[0] == ("best_year", 4.0)
 
 
+def test_a_refresh_numbers_the_lines_of_long_files_and_lists_a_rejected_one_once(spark, tmp_path):
+    rows, day = "A\t2013\tQ01\t1\n" * 29_998, datetime(2024, 3, 1)
+    files = [(1, "long", day, HEADER + rows + "A\t\t\t\t\t\t"), (2, "page", day, "<p>\n" * 45_000)]
+    tables = write_tables(tmp_path, series_files=files, store_events=[event("a")], population_docs=[])
+    run = StreamRun(str(tmp_path / "stream"))
+    streams.refresh_on_arrival(spark, tables, run)
+    rejected = VersionedTable(spark, run.path("reports/rejected"), "path string, line_no int")
+    assert_rows(rejected.read(), [("long", 30_000), ("page", 1)])
+
+
+def test_state_is_kept_in_rocksdb_on_a_plain_session(spark, tmp_path):
+    tables, run = write_tables(tmp_path, store_events=[event("a")]), StreamRun(str(tmp_path / "run"))
+    streams.stream_redeliveries(spark.newSession(), tables, run)
+    assert "RocksDBStateStoreProvider" in Path(run.path("checkpoint/offsets/0")).read_text()
+
+
 def test_a_stream_with_an_interval_picks_up_events_until_it_is_stopped(spark, tmp_path):
     tables = write_tables(tmp_path / "tables", store_events=[event("a")])
     write_tables(tmp_path / "later", store_events=[event("b")])
@@ -113,4 +132,20 @@ def test_compaction_keeps_each_keys_winner(spark, tmp_path, prefer_least, winner
         table.upsert(spark.createDataFrame([(None, batch), (str(batch), batch)], schema))
     assert_rows(table.read(), [(None, winner), *((str(batch), batch) for batch in range(5))])
     assert_rows(table.read(spark.createDataFrame([(None,)], "key string")), [(None, winner)])
-    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
+    folders = {Path(file).parent for file in table.read().inputFiles()}
+    assert max(Counter(folder.name for folder in folders).values()) <= 2
+
+
+def test_a_batch_of_one_key_reads_and_merges_one_bucket(spark, tmp_path):
+    def table() -> KeyedTable:
+        return KeyedTable(spark, str(tmp_path), "id bigint", ["id"], compact_after=2)
+
+    with changed_settings(spark, {BUCKETS_SETTING: "4"}):
+        table().upsert(spark.range(100))
+    before = set(tmp_path.glob("*/bucket=*"))
+    for _ in range(3):
+        table().upsert(spark.range(1))
+    written = {folder.name for folder in set(tmp_path.glob("*/bucket=*")) - before}
+    read = {Path(file).parent.name for file in table().read(spark.range(1)).inputFiles()}
+    assert len(before) == 4 and len(written) == 1 and read == written
+    assert_rows(table().read(), spark.range(100).collect())
