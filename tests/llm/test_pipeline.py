@@ -9,9 +9,10 @@ import corpus_pipeline
 from statmirror.llm import inputs, queries
 from statmirror.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from statmirror.scratch import materialize
+from statmirror.session import changed_settings
 from tests.llm import test_line_dedup, test_minhash
 from tests.llm.support import documents, odd_rows
-from tests.support import assert_rows, settings
+from tests.support import assert_rows
 
 
 def through_the_stages(spark, docs, tables):
@@ -38,7 +39,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_tables):
     assert_rows(packed.where("piece = 0").select("doc_id"), [row[:1] for row in mixed])
 
     # Without broadcasts and with salted keys, as for a large corpus, the result is the same.
-    with settings(spark, {BROADCAST_BYTES_SETTING: "-1", HOT_KEY_ROWS_SETTING: "3"}):
+    with changed_settings(spark, {BROADCAST_BYTES_SETTING: "-1", HOT_KEY_ROWS_SETTING: "3"}):
         assert_rows(corpus_pipeline.run(spark, tables), packed.collect())
 
 

@@ -70,7 +70,7 @@ def test_cutoffs_hold_their_guarantee_on_unseen_rows_of_every_stratum(spark):
     judged = apply_cutoffs(rows.where(unseen), cutoffs, rules).groupBy("stratum", "label")
     rejected = {row[:2]: row[2] for row in judged.agg(F.expr("avg(int(NOT kept))")).collect()}
     for stratum in ("wide", "narrow"):
-        assert 0.02 < rejected[stratum, 1] <= 0.05 and rejected[stratum, 0] > 0.17
+        assert 0.01 < rejected[stratum, 1] <= 0.05 / len(rules) and rejected[stratum, 0] > 0.17
     assert rejected["few", 0] == rejected["few", 1] == 0
 
 

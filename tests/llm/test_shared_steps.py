@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from statmirror.llm.components import connected_components
 from statmirror.llm.frames import with_position, with_total_before
 from statmirror.llm.labels import one_label_each, sample_examples
+from statmirror.session import changed_settings
 from tests.llm.support import labels, smallest_reachable
-from tests.support import assert_rows, settings
+from tests.support import assert_rows
 
 
 def test_components_of_a_long_chain_a_hub_and_scattered_links(spark):
@@ -31,7 +32,7 @@ def test_a_running_total_in_stretches_equals_one_window(spark):
 
 
 def test_positions_run_on_across_partitions(spark):
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with changed_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = with_position(spark.range(1000), "position", F.desc("id"))
     assert_rows(numbered, [(key, 999 - key) for key in range(1000)])
 
