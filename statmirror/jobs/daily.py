@@ -59,7 +59,8 @@ def mirror_and_land(
         steps = plan.steps.dropna(subset="copy_key").groupBy(F.col("copy_key").alias("object_key"))
         is_gone = F.every(is_given_up() & F.isnull("error"))
         store.delete(steps.agg(is_gone.alias("is_gone")).where("is_gone"))
-    mirrored = _with_copy_key(roots.join(cycle.clean_roots(), "root_id", "semi"), "landing_key", own)
+    mirrored = roots.join(cycle.clean_roots(), "root_id", "semi")
+    mirrored = _with_copy_key(mirrored, "landing_key", own)
     return cycle, land_api_documents(mirrored, store, hosts, out), own
 
 

@@ -41,7 +41,7 @@ class MeteredHosts(RecordedHosts):
 def stop_and_restart(
     roots: DataFrame, manifest: Manifest, store: ObjectStore, hosts: RecordedHosts, out: str
 ) -> DataFrame:
-    """Per copied file its final state, whether the restart found it ``saved``, and the GETs it made.
+    """Per copied file its final state, whether the restart found it ``saved``, and its GETs.
 
     The restart knows nothing of the first run but the manifest and the store as they were written.
     """
@@ -55,7 +55,8 @@ def stop_and_restart(
         run_cycle(plan, [*early, plan.copies().where(~is_early)], manifest, store, before, out)
 
     manifest, store = Manifest(store.spark, manifest.folder), ObjectStore(store.spark, store.folder)
-    found, after = project(manifest.read(), *FILE, found="last_modified"), MeteredHosts(**vars(hosts))
+    found = project(manifest.read(), *FILE, found="last_modified")
+    after = MeteredHosts(**vars(hosts))
     sync_mirror(roots, manifest, store, after, out)
 
     again = stack(*after.downloads).withColumnRenamed("attempts", "restart_gets")

@@ -31,8 +31,9 @@ def national_records(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def current_documents(spark: SparkSession, tables: str) -> DataFrame:
-    """The latest version of every population document."""
-    return latest_versions(read_table(spark, tables, "population_docs"), "doc_id")
+    """The latest version of every population document, partitioned for work per document."""
+    documents = read_table(spark, tables, "population_docs")
+    return latest_versions(documents, "doc_id").repartition("object_key")
 
 
 def roots(spark: SparkSession, tables: str) -> DataFrame:

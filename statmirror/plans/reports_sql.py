@@ -77,7 +77,8 @@ SERIES_POPULATION_CORRELATION = f"""
 
 
 def _entry(name: str, text: str) -> str:
-    return f"replace(lower(trim({name}, {SPACE})), ' ', '_') || '=' || nullif(trim({text}, {SPACE}), '')"
+    cleaned = f"replace(lower(trim({name}, {SPACE})), ' ', '_')"
+    return f"{cleaned} || '=' || nullif(trim({text}, {SPACE}), '')"
 
 
 JOIN_ALL_COLUMNS = f"""

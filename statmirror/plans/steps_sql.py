@@ -6,7 +6,8 @@ from statmirror.plans.inputs_sql import NATIONAL_RECORDS, OBSERVATIONS, RAW_RECO
 def member_text(name: str) -> str:
     """SQL for a record's member as text. A whole number has no fraction."""
     text = f"item ->> '{name}'"
-    return f"if(json_type(item -> '{name}') = 'DOUBLE', regexp_replace({text}, '[.]0$', ''), {text})"
+    is_double = f"json_type(item -> '{name}') = 'DOUBLE'"
+    return f"if({is_double}, regexp_replace({text}, '[.]0$', ''), {text})"
 
 
 NORMALIZE_COLUMNS = f"""

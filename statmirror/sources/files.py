@@ -85,7 +85,8 @@ def read_series_lines(
         earlier = Window.partitionBy("path").orderBy("_start")
         earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
         ranges = call_per_row(ranges, count, [*place, "size_bytes"], "skipped_lines int")
-        ranges = ranges.withColumn("skipped_lines", F.sum("skipped_lines").over(earlier).cast("int"))
+        skipped = F.sum("skipped_lines").over(earlier).cast("int")
+        ranges = ranges.withColumn("skipped_lines", skipped)
         ranges = deal_out(ranges, *place, tasks=tasks)
     blocks = call_per_row(ranges, read, place, "content binary", ["_start", "_end", "size_bytes"])
     return split_lines(_as_text(blocks), all_columns)

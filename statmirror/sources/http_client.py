@@ -93,7 +93,7 @@ class HttpClient:
         """
         self.clock.sleep_until(due)
         while True:
-            ending = {"attempts": attempt, **self._attempt(method, url, rule, timeout, use, attempt)}
+            ending = {"attempts": attempt} | self._attempt(method, url, rule, timeout, use, attempt)
             asked = ending.pop("retry_after", 0)
             is_last = attempt >= rule.attempts or asked > self.max_wait_seconds
             if ending.get("result") != "exhausted" or is_last:

@@ -63,7 +63,8 @@ class LiveHosts:
         return self._request_each(urls, partial(self._fetch_one, rule), ["url"], adds, count)
 
     def listings(self, roots: DataFrame) -> DataFrame:
-        known = roots.select(with_slash(F.col("base_url")).alias("url"), F.lit(True).alias("is_new"))
+        bases = roots.select(with_slash(F.col("base_url")).alias("url"))
+        known = bases.withColumn("is_new", F.lit(True))
         levels = []
         for depth in itertools.count():
             known = known.groupBy("url").agg(F.every("is_new").alias("is_new"))

@@ -34,7 +34,7 @@ class Manifest(VersionedTable):
         return manifest
 
     def record_copies(self, outcomes: DataFrame) -> None:
-        """Commit the copied files among ``outcomes``. This costs what it adds, not the whole state."""
+        """Commit the copied files among ``outcomes``, without rewriting the rest of the state."""
         self._write_version(outcomes.where(F.col("outcome") == "copied"), _COPIES)
 
     def read(self) -> DataFrame:

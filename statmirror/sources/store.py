@@ -112,7 +112,8 @@ class ObjectStore:
             return {"error": LOCKED_ERROR} if is_locked else bucket.delete(key)
 
         targets = deal_out(self.with_locks(keys.select("object_key").distinct()), "object_key")
-        return materialize(call_per_row(targets, delete, targets.columns, "error string"), "deletes")
+        results = call_per_row(targets, delete, targets.columns, "error string")
+        return materialize(results, "deletes")
 
     def reclaimable(self) -> DataFrame:
         """The ``path`` of every deleted object that still takes up space."""

@@ -56,12 +56,13 @@ class KeyedTable:
     def upsert(self, rows: DataFrame) -> DataFrame:
         """Add rows, at most one per key, and return them as read back."""
         written = self._write(rows, replaces=False)
-        if full := [n for n, versions in enumerate(self._index) if len(versions) > self.compact_after]:
+        full = [n for n, versions in enumerate(self._index) if len(versions) > self.compact_after]
+        if full:
             self._write(self._winners(full), replaces=True)
         return self._scan(written)
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The table, or its rows that equal a row of ``matching``, which has leading key columns."""
+        """The table, or the rows whose leading key columns equal a row of ``matching``."""
         if matching is None:
             return self._winners(range(len(self._index)))
         buckets = [number for (number,) in matching.select(self._bucket()).distinct().collect()]

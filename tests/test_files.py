@@ -95,7 +95,8 @@ def test_unknown_columns_and_members_each_get_a_column(spark, tmp_path):
     series.mkdir()
     (series / "a").write_text(f"Src.Code\tNation\t{HEADER}abc \tx\tA\t2013\tQ01\t1")
     (series / "b").write_text(f"\tPath\t{HEADER}y\t \tB\t2013\tQ01\t2")
-    record = '"Year": 2013, "Population": 5, "year": " k ", "Nation": 1, "nation": [1], "Nation": "n"'
+    record = '"Year": 2013, "Population": 5, "year": " k ", '
+    record += '"Nation": 1, "nation": [1], "Nation": "n"'
     document.write_text(f'{{"data": [{{{record}}}]}}')
 
     table = wide_join.join_all_columns(spark, str(series), str(document), str(tmp_path / "out"))

@@ -9,12 +9,12 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from statmirror.jobs.drill import MeteredHosts, Stopped
 from statmirror.jobs.landing import land_api_documents
 from statmirror.jobs.mirror import sync_mirror
 from statmirror.jobs.repair import repair_mirror
+from statmirror.operators.documents import latest_versions
 from statmirror.operators.reconcile import detect_changes
 from statmirror.plans import inputs, mirror, steps
 from statmirror.plans.inputs_sql import SUCCESSFUL_REPLIES
@@ -157,7 +157,7 @@ def test_a_restart_requests_only_the_copies_that_were_not_committed(spark, table
     assert_rows(copies, [(*row[:-1], *end) for row, end in zip(expected, ends)])
 
 
-def test_a_first_run_stopped_between_waves_ends_like_an_unbroken_one(spark, awkward, site, tmp_path):
+def test_a_first_run_stopped_between_waves_ends_as_if_unbroken(spark, awkward, site, tmp_path):
     site.manifest = Manifest.create(spark, str(tmp_path / "unbroken"))
     copies = sync_mirror(**vars(site)).outcomes.where("outcome = 'copied'").count()
     state, stored = site.manifest.read().collect(), digests(site.store)
@@ -214,8 +214,9 @@ def test_bodies_that_nobody_asks_for_are_not_shuffled(spark, tmp_path):
     versions = [(n, "key", day, noise(25_000).hex()) for n in range(40)]
     tables = two_roots(tmp_path, file_replies=replies, population_docs=versions)
     wanted = spark.createDataFrame([(replies[0][0], "key")], ["url", "target_key"])
-    store, latest = ObjectStore(spark, str(tmp_path / "store")), inputs.current_documents
+    store = ObjectStore(spark, str(tmp_path / "store"))
+    documents = read_table(spark, tables, "population_docs")
     with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         copied = shuffled_bytes(spark, lambda: inputs.hosts(spark, tables).download(wanted, store))
-        picked = shuffled_bytes(spark, lambda: latest(spark, tables).select(F.md5("body")).collect())
+        picked = shuffled_bytes(spark, lambda: latest_versions(documents, "doc_id").collect())
     assert 50_000 < copied < 120_000 and picked < 10_000

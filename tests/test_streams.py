@@ -81,7 +81,8 @@ def test_reports_are_refreshed_by_watched_events_only(spark, tmp_path):
 def test_a_refresh_numbers_the_lines_of_long_files_and_lists_a_rejected_one_once(spark, tmp_path):
     rows, day = "A\t2013\tQ01\t1\n" * 29_998, datetime(2024, 3, 1)
     files = [(1, "long", day, HEADER + rows + "A\t\t\t\t\t\t"), (2, "page", day, "<p>\n" * 45_000)]
-    tables = write_tables(tmp_path, series_files=files, store_events=[event("a")], population_docs=[])
+    write_tables(tmp_path, population_docs=[])
+    tables = write_tables(tmp_path, series_files=files, store_events=[event("a")])
     run = StreamRun(str(tmp_path / "stream"))
     streams.refresh_on_arrival(spark, tables, run)
     rejected = VersionedTable(spark, run.path("reports/rejected"), "path string, line_no int")
@@ -89,7 +90,8 @@ def test_a_refresh_numbers_the_lines_of_long_files_and_lists_a_rejected_one_once
 
 
 def test_state_is_kept_in_rocksdb_on_a_plain_session(spark, tmp_path):
-    tables, run = write_tables(tmp_path, store_events=[event("a")]), StreamRun(str(tmp_path / "run"))
+    tables = write_tables(tmp_path, store_events=[event("a")])
+    run = StreamRun(str(tmp_path / "stream"))
     streams.stream_redeliveries(spark.newSession(), tables, run)
     assert "RocksDBStateStoreProvider" in Path(run.path("checkpoint/offsets/0")).read_text()
 
