@@ -22,7 +22,7 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that came before, drop what that leaves blank, and recount ``n_chars``."""
+    """Delete runs of lines that came before, drop what is left blank, and recount ``n_chars``."""
     cut = line_dedup.drop_repeated_lines(docs)
     if "n_chars" not in docs.columns:
         return cut

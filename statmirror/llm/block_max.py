@@ -25,7 +25,9 @@ class BlockMaxIndex:
         self._maxima = np.zeros((n_terms, self._n_blocks))
         np.maximum.at(self._maxima.reshape(-1), cells, weights)
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(
+        self, terms: np.ndarray, weights: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` rows with the largest positive dot product, and those. Ties take the first row.
 
         Blocks are opened in growing waves, the most promising first. Those whose maxima cannot add

@@ -125,7 +125,8 @@ def close_pairs(
                 a, b = ours.centres(tile)[rows], theirs.centres(others)[columns]
                 linked = cosines.take(hits) > threshold + COSINE_SLACK
                 close = np.flatnonzero(~linked)
-                linked[close] = _cosine(ours.vectors[a[close]], theirs.vectors[b[close]]) >= threshold
+                exact = _cosine(ours.vectors[a[close]], theirs.vectors[b[close]])
+                linked[close] = exact >= threshold
                 yield (b[linked], a[linked]) if swapped else (a[linked], b[linked])
 
 

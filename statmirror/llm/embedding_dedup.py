@@ -58,7 +58,8 @@ def find_embedding_duplicates(
     classes, blocks, block_pairs = build_index(rows, threshold, block_vectors)
 
     def summarize(left: _Block, right: _Block) -> Iterator[tuple]:
-        ids, copies = np.concatenate([left.ids, right.ids]), np.concatenate([left.copies, right.copies])
+        ids = np.concatenate([left.ids, right.ids])
+        copies = np.concatenate([left.copies, right.copies])
         links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
         for a, b in _pairs_of(left, right, threshold):
             b = b + len(left.ids)
@@ -103,8 +104,9 @@ def _typed(vectors: DataFrame) -> DataFrame:
     """``vec_id`` and ``embedding`` in double precision, null where the row cannot link."""
     embedding = F.col("embedding").cast("array<double>")
     is_finite = F.forall(embedding, lambda value: F.abs(value) < math.inf)
-    can_link = F.col("vec_id").isNotNull() & is_finite & F.exists(embedding, lambda value: value != 0)
-    return vectors.select(F.col("vec_id").cast("bigint"), F.when(can_link, embedding).alias("embedding"))
+    has_direction = is_finite & F.exists(embedding, lambda value: value != 0)
+    usable = F.when(F.col("vec_id").isNotNull() & has_direction, embedding)
+    return vectors.select(F.col("vec_id").cast("bigint"), usable.alias("embedding"))
 
 
 def build_index(
@@ -120,7 +122,8 @@ def build_index(
         "vectors",
         F.count("*"),
     )
-    sample = classes.orderBy("vector_hash").limit(min(MAX_CELLS, math.ceil(2 * count / block_vectors)))
+    n_cells = min(MAX_CELLS, math.ceil(2 * count / block_vectors))
+    sample = classes.orderBy("vector_hash").limit(n_cells)
     centres = _of_commonest_length(sample.select("embedding").toArrow()["embedding"])
     placed = materialize(_with_cells(classes, centres), "cells")
 
@@ -143,7 +146,8 @@ def _of_commonest_length(sample: pa.ChunkedArray) -> np.ndarray:
     if not len(sample):
         return np.zeros((0, 0))
     lengths = pc.list_value_length(sample)
-    return directions(lists_to_matrix(sample.filter(pc.equal(lengths, pc.mode(lengths)[0]["mode"]))))
+    commonest = pc.mode(lengths)[0]["mode"]
+    return directions(lists_to_matrix(sample.filter(pc.equal(lengths, commonest))))
 
 
 def _with_cells(classes: DataFrame, centres: np.ndarray) -> DataFrame:
@@ -179,13 +183,13 @@ def _build_block(members: pa.Table) -> pa.Table:
 
 
 def _close_cells(cells: pa.Table, centres: np.ndarray, threshold: float) -> pa.Table:
-    """The top level of the traversal: the pairs of cells that the covering radii do not rule out."""
+    """The top level of the traversal: the pairs of cells that their radii do not rule out."""
     numbers, radii = cells["cell"].to_numpy(), cells["radius"].to_numpy()
     usual, close = np.flatnonzero(numbers >= 0), np.eye(len(numbers), dtype=bool)
     points = centres[numbers[usual]]
     reach = chord(threshold) + DISTANCE_SLACK + radii[usual, None] + radii[usual]
     close[np.ix_(usual, usual)] = chord(points @ points.T) <= reach
-    left, right = (cells.select(["cell", "parts"]).take(side) for side in np.nonzero(np.triu(close)))
+    left, right = map(cells.select(["cell", "parts"]).take, np.nonzero(np.triu(close)))
     return pa.table([*left.columns, *right.columns], ["cell", "parts", "other_cell", "other_parts"])
 
 
@@ -200,7 +204,10 @@ def _pairs_of_parts(cell_pairs: DataFrame) -> DataFrame:
 
 
 def _traverse(
-    blocks: DataFrame, block_pairs: DataFrame, visit: Callable[[_Block, _Block], Iterator], fields: str
+    blocks: DataFrame,
+    block_pairs: DataFrame,
+    visit: Callable[[_Block, _Block], Iterator],
+    fields: str,
 ) -> DataFrame:
     """Bring the blocks of each pair next to each other, and ``visit`` them."""
 
@@ -229,7 +236,7 @@ def _pairs_of(left: _Block, right: _Block, threshold: float) -> Iterator[tuple]:
 
 
 def _unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
-    """Merge the sets of each ``a`` and ``b``. Every entry of ``roots`` points straight at a root."""
+    """Merge the sets of each ``a`` and ``b``. All of ``roots`` point straight at a root."""
     while (apart := roots[a] != roots[b]).any():
         a, b = roots[a[apart]], roots[b[apart]]
         np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))

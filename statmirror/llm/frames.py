@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from statmirror.llm.arrays import lists_to_matrix, matrix_to_lists
 from statmirror.scratch import materialize
+from statmirror.session import changed_settings
 from statmirror.tasks import ship_package
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -117,15 +118,9 @@ def with_position(rows: DataFrame, name: str, order: Column) -> DataFrame:
     return numbered.withColumn(name, F.get(firsts, partition) + F.col(name) % 2**ROW_NUMBER_BITS)
 
 
-@contextmanager
-def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager:
     """Have Spark drop the shuffle files of each action in the block as soon as it ends.
 
     Passes that hand on written tables then need the disk of the largest pass, not of them all.
     """
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+    return changed_settings(spark, {SHUFFLE_CLEANUP_SETTING: "true"})

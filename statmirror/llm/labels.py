@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from statmirror.llm.frames import doc_id
 from statmirror.operators.skew import join_lookup
+from statmirror.scratch import materialize_measured
 
 
 def fold(folds: int) -> Column:
@@ -15,7 +16,7 @@ def fold(folds: int) -> Column:
 
 
 def one_label_each(labels: DataFrame) -> DataFrame:
-    """One ``label`` per ``doc_id``. Nulls are left out, and so are documents whose labels differ."""
+    """One ``label`` per ``doc_id``, without nulls and without documents whose labels differ."""
     return (
         labels.select(doc_id(), "label")
         .dropna()
@@ -33,12 +34,15 @@ def sample_examples(docs: DataFrame, labels: DataFrame, limit: int, balanced: bo
     about as many examples, and a rare one gets all that it has.
     """
     labelled = one_label_each(labels).join(docs.select(doc_id()), "doc_id", "semi")
-    labelled = labelled.withColumn("pool", F.col("label") if balanced else F.lit(0))
+    labelled, count = materialize_measured(labelled, "labelled", F.count("*"))
+    if balanced:
+        pooled = join_lookup(labelled, labelled.groupBy("label").count(), ["label"])
+    else:
+        pooled = labelled.withColumn("count", F.lit(count))
     share = (F.shiftrightunsigned(F.xxhash64("doc_id"), 11) + 1) / 2**53
     # The place that a document can expect in its pool. Filtering on it keeps the top-k small.
     chosen = (
-        join_lookup(labelled, labelled.groupBy("pool").count(), ["pool"])
-        .withColumn("place", share * F.col("count"))
+        pooled.withColumn("place", share * F.col("count"))
         .where(F.col("place") <= 2 * limit + 100)
         .orderBy("place", "doc_id")
         .limit(limit)

@@ -36,6 +36,7 @@ RIDGE = 0.1
 # A prediction is ambiguous if the runner-up is less than this far behind in probability.
 MIN_LEAD = 0.5
 
+_SHARD_FIELDS = "shard int, weights array<float>, truth array<int>, margins array<float>"
 _LETTERS_ONLY = bytes(
     byte if byte >= 128 or chr(byte).isalpha() else ord(" ") for byte in range(256)
 )
@@ -58,7 +59,8 @@ class LanguageModel:
         classifier is right on that language. The less loss, the more probable the language.
         """
         margins = np.clip(margins, -1, 1).astype(np.float64)
-        losses = sum(np.exp(-bit * margins) @ (self.trust * (self.code == bit)).T for bit in (-1, 1))
+        losses = np.exp(-margins) @ (self.trust * (self.code > 0)).T
+        losses += np.exp(margins) @ (self.trust * (self.code < 0)).T
         odds = np.exp(-self.sharpness * (losses - losses.min(axis=1, keepdims=True)))
         return odds / odds.sum(axis=1, keepdims=True)
 
@@ -83,7 +85,9 @@ class LanguageModel:
         return docs.select(doc_id(), found.alias("found")).select("doc_id", "found.*")
 
 
-def fit_language_model(docs: DataFrame, labels: DataFrame, max_examples: int = 8000) -> LanguageModel:
+def fit_language_model(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 8000
+) -> LanguageModel:
     """Learn from at most ``max_examples`` of the documents that ``labels`` names a language for.
 
     The sample is shared evenly among the languages and dealt into shards. Each shard fits all bit
@@ -114,7 +118,7 @@ def fit_language_model(docs: DataFrame, labels: DataFrame, max_examples: int = 8
         examples.withColumn("shard", F.pmod(F.hash("doc_id"), F.lit(shards)))
         .repartitionById(shards, "shard")
         .groupBy("shard")
-        .applyInArrow(fit, "shard int, weights array<float>, truth array<int>, margins array<float>")
+        .applyInArrow(fit, _SHARD_FIELDS)
         .toArrow()
         .sort_by("shard")
     )

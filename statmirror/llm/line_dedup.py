@@ -20,7 +20,7 @@ TEXT_KEY = ["doc_id", "text_hash"]
 
 
 def deduplicate_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
-    """Per row: ``doc_id``, the ``text`` that is left, ``n_lines``, ``n_removed``, ``removed_lines``.
+    """Per row: ``doc_id``, the ``text`` left, ``n_lines``, ``n_removed`` and ``removed_lines``.
 
     A line is deleted if it lies in a run of ``min_run`` lines that also starts earlier: in a
     document with a smaller id, or further up in its own. Runs are judged on the input, and may
@@ -90,7 +90,8 @@ def find_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     shifts = F.sequence(F.lit(1), F.size("around") - min_run + 1)
     extended = materialize(
         join_lookup(positions, shared, ["fingerprint"], "semi")
-        .withColumn("run", F.explode(F.transform(shifts, lambda at: F.slice("around", at, min_run))))
+        .withColumn("shift", F.explode(shifts))
+        .withColumn("run", F.slice("around", "shift", min_run))
         .select(
             *TEXT_KEY,
             "fingerprint",

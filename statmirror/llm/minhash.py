@@ -183,7 +183,8 @@ def _pairs_across_components(texts: DataFrame, similarity: Similarity) -> DataFr
     percent = similarity.percent
 
     def hashed(chunk: Texts) -> tuple:
-        return ([hashes.view(np.int64) for hashes in _hashed_sets(chunk, similarity.shingle_words)],)
+        sets = _hashed_sets(chunk, similarity.shingle_words)
+        return ([hashes.view(np.int64) for hashes in sets],)
 
     sets = per_text(raw_text(), hashed, "shingles array<bigint>")["shingles"].alias("shingles")
     sets = texts.select("doc_id", "component_id", F.hash("text").alias("text_hash"), sets)
@@ -206,7 +207,7 @@ def _pairs_across_components(texts: DataFrame, similarity: Similarity) -> DataFr
         join_lookup(postings, crossing, ["shingle"])
         .withColumn("reach", F.row_number().over(common_first).cast("bigint"))
         .where(100 * F.col("reach") >= percent * F.col("size"))
-        .select("shingle", "largest", F.struct("doc_id", "component_id", "size", "reach").alias("a")),
+        .selectExpr("shingle", "largest", "struct(doc_id, component_id, size, reach) AS a"),
         "prefixes",
     )
 

@@ -44,7 +44,7 @@ class Mixture:
     seed: int
 
     def shares(self) -> DataFrame:
-        """Per row: its ``size``, its source's ``source_size`` and ``target``, ``taken``, ``copies``."""
+        """Per row its ``size``, its source's size and ``target``, and how much is ``taken``."""
         return self._with_copies(self.sizes).select(
             "doc_id",
             "size",

@@ -136,7 +136,7 @@ def calibrate_cutoffs(
 def apply_cutoffs(
     measures: DataFrame, cutoffs: DataFrame, rules: Mapping[str, str] = RULES
 ) -> DataFrame:
-    """Add ``failed_rules``, and ``kept`` for the rows that fail neither these nor the base rules."""
+    """Add ``failed_rules``, and ``kept`` for the rows that pass these and the base rules."""
     by_rule = F.map_from_entries("cutoffs")
     per_stratum = cutoffs.groupBy("stratum").agg(
         F.collect_list(F.struct("rule", "cutoff")).alias("cutoffs")
@@ -221,7 +221,8 @@ def _count_repeat_words(words: Column) -> Column:
 
     def covered(repeated: Column) -> Column:
         added = F.transform(
-            repeated, lambda start, at: F.least(start - F.get(repeated, at - 1), F.lit(REPEAT_WINDOW))
+            repeated,
+            lambda start, at: F.least(start - F.get(repeated, at - 1), F.lit(REPEAT_WINDOW)),
         )
         return F.aggregate(added, F.lit(0), lambda total, more: total + more)
 

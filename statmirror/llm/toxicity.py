@@ -51,7 +51,7 @@ SCORE_FIELDS = (
 
 @dataclass(frozen=True)
 class TermCounts:
-    """How often several texts hold the terms of a vocabulary, as cells in order of text and term."""
+    """How often several texts hold the terms of a vocabulary, in order of text and term."""
 
     texts: np.ndarray
     terms: np.ndarray
@@ -135,7 +135,9 @@ class ToxicityModel:
             )
 
 
-def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> ToxicityModel:
+def fit_toxicity_model(
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000
+) -> ToxicityModel:
     """Index at most ``max_examples`` of the documents that ``labels`` marks toxic (1) or not (0).
 
     Document frequencies are counted over all ``docs``. Votes are calibrated by cross-validation:
@@ -158,7 +160,8 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, max_examples: int = 2
             unseen = batch.filter(pc.equal(batch["fold"], fold))
             cells = _cells(unseen)
             weights = cells.unit_weights(jury.idf)
-            polls = (jury.poll(cells.terms[own], weights[own]) for own in cells.by_text(len(unseen)))
+            texts = cells.by_text(len(unseen))
+            polls = (jury.poll(cells.terms[own], weights[own]) for own in texts)
             yield [vote for vote, *_ in polls], unseen["label"]
 
     votes = map_partitions(vectors, cross_votes, "score double, label int")
@@ -171,7 +174,7 @@ def _distinct_examples(sample: DataFrame) -> DataFrame:
     buckets = sketch_texts(sample, NEAR_COPY).join(sample.drop("text"), "doc_id")
     buckets = buckets.select("doc_id", "label", F.explode_outer("buckets").alias("bucket"))
     leads = buckets.groupBy("label", "bucket").agg(F.min("doc_id").alias("doc_id"))
-    originals = leads.groupBy("doc_id").count().where(F.col("count") == NEAR_COPY.bands).drop("count")
+    originals = leads.groupBy("doc_id").count().where(F.col("count") == NEAR_COPY.bands)
     fold = F.pmod(F.hash("doc_id"), F.lit(FOLDS))
     return join_lookup(sample, originals, ["doc_id"]).withColumn("fold", fold)
 
@@ -208,7 +211,7 @@ def _select_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         counts.where(F.greatest(*significance) >= MIN_SIGNIFICANCE)
         .orderBy(significance[-1].desc(), "term")
         .limit(MAX_TERMS)
-        .select("term", F.col("texts")[FOLDS], *(ratio >= MIN_SIGNIFICANCE for ratio in significance))
+        .select("term", F.col("texts")[FOLDS], *(r >= MIN_SIGNIFICANCE for r in significance))
     )
     table = np.array(best.collect(), np.int64).reshape(-1, 2 + len(spaces))
     table = table[np.cumsum(table[:, 1]) <= MAX_POSTINGS]
@@ -225,7 +228,8 @@ def _likelihood_ratio(toxic: Column, texts: Column, rate: float) -> Column:
     def part(count: Column, share: float) -> Column:
         return F.coalesce(count * F.log(F.try_divide(count, texts * share)), F.lit(0.0))
 
-    return F.when(toxic > texts * rate, part(toxic, rate) + part(texts - toxic, 1 - rate)).otherwise(0)
+    ratio = part(toxic, rate) + part(texts - toxic, 1 - rate)
+    return F.when(toxic > texts * rate, ratio).otherwise(0)
 
 
 def _inverse_document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
@@ -233,7 +237,8 @@ def _inverse_document_frequencies(docs: DataFrame, vocabulary: np.ndarray) -> np
         for batch in batches:
             for _, texts in chunks(batch["text"]):
                 cells, _ = _count_terms(_tokenize(texts)[1], vocabulary)
-                yield np.array([[len(texts), *np.bincount(cells.terms, minlength=len(vocabulary))]], float)
+                holders = np.bincount(cells.terms, minlength=len(vocabulary))
+                yield np.append(float(len(texts)), holders)[None]
 
     corpus = docs.select(valid_text().alias("text"))
     (totals,) = sum_matrices(corpus, frequencies, (1, 1 + len(vocabulary)))

@@ -23,7 +23,8 @@ CLASHING_COLUMNS = (
 def prose(seed: int, words: int, per_line: int = 12) -> str:
     """Text that shares no longer stretch with that of another seed."""
     draw = random.Random(seed)
-    tokens = ["".join(draw.choices("abcdefghiklmnoprstué", k=draw.randint(2, 8))) for _ in range(words)]
+    letters = "abcdefghiklmnoprstué"
+    tokens = ["".join(draw.choices(letters, k=draw.randint(2, 8))) for _ in range(words)]
     return "\n".join(" ".join(tokens[at : at + per_line]) for at in range(0, words, per_line))
 
 

@@ -22,7 +22,8 @@ from tests.llm.support import documents, labels, load, odd_rows, prose
 def held_out_pairs(scored, column, truth):
     rows = scored.collect()
     assert all(0 <= row.score <= 1 for row in rows)
-    return [(row[column], truth[row.doc_id]) for row in rows if row.held_out and row.doc_id in truth]
+    unseen = [row for row in rows if row.held_out and row.doc_id in truth]
+    return [(row[column], truth[row.doc_id]) for row in unseen]
 
 
 def by_id(scored, rows):

@@ -42,7 +42,8 @@ def test_every_repeated_run_is_found(spark, min_run):
 
 
 def test_dropping_keeps_the_other_columns_and_loses_only_emptied_rows(spark):
-    rows = [(1, "a\nb\nc"), (2, "a\nb\n\nc\n"), (3, "x\na\nb\nc\ny"), (4, "a\nb"), (5, ""), (6, None)]
+    rows = [(1, "a\nb\nc"), (2, "a\nb\n\nc\n"), (3, "x\na\nb\nc\ny")]
+    rows += [(4, "a\nb"), (5, ""), (6, None)]
     left = [(1, "a\nb\nc"), (3, "x\ny"), *rows[3:]]
     kept = drop_repeated_lines(documents(spark, rows))
     assert kept.columns == documents(spark, left).columns

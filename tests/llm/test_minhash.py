@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from statmirror.llm import minhash, queries, queries_sql
-from statmirror.llm.minhash import Similarity, drop_near_duplicates, find_near_duplicates, signature
+from statmirror.llm.minhash import drop_near_duplicates, find_near_duplicates, signature
 from tests.llm.support import assert_matches_sql, documents, odd_rows, prose, smallest_reachable
 from tests.support import assert_rows
 
@@ -62,7 +62,7 @@ def test_members_link_although_every_hub_is_unlike_them(spark, monkeypatch):
         return sketch(docs, similarity).drop("buckets").selectExpr("*", "array(0L) AS buckets")
 
     monkeypatch.setattr(minhash, "sketch_texts", into_one_bucket)
-    rows = [(key, prose(0, 60) + " " + edited(prose(1 + key // 2, 80), key, 1)) for key in range(40)]
+    rows = [(key, f"{prose(0, 60)} {edited(prose(1 + key // 2, 80), key, 1)}") for key in range(40)]
     expected = brute_force(rows)
     assert sum(kept for *_, kept in expected) == 20
     assert_rows(find_near_duplicates(documents(spark, rows)), expected)

@@ -18,7 +18,7 @@ def exact_targets(sizes):
     weights, left, targets = dict(zip(order, itertools.cycle([5, 2, 1]))), sum(sizes.values()), {}
     left = Fraction(3, 2) * left
     while True:
-        shares = {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
+        shares = {name: left * weight / sum(weights.values()) for name, weight in weights.items()}
         full = [source for source, share in shares.items() if share > 2 * sizes[source]]
         if not full:
             return targets | shares
@@ -37,7 +37,7 @@ def assert_production_mix(shares, rows):
     for source, target in exact_targets(sizes).items():
         own = [share for share in shares if share.source == source]
         assert all(share.target == pytest.approx(float(target)) for share in own)
-        assert all(share.taken == share.copies * share["size"] and share.copies <= 2 for share in own)
+        assert all(s.taken == s.copies * s["size"] and s.copies <= 2 for s in own)
         assert abs(sum(share.taken for share in own) - target) <= max(s["size"] for s in own) / 2
 
 

@@ -34,7 +34,8 @@ def pieces_of(tokenizer, rows, capacity):
 def count_sequences(placed, capacity):
     """The number of sequences, having checked that each is gapless and fits."""
     filled = defaultdict(int)
-    for sequence, offset, length in sorted(placed.select("sequence_id", "offset", "length").collect()):
+    places = placed.select("sequence_id", "offset", "length").collect()
+    for sequence, offset, length in sorted(places):
         assert offset == filled[sequence]
         filled[sequence] += length
     assert max(filled.values()) <= capacity
@@ -51,7 +52,8 @@ def test_the_query_has_every_piece_and_next_to_no_waste(spark, sample_tables, to
 
 def test_odd_rows_make_an_exact_round_trip_through_sequences(spark, tokenizer):
     rows = [*odd_rows(), (1, "a " * 63), (2, "a " * 64), *[(3, "the same <|endoftext|>")] * 200]
-    placed = place_pieces(cut_pieces(documents(spark, rows), vocabulary_file(VOCABULARY), 1, 64), 64)
+    pieces = cut_pieces(documents(spark, rows), vocabulary_file(VOCABULARY), 1, 64)
+    placed = place_pieces(pieces, 64)
     expected = list(pieces_of(tokenizer, rows, 64))
     assert_rows(placed.drop("sequence_id", "offset"), expected)
     sequences = assemble_sequences(placed).collect()
