@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from statmirror.functions.reuse import evaluate_once
 from statmirror.llm.frames import doc_id, releasing_shuffles
-from statmirror.llm.suffix_screen import pick_suffixes
+from statmirror.llm.suffix_screen import (
+    MAX_SEGMENT_SUFFIXES,
+    SORT_SPREAD,
+    SORT_TOGETHER,
+    SORT_WHOLE,
+    pick_suffixes,
+)
 from statmirror.llm.suffix_sort import repeated_suffixes
 from statmirror.llm.texts import raw_text
 from statmirror.operators.skew import Lookup, join_lookup
@@ -35,8 +41,8 @@ def remove_repeated_passages(
 
     A null text is empty, and texts shorter than ``min_bytes`` and rows without an id stay whole.
     """
-    if not 8 <= anchor_bytes <= min_bytes:
-        raise ValueError("An anchor has at least 8 bytes, and no more than a passage.")
+    if not max(8, min_bytes - MAX_SEGMENT_SUFFIXES + 1) <= anchor_bytes <= min_bytes:
+        raise ValueError("An anchor has at least 8 bytes, and 0 to 254 fewer than a passage.")
     spark = docs.sparkSession
     with releasing_shuffles(spark):
         texts, n_bytes = _with_copies_marked(docs, min_bytes)
@@ -48,7 +54,8 @@ def remove_repeated_passages(
             F.coalesce(F.sum(F.octet_length("bytes") - F.col("depth") + 1), F.lit(0)),
         )
         buckets = max(spark.sparkContext.defaultParallelism, math.ceil(n_suffixes / bucket_suffixes))
-        cuts = Lookup.measure(_merge_spans(repeated_suffixes(_suffixes(segments), buckets)))
+        rows = _rows_to_sort(segments, anchor_bytes)
+        cuts = Lookup.measure(_merge_spans(repeated_suffixes(rows, buckets)))
 
     size = F.octet_length("text")
     everything = F.array(F.struct(F.lit(0).alias("start"), size.alias("end")))
@@ -92,25 +99,28 @@ def _cut_segments(texts: DataFrame, picks: DataFrame, min_bytes: int) -> DataFra
     def segments(text: Column) -> Column:
         def cut(pick: Column) -> Column:
             size = pick["suffixes"] + min_bytes - 1
-            return F.struct(
-                pick["start"].alias("start"),
-                F.substr(text, pick["start"] + 1, size).alias("bytes"),
-                F.when(pick["whole"], size).otherwise(min_bytes).alias("depth"),
-            )
+            depth = F.when(pick["verdict"] == SORT_WHOLE, size).otherwise(min_bytes)
+            segment = F.substr(text, pick["start"] + 1, size)
+            return pick.withField("bytes", segment).withField("depth", depth)
 
         return F.transform("picks", cut)
 
-    in_order = F.sort_array(F.collect_list(F.struct("start", "suffixes", "whole")))
+    in_order = F.sort_array(F.collect_list(F.struct("start", "suffixes", "anchor_at", "verdict")))
     picked = join_lookup(texts, picks.groupBy(TEXT_KEY).agg(in_order.alias("picks")), TEXT_KEY)
     return picked.select(*TEXT_KEY, F.inline_outer(evaluate_once(F.col("text"), segments)))
 
 
-def _suffixes(segments: DataFrame) -> DataFrame:
-    shifts = F.sequence(F.lit(0), F.octet_length("bytes") - F.col("depth"))
-    return segments.withColumn("shift", F.explode(shifts)).select(
+def _rows_to_sort(segments: DataFrame, anchor_bytes: int) -> DataFrame:
+    """One row per segment, but one per suffix for the segments of crowded anchors."""
+    verdict, shift = F.col("verdict"), F.col("shift")
+    shifts = F.when(verdict == SORT_SPREAD, F.sequence(F.lit(0), F.col("suffixes") - 1))
+    anchor = F.substr("bytes", F.col("anchor_at") + 1, F.lit(anchor_bytes))
+    return segments.withColumn("shift", F.explode_outer(shifts)).select(
         *TEXT_KEY,
-        (F.col("start") + F.col("shift")).alias("start"),
-        F.substr("bytes", F.col("shift") + 1, "depth").alias("suffix"),
+        (F.col("start") + F.coalesce(shift, F.lit(0))).alias("start"),
+        F.coalesce(F.substr("bytes", shift + 1, "depth"), "bytes").alias("bytes"),
+        "depth",
+        F.when(verdict == SORT_TOGETHER, anchor).alias("anchor"),
     )
 
 

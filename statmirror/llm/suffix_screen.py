@@ -8,7 +8,8 @@ so one small record per segment is enough to tell three cases apart:
 - Other documents have the very same segment. Its first suffix is sorted as deep as the segment
   is long, and stands for all the others.
 - The anchor also occurs in different segments, which may match in part. Each suffix of the
-  segment is sorted, in the first document that has it.
+  segment is sorted, in the first document that has it. They travel together as one row, unless
+  the anchor is so crowded that they have to be spread out.
 """
 
 from __future__ import annotations
@@ -33,12 +34,16 @@ SEGMENT = np.dtype(
         ("doc_id", "<i8"),
         ("variant", "<i4"),
         ("start", "<i4"),
-        ("suffixes", "<i4"),
+        ("suffixes", "u1"),
+        ("anchor_at", "u1"),
         ("verdict", "u1"),
     ]
 )
-SORT_WHOLE, SORT_EACH = 1, 2
-PICK_FIELDS = "doc_id bigint, variant int, start int, suffixes int, whole boolean"
+SORT_WHOLE, SORT_TOGETHER, SORT_SPREAD = 1, 2, 4
+PICK_FIELDS = "doc_id bigint, variant int, start int, suffixes int, anchor_at int, verdict int"
+
+# Counts and places within a segment are single bytes.
+MAX_SEGMENT_SUFFIXES = 255
 
 HASHED_BYTES = 128 * 1024
 SENT_BYTES = 4 * 1024 * 1024
@@ -47,9 +52,12 @@ SEGMENTS_PER_TASK = 500_000
 # An anchor that more documents of one batch have is settled there and then.
 CROWDED_DOCUMENTS = 8
 
+# An anchor with more segments in all is crowded too.
+CROWDED_SEGMENTS = 1_000
+
 
 def pick_suffixes(texts: DataFrame, n_bytes: int, min_bytes: int, anchor_bytes: int) -> DataFrame:
-    """The segments to sort, as a ``whole`` or one by one: their ``start`` and their ``suffixes``.
+    """The segments to sort, each of ``suffixes`` from ``start`` on, with one row per ``verdict``.
 
     ``texts`` has ``doc_id``, ``variant`` and ``text``, about ``n_bytes`` in all. A passage that a
     third of all documents hold sends only a placeholder per batch to the task of its anchor.
@@ -89,7 +97,8 @@ def _segments(
     borders = np.concatenate([texts.starts, ends])
     for first in range(0, ends[-1], HASHED_BYTES):
         count = min(HASHED_BYTES, ends[-1] - first)
-        anchors = _anchors(texts.octets[first : first + count + min_bytes - 8], anchor_bytes, longest)
+        octets = texts.octets[first : first + count + min_bytes - 8]
+        anchors, places = _anchors(octets, anchor_bytes, longest)
         heads = run_heads(anchors)
         heads[borders[(borders >= first) & (borders < first + count)] - first] = True
         starts, sizes = run_bounds(heads)
@@ -105,6 +114,7 @@ def _segments(
 
         found = np.zeros(len(starts), SEGMENT)
         found["anchor"] = scramble(anchors[starts - first])
+        found["anchor_at"] = places[starts - first] - (starts - first).astype(np.uint8)
         found["digest"] = texts.hash_spans(starts, sizes + min_bytes - 1)
         found["start"], found["suffixes"] = starts - texts.starts[owners], sizes
         for name in ("doc_id", "variant"):
@@ -112,19 +122,20 @@ def _segments(
         yield found
 
 
-def _anchors(octets: np.ndarray, anchor_bytes: int, window: int) -> np.ndarray:
-    """The least of each ``window`` consecutive substring hashes, by doubling the reach."""
+def _anchors(octets: np.ndarray, anchor_bytes: int, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The least of each ``window`` consecutive substring hashes, and its place modulo 256."""
     octets = octets.copy()
     count = len(octets) - anchor_bytes + 8
     least = octets[-count:] * ODD_CONSTANTS[0]
     for place in range(0, anchor_bytes - 8, 8):
         least += octets[place : place + count]
         least *= ODD_CONSTANTS[1]
+    least.view(np.uint8)[::8] = np.arange(count).astype(np.uint8)
     reach = 1
     while reach < window:
         step = min(reach, window - reach)
         least, reach = np.minimum(least[:-step], least[step:]), reach + step
-    return least
+    return least >> 8, least.view(np.uint8)[::8]
 
 
 def _settle_crowded(segments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -151,18 +162,20 @@ def _judge(segments: np.ndarray) -> np.ndarray:
     def varies(name: str, within: np.ndarray) -> np.ndarray:
         return over_runs(np.logical_or, run_heads(shared[name]) & ~within, within)
 
-    crowded = over_runs(np.logical_or, shared["suffixes"] == 0, anchor)
-    overlapping = crowded | varies("digest", anchor) & varies("doc_id", anchor)
+    weights = np.where(shared["suffixes"] == 0, CROWDED_SEGMENTS, 1)
+    is_crowded = over_runs(np.add, weights, anchor) > CROWDED_SEGMENTS
+    overlaps = varies("digest", anchor) & varies("doc_id", anchor)
     comes_first = shared["doc_id"] == over_runs(np.minimum, shared["doc_id"], text)
-    shared["verdict"] = SORT_WHOLE * varies("doc_id", text) + SORT_EACH * (overlapping & comes_first)
+    one_by_one = np.where(is_crowded, SORT_SPREAD, SORT_TOGETHER * overlaps) * comes_first
+    shared["verdict"] = SORT_WHOLE * varies("doc_id", text) + one_by_one
     return shared.compress((shared["verdict"] > 0) & (shared["suffixes"] > 0))
 
 
 def _picks(segments: np.ndarray) -> Iterator[tuple]:
-    for verdict in (SORT_WHOLE, SORT_EACH):
+    for verdict in (SORT_WHOLE, SORT_TOGETHER, SORT_SPREAD):
         picked = segments.compress(segments["verdict"] & verdict)
-        columns = [picked[name] for name in ("doc_id", "variant", "start", "suffixes")]
-        yield *columns, np.full(len(picked), verdict == SORT_WHOLE)
+        picked["verdict"] = verdict
+        yield tuple(picked[name] for name in SEGMENT.names[2:])
 
 
 def _anchors_above(anchors: np.ndarray, count: int) -> np.ndarray:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statmirror.llm.arrays import offsets_of, over_runs, ranges
+from statmirror.llm.arrays import offsets_of, over_runs, ranges, run_bounds, run_heads
 from statmirror.llm.frames import map_partitions
 from statmirror.llm.texts import Texts
 from statmirror.operators.skew import join_lookup
@@ -19,15 +19,23 @@ SPAN = ["doc_id", "variant", "start", "end"]
 REPORT_FIELDS = "doc_id bigint, variant int, start int, end int, border binary"
 
 
-def repeated_suffixes(suffixes: DataFrame, buckets: int) -> DataFrame:
-    """The span of each row whose ``suffix`` equals that of a row with a smaller ``doc_id``.
+def repeated_suffixes(rows: DataFrame, buckets: int) -> DataFrame:
+    """The spans of the suffixes that a row with a smaller ``doc_id`` has too.
+
+    A row stands for all suffixes of its ``bytes`` that are ``depth`` long or longer, compared to
+    that depth. Splitters sampled from the rows cut them into ``buckets`` ranges of leading bytes:
+
+    - A single suffix leads with itself and then its ``doc_id``, so even one that a third of all
+      documents share is spread out.
+    - Several lead with their ``anchor``, which every equal suffix has too.
 
-    Splitters sampled from the rows cut the order of the leading bytes into ``buckets`` ranges.
-    They include the ``doc_id``, so even a suffix that a third of all rows share is spread out.
     Each bucket is sorted on its own, which brings equal suffixes together. Only its first and its
-    last group can go on in another bucket, so just those are compared across the boundaries.
+    last single suffix can go on in another bucket, so just those are compared across boundaries.
     """
-    ranged = suffixes.repartitionByRange(buckets, "suffix", "doc_id")
+    is_single = F.isnull("anchor")
+    lead = F.coalesce("anchor", "bytes"), F.when(is_single, F.col("doc_id"))
+    ranged = rows.repartitionByRange(buckets, *lead)
+    ranged = ranged.select(*SPAN[:-1], "bytes", "depth", is_single.alias("is_single"))
     reports = materialize(map_partitions(ranged, _sort_bucket, REPORT_FIELDS), "suffix-matches")
     borders = reports.where(F.col("border").isNotNull())
     firsts = borders.groupBy("border").agg(F.min("doc_id").alias("first_doc"))
@@ -68,15 +76,26 @@ def _sort_bucket(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     if not (held := list(batches)):
         return
     bucket = pa.concat_batches(held)
-    keys = Texts(bucket["suffix"]).sort_keys()
-    order, heads = multikey_quicksort(keys)
-    documents, groups = bucket["doc_id"].to_numpy()[order], np.cumsum(heads)
-    is_repeat = documents > over_runs(np.minimum, documents, heads)
-
-    def spans(rows: np.ndarray) -> list:
-        ends = bucket["start"].to_numpy()[rows] + keys[rows, -1].astype(np.int32)
-        return [*bucket.select(SPAN[:-1]).take(rows).columns, ends]
-
-    yield *spans(order[is_repeat]), pa.nulls(is_repeat.sum(), pa.binary())
-    at_ends = order[~is_repeat & ((groups == 1) | (groups == groups[-1]))]
-    yield *spans(at_ends), bucket["suffix"].take(at_ends)
+    texts, depths = Texts(bucket["bytes"]), bucket["depth"].to_numpy()
+    counts = texts.sizes - depths + 1
+    rows, shifts = np.repeat(np.arange(len(texts)), counts), ranges(0, counts)
+    order, heads = multikey_quicksort(texts.sort_keys(texts.starts[rows] + shifts, depths[rows]))
+    documents = bucket["doc_id"].to_numpy()[rows[order]]
+    is_repeat, groups = np.empty(len(rows), bool), np.empty(len(rows), np.int64)
+    is_repeat[order] = documents > over_runs(np.minimum, documents, heads)
+    groups[order] = np.cumsum(heads)
+
+    def spans(firsts: np.ndarray, lengths: np.ndarray | int) -> list:
+        starts = bucket["start"].to_numpy()[rows[firsts]] + shifts[firsts]
+        ends = starts + depths[rows[firsts]] + lengths - 1
+        return [*bucket.select(SPAN[:2]).take(rows[firsts]).columns, starts, ends]
+
+    firsts, lengths = run_bounds(run_heads(rows, is_repeat))
+    repeated = is_repeat[firsts]
+    yield *spans(firsts[repeated], lengths[repeated]), pa.nulls(repeated.sum(), pa.binary())
+
+    is_single = bucket["is_single"].to_numpy(zero_copy_only=False)[rows]
+    if is_single.any():
+        outermost = np.isin(groups, [groups[is_single].min(), groups[is_single].max()])
+        at_ends = np.flatnonzero(outermost & is_single & ~is_repeat)
+        yield *spans(at_ends, 1), bucket["bytes"].take(rows[at_ends])

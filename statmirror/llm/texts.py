@@ -84,12 +84,12 @@ class Texts:
         per_text = np.diff(np.searchsorted(starts, self.starts), append=len(starts))
         return Tokens(starts, sizes, self.hash_spans(starts, sizes), per_text)
 
-    def sort_keys(self) -> np.ndarray:
-        """One row of 64-bit symbols per text, which order the texts as their bytes do."""
-        places = 8 * np.arange((self.sizes.max() + 7) // 8)
-        octets = self.octets[self.starts[:, None] + np.minimum(places, self.sizes[:, None])]
-        octets &= _LOW_BYTES[np.clip(self.sizes[:, None] - places, 0, 8)]
-        return np.column_stack([octets.byteswap(), self.sizes.astype(np.uint64)])
+    def sort_keys(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """One row of 64-bit symbols per stretch of ``data``, which order them as their bytes do."""
+        places = 8 * np.arange((sizes.max() + 7) // 8)
+        octets = self.octets[starts[:, None] + np.minimum(places, sizes[:, None])]
+        octets &= _LOW_BYTES[np.clip(sizes[:, None] - places, 0, 8)]
+        return np.column_stack([octets.byteswap(), sizes.astype(np.uint64)])
 
     def hash_spans(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """A 64-bit hash of each non-empty stretch of ``data``."""

@@ -94,6 +94,7 @@ def test_text_that_nothing_shares_is_not_sorted(spark):
 @settings(deadline=None)
 @given(st.lists(st.text("\0a\xff", max_size=20).map(str.encode), min_size=1, max_size=60))
 def test_multikey_quicksort_orders_as_bytes_do(values):
-    order, heads = multikey_quicksort(Texts(pa.array(values)).sort_keys())
+    texts = Texts(pa.array(values))
+    order, heads = multikey_quicksort(texts.sort_keys(texts.starts, texts.sizes))
     assert [values[row] for row in order] == sorted(values)
     assert [values[row] for row in order[np.flatnonzero(heads)]] == sorted(set(values))
