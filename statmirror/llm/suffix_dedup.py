@@ -20,10 +20,18 @@ from statmirror.llm.suffix_sort import repeated_suffixes
 from statmirror.llm.texts import raw_text
 from statmirror.operators.skew import Lookup, join_lookup
 from statmirror.scratch import materialize_measured
+from statmirror.session import changed_settings
 
 # ``variant`` tells apart the different texts of rows that share an id. It is usually 0.
 TEXT_KEY = ["doc_id", "variant"]
 
+# What the screen sends depends on which documents share a batch. If a task that was lost meets its
+# rows in another order, Spark must notice and not mix what the two attempts sent.
+RETRY_SETTINGS = {
+    "spark.sql.shuffle.orderIndependentChecksum.enabled": "true",
+    "spark.sql.shuffle.orderIndependentChecksum.enableFullRetryOnMismatch": "true",
+}
+
 
 def remove_repeated_passages(
     docs: DataFrame, min_bytes: int = 50, anchor_bytes: int = 28, bucket_suffixes: int = 150_000
@@ -44,7 +52,7 @@ def remove_repeated_passages(
     if not max(8, min_bytes - MAX_SEGMENT_SUFFIXES + 1) <= anchor_bytes <= min_bytes:
         raise ValueError("An anchor has at least 8 bytes, and 0 to 254 fewer than a passage.")
     spark = docs.sparkSession
-    with releasing_shuffles(spark):
+    with releasing_shuffles(spark), changed_settings(spark, RETRY_SETTINGS):
         texts, n_bytes = _with_copies_marked(docs, min_bytes)
         originals = texts.where(_can_match(min_bytes) & ~F.col("is_copy")).select(*TEXT_KEY, "text")
         picks = pick_suffixes(originals, n_bytes, min_bytes, anchor_bytes)
@@ -53,7 +61,8 @@ def remove_repeated_passages(
             "segments",
             F.coalesce(F.sum(F.octet_length("bytes") - F.col("depth") + 1), F.lit(0)),
         )
-        buckets = max(spark.sparkContext.defaultParallelism, math.ceil(n_suffixes / bucket_suffixes))
+        cores = spark.sparkContext.defaultParallelism
+        buckets = max(cores, math.ceil(n_suffixes / bucket_suffixes))
         rows = _rows_to_sort(segments, anchor_bytes)
         cuts = Lookup.measure(_merge_spans(repeated_suffixes(rows, buckets)))
 
@@ -63,7 +72,8 @@ def remove_repeated_passages(
     return (
         join_lookup(texts, cuts, TEXT_KEY, "left")
         .withColumn("spans", spans)
-        .select("doc_id", size.cast("bigint").alias("n_bytes"), "spans", _between_spans().alias("kept"))
+        .withColumns({"n_bytes": size.cast("bigint"), "kept": _between_spans()})
+        .select("doc_id", "n_bytes", "spans", "kept")
     )
 
 
@@ -82,11 +92,13 @@ def _with_copies_marked(docs: DataFrame, min_bytes: int) -> tuple[DataFrame, int
         F.octet_length("text").alias("size"),
     )
     digests, n_bytes = materialize_measured(digests, "digests", F.coalesce(F.sum("size"), F.lit(0)))
-    ends = digests.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    first, last = F.min("doc_id").alias("first"), F.max("doc_id").alias("last")
+    ends = digests.groupBy("digest").agg(first, last)
     variant = F.dense_rank().over(Window.partitionBy("doc_id").orderBy("text_hash")) - 1
     unusual = (
         join_lookup(digests.distinct(), ends.where("first < last").drop("last"), ["digest"], "left")
-        .select("doc_id", "text_hash", variant.alias("variant"), F.expr("doc_id > first AS is_copy"))
+        .withColumns({"variant": variant, "is_copy": F.col("doc_id") > F.col("first")})
+        .select("doc_id", "text_hash", "variant", "is_copy")
         .where("variant > 0 OR is_copy")
     )
     marked = join_lookup(texts, unusual, ["doc_id", "text_hash"], "left")
@@ -94,7 +106,7 @@ def _with_copies_marked(docs: DataFrame, min_bytes: int) -> tuple[DataFrame, int
 
 
 def _cut_segments(texts: DataFrame, picks: DataFrame, min_bytes: int) -> DataFrame:
-    """The ``bytes`` of each picked segment, and the ``depth`` to which its suffixes are compared."""
+    """The ``bytes`` of each picked segment, and the ``depth`` that its suffixes are compared to."""
 
     def segments(text: Column) -> Column:
         def cut(pick: Column) -> Column:

@@ -192,7 +192,7 @@ def _with_anchor_in(segments: np.ndarray, anchors: np.ndarray, wanted: bool = Tr
 def _parcels(segments: np.ndarray, tasks: int) -> tuple[np.ndarray, list[bytes]]:
     """One parcel per task. Its bytes are laid out column by column, which compresses well."""
     homes = ((segments["anchor"] >> 32) * tasks >> 32).astype(np.int32)
-    # Half of an anchor tells it from the others of its task. A clash only sorts a few suffixes more.
+    # Half an anchor tells it from the others of its task. A clash only sorts a few suffixes more.
     segments["anchor"] &= 0xFFFFFFFF
     order = np.argsort(homes, kind="stable")
     table = segments.take(order).view(np.uint8).reshape(len(order), SEGMENT.itemsize)

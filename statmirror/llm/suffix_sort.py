@@ -60,7 +60,8 @@ def multikey_quicksort(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         pivots = np.repeat(np.clip(c, np.minimum(a, b), np.maximum(a, b)), sizes)
 
         thirds = []
-        for members, deeper in ((symbols < pivots, 0), (symbols == pivots, 1), (symbols > pivots, 0)):
+        for compare, deeper in ((np.less, 0), (np.equal, 1), (np.greater, 0)):
+            members = compare(symbols, pivots)
             taken = np.add.reduceat(members, offsets_of(sizes)[:-1], dtype=np.int64)
             order[ranges(starts, taken)] = rows.compress(members)
             heads[starts[taken > 0]] = True

@@ -115,7 +115,7 @@ def per_text(text: Column, compute: Callable[[Texts], Sequence], fields: str) ->
     schema = to_arrow_schema(struct)
 
     def run(column: pa.Array) -> pa.Array:
-        parts = (pa.record_batch(list(compute(texts)), schema=schema) for _, texts in chunks(column))
+        parts = (pa.record_batch([*compute(texts)], schema=schema) for _, texts in chunks(column))
         return pa.concat_arrays([part.to_struct_array() for part in parts])
 
     return F.arrow_udf(run, struct)(text)

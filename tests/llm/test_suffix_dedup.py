@@ -70,7 +70,7 @@ def test_odd_rows_and_the_edges_of_the_rule(spark):
 
 def test_a_passage_in_most_documents_is_found_across_bucket_boundaries(spark):
     passage = prose(0, 60)
-    rows = [(key, prose(key, 5) + passage[key % 7 :] + prose(-key - 500, 4)) for key in range(1, 300)]
+    rows = [(n, prose(n, 5) + passage[n % 7 :] + prose(-n - 500, 4)) for n in range(1, 300)]
     assert_exact(spark, rows, bucket_suffixes=900)
 
 
