@@ -32,6 +32,11 @@ def doc_id() -> Column:
     return F.col("doc_id").cast("bigint").alias("doc_id")
 
 
+def random_share(column: str) -> Column:
+    """A number above 0 and up to 1 that looks random and depends only on the column."""
+    return (F.shiftrightunsigned(F.xxhash64(column), 11) + 1) / 2**53
+
+
 def whole_row() -> Column:
     """All columns in one struct ``row``, where they cannot clash with working columns."""
     return F.struct("*").alias("row")
@@ -83,7 +88,7 @@ def sum_matrices(
 
 
 def with_total_before(
-    rows: DataFrame, name: str, value: Column, key: str, draw: str, ties: Sequence[str] = ()
+    rows: DataFrame, name: str, value: Column, key: str, draw: str, *ties: str
 ) -> DataFrame:
     """Add the sum of ``value`` over the rows of the same ``key`` that come earlier.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statmirror.llm.frames import doc_id
+from statmirror.llm.frames import doc_id, random_share
 from statmirror.operators.skew import join_lookup
 from statmirror.scratch import materialize_measured
 
@@ -39,10 +39,9 @@ def sample_examples(docs: DataFrame, labels: DataFrame, limit: int, balanced: bo
         pooled = join_lookup(labelled, labelled.groupBy("label").count(), ["label"])
     else:
         pooled = labelled.withColumn("count", F.lit(count))
-    share = (F.shiftrightunsigned(F.xxhash64("doc_id"), 11) + 1) / 2**53
     # The place that a document can expect in its pool. Filtering on it keeps the top-k small.
     chosen = (
-        pooled.withColumn("place", share * F.col("count"))
+        pooled.withColumn("place", random_share("doc_id") * F.col("count"))
         .where(F.col("place") <= 2 * limit + 100)
         .orderBy("place", "doc_id")
         .limit(limit)

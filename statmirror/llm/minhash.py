@@ -10,15 +10,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statmirror.llm.arrays import matrix_to_lists, offsets_of, run_heads, scramble
 from statmirror.llm.components import connected_components, with_components
-from statmirror.llm.frames import doc_id, map_partitions, releasing_shuffles, whole_row
+from statmirror.llm.frames import (
+    doc_id,
+    map_partitions,
+    random_share,
+    releasing_shuffles,
+    whole_row,
+)
 from statmirror.llm.texts import Texts, per_text, raw_text
-from statmirror.operators.skew import join_lookup
-from statmirror.scratch import materialize
+from statmirror.operators.skew import Lookup, join_lookup, size_bytes
+from statmirror.scratch import materialize, materialize_measured
+
+# A text that its hubs left out tries about this many partners, then as many times more.
+PARTNER_GROWTH = 64
 
 
 @dataclass(frozen=True)
@@ -63,10 +72,7 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
         components = connected_components(links.union(copies))
 
         unsettled = join_lookup(texts, _unsettled(stars, components), ["doc_id"])
-        missed = confirm_links(_pairs_across_components(unsettled, similarity), texts, similarity)
-        missed = materialize(missed, "links")
-        if not missed.isEmpty():
-            components = connected_components(components.union(missed))
+        components = _settle(_prefixes(unsettled, similarity), components, texts, similarity)
     return with_components(sketches.select("doc_id", "n_shingles"), "doc_id", components)
 
 
@@ -172,15 +178,14 @@ def _unsettled(stars: DataFrame, components: DataFrame) -> DataFrame:
     return unsettled.select("doc_id", "component_id").distinct()
 
 
-def _pairs_across_components(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """A superset of the similar pairs whose documents are in different components.
+def _prefixes(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The shingles on which each text has to meet those of other components.
 
     With all shingles ordered from rare to common, a similar pair has its whole overlap at or after
-    the first shingle that it shares (Xiao et al., 2008). So a text is paired only on shingles that
-    enough others follow. Boilerplate sorts last and pairs nothing, and neither do shingles that
-    stay within one component, however large it is.
+    the first shingle that it shares (Xiao et al., 2008). So a text needs only the shingles from
+    which on its ``reach`` is large enough. Boilerplate sorts last and is never needed, and neither
+    is a shingle that stays within one component, however large that is.
     """
-    percent = similarity.percent
 
     def hashed(chunk: Texts) -> tuple:
         sets = _hashed_sets(chunk, similarity.shingle_words)
@@ -194,35 +199,66 @@ def _pairs_across_components(texts: DataFrame, similarity: Similarity) -> DataFr
         postings.groupBy("shingle", "component_id")
         .count()
         .groupBy("shingle")
-        .agg(
-            F.sum("count").alias("texts"),
-            F.max_by("component_id", "count").alias("largest"),
-            F.count("*").alias("components"),
-        )
+        .agg(F.sum("count").alias("texts"), F.count("*").alias("components"))
         .where("components > 1")
         .drop("components")
     )
     common_first = Window.partitionBy("doc_id", "text_hash").orderBy(F.desc("texts"), "shingle")
-    prefixes = materialize(
+    return materialize(
         join_lookup(postings, crossing, ["shingle"])
         .withColumn("reach", F.row_number().over(common_first).cast("bigint"))
-        .where(100 * F.col("reach") >= percent * F.col("size"))
-        .selectExpr("shingle", "largest", "struct(doc_id, component_id, size, reach) AS a"),
+        .where(100 * F.col("reach") >= similarity.percent * F.col("size"))
+        .select("shingle", "doc_id", "size", "reach"),
         "prefixes",
     )
 
-    def can_reach(side: str) -> Column:
-        needed = percent * (F.col("a.size") + F.col("b.size"))
-        return (100 + percent) * F.col(f"{side}.reach") >= needed
-
-    # Every pair across components has an end outside the shingle's largest component.
-    outsiders = prefixes.where("a.component_id != largest").select("shingle", F.col("a").alias("b"))
-    return (
-        join_lookup(prefixes, outsiders, ["shingle"])
-        .where("a.component_id = largest OR a.component_id < b.component_id")
-        .where(can_reach("a") & can_reach("b"))
-        .select("a.doc_id", F.col("b.doc_id").alias("hub"))
-    )
+
+def _settle(
+    prefixes: DataFrame, components: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Merge the components that any pair of texts with a common prefix shingle links.
+
+    One link is enough to join a crowd, so each pass tries a larger share of the possible partners,
+    and only for the texts that are still outside. The last pass tries them all.
+    """
+    percent, tried = similarity.percent, PARTNER_GROWTH
+    largest_partner = ((100 + percent) * F.col("reach") - percent * F.col("size")) / percent
+    entry = F.struct("doc_id", "component_id", "size", largest_partner.alias("largest_partner"))
+    while True:
+        entries = with_components(prefixes, "doc_id", components).withColumn("a", entry)
+        # Every pair across components has an end outside the shingle's most frequent component.
+        crowds = (
+            entries.groupBy("shingle", "component_id")
+            .agg(F.count("*").alias("texts"), F.min("size").alias("size"))
+            .groupBy("shingle")
+            .agg(
+                F.max(F.struct("texts", "component_id"))["component_id"].alias("crowd"),
+                F.sum("texts").alias("texts"),
+                F.min("size").alias("smallest"),
+            )
+        )
+        entries = join_lookup(entries, crowds, ["shingle"])
+        outsiders = entries.where("component_id != crowd AND a.largest_partner >= smallest")
+        outsiders = outsiders.selectExpr("shingle", "crowd", "texts", "a AS b")
+        outsiders, size, most = materialize_measured(
+            outsiders, "outsiders", size_bytes(outsiders), F.max("texts")
+        )
+        if most is None:
+            return components
+        partners = entries.where(random_share("doc_id") * F.col("texts") <= tried)
+        pairs = (
+            join_lookup(partners.select("shingle", "a"), Lookup(outsiders, size), ["shingle"])
+            .where("a.component_id = crowd OR a.component_id < b.component_id")
+            .where("a.size <= b.largest_partner AND b.size <= a.largest_partner")
+            .selectExpr("b.doc_id", "a.doc_id AS hub")
+        )
+        links = confirm_links(pairs, texts, similarity)
+        links, count = materialize_measured(links, "links", F.count("*"))
+        if count:
+            components = connected_components(components.union(links))
+        if tried >= most:
+            return components
+        tried *= PARTNER_GROWTH
 
 
 def _hashed_sets(texts: Texts, width: int) -> list[np.ndarray]:

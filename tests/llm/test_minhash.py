@@ -55,6 +55,19 @@ def test_a_crowd_around_the_threshold_loses_no_link(spark):
     assert_rows(find_near_duplicates(documents(spark, rows)), brute_force(rows))
 
 
+def test_texts_on_the_edge_of_a_crowd_are_not_compared_with_all_of_it(spark, monkeypatch):
+    confirm, compared = minhash.confirm_links, []
+
+    def counting(edges, *rest):
+        compared.append(edges.distinct().count())
+        return confirm(edges, *rest)
+
+    monkeypatch.setattr(minhash, "confirm_links", counting)
+    rows = [(key, edited(prose(2, 150), key, 1 + key % 3)) for key in range(3000)]
+    assert find_near_duplicates(documents(spark, rows)).where("kept").count() == 1
+    assert sum(compared) < 40 * len(rows)
+
+
 def test_members_link_although_every_hub_is_unlike_them(spark, monkeypatch):
     sketch = minhash.sketch_texts
 
