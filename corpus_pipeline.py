@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statmirror.llm import inputs, line_dedup, minhash, quality_classifier
+from statmirror.llm import inputs, line_dedup, minhash, packing, quality_classifier
 from statmirror.scratch import releasing_scratch, scratch_folder
 
 
@@ -40,8 +40,12 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place the pieces of every row, repeated ones too, in sequences of 4096 tokens."""
-    return inputs.production_packing(docs)
+    """Place the pieces of every row, repeated ones too, in sequences of 4096 tokens.
+
+    The pieces come with their token ``ids``, from which ``assemble_sequences`` makes the sequences.
+    """
+    placed = packing.place_pieces(inputs.production_pieces(docs))
+    return placed.select(*placed.drop("ids").columns, "ids")
 
 
 STAGES = [

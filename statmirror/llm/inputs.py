@@ -43,7 +43,7 @@ def production_mixture(docs: DataFrame) -> mixing.Mixture:
     return mixing.plan_mixture(docs, weights, MIX_BUDGET, MAX_EPOCHS)
 
 
-def production_packing(docs: DataFrame) -> DataFrame:
-    """The place of every piece in sequences of 4096 tokens, with a checksum for its ids."""
+def production_pieces(docs: DataFrame) -> DataFrame:
+    """The documents in pieces of at most 4096 tokens, with their ``ids`` and a checksum of them."""
     pieces = packing.cut_pieces(docs, vocabulary_file(VOCABULARY), END_OF_DOCUMENT_ID)
-    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))

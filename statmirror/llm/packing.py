@@ -70,11 +70,13 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         raise ValueError(f"{counts[None]} pieces have no length from 1 to {capacity}.")
     slots = pieces.sparkSession.createDataFrame(_slots(plan_layouts(counts, capacity)), SLOT_FIELDS)
 
-    rows = pieces.select(whole_row(), F.col("length").cast("bigint"))
-    drawn = rows.withColumn("draw", F.xxhash64("row"))
-    # Equal rows are counted, not listed, so that no number of them can crowd one stretch.
-    distinct = drawn.groupBy("length", "draw", "row").count()
-    ranked = with_total_before(distinct, "rank", F.col("count"), "length", "draw", ["row"])
+    key = ["length", "draw", "tie"]
+    hashes = F.xxhash64("row").alias("draw"), F.xxhash64(F.lit(1), "row").alias("tie")
+    rows = pieces.select(whole_row(), F.col("length").cast("bigint")).select("*", *hashes)
+    # Ranks are worked out on hashes, so that whole rows are shuffled just once. Equal rows are
+    # counted, not listed, so that no number of them can crowd one task.
+    ranked = with_total_before(rows.groupBy(key).count(), "rank", F.col("count"), *key)
+    ranked = rows.dropDuplicates(key).join(ranked, key)
     ranks = F.sequence("rank", F.col("rank") + F.col("count") - 1)
     nth = F.col("rank") - F.col("first_rank")
     return (

@@ -10,6 +10,7 @@ from statmirror.llm import (
     language_id,
     line_dedup,
     minhash,
+    packing,
     quality_classifier,
     quality_rules,
     suffix_dedup,
@@ -19,7 +20,7 @@ from statmirror.llm.inputs import (
     held_out_fifth,
     held_out_third,
     production_mixture,
-    production_packing,
+    production_pieces,
     read,
     training_labels,
 )
@@ -34,7 +35,7 @@ def identify_languages(spark: SparkSession, tables: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, tables: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 4096 tokens."""
-    return production_packing(read(spark, tables, "documents"))
+    return packing.place_pieces(production_pieces(read(spark, tables, "documents")).drop("ids"))
 
 
 def deduplicate_lines(spark: SparkSession, tables: str) -> DataFrame:
