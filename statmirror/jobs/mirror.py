@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from statmirror.operators import reconcile
 from statmirror.operators.relational import project, stack
+from statmirror.operators.skew import join_lookup
 from statmirror.operators.walk import Walk, walk_directory
 from statmirror.scratch import materialize_measured
 from statmirror.sources.hosts import Hosts
@@ -200,9 +201,13 @@ def delete_given_up(plan: Plan, store: ObjectStore) -> DataFrame:
     tracked_elsewhere = plan.walk.of_other_roots(plan.known)
     claims = stack(plan.steps, tracked_elsewhere).groupBy(F.col("target_key").alias("object_key"))
     is_free = F.every(F.coalesce(is_given_up(), F.lit(False)))
-    results = store.delete(claims.agg(is_free.alias("is_free")).where("is_free"))
+    free = claims.agg(is_free.alias("is_free")).where("is_free")
+    results, faults = store.delete_counting_faults(free)
+    removals = plan.steps.where(is_given_up())
+    if not faults:
+        return removals
     failures = project(results.dropna(subset="error"), target_key="object_key", failure="error")
-    removals = plan.steps.where(is_given_up()).join(failures, "target_key", "left")
+    removals = join_lookup(removals, failures, ["target_key"], "left")
     return removals.withColumn("error", F.coalesce("error", "failure")).drop("failure")
 
 

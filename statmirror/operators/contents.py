@@ -81,7 +81,7 @@ def wrongly_skipped(
 ) -> DataFrame:
     """Files whose token is unchanged although the host's bytes differ from the stored ones."""
     skipped = manifest.join(probes, ["url", "last_modified"], "semi")
-    compared = skipped.join(served, "url").join(_stored_contents(objects), "target_key")
+    compared = join_lookup(skipped.join(served, "url"), _stored_contents(objects), ["target_key"])
     return compared.where(F.col("stored_digest") != F.col("remote_digest")).select(
         "url",
         "root_id",
@@ -101,7 +101,7 @@ def moved_files(
     """
     first = F.min(F.struct("url", "target_key"))
     sources = (
-        orphans.join(_stored_contents(objects), "target_key")
+        join_lookup(orphans, _stored_contents(objects), ["target_key"])
         .groupBy("root_id", F.col("stored_digest").alias("remote_digest"))
         .agg(
             first["url"].alias("old_url"),

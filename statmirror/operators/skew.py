@@ -55,7 +55,7 @@ class Lookup:
     @classmethod
     def measure(cls, rows: DataFrame) -> Lookup:
         """Compute ``rows`` once and take their size on the way."""
-        return cls(*materialize_measured(rows, "lookup", _size_bytes(rows)))
+        return cls(*materialize_measured(rows, "lookup", size_bytes(rows)))
 
     def narrow(self, condition: Column, *columns: str) -> Lookup:
         """Some of the rows and columns, for which the bound still holds."""
@@ -79,20 +79,37 @@ def join_lookup(
     return _salted_join(rows, lookup.rows, list(on), how)
 
 
-def join_on_prefix(rows: DataFrame, path: str, owners: DataFrame, prefix: str) -> DataFrame:
-    """Pair each row with every owner whose ``prefix``, which ends in ``/``, begins its ``path``.
+@dataclass(frozen=True)
+class Prefixes:
+    """A lookup whose ``column`` holds prefixes that end in ``/``, and the depths that they have."""
 
-    Each path is cut at the few depths that the prefixes have, which makes this an equi-join.
-    """
-    owners, size, depths = materialize_measured(
-        owners, "prefixes", _size_bytes(owners), F.collect_set(slash_count(F.col(prefix)))
-    )
-    folders = (
-        rows.withColumn("_depth", F.explode(F.lit(depths).cast("array<int>")))
-        .where(F.col("_depth").between(1, slash_count(F.col(path))))
-        .withColumn(prefix, folder_at(F.col(path), F.col("_depth")))
-    )
-    return join_lookup(folders.drop("_depth"), Lookup(owners, size), [prefix])
+    owners: Lookup
+    column: str
+    depths: list[int]
+
+    @classmethod
+    def measure(cls, owners: DataFrame, column: str) -> Prefixes:
+        """Compute ``owners`` once and take their size and depths on the way."""
+        depths = F.collect_set(slash_count(F.col(column)))
+        owners, size, depths = materialize_measured(owners, "prefixes", size_bytes(owners), depths)
+        return cls(Lookup(owners, size), column, list(depths))
+
+    def join(self, rows: DataFrame, path: str) -> DataFrame:
+        """Pair each row with every owner whose prefix begins its ``path``.
+
+        Each path is cut at the few depths that the prefixes have, which makes this an equi-join.
+        """
+        folders = (
+            rows.withColumn("_depth", F.explode(F.lit(self.depths).cast("array<int>")))
+            .where(F.col("_depth").between(1, slash_count(F.col(path))))
+            .withColumn(self.column, folder_at(F.col(path), F.col("_depth")))
+        )
+        return join_lookup(folders.drop("_depth"), self.owners, [self.column])
+
+
+def join_on_prefix(rows: DataFrame, path: str, owners: DataFrame, prefix: str) -> DataFrame:
+    """Pair each row with every owner whose ``prefix``, which ends in ``/``, begins its ``path``."""
+    return Prefixes.measure(owners, prefix).join(rows, path)
 
 
 class Timeline:
@@ -207,10 +224,13 @@ def _earlier(in_order: WindowSpec) -> WindowSpec:
     return in_order.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _size_bytes(rows: DataFrame) -> Column:
-    """An aggregate: the table's size in memory, from above, as text plus a slot for each cell."""
+def size_bytes(rows: DataFrame, condition: Column | None = None) -> Column:
+    """An aggregate: the size in memory, from above, of the rows that meet ``condition``.
+
+    A row counts as its text plus a slot for each cell.
+    """
     row = F.octet_length(F.struct("*").cast("string")).cast("bigint") + 16 * len(rows.columns)
-    return F.coalesce(F.sum(row), F.lit(0))
+    return F.coalesce(F.sum(row if condition is None else F.when(condition, row)), F.lit(0))
 
 
 def _setting(rows: DataFrame, name: str) -> int:

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from statmirror.functions.keys import climbs_out, folder_at, slash_count, target_key, with_slash
 from statmirror.operators.links import directory_entries, is_readable
-from statmirror.operators.relational import project, stack, top_per_group
-from statmirror.operators.skew import Lookup, join_lookup, join_on_prefix
-from statmirror.scratch import materialize
+from statmirror.operators.relational import stack, top_per_group
+from statmirror.operators.skew import Lookup, join_lookup, join_on_prefix, size_bytes
+from statmirror.scratch import materialize, materialize_measured
 
 # No host sends this status. It marks a page that a crawl with a limit on depth did not request.
 TOO_DEEP_STATUS = -(2**31)
@@ -61,8 +61,9 @@ class Walk:
 
 def walk_directory(roots: DataFrame, pages: DataFrame) -> Walk:
     """Find the files under each root's ``base_url`` and judge whether the root is safe to sync."""
-    entries = materialize(directory_entries(pages), "entries")
-    reached = _reach(roots, entries).join(pages.select("url", "status"), "url", "left")
+    entries, link_bytes = _entries(pages)
+    reached = _reach(roots, entries, link_bytes)
+    reached = reached.join(pages.select("url", "status"), "url", "left")
     directories = Lookup.measure(reached.withColumnRenamed("url", "page_url"))
 
     listed = join_lookup(entries.where(~F.col("is_dir")), directories, ["page_url"])
@@ -83,7 +84,7 @@ def crawl_coverage(roots: DataFrame, pages: DataFrame) -> DataFrame:
     """The ``state`` of each directory under each root: read, unreadable or unlinked."""
     served = join_on_prefix(pages.select("url", "status"), "url", _bases(roots), "base")
     directories = (
-        stack(_reach(roots, directory_entries(pages)), served)
+        stack(_reach(roots, *_entries(pages)), served)
         .groupBy("root_id", "url")
         .agg(F.min("depth").alias("depth"), F.max("status").alias("status"))
     )
@@ -99,7 +100,13 @@ def _bases(roots: DataFrame) -> DataFrame:
     return roots.select("root_id", "target_prefix", with_slash(F.col("base_url")).alias("base"))
 
 
-def _reach(roots: DataFrame, entries: DataFrame) -> DataFrame:
+def _entries(pages: DataFrame) -> tuple[DataFrame, int]:
+    """The entries of all pages as a written table, and the size of those that are directories."""
+    entries = directory_entries(pages)
+    return materialize_measured(entries, "entries", size_bytes(entries, F.col("is_dir")))
+
+
+def _reach(roots: DataFrame, entries: DataFrame, link_bytes: int) -> DataFrame:
     """The directories that each root reaches, its base included, with ``depth`` and ``folder``."""
     bases = _bases(roots)
     url, base = F.col("url"), F.col("base")
@@ -107,9 +114,9 @@ def _reach(roots: DataFrame, entries: DataFrame) -> DataFrame:
     # Within one URL, the length of a prefix is enough to tell which directory is meant.
     link = F.struct(F.length("page_url").alias("start"), F.length("url").alias("end"), "name")
     links = entries.where("is_dir").select(url.alias("stop"), link.alias("link")).distinct()
-    links = Lookup.measure(links)
+    links = Lookup(links, link_bytes)
     links_on_the_way = (
-        join_on_prefix(project(links.rows, url="stop").distinct(), "url", bases, "base")
+        join_on_prefix(entries.where("is_dir").select("url").distinct(), "url", bases, "base")
         .where(url != base)
         .withColumn("level", F.explode(F.sequence(slash_count(base) + 1, slash_count(url))))
         .withColumn("stop", folder_at(url, F.col("level")))

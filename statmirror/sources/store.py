@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from statmirror.functions.times import from_epoch_micros
 from statmirror.operators.relational import latest_per_group, stack
-from statmirror.operators.skew import join_on_prefix
-from statmirror.scratch import materialize, materialize_measured
+from statmirror.operators.skew import Prefixes
+from statmirror.scratch import materialize_measured
 from statmirror.sources import folders
 from statmirror.sources.bucket import ENCODED_FOLDER, ENCODED_SUFFIX, OBJECTS_FOLDER, Bucket
 from statmirror.sources.listing import list_files
@@ -93,19 +93,22 @@ class ObjectStore:
         ``owners`` has a ``prefix`` that ends in ``/``. If given, only those folders are opened,
         and each object comes once per owner whose prefix it has, with that owner's columns.
         """
-        files = self._files(owners).where(~F.col("is_deleted"))
+        prefixes = None if owners is None else Prefixes.measure(owners, "prefix")
+        files = self._files(prefixes and prefixes.owners.rows).where(~F.col("is_deleted"))
         # Of a key's two possible places the plain one counts, and its path sorts last.
         live = latest_per_group(files, ["object_key"], ["path"])
         objects = self.with_locks(live.select("object_key", "size_bytes"))
-        if owners is None:
-            return objects
-        return join_on_prefix(objects, "object_key", owners, "prefix")
+        return prefixes.join(objects, "object_key") if prefixes else objects
 
     def delete(self, keys: DataFrame) -> DataFrame:
         """Delete each ``object_key`` unless it is locked. One that is already gone is a success.
 
         Returns the distinct keys with ``locked`` and, for each that is still there, an ``error``.
         """
+        return self.delete_counting_faults(keys)[0]
+
+    def delete_counting_faults(self, keys: DataFrame) -> tuple[DataFrame, int]:
+        """As :meth:`delete`, with the number of keys that failed although they are not locked."""
         bucket = self.bucket
 
         def delete(key: str, is_locked: bool) -> dict:
@@ -113,7 +116,8 @@ class ObjectStore:
 
         targets = deal_out(self.with_locks(keys.select("object_key").distinct()), "object_key")
         results = call_per_row(targets, delete, targets.columns, "error string")
-        return materialize(results, "deletes")
+        is_fault = ~F.col("locked") & F.isnotnull("error")
+        return materialize_measured(results, "deletes", F.count_if(is_fault))
 
     def reclaimable(self) -> DataFrame:
         """The ``path`` of every deleted object that still takes up space."""
@@ -125,9 +129,8 @@ class ObjectStore:
 
     def with_locks(self, keys: DataFrame) -> DataFrame:
         """Add whether each row's ``object_key`` is ``locked``."""
-        locks = self._table("locks", "object_key string").distinct()
-        marked = keys.join(locks.withColumn("locked", F.lit(True)), "object_key", "left")
-        return marked.fillna({"locked": False})
+        locks = self._table("locks", "object_key string")
+        return keys.withColumn("locked", F.col("object_key").isin(locks))
 
     def announce(self, objects: DataFrame) -> None:
         """Append an object-created event for each ``object_key`` and ``size_bytes``."""

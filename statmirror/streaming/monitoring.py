@@ -12,16 +12,16 @@ from statmirror.operators.relational import project, stack, top_per_group
 from statmirror.operators.sync_log import is_outcome
 from statmirror.streaming.keyed_table import KeyedTable
 from statmirror.streaming.notifications import QUEUE_TIMEOUT_MINUTES, is_creation
-from statmirror.streaming.runner import StreamRun, cached
+from statmirror.streaming.runner import StreamRun, cached, distinct_rows
 
 _COPY = ["entry_id", "target_key", "logged_at"]
 
 
 def watch_host_failures(log: DataFrame, run: StreamRun, window: str = "5 minutes") -> DataFrame:
     """Entries, failures and their share per host and window. No entry is too late to count."""
+    entries = log.select("entry_id", url_host(F.col("url")).alias("host"), "outcome", "logged_at")
     counts = (
-        log.select("entry_id", url_host(F.col("url")).alias("host"), "outcome", "logged_at")
-        .dropDuplicates(["entry_id"])
+        distinct_rows(entries, ["entry_id"])
         .groupBy("host", F.window("logged_at", window))
         .agg(F.count("*").alias("entries"), F.count_if(is_outcome("failed")).alias("failed"))
         .select(

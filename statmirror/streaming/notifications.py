@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from statmirror.operators.relational import top_per_group
 from statmirror.streaming.keyed_table import KeyedTable
-from statmirror.streaming.runner import StreamRun
+from statmirror.streaming.runner import StreamRun, distinct_rows
 
 # The queue delivers a message again if it has not been handled within this time.
 QUEUE_TIMEOUT_MINUTES = 6
@@ -36,7 +36,7 @@ def count_redeliveries(events: DataFrame, run: StreamRun) -> DataFrame:
         *change, "message_id", F.explode(fact_times).alias("delivered_at")
     )
     counts = (
-        facts.dropDuplicates()
+        distinct_rows(facts)
         .groupBy(*change)
         .agg(
             F.count("delivered_at").alias("deliveries"),

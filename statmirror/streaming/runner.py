@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -49,6 +50,21 @@ class StreamRun:
         self.write(changes.sparkSession, writer)
 
 
+def distinct_rows(stream: DataFrame, key: Sequence[str] | None = None) -> DataFrame:
+    """Each row once, or each ``key`` if rows with one key are equal, however late it comes again.
+
+    Spark's streaming deduplication has no partial step and would send all copies of a row to one
+    task. So they are first dropped within each Arrow batch, where they were read.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            copies = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from copies.aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(key)
+
+
 @contextmanager
 def cached(batch: DataFrame) -> Iterator[DataFrame]:
     """Keep a batch in the executors' memory while it is written to several tables."""
