@@ -12,17 +12,19 @@ from functools import cached_property
 
 import numpy as np
 
-from statmirror.llm.arrays import offsets_of, ranges
+from statmirror.llm.arrays import offsets_of, ranges, slices_by_weight
 
 # A node with at most this many points has the points themselves as its children.
 LEAF_POINTS = 32
 
-# More than rounding can move a distance, and a cosine. Bounds are widened by it.
+# More than rounding can move a distance. Bounds are widened by it.
 DISTANCE_SLACK = 1e-6
-COSINE_SLACK = 1e-12
 
-# Node pairs are scored this many at a time.
-TILE_PAIRS = 1_000_000
+# Small sibling nodes descend together, about this many points at a time.
+DESCENT_POINTS = 256
+
+# Pairs of points are scored this many at a time.
+TILE_PAIRS = 500_000
 
 
 def directions(vectors: np.ndarray) -> np.ndarray:
@@ -87,6 +89,10 @@ class CoverTree:
         """The nodes one level down. A single point is its own child."""
         return ranges(self.first_children[nodes], self.n_children[nodes])
 
+    def split(self, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The nodes that are single points, and the others."""
+        return nodes[self.sizes[nodes] == 1], nodes[self.sizes[nodes] > 1]
+
 
 def close_pairs(
     left: CoverTree, right: CoverTree, threshold: float
@@ -97,37 +103,50 @@ def close_pairs(
     apart than the threshold's distance plus both covering radii.
     """
     reach = chord(threshold) + DISTANCE_SLACK
-    pending = [(False, 0, [0])]
+    pending = [(False, [0], [0])]
     while pending:
-        swapped, node, partners = pending.pop()
+        swapped, nodes, partners = pending.pop()
         ours, theirs = (right, left) if swapped else (left, right)
-        children, others = ours.children([node]), theirs.children(partners)
-        targets = theirs.points[theirs.centres(others)]
-        inner = np.flatnonzero(theirs.sizes[others] > 1)
-        for tile in np.array_split(children, 1 + len(children) * len(others) // TILE_PAIRS):
-            cosines = ours.points[ours.centres(tile)] @ targets.T
-            is_point = ours.sizes[tile] == 1
-            for row in np.flatnonzero(~is_point):
-                near = chord(cosines[row]) <= reach + ours.radii[tile[row]] + theirs.radii[others]
-                if near.any():
-                    pending.append((swapped, tile[row], others[near]))
-
-            # A point has no levels left, so the other tree leads the way down.
-            near = chord(cosines[:, inner]) <= reach + theirs.radii[others[inner]]
-            near &= is_point[:, None]
-            for column in np.flatnonzero(near.any(axis=0)):
-                pending.append((not swapped, others[inner[column]], tile[near[:, column]]))
-
-            cosines[~is_point], cosines[:, inner] = -np.inf, -np.inf
-            hits = np.flatnonzero(cosines >= threshold - COSINE_SLACK)
-            if len(hits):
-                rows, columns = np.divmod(hits, len(others))
-                a, b = ours.centres(tile)[rows], theirs.centres(others)[columns]
-                linked = cosines.take(hits) > threshold + COSINE_SLACK
-                close = np.flatnonzero(~linked)
-                exact = _cosine(ours.vectors[a[close]], theirs.vectors[b[close]])
-                linked[close] = exact >= threshold
-                yield (b[linked], a[linked]) if swapped else (a[linked], b[linked])
+        others = theirs.children(partners)
+        our_points, our_inner = ours.split(ours.children(nodes))
+        their_points, their_inner = theirs.split(others)
+        for descent in _descents(ours, our_inner, theirs, others, reach):
+            pending.append((swapped, *descent))
+        # A point has no levels left, so the other tree leads the way down.
+        for descent in _descents(theirs, their_inner, ours, our_points, reach):
+            pending.append((not swapped, *descent))
+        for a, b in _links(ours, our_points, theirs, their_points, threshold):
+            yield (b, a) if swapped else (a, b)
+
+
+def _descents(
+    ours: CoverTree, nodes: np.ndarray, theirs: CoverTree, others: np.ndarray, reach: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of ``nodes``, each with the ``others`` that the covering radii do not rule out."""
+    targets = theirs.points[theirs.centres(others)] if len(nodes) else None
+    for batch in (nodes[part] for part in slices_by_weight(ours.sizes[nodes], DESCENT_POINTS)):
+        distances = chord(ours.points[ours.centres(batch)] @ targets.T)
+        near = (distances <= reach + ours.radii[batch, None] + theirs.radii[others]).any(axis=0)
+        if near.any():
+            yield batch, others[near]
+
+
+def _links(
+    ours: CoverTree, points: np.ndarray, theirs: CoverTree, others: np.ndarray, threshold: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Single precision settles the pairs beyond its error bound, and double precision the rest."""
+    rows, columns = ours.centres(points), theirs.centres(others)
+    targets = theirs.points[columns].astype(np.float32)
+    error = (targets.shape[1] + 4) * float(np.finfo(np.float32).eps)
+    for tile in np.array_split(rows, 1 + len(rows) * len(columns) // TILE_PAIRS):
+        cosines = ours.points[tile].astype(np.float32) @ targets.T
+        hits = np.flatnonzero(cosines >= threshold - error)
+        if len(hits):
+            a, b = tile[hits // len(columns)], columns[hits % len(columns)]
+            linked = cosines.take(hits) > threshold + error
+            close = np.flatnonzero(~linked)
+            linked[close] = _cosine(ours.vectors[a[close]], theirs.vectors[b[close]]) >= threshold
+            yield a[linked], b[linked]
 
 
 def _greedy_net(points: np.ndarray, radius: float) -> np.ndarray:
