@@ -35,10 +35,6 @@ NEAR_COPY = Similarity(bands=16)
 # A term needs this log-likelihood ratio, which chance reaches about once in a thousand times.
 MIN_SIGNIFICANCE = 5.0
 
-# The index is broadcast. These bound it: the most significant terms are taken while both hold.
-MAX_TERMS = 2048
-MAX_POSTINGS = 1_000_000
-
 # Terms are runs of letters and digits. The pattern has the Unicode blocks of common punctuation.
 _TERM_BYTES = bytes(byte >= 128 or chr(byte).isalnum() for byte in range(256))
 _PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
@@ -136,17 +132,24 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000
+    docs: DataFrame,
+    labels: DataFrame,
+    max_examples: int = 20_000,
+    max_terms: int = 2048,
+    max_postings: int = 1_000_000,
 ) -> ToxicityModel:
     """Index at most ``max_examples`` of the documents that ``labels`` marks toxic (1) or not (0).
 
+    The most significant terms are taken up to ``max_terms`` and ``max_postings``, which bound the
+    index and so what is broadcast.
+
     Document frequencies are counted over all ``docs``. Votes are calibrated by cross-validation:
     each fold is voted on by the others, in the space of the terms that those others select.
 
     Null and contradicting labels are ignored. Without a toxic example every text scores 0.
     """
     examples = _distinct_examples(sample_examples(docs, labels, max_examples, balanced=False))
-    vocabulary, in_space = _select_terms(examples)
+    vocabulary, in_space = _select_terms(examples, max_terms, max_postings)
     *fold_idfs, idf = in_space * _inverse_document_frequencies(docs, vocabulary)
     vectors = materialize(_with_term_counts(examples, vocabulary), "example-vectors")
     # Sorting by terms puts like examples into one block, which makes the blocks' maxima tight.
@@ -179,7 +182,9 @@ def _distinct_examples(sample: DataFrame) -> DataFrame:
     return join_lookup(sample, originals, ["doc_id"]).withColumn("fold", fold)
 
 
-def _select_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+def _select_terms(
+    examples: DataFrame, max_terms: int, max_postings: int
+) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the terms, and which are significant without each fold and, last, with all."""
 
     def distinct_terms(texts: Texts) -> tuple:
@@ -197,7 +202,8 @@ def _select_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         return F.array(*(F.sum(F.when(used, value).otherwise(0)) for used in spaces))
 
     size, label = F.size("terms"), F.col("label")
-    rates = term_sets.agg(F.zip_with(per_space(size * label), per_space(size), _share)).first()[0]
+    toxic_share = F.zip_with(per_space(size * label), per_space(size), F.try_divide)
+    rates = term_sets.agg(toxic_share).first()[0]
     counts = (
         term_sets.withColumn("term", F.explode("terms"))
         .groupBy("term")
@@ -210,18 +216,14 @@ def _select_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     best = (
         counts.where(F.greatest(*significance) >= MIN_SIGNIFICANCE)
         .orderBy(significance[-1].desc(), "term")
-        .limit(MAX_TERMS)
+        .limit(max_terms)
         .select("term", F.col("texts")[FOLDS], *(r >= MIN_SIGNIFICANCE for r in significance))
     )
     table = np.array(best.collect(), np.int64).reshape(-1, 2 + len(spaces))
-    table = table[np.cumsum(table[:, 1]) <= MAX_POSTINGS]
+    table = table[np.cumsum(table[:, 1]) <= max_postings]
     return table[:, 0].astype(np.uint64), table[:, 2:].T
 
 
-def _share(part: Column, whole: Column) -> Column:
-    return F.try_divide(part, whole)
-
-
 def _likelihood_ratio(toxic: Column, texts: Column, rate: float) -> Column:
     """How much better a term's own toxic share explains its counts than ``rate``; 0 if lower."""
 
