@@ -179,7 +179,7 @@ def _web_options() -> argparse.ArgumentParser:
         ("--backoff", float, default.client.backoff_seconds, "seconds before the second attempt"),
         ("--max-wait", float, default.client.max_wait_seconds, "fail beyond this Retry-After"),
         ("--max-depth", int, default.max_depth, "abort a root with directories deeper than this"),
-        ("--wave", int, None, "files to copy between two commits; None is 1,000 for each core"),
+        ("--wave", int, None, "files between two commits, if fewer than 1,000 for each core"),
     ]:
         description = f"{meaning} (default: {value})"
         parser.add_argument(flag, type=kind, default=value, metavar="N", help=description)

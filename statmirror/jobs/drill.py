@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from contextlib import suppress
 from dataclasses import dataclass, field
 
@@ -44,12 +45,13 @@ def stop_and_restart(
     """Per copied file its final state, whether the restart found it ``saved``, and its GETs.
 
     The restart knows nothing of the first run but the manifest and the store as they were written.
+    Both runs get waves small enough to commit more than once.
     """
-    plan, turn = plan_cycle(roots, manifest.read(), store, hosts), F.xxhash64(*FILE)
+    plan, turn = plan_cycle(roots, manifest.read(), store, hosts), F.hash(*FILE)
     served = final_replies(hosts.file_replies.where("method = 'GET'"), FILE_RULE)
     succeeding = plan.copies().join(served.where(F.col("verdict") == ACCEPT), "url", "semi")
     is_early = turn < (succeeding.agg(F.percentile_approx(turn, STOP_AT)).first()[0] or 0)
-    early = [wave.where(is_early) for wave in plan.waves()]
+    early = [wave.where(is_early) for wave in plan.waves(math.ceil(plan.n_copies / 2))]
     before = MeteredHosts(**vars(hosts), last_wave=len(early))
     with suppress(Stopped):
         run_cycle(plan, [*early, plan.copies().where(~is_early)], manifest, store, before, out)
@@ -57,7 +59,7 @@ def stop_and_restart(
     manifest, store = Manifest(store.spark, manifest.folder), ObjectStore(store.spark, store.folder)
     found = project(manifest.read(), *FILE, found="last_modified")
     after = MeteredHosts(**vars(hosts))
-    sync_mirror(roots, manifest, store, after, out)
+    sync_mirror(roots, manifest, store, after, out, wave_files=math.ceil(plan.n_copies / 6))
 
     again = stack(*after.downloads).withColumnRenamed("attempts", "restart_gets")
     copies = (

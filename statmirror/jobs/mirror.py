@@ -26,7 +26,7 @@ from statmirror.sources.store import LOCKED_ERROR, ObjectStore
 from statmirror.sources.versioned import report_problems
 from statmirror.tasks import in_waves, together
 
-# Unless the caller says otherwise, a wave has about this many files for each core.
+# Unless the caller asks for less, a wave has about this many files for each core.
 WAVE_FILES_PER_CORE = 1_000
 
 OUTCOME_COLUMNS = [
@@ -52,15 +52,16 @@ class Plan:
     known: DataFrame
     steps: DataFrame
     n_copies: int
+    n_removals: int
 
     def copies(self) -> DataFrame:
         """The steps that download a file."""
         return self.steps.where(needs_copy()).drop("size_bytes", "error")
 
     def waves(self, files: int | None = None) -> list[DataFrame]:
-        """All copies, in at least one wave, with about ``files`` in each."""
-        cores = self.steps.sparkSession.sparkContext.defaultParallelism
-        count = math.ceil(self.n_copies / (files or cores * WAVE_FILES_PER_CORE))
+        """All copies, in at least one wave. ``files`` makes the waves smaller than usual."""
+        usual = WAVE_FILES_PER_CORE * self.steps.sparkSession.sparkContext.defaultParallelism
+        count = math.ceil(self.n_copies / min(files or usual, usual))
         return in_waves(self.copies(), count, *reconcile.FILE)
 
 
@@ -129,7 +130,8 @@ def plan_cycle(
     walk = walk_directory(roots, hosts.listings(roots))
     listed = walk.of_syncable_roots(walk.found)
     changes = reconcile.detect_changes(hosts.probe(listed), known, refresh_unversioned)
-    changes = store.with_sizes(changes, F.when(F.col("label") == "unchanged", F.col("target_key")))
+    skipped_key = F.when(F.col("label") == "unchanged", F.col("target_key"))
+    changes = store.with_sizes(changes, skipped_key, walk.n_found)
     orphans = reconcile.find_orphans(walk.of_syncable_roots(known), listed)
     owned = store.list(reconcile.stateless_prefixes(walk.syncable_roots(), known))
     leftovers = reconcile.plan_initial_purge(owned, listed)
@@ -143,7 +145,8 @@ def plan_cycle(
     steps = stack(changes, removals.withColumn("error", refused).drop("size_bytes")).select(
         *reconcile.FILE, "target_key", "label", "state_token", "remote_token", "size_bytes", "error"
     )
-    return Plan(walk, known, *materialize_measured(steps, "plan", F.count_if(needs_copy())))
+    counts = F.count_if(needs_copy()), F.count_if(is_given_up())
+    return Plan(walk, known, *materialize_measured(steps, "plan", *counts))
 
 
 def run_cycle(
@@ -198,11 +201,12 @@ def delete_given_up(plan: Plan, store: ObjectStore) -> DataFrame:
 
     Roots share the store, so a key that one gives up stays while any other lists or tracks it.
     """
-    tracked_elsewhere = plan.walk.of_other_roots(plan.known)
-    claims = stack(plan.steps, tracked_elsewhere).groupBy(F.col("target_key").alias("object_key"))
-    is_free = F.every(F.coalesce(is_given_up(), F.lit(False)))
-    free = claims.agg(is_free.alias("is_free")).where("is_free")
-    results, faults = store.delete_counting_faults(free)
+    # A listed file and a row of the state each claim their key, and an orphan takes its claim back.
+    label = F.col("label")
+    claims = F.sum(F.when(label == "orphan", -1).when(label == "leftover", 0).otherwise(1))
+    keys = stack(plan.steps, plan.known).groupBy(F.col("target_key").alias("object_key"))
+    free = keys.agg(claims.alias("claims")).where("claims = 0")
+    results, faults = store.delete_counting_faults(free, plan.n_removals)
     removals = plan.steps.where(is_given_up())
     if not faults:
         return removals

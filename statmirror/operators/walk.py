@@ -17,7 +17,7 @@ from statmirror.functions.keys import climbs_out, folder_at, slash_count, target
 from statmirror.operators.links import directory_entries, is_readable
 from statmirror.operators.relational import stack, top_per_group
 from statmirror.operators.skew import Lookup, join_lookup, join_on_prefix, size_bytes
-from statmirror.scratch import materialize, materialize_measured
+from statmirror.scratch import materialize_measured
 
 # No host sends this status. It marks a page that a crawl with a limit on depth did not request.
 TOO_DEEP_STATUS = -(2**31)
@@ -32,6 +32,7 @@ class Walk:
     """
 
     found: DataFrame
+    n_found: int
     verdicts: Lookup
 
     @property
@@ -51,12 +52,8 @@ class Walk:
         """The rows, of any table with a ``root_id``, that belong to syncable roots."""
         return self._of_roots(rows, F.col("verdict") == "ok")
 
-    def of_other_roots(self, rows: DataFrame) -> DataFrame:
-        """The rows that :meth:`of_syncable_roots` leaves out."""
-        return self._of_roots(rows, F.col("verdict") == "ok", "anti")
-
-    def _of_roots(self, rows: DataFrame, condition: Column, how: str = "semi") -> DataFrame:
-        return join_lookup(rows, self.verdicts.narrow(condition, "root_id"), ["root_id"], how)
+    def _of_roots(self, rows: DataFrame, condition: Column) -> DataFrame:
+        return join_lookup(rows, self.verdicts.narrow(condition, "root_id"), ["root_id"], "semi")
 
 
 def walk_directory(roots: DataFrame, pages: DataFrame) -> Walk:
@@ -76,8 +73,8 @@ def walk_directory(roots: DataFrame, pages: DataFrame) -> Walk:
         target_key(F.col("target_prefix"), rel_path).alias("target_key"),
     )
     found = top_per_group(routes, ["root_id", "url"], [F.asc("depth"), F.asc("rel_path")])
-    found = materialize(found, "files")
-    return Walk(found, Lookup.measure(_judge_roots(directories.rows, found)))
+    found, count = materialize_measured(found, "files", F.count("*"))
+    return Walk(found, count, Lookup.measure(_judge_roots(directories.rows, found)))
 
 
 def crawl_coverage(roots: DataFrame, pages: DataFrame) -> DataFrame:

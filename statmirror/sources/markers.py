@@ -1,4 +1,4 @@
-"""Delete markers, which hide a file from every listing and read of this library.
+"""Delete markers, which hide a file from the store and from every job that reads raw files.
 
 The marker of ``folder/name`` is ``folder/.deleted/name``. It is in force while it has content. It
 depends on no clock and lies beside its file, so it holds in any copy of the folder too.

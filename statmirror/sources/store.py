@@ -17,7 +17,7 @@ from statmirror.sources.bucket import ENCODED_FOLDER, ENCODED_SUFFIX, OBJECTS_FO
 from statmirror.sources.listing import list_files
 from statmirror.sources.pieces import PIECE_BYTES, TASK_BYTES, cut_into_ranges
 from statmirror.sources.tables import empty_table, stream_folder
-from statmirror.tasks import call_per_row, deal_out
+from statmirror.tasks import CALLS_PER_TASK, call_per_row, deal_out
 
 LOCKED_ERROR = "The object is locked"
 
@@ -60,9 +60,9 @@ class ObjectStore:
         found = call_per_row(dealt, self.bucket.read, ["object_key"], "content binary")
         return found.where(F.col("content").isNotNull())
 
-    def with_sizes(self, rows: DataFrame, key: Column) -> DataFrame:
-        """Add the ``size_bytes`` of the object at ``key``; null if there is none."""
-        dealt = deal_out(rows.withColumn("_key", key))
+    def with_sizes(self, rows: DataFrame, key: Column, count: int = 0) -> DataFrame:
+        """Add the ``size_bytes`` of the object at ``key``, if any, to about ``count`` rows."""
+        dealt = deal_out(rows.withColumn("_key", key), tasks=count / CALLS_PER_TASK)
         return call_per_row(dealt, self.bucket.stat, ["_key"], "size_bytes bigint", ["_key"])
 
     def copy(self, keys: DataFrame) -> None:
@@ -100,21 +100,23 @@ class ObjectStore:
         objects = self.with_locks(live.select("object_key", "size_bytes"))
         return prefixes.join(objects, "object_key") if prefixes else objects
 
-    def delete(self, keys: DataFrame) -> DataFrame:
+    def delete(self, keys: DataFrame, count: int = 0) -> DataFrame:
         """Delete each ``object_key`` unless it is locked. One that is already gone is a success.
 
         Returns the distinct keys with ``locked`` and, for each that is still there, an ``error``.
+        A ``count`` of the keys, if it is known, keeps the tasks short.
         """
-        return self.delete_counting_faults(keys)[0]
+        return self.delete_counting_faults(keys, count)[0]
 
-    def delete_counting_faults(self, keys: DataFrame) -> tuple[DataFrame, int]:
+    def delete_counting_faults(self, keys: DataFrame, count: int = 0) -> tuple[DataFrame, int]:
         """As :meth:`delete`, with the number of keys that failed although they are not locked."""
         bucket = self.bucket
 
         def delete(key: str, is_locked: bool) -> dict:
             return {"error": LOCKED_ERROR} if is_locked else bucket.delete(key)
 
-        targets = deal_out(self.with_locks(keys.select("object_key").distinct()), "object_key")
+        targets = self.with_locks(keys.select("object_key").distinct())
+        targets = deal_out(targets, "object_key", tasks=count / CALLS_PER_TASK)
         results = call_per_row(targets, delete, targets.columns, "error string")
         is_fault = ~F.col("locked") & F.isnotnull("error")
         return materialize_measured(results, "deletes", F.count_if(is_fault))

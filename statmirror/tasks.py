@@ -25,6 +25,9 @@ from statmirror.sources import folders
 # Results are handed back once they hold this many bytes, so that large bodies do not pile up.
 FLUSH_BYTES = 32 * 1024 * 1024
 
+# A task that reads, writes or looks at one object per row should get about this many rows.
+CALLS_PER_TASK = 5_000
+
 _SHIPPED_TO: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
