@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statmirror.operators.skew import join_lookup
-from statmirror.scratch import materialize, materialize_measured
+from statmirror.operators.skew import Lookup, join_lookup
+from statmirror.scratch import materialize_measured
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -16,20 +14,16 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Returns ``node`` and ``component_id`` for every node but those smallest ones themselves.
 
-    Links point from the larger id to the smaller. The small-star and large-star steps of Kiveris
-    et al. (2014) take turns until the links form stars, which takes a logarithmic number of steps
-    even for a chain. Each step is a partial aggregate and a skew-proof join, so neither a node's
-    neighbours nor a component ever meet in one task.
+    Links point from the larger id to the smaller. In each step a node hands its other parents over
+    to the least one and skips to that one's parent, much like the small-star and large-star steps
+    of Kiveris et al. (2014). Depths halve, so even a chain becomes a star in a few steps. A step is
+    a partial aggregate and two skew-proof joins: no neighbourhood or component meets in one task.
     """
     ends = links.toDF("a", "b").where(F.col("a") != F.col("b"))
     edges = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent"))
-    edges, quiet_steps = materialize(edges, "links"), 0
-    steps = itertools.cycle([_link_parents_to_the_least, _skip_to_grandparents])
-    while quiet_steps < 2:
-        stepped = next(steps)(edges.select("node", "parent"))
-        distinct = stepped.groupBy("node", "parent").agg(F.max("moved").alias("moved"))
-        edges, moved = materialize_measured(distinct, "links", F.count_if("moved"))
-        quiet_steps = 0 if moved else quiet_steps + 1
+    edges, moved = materialize_measured(edges, "links", F.count("*"))
+    while moved:
+        edges, moved = materialize_measured(_step(edges), "links", F.count_if("moved"))
     return edges.select("node", F.col("parent").alias("component_id"))
 
 
@@ -43,22 +37,15 @@ def with_components(rows: DataFrame, id_column: str, components: DataFrame) -> D
     )
 
 
-def _least_parents(edges: DataFrame, named: str) -> DataFrame:
-    return edges.groupBy(F.col("node").alias(named)).agg(F.min("parent").alias("least"))
-
-
-def _link_parents_to_the_least(edges: DataFrame) -> DataFrame:
-    moved = F.col("parent") != F.col("least")
-    return join_lookup(edges, _least_parents(edges, "node"), ["node"]).select(
-        F.when(moved, F.col("parent")).otherwise(F.col("node")).alias("node"),
-        F.col("least").alias("parent"),
-        moved.alias("moved"),
-    )
-
-
-def _skip_to_grandparents(edges: DataFrame) -> DataFrame:
-    return join_lookup(edges, _least_parents(edges, "parent"), ["parent"], "left").select(
-        "node",
-        F.coalesce("least", "parent").alias("parent"),
-        F.col("least").isNotNull().alias("moved"),
+def _step(edges: DataFrame) -> DataFrame:
+    least = Lookup.measure(edges.groupBy("node").agg(F.min("parent").alias("least")))
+    above = Lookup(least.rows.toDF("parent", "grandparent"), least.size_bytes)
+    is_other = F.col("parent") != F.col("least")
+    return (
+        join_lookup(join_lookup(edges, least, ["node"]), above, ["parent"], "left")
+        .groupBy(
+            F.when(is_other, F.col("parent")).otherwise(F.col("node")).alias("node"),
+            F.coalesce(F.when(is_other, F.col("least")), "grandparent", "parent").alias("parent"),
+        )
+        .agg(F.max(is_other | F.isnotnull("grandparent")).alias("moved"))
     )
