@@ -201,6 +201,12 @@ def exact_median(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame
     )
 
 
+def hashable_row(rows: DataFrame) -> Column:
+    """All columns in a form that Spark will hash, which a map is not."""
+    has_map = any("map<" in data_type for _, data_type in rows.dtypes)
+    return F.to_json(F.struct("*")) if has_map else F.struct("*")
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
     """Deal each hot key's rows out over several tasks, each with a copy of the key's matches.
 
@@ -211,7 +217,7 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) ->
     lookup = lookup.hint("merge")
     if tasks is None:
         return rows.join(lookup, on, how)
-    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), tasks).cast("int"))
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(hashable_row(rows)), tasks).cast("int"))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
