@@ -14,7 +14,7 @@ from statmirror.llm.frames import doc_id, map_partitions, whole_row, with_total_
 from statmirror.llm.packing_plan import Layout, plan_layouts
 from statmirror.llm.texts import chunks, valid_text
 from statmirror.llm.tokens import ID_BYTES, load_encoder, pack_ids
-from statmirror.operators.skew import join_lookup
+from statmirror.operators.skew import hashable_row, join_lookup
 from statmirror.scratch import materialize
 
 CAPACITY = 4096
@@ -71,8 +71,8 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     slots = pieces.sparkSession.createDataFrame(_slots(plan_layouts(counts, capacity)), SLOT_FIELDS)
 
     key = ["length", "draw", "tie"]
-    hashes = F.xxhash64("row").alias("draw"), F.xxhash64(F.lit(1), "row").alias("tie")
-    rows = pieces.select(whole_row(), F.col("length").cast("bigint")).select("*", *hashes)
+    hashes = (F.xxhash64(F.lit(name), hashable_row(pieces)).alias(name) for name in key[1:])
+    rows = pieces.select(whole_row(), F.col("length").cast("bigint"), *hashes)
     # Ranks are worked out on hashes, so that whole rows are shuffled just once. Equal rows are
     # counted, not listed, so that no number of them can crowd one task.
     ranked = with_total_before(rows.groupBy(key).count(), "rank", F.col("count"), *key)

@@ -68,6 +68,7 @@ def test_odd_rows_make_an_exact_round_trip_through_sequences(spark, tokenizer):
 
 def test_places_do_not_depend_on_partitions_or_on_other_columns_names(spark):
     pieces = spark.range(500).selectExpr("id AS rank", "1 + id * id % 97 AS length", "0 AS offset")
+    pieces = pieces.selectExpr("*", "map('a', rank) AS draw")
     assert_rows(place_pieces(pieces.coalesce(1), 100), place_pieces(pieces, 100).collect())
 
 
