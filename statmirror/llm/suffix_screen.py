@@ -124,7 +124,7 @@ def _segments(
 
 def _anchors(octets: np.ndarray, anchor_bytes: int, window: int) -> tuple[np.ndarray, np.ndarray]:
     """The least of each ``window`` consecutive substring hashes, and its place modulo 256."""
-    octets = octets.copy()
+    octets = scramble(octets.copy())
     count = len(octets) - anchor_bytes + 8
     least = octets[-count:] * ODD_CONSTANTS[0]
     for place in range(0, anchor_bytes - 8, 8):

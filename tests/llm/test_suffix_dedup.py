@@ -81,6 +81,13 @@ def test_text_of_two_letters_where_matches_overlap_in_every_way(spark, size, anc
     assert_exact(spark, rows, size, anchor_bytes=anchor, bucket_suffixes=500)
 
 
+def test_long_runs_of_one_letter_with_a_few_capitals(spark):
+    draw = random.Random(0)
+    alphabets = [letter * 30 + letter.upper() for letter in "abcdefghijklmnopqrst"]
+    rows = [(key, "".join(draw.choices(alphabets[key % 20], k=200))) for key in range(140)]
+    assert_exact(spark, rows, bucket_suffixes=300)
+
+
 def test_an_empty_table(spark):
     assert_exact(spark, [])
 
