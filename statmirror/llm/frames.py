@@ -20,9 +20,6 @@ from statmirror.tasks import ship_package
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
-# A running total cuts each group into 2**12 stretches that are scanned side by side.
-STRETCH_BITS = 12
-
 # monotonically_increasing_id() numbers the rows of a partition in this many low bits.
 ROW_NUMBER_BITS = 33
 
@@ -93,7 +90,8 @@ def with_total_before(
     """Add the sum of ``value`` over the rows of the same ``key`` that come earlier.
 
     Rows are ordered by ``draw``, a 64-bit hash, and then by ``ties``. The leading bits of the hash
-    cut even the largest group into stretches, each of which starts from the sum of those before it.
+    cut each group into about as many stretches as there are shuffle partitions, and each stretch
+    starts from the sum of those before it. So even the largest group is spread over all tasks.
     """
 
     def before(partition: Sequence[str], order: Sequence[str]) -> Column:
@@ -102,7 +100,8 @@ def with_total_before(
         return F.coalesce(F.sum("_value").over(earlier), F.lit(0))
 
     stretch = [key, "_stretch"]
-    rows = rows.withColumns({"_value": value, "_stretch": F.shiftright(draw, 64 - STRETCH_BITS)})
+    bits = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length()
+    rows = rows.withColumns({"_value": value, "_stretch": F.shiftright(draw, 64 - bits)})
     sums = rows.groupBy(*stretch).agg(F.sum("_value").alias("_value"))
     carried = sums.select(*stretch, before([key], ["_stretch"]).alias("_carried"))
     return (
