@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 from statmirror.llm.arrays import lists_to_matrix
 from statmirror.llm.components import connected_components, with_components
 from statmirror.llm.cover_tree import DISTANCE_SLACK, CoverTree, chord, close_pairs, directions
-from statmirror.llm.frames import map_partitions
+from statmirror.llm.frames import map_partitions, releasing_shuffles
+from statmirror.operators.relational import stack
 from statmirror.operators.skew import join_lookup
 from statmirror.scratch import materialize, materialize_measured
+from statmirror.tasks import in_waves
 
 THRESHOLD = 0.9
 BLOCK_VECTORS = 8192
@@ -34,6 +36,9 @@ BLOCK_VECTORS = 8192
 # The size of the sample of centres, which is all that is collected. Fuller cells get more blocks.
 MAX_CELLS = 1024
 
+# Pairs of blocks are visited in waves of this many per block, which bounds the shuffle on disk.
+WAVE_PAIRS_PER_BLOCK = 8
+
 
 class _Block(NamedTuple):
     ids: np.ndarray
@@ -55,7 +60,7 @@ def find_embedding_duplicates(
     one more link, and other columns are ignored.
     """
     rows = _typed(vectors)
-    classes, blocks, block_pairs = build_index(rows, threshold, block_vectors)
+    classes, blocks, waves = build_index(rows, threshold, block_vectors)
 
     def summarize(left: _Block, right: _Block) -> Iterator[tuple]:
         ids = np.concatenate([left.ids, right.ids])
@@ -70,7 +75,7 @@ def find_embedding_duplicates(
         yield *ids[linked].T, links[linked], ids[roots[linked], 0]
 
     fields = "first_id bigint, vector_hash bigint, n_links bigint, reaches bigint"
-    found = materialize(_traverse(blocks, block_pairs, summarize, fields), "vector-links")
+    found = _traverse(blocks, waves, summarize, fields)
     degrees = found.groupBy("first_id", "vector_hash").agg(F.sum("n_links").alias("n_links"))
     n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
     linked = (
@@ -91,13 +96,13 @@ def threshold_pairs(
 
     Equal vectors are represented by the smallest of their ids.
     """
-    _, blocks, block_pairs = build_index(_typed(vectors), threshold, block_vectors)
+    _, blocks, waves = build_index(_typed(vectors), threshold, block_vectors)
 
     def list_pairs(left: _Block, right: _Block) -> Iterator[np.ndarray]:
         for a, b in _pairs_of(left, right, threshold):
             yield np.sort([left.ids[a, 0], right.ids[b, 0]], axis=0)
 
-    return _traverse(blocks, block_pairs, list_pairs, "low_id bigint, high_id bigint")
+    return _traverse(blocks, waves, list_pairs, "low_id bigint, high_id bigint")
 
 
 def _typed(vectors: DataFrame) -> DataFrame:
@@ -111,8 +116,8 @@ def _typed(vectors: DataFrame) -> DataFrame:
 
 def build_index(
     rows: DataFrame, threshold: float, block_vectors: int
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """The distinct vectors, their blocks with a tree each, and the pairs of blocks to traverse."""
+) -> tuple[DataFrame, DataFrame, list[DataFrame]]:
+    """The distinct vectors, their blocks with a tree each, and the waves of pairs of blocks."""
     spark = rows.sparkSession
     classes, count = materialize_measured(
         rows.dropna()
@@ -138,8 +143,11 @@ def build_index(
         .groupBy("cell", "part")
         .applyInArrow(_build_block, "cell bigint, part bigint, block binary")
     )
-    block_pairs = _pairs_of_parts(spark.createDataFrame(_close_cells(cells, centres, threshold)))
-    return classes, materialize(blocks, "cover-trees"), block_pairs
+    close = _close_cells(cells, centres, threshold)
+    n_pairs = close["parts"].to_numpy() @ close["other_parts"].to_numpy()
+    n_waves = math.ceil(n_pairs / n_blocks / WAVE_PAIRS_PER_BLOCK)
+    waves = in_waves(_pairs_of_parts(spark.createDataFrame(close)), n_waves, "left", "right")
+    return classes, materialize(blocks, "cover-trees"), waves
 
 
 def _of_commonest_length(sample: pa.ChunkedArray) -> np.ndarray:
@@ -205,11 +213,11 @@ def _pairs_of_parts(cell_pairs: DataFrame) -> DataFrame:
 
 def _traverse(
     blocks: DataFrame,
-    block_pairs: DataFrame,
+    waves: list[DataFrame],
     visit: Callable[[_Block, _Block], Iterator],
     fields: str,
 ) -> DataFrame:
-    """Bring the blocks of each pair next to each other, and ``visit`` them."""
+    """Bring the blocks of each pair next to each other, ``visit`` them, and write the results."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator:
         arriving = (
@@ -220,14 +228,18 @@ def _traverse(
         for alone, block in arriving:
             yield from visit(block, block if alone else next(arriving)[1])
 
-    together = (
-        block_pairs.select("left", "right", F.inline(F.array_distinct(F.array("left", "right"))))
-        .join(blocks.hint("merge"), ["cell", "part"])
-        .repartition("left", "right")
-        .sortWithinPartitions("left", "right")
-        .select((F.col("left") == F.col("right")).alias("alone"), "block")
-    )
-    return map_partitions(together, run, fields)
+    def traverse(pairs: DataFrame) -> DataFrame:
+        together = (
+            pairs.select("left", "right", F.inline(F.array_distinct(F.array("left", "right"))))
+            .join(blocks.hint("merge"), ["cell", "part"])
+            .repartition("left", "right")
+            .sortWithinPartitions("left", "right")
+            .select((F.col("left") == F.col("right")).alias("alone"), "block")
+        )
+        return materialize(map_partitions(together, run, fields), "vector-links")
+
+    with releasing_shuffles(blocks.sparkSession):
+        return stack(*map(traverse, waves))
 
 
 def _pairs_of(left: _Block, right: _Block, threshold: float) -> Iterator[tuple]:

@@ -15,11 +15,14 @@ from pyspark.sql.types import StructType
 
 from statmirror.llm.arrays import lists_to_matrix, matrix_to_lists
 from statmirror.scratch import materialize
-from statmirror.session import changed_settings
+from statmirror.session import changed_settings, prefer_settings
 from statmirror.tasks import ship_package
 
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# A batch is held several times over, in the JVM and in Python. Spark's 64 MB gain no speed here.
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "6m"}
+
 # monotonically_increasing_id() numbers the rows of a partition in this many low bits.
 ROW_NUMBER_BITS = 33
 
@@ -39,11 +42,17 @@ def whole_row() -> Column:
     return F.struct("*").alias("row")
 
 
+def prepare_python_tasks(spark: SparkSession) -> None:
+    """Ship this package, and keep Arrow batches small unless the session has chosen their size."""
+    ship_package(spark)
+    prefer_settings(spark, BATCH_SETTINGS)
+
+
 def map_partitions(
     rows: DataFrame, compute: Callable[[Iterator[pa.RecordBatch]], Iterable[Sequence]], fields: str
 ) -> DataFrame:
     """Pass each partition's batches to ``compute``, which yields columns for ``fields``."""
-    ship_package(rows.sparkSession)
+    prepare_python_tasks(rows.sparkSession)
     struct = StructType.fromDDL(fields)
     schema = to_arrow_schema(struct)
 

@@ -16,11 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statmirror.llm.frames import doc_id
+from statmirror.llm.frames import doc_id, prepare_python_tasks
 from statmirror.llm.labels import sample_examples
 from statmirror.llm.texts import Texts, per_text, valid_text
 from statmirror.scratch import materialize_measured
-from statmirror.tasks import ship_package
 
 UNDETERMINED = "und"
 
@@ -97,7 +96,7 @@ def fit_language_model(
     Null and contradicting labels and texts without a letter are ignored. A model that has learned
     nothing answers ``und``.
     """
-    ship_package(docs.sparkSession)
+    prepare_python_tasks(docs.sparkSession)
     usable = docs.select(doc_id(), valid_text().alias("text")).where(F.col("text").rlike(r"\p{L}"))
     examples, count, languages = materialize_measured(
         sample_examples(usable, labels, max_examples, balanced=True),

@@ -14,7 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from statmirror.llm.arrays import ODD_CONSTANTS, offsets_of, ranges, scramble, slices_by_weight
-from statmirror.tasks import ship_package
+from statmirror.llm.frames import prepare_python_tasks
 
 # A word is a run of anything but ASCII white space: as a pattern, and as a flag for each byte.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
@@ -110,7 +110,7 @@ def chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[slice,
 
 def per_text(text: Column, compute: Callable[[Texts], Sequence], fields: str) -> Column:
     """A struct with the declared ``fields``, of which ``compute`` returns one column each."""
-    ship_package(SparkSession.active())
+    prepare_python_tasks(SparkSession.active())
     struct = StructType.fromDDL(fields)
     schema = to_arrow_schema(struct)
 

@@ -70,8 +70,8 @@ def test_an_empty_table(spark):
 
 def test_cells_that_lie_apart_never_meet(spark):
     table = spark.createDataFrame(list(enumerate(clusters(3, 600, 32, 6, 0.02).tolist())), SCHEMA)
-    _, blocks, pairs = embedding_dedup.build_index(table, 0.9, block_vectors=30)
-    assert pairs.count() < math.comb(blocks.count(), 2) / 3
+    _, blocks, waves = embedding_dedup.build_index(table, 0.9, block_vectors=30)
+    assert sum(pairs.count() for pairs in waves) < math.comb(blocks.count(), 2) / 3
 
 
 @pytest.mark.parametrize(("dimensions", "threshold"), [(2, 0.999), (3, 0.9), (8, 0.5), (64, 0.9)])
