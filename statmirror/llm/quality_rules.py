@@ -87,7 +87,8 @@ def calibrate_cutoffs(
     ``max_false_rejection`` of the good documents that pass the base rules, if the holdout is an
     independent sample of them. For that each rule gets an equal part of the risk, and its cutoffs
     are tested from lenient to strict with the exact binomial tail, at a level that is
-    Bonferroni-corrected over strata and rules.
+    Bonferroni-corrected over strata and rules. As in Tarone (1990), tests that could never pass
+    do not count: those of a stratum with too few good labels, or of a rule that is constant in it.
 
     Of the cutoffs that pass, those that reject most bad and fewest good documents are best, and
     the middle one of them is taken. A rule gets no row where none passes or none does any good.
@@ -96,7 +97,7 @@ def calibrate_cutoffs(
         "doc_id", "stratum", F.inline(_rule_levels(rules))
     )
     histogram = materialize(
-        levels.join(one_label_each(holdout), "doc_id")
+        levels.join(one_label_each(holdout), "doc_id", "left")
         .groupBy("stratum", "rule", "level")
         .agg(
             F.count_if(F.col("label") == 1).alias("good"),
@@ -104,18 +105,19 @@ def calibrate_cutoffs(
         ),
         "rule-levels",
     )
-    tests = max(1, histogram.select("stratum", "rule").distinct().count())
-    risk, significance = max_false_rejection / len(rules), (1 - confidence) / tests
-    allowances = (
+    risk, n_good = max_false_rejection / len(rules), F.col("n_good")
+    tests = (
         histogram.groupBy("stratum", "rule")
-        .agg(F.sum("good").alias("n_good"))
-        .withColumn("allowed", most_certifiable_failures(F.col("n_good"), risk, significance))
+        .agg(F.sum("good").alias("n_good"), F.count("*").alias("n_levels"))
+        .where((F.col("n_levels") > 1) & (F.pow(1 - risk, n_good) <= 1 - confidence))
     )
+    significance = (1 - confidence) / max(1, tests.count())
+    allowances = tests.withColumn("allowed", most_certifiable_failures(n_good, risk, significance))
 
     # A row stands for the cutoffs from its level up to just below the next level that occurs.
     downwards = Window.partitionBy("stratum", "rule").orderBy(F.desc("level"))
     above = downwards.rowsBetween(Window.unboundedPreceding, -1)
-    candidates = histogram.select(
+    candidates = histogram.where("good + bad > 0").select(
         "stratum",
         "rule",
         F.floor((F.col("level") + F.lag("level").over(downwards)) / 2).alias("cutoff"),
