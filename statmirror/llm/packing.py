@@ -49,8 +49,8 @@ def cut_pieces(
         encode = load_encoder(tokenizer_file)
         for batch in batches:
             for rows, texts in chunks(batch["text"]):
-                found = zip(batch["doc_id"][rows].to_pylist(), texts.values)
-                yield zip(*(row for key, text in found for row in cut(key, encode(text) + ending)))
+                found = zip(batch["doc_id"][rows].to_pylist(), encode(texts))
+                yield zip(*(row for key, ids in found for row in cut(key, ids + ending)))
 
     return map_partitions(docs.select(doc_id(), valid_text().alias("text")), tokenize, PIECE_FIELDS)
 

@@ -25,6 +25,9 @@ WORD_BYTES = bytes(not bytes([byte]).isspace() for byte in range(256))
 CHUNK_BYTES = 512 * 1024
 ROW_BYTES = 1024
 
+# A short key has room for this many bytes and their count.
+SHORT_KEY_BYTES = 15
+
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -77,13 +80,32 @@ class Texts:
         """``data`` with each byte looked up in a table of 256."""
         return np.frombuffer(self._joined.translate(table), np.uint8)
 
-    def tokens(self, token_bytes: bytes = WORD_BYTES) -> Tokens:
-        """The maximal runs of the flagged bytes, which must not include the line feed."""
+    def runs(self, token_bytes: bytes = WORD_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The starts and sizes of the maximal runs of flagged bytes, and how many each text has.
+
+        The line feed must not be flagged.
+        """
         edges = np.flatnonzero(np.diff(self.translate(token_bytes).view(bool), prepend=False))
         starts, sizes = edges[::2], edges[1::2] - edges[::2]
-        per_text = np.diff(np.searchsorted(starts, self.starts), append=len(starts))
+        return starts, sizes, np.diff(np.searchsorted(starts, self.starts), append=len(starts))
+
+    def tokens(self, token_bytes: bytes = WORD_BYTES) -> Tokens:
+        """The :meth:`runs` with their hashes."""
+        starts, sizes, per_text = self.runs(token_bytes)
         return Tokens(starts, sizes, self.hash_spans(starts, sizes), per_text)
 
+    def spans(self, starts: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+        """The bytes of each stretch of ``data``."""
+        return [self._joined[at : at + size] for at, size in zip(starts.tolist(), sizes.tolist())]
+
+    def short_keys(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Two numbers per stretch. No other stretch has those of one of up to SHORT_KEY_BYTES."""
+        sizes = np.minimum(sizes, SHORT_KEY_BYTES + 1)
+        leading = np.minimum(sizes, 8)
+        head = self.octets[starts] & _LOW_BYTES[leading]
+        tail = self.octets[starts + leading] & _LOW_BYTES[sizes - leading]
+        return np.column_stack([head, tail << 8 | sizes.view(np.uint64)])
+
     def sort_keys(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """One row of 64-bit symbols per stretch of ``data``, which order them as their bytes do."""
         places = 8 * np.arange((sizes.max() + 7) // 8)

@@ -3,25 +3,34 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import os
 import re
 import struct
 from collections.abc import Callable, Sequence
 
+import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer, pre_tokenizers
 
+from statmirror.llm.arrays import ODD_CONSTANTS, offsets_of
+from statmirror.llm.texts import SHORT_KEY_BYTES, Texts
+
 # Ids are stored as little-endian unsigned 32-bit numbers.
 ID_BYTES = 4
 
-# A Python worker remembers this many words of up to this size, which takes about 80 MB.
-REMEMBERED_WORDS = 600_000
-REMEMBERED_WORD_BYTES = 40
+# A Python worker remembers one word per slot, if it has no more ids than fit. That takes 16 MB.
+SLOT_BITS = 19
+SLOT_IDS = 8
+
+# Words are looked up this many at a time, however long their text is.
+BLOCK_WORDS = 16_384
 
 # Latin-1 letters, and the punctuation that may follow them.
 _PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!#$%&*,.:;?]*)")
 
 # A vocabulary that keeps spaces or case, or splits words in another way, gives itself away on this.
-_PROBE = " Über  the\tCAFÉ's 12 niños,\r\nsaid McCoy... well-known?! 東京 \n\n".encode()
+_PROBE = " Über  the\tCAFÉ's 12 niños,\r\nsaid McCoy... well-known?! 東京 \n\n"
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
@@ -35,41 +44,77 @@ def pack_ids(ids: Sequence[int]) -> bytes:
 
 
 @functools.lru_cache(maxsize=1)
-def load_encoder(path: str) -> Callable[[bytes], bytes]:
-    """A function from UTF-8 text to its packed ids, without added special tokens.
+def load_encoder(path: str) -> Callable[[Texts], list[bytes]]:
+    """A function from UTF-8 texts to the packed ids of each, without added special tokens.
 
     If the vocabulary encodes each word on its own, words are remembered, which gives the same
     ids many times faster. The encoder stays with the Python worker from task to task.
     """
-    words = _WordIds(Tokenizer.from_file(path))
-    return words.by_word if words.by_word(_PROBE) == words.at_once(_PROBE) else words.at_once
+    encoder, probe = _Encoder(Tokenizer.from_file(path)), Texts(pa.array([_PROBE]))
+    return encoder.by_word if encoder.by_word(probe) == encoder.by_text(probe) else encoder.by_text
 
 
-class _WordIds(dict):
-    """The packed ids of each word, worked out when it is first asked for."""
+class _Encoder:
+    """A tokenizer behind a table of words, in which a new word takes its slot from the old one.
+
+    A slot's key is the word's own bytes, so two words can never be mistaken for each other.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
-        super().__init__()
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
         spell = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
         self._spelling = [spell(chr(code))[0][0] for code in range(256)]
-
-    def at_once(self, text: bytes) -> bytes:
-        return pack_ids(self._tokenizer.encode(text.decode(), add_special_tokens=False).ids)
-
-    def by_word(self, text: bytes) -> bytes:
-        return b"".join(map(self.__getitem__, text.split()))
-
-    def __missing__(self, word: bytes) -> bytes:
+        self._punctuation_ids = functools.lru_cache(maxsize=1024)(self._ids_of)
+        self._no_id = max(tokenizer.get_vocab().values()) + 1
+        self._keys = np.zeros((2**SLOT_BITS, 2), np.uint64)
+        self._ids = np.zeros((2**SLOT_BITS, SLOT_IDS), np.min_scalar_type(self._no_id))
+
+    def by_text(self, texts: Texts) -> list[bytes]:
+        return [pack_ids(self._ids_of(text.decode())) for text in texts.values]
+
+    def by_word(self, texts: Texts) -> list[bytes]:
+        starts, sizes, per_text = texts.runs()
+        cuts = range(BLOCK_WORDS, len(starts), BLOCK_WORDS)
+        blocks = zip(np.split(starts, cuts), np.split(sizes, cuts))
+        ids, counts = map(np.concatenate, zip(*(self._look_up(texts, *block) for block in blocks)))
+        bounds = offsets_of(counts)[offsets_of(per_text)]
+        return [ids[start:end].tobytes() for start, end in itertools.pairwise(bounds)]
+
+    def _look_up(
+        self, texts: Texts, starts: np.ndarray, sizes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of these words, end to end, and how many each has."""
+        keys = texts.short_keys(starts, sizes)
+        slots = (keys @ ODD_CONSTANTS[:2] >> 64 - SLOT_BITS).view(np.int64)
+        differences = self._keys.take(slots, axis=0) ^ keys
+        is_new = (differences[:, 0] | differences[:, 1]) != 0
+        known = self._ids.take(slots[~is_new], axis=0)
+        is_id = known != self._no_id
+
+        new_words = texts.spans(starts[is_new], sizes[is_new])
+        encoded = list(map(functools.cache(self._ids_of_word), new_words))
+        new_ids = np.fromiter(itertools.chain.from_iterable(encoded), np.uint32)
+        counts = np.empty(len(starts), np.int64)
+        counts[~is_new], counts[is_new] = is_id.sum(axis=1), list(map(len, encoded))
+        ids, from_new = np.empty(counts.sum(), "<u4"), np.repeat(is_new, counts)
+        ids[~from_new], ids[from_new] = known[is_id], new_ids
+
+        fitting = np.flatnonzero(is_new & (sizes <= SHORT_KEY_BYTES) & (counts <= SLOT_IDS))
+        taken, firsts = np.unique(slots[fitting], return_index=True)
+        words, places = fitting[firsts], np.arange(SLOT_IDS)
+        stored = np.pad(ids, (0, SLOT_IDS)).take(offsets_of(counts)[words, None] + places)
+        self._keys[taken] = keys[words]
+        self._ids[taken] = np.where(places < counts[words, None], stored, self._no_id)
+        return ids, counts
+
+    def _ids_of_word(self, word: bytes) -> list[int]:
         plain = _PLAIN_WORD.fullmatch(word.decode())
         if not plain:
-            ids = self.at_once(word)
-        elif (stem := plain[1].lower()) != plain[0]:
-            ids = self[stem.encode()] + self[plain[2].encode()]
-        else:
-            ids = pack_ids([token.id for token in self._merge(stem.translate(self._spelling))])
-        if len(self) < REMEMBERED_WORDS and len(word) <= REMEMBERED_WORD_BYTES:
-            self[word] = ids
-        return ids
+            return self._ids_of(word.decode())
+        tokens = self._merge(plain[1].lower().translate(self._spelling))
+        return [token.id for token in tokens] + self._punctuation_ids(plain[2])
+
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids

@@ -4,15 +4,17 @@ import math
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from statmirror.llm import queries
+from statmirror.llm import queries, tokens
 from statmirror.llm.inputs import VOCABULARY
 from statmirror.llm.packing import assemble_sequences, cut_pieces, place_pieces
 from statmirror.llm.packing_plan import best_fit, plan_layouts
+from statmirror.llm.texts import Texts
 from statmirror.llm.tokens import load_encoder, pack_ids, vocabulary_file
 from tests.llm.support import documents, load, odd_rows
 from tests.support import assert_rows
@@ -96,11 +98,24 @@ def test_a_plan_uses_each_piece_once(counts):
 
 @settings(deadline=None, max_examples=400)
 @given(st.text() | st.text("aBßÿÉİΣé's.,!&9 \n\t\x1c\x85  "))
+@example(text="\u2000")
 def test_remembered_words_give_the_tokenizers_own_ids(tokenizer, text):
-    encode = load_encoder(vocabulary_file(VOCABULARY))
-    assert encode(text.encode()) == pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
+    (ids,) = load_encoder(vocabulary_file(VOCABULARY))(Texts(pa.array([text])))
+    assert ids == pack_ids(tokenizer.encode(text, add_special_tokens=False).ids)
+
+
+def test_words_that_share_a_slot_or_a_beginning_keep_their_own_ids(tokenizer, monkeypatch):
+    monkeypatch.setattr(tokens, "SLOT_BITS", 3)
+    monkeypatch.setattr(tokens, "BLOCK_WORDS", 5)
+    encode = load_encoder.__wrapped__(vocabulary_file(VOCABULARY))
+    stems = [stem[:size] for stem in ("international" * 2, "0123456789" * 2) for size in range(20)]
+    words = [stem + ending for stem in stems for ending in ("", "\0", "s", "d")]
+    texts = [None, " ".join(words), "", *(f"{word} " * 7 for word in words), " "]
+    expected = (tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts)
+    assert encode(Texts(pa.array(texts))) == list(map(pack_ids, expected))
 
 
 def test_a_vocabulary_that_keeps_spaces_is_not_split_into_words():
     path, text = vocabulary_file("byte_bpe_50k.json"), "Two  spaces,\nand Case."
-    assert load_encoder(path)(text.encode()) == pack_ids(Tokenizer.from_file(path).encode(text).ids)
+    (ids,) = load_encoder(path)(Texts(pa.array([text])))
+    assert ids == pack_ids(Tokenizer.from_file(path).encode(text).ids)
