@@ -15,7 +15,7 @@ from statmirror.jobs.reports import published_reports
 from statmirror.operators.replies import API_RULE, FILE_RULE
 from statmirror.operators.walk import walk_directory
 from statmirror.plans.sync_log import summarize_outcomes
-from statmirror.sources.http_client import HttpClient
+from statmirror.sources.http_client import Clock, HttpClient
 from statmirror.sources.live_hosts import LiveHosts
 from statmirror.sources.store import ObjectStore
 from statmirror.sources.versioned import VersionedTable
@@ -57,7 +57,7 @@ def test_a_request_ends_as_its_rule_says(rule, script, ending):
 
 def test_requests_carry_headers_and_timeout_and_wait_longer_each_time(monkeypatch):
     waits, web = [], FakeWeb({URL + "a%20%C3%A9%2F": [BUSY]})
-    monkeypatch.setattr("time.sleep", waits.append)
+    monkeypatch.setattr(Clock, "sleep", lambda _, seconds: waits.append(seconds))
     get(web, API_RULE, URL + "a é%2F", headers={"From": "desk@example.org"}, backoff_seconds=0.5)
     assert waits == [0.5, 1.0, 2.0]
     assert {(sent.get_header("From"), sent.timeout) for sent in web.requests} == {
@@ -67,8 +67,8 @@ def test_requests_carry_headers_and_timeout_and_wait_longer_each_time(monkeypatc
 
 def test_a_short_retry_after_is_sat_out_and_a_long_one_is_handed_back(monkeypatch):
     waits = []
-    monkeypatch.setattr("time.sleep", waits.append)
-    monkeypatch.setattr("time.time", lambda: 60)
+    monkeypatch.setattr(Clock, "sleep", lambda _, seconds: waits.append(seconds))
+    monkeypatch.setattr(Clock, "now", lambda _: 60)
 
     def asking(*times: str) -> FakeWeb:
         return FakeWeb({URL: [*((429, b"", {"Retry-After": time}) for time in times), ok("x")]})
