@@ -85,10 +85,11 @@ def calibrate_cutoffs(
     ``holdout`` has ``doc_id`` and ``label``, 1 for good and 0 for bad. With probability
     ``confidence``, in all strata at once, the rules together reject at most
     ``max_false_rejection`` of the good documents that pass the base rules, if the holdout is an
-    independent sample of them. For that each rule gets an equal part of the risk, and its cutoffs
-    are tested from lenient to strict with the exact binomial tail, at a level that is
-    Bonferroni-corrected over strata and rules. As in Tarone (1990), tests that could never pass
-    do not count: those of a stratum with too few good labels, or of a rule that is constant in it.
+    independent sample of them. For that the rules that vary in a stratum get equal parts of its
+    risk; one that is constant there can reject nothing and needs none. A rule's cutoffs are tested
+    from lenient to strict with the exact binomial tail, at a level that is Bonferroni-corrected
+    over strata and rules. As in Tarone (1990), tests that could never pass do not count: those of
+    a constant rule, or of a stratum with too few good labels.
 
     Of the cutoffs that pass, those that reject most bad and fewest good documents are best, and
     the middle one of them is taken. A rule gets no row where none passes or none does any good.
@@ -105,11 +106,13 @@ def calibrate_cutoffs(
         ),
         "rule-levels",
     )
-    risk, n_good = max_false_rejection / len(rules), F.col("n_good")
+    risk, n_good = F.col("risk"), F.col("n_good")
     tests = (
         histogram.groupBy("stratum", "rule")
         .agg(F.sum("good").alias("n_good"), F.count("*").alias("n_levels"))
-        .where((F.col("n_levels") > 1) & (F.pow(1 - risk, n_good) <= 1 - confidence))
+        .where(F.col("n_levels") > 1)
+        .withColumn("risk", max_false_rejection / F.count("*").over(Window.partitionBy("stratum")))
+        .where(F.pow(1 - risk, n_good) <= 1 - confidence)
     )
     significance = (1 - confidence) / max(1, tests.count())
     allowances = tests.withColumn("allowed", most_certifiable_failures(n_good, risk, significance))
@@ -173,7 +176,7 @@ def judge_by_rules(
     return apply_cutoffs(measures, cutoffs, rules)
 
 
-def most_certifiable_failures(trials: Column, rate: float, significance: float) -> Column:
+def most_certifiable_failures(trials: Column, rate: Column | float, significance: float) -> Column:
     """The largest ``k`` with ``P(Binomial(trials, rate) <= k) <= significance``, or -1.
 
     Seeing at most that many failures shows that the true rate is below ``rate``. The terms are

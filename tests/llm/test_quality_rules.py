@@ -5,6 +5,7 @@ import random
 from collections import Counter
 from fractions import Fraction
 
+import pytest
 from pyspark.sql import functions as F
 
 from statmirror.llm import queries
@@ -56,7 +57,14 @@ def test_odd_rows_without_labels_are_judged_by_the_base_rules(spark):
     assert_rows(judged.select(*BASE, "kept"), [(*row, not row[-1]) for row in expected])
 
 
-def test_cutoffs_hold_their_guarantee_on_unseen_rows_of_every_stratum(spark):
+@pytest.mark.parametrize(
+    ("other_rule", "least", "most"),
+    [("0.5", 0.02, 0.05), ("x", 0.01, 0.025)],
+    ids=["a constant rule takes no risk", "two rules share the risk"],
+)
+def test_cutoffs_hold_their_guarantee_on_unseen_rows_of_every_stratum(
+    spark, other_rule, least, most
+):
     # Bad rows are many and overlap the good ones, so that only the guarantee restrains a cutoff.
     rows = spark.range(120_000).selectExpr(
         "id AS doc_id",
@@ -65,12 +73,12 @@ def test_cutoffs_hold_their_guarantee_on_unseen_rows_of_every_stratum(spark):
         "false AS base_failed",
         "pmod(hash(id), 10000) / 10000 * IF(stratum = 'wide', 0.8, 0.4) * (1.2 - label / 5) AS x",
     )
-    rules, unseen = {"x": "x", "useless": "0.5"}, F.col("doc_id") % 2 == 1
+    rules, unseen = {"x": "x", "other": other_rule}, F.col("doc_id") % 2 == 1
     cutoffs = calibrate_cutoffs(rows, rows.where(~unseen), 0.05, 0.99, rules)
     judged = apply_cutoffs(rows.where(unseen), cutoffs, rules).groupBy("stratum", "label")
     rejected = {row[:2]: row[2] for row in judged.agg(F.expr("avg(int(NOT kept))")).collect()}
     for stratum in ("wide", "narrow"):
-        assert 0.01 < rejected[stratum, 1] <= 0.05 / len(rules) and rejected[stratum, 0] > 0.17
+        assert least < rejected[stratum, 1] <= most and rejected[stratum, 0] > 0.17
     assert rejected["few", 0] == rejected["few", 1] == 0
 
 
