@@ -66,14 +66,16 @@ def test_cutoffs_hold_their_guarantee_on_unseen_rows_of_every_stratum(
     spark, other_rule, least, most
 ):
     # Bad rows are many and overlap the good ones, so that only the guarantee restrains a cutoff.
-    rows = spark.range(120_000).selectExpr(
+    rows = spark.range(600_000).selectExpr(
         "id AS doc_id",
         "CASE WHEN id < 40 THEN 'few' WHEN id % 7 = 0 THEN 'wide' ELSE 'narrow' END AS stratum",
         "int(id % 3 = 0) AS label",
         "false AS base_failed",
         "pmod(hash(id), 10000) / 10000 * IF(stratum = 'wide', 0.8, 0.4) * (1.2 - label / 5) AS x",
     )
-    rules, unseen = {"x": "x", "other": other_rule}, F.col("doc_id") % 2 == 1
+    # Nine rows in ten are unseen, so that their rates show the cutoffs and not sampling noise.
+    unseen = (F.col("doc_id") % 2 == 1) | (F.col("doc_id") >= 120_000)
+    rules = {"x": "x", "other": other_rule}
     cutoffs = calibrate_cutoffs(rows, rows.where(~unseen), 0.05, 0.99, rules)
     judged = apply_cutoffs(rows.where(unseen), cutoffs, rules).groupBy("stratum", "label")
     rejected = {row[:2]: row[2] for row in judged.agg(F.expr("avg(int(NOT kept))")).collect()}
@@ -81,6 +83,11 @@ def test_cutoffs_hold_their_guarantee_on_unseen_rows_of_every_stratum(
         assert least < rejected[stratum, 1] <= most and rejected[stratum, 0] > 0.17
     assert rejected["few", 0] == rejected["few", 1] == 0
 
+    # As x is uniform, each cutoff's true rates are known too.
+    for chosen in cutoffs.collect():
+        good_kept = chosen.cutoff / {"wide": 800, "narrow": 400}[chosen.stratum]
+        assert least < 1 - good_kept <= most and 1 - good_kept / 1.2 > 0.17
+
 
 def test_the_binomial_bound_is_exact(spark):
     def exact(trials, rate=Fraction(1, 20)):
