@@ -7,25 +7,34 @@ from pyspark.sql import functions as F
 
 from statmirror.functions.reuse import compute_once, evaluate_once
 from statmirror.llm.frames import doc_id, releasing_shuffles, whole_row
+from statmirror.llm.texts import WORD_PATTERN
 from statmirror.operators.skew import Lookup, join_lookup
 from statmirror.scratch import materialize
 
 MIN_RUN = 3
 
+# A run with more words than this is a passage, however few lines it has.
+PASSAGE_WORDS = 50
+
 # The white space that does not count at either end of a line.
 LINE_PADDING = " \t\v\f\r"
 
 # Line numbers belong to one text, also where rows with different texts share an id.
 TEXT_KEY = ["doc_id", "text_hash"]
 
+# Equal runs agree in their least line hash, and in the hash of all their lines.
+RUN_KEY = ["fingerprint", "extension"]
+
 
 def deduplicate_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     """Per row: ``doc_id``, the ``text`` left, ``n_lines``, ``n_removed`` and ``removed_lines``.
 
-    A line is deleted if it lies in a run of ``min_run`` lines that also starts earlier: in a
-    document with a smaller id, or further up in its own. Runs are judged on the input, and may
-    overlap. Lines end at a line feed and are compared by a 64-bit hash, without the white space
-    around them. Blank lines neither count nor interrupt a run, and go with the run they are in.
+    A line is deleted if it lies in a run that also starts earlier: in a document with a smaller
+    id, or further up in its own. The run must have ``min_run`` lines, or over ``PASSAGE_WORDS``
+    words, or be the whole of the later text. Runs are judged on the input, and may overlap.
+
+    Lines end at a line feed and are compared by a 64-bit hash, without the white space around
+    them. Blank lines neither count nor interrupt a run, and go with the run they are in.
 
     A null text stays null. A row without an id is left alone, and repeated rows are cut alike.
     """
@@ -67,49 +76,30 @@ def winnow(docs: DataFrame, min_run: int) -> DataFrame:
 
         return evaluate_once(minima, describe)
 
-    def hashed(line: Column, number: Column) -> Column:
-        bare = F.btrim(line, F.lit(LINE_PADDING))
-        return F.when(bare != "", F.struct(F.xxhash64(bare).alias("hash"), number.alias("line")))
-
-    lines = F.array_compact(F.transform(F.split("text", "\n"), hashed))
-    found = evaluate_once(lines, fingerprints).alias("found")
-    identified = docs.where(F.col("doc_id").isNotNull()).select(doc_id(), _text_hash(), found)
+    identified = _per_text(docs, evaluate_once(_hashed_lines(), fingerprints).alias("found"))
     return identified.select(*TEXT_KEY, F.inline_outer("found")).dropna(subset="fingerprint")
 
 
 def find_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     """The sorted numbers, from 0, of the ``removed_lines`` of each text that loses any.
 
-    Positions are never paired up. Those that share a fingerprint are extended both ways to every
-    window around it, and each window is held against the first position that extends alike.
+    Positions are never paired up. Each run is held against the first place that has its lines.
     """
     if min_run < 1:
         raise ValueError("A run has at least one line.")
-    positions = materialize(winnow(docs, min_run), "fingerprints")
-    shared = positions.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
-    shifts = F.sequence(F.lit(1), F.size("around") - min_run + 1)
-    extended = materialize(
-        join_lookup(positions, shared, ["fingerprint"], "semi")
-        .withColumn("shift", F.explode(shifts))
-        .withColumn("run", F.slice("around", "shift", min_run))
-        .select(
-            *TEXT_KEY,
-            "fingerprint",
-            F.xxhash64("run.hash").alias("extension"),
-            F.array_min("run.line").alias("first_line"),
-            F.array_max("run.line").alias("last_line"),
-        ),
-        "runs",
-    )
+    runs = _shared_windows(docs, min_run)
+    if min_run > 1:
+        runs = runs.unionByName(_short_runs(docs, min_run))
+    runs = materialize(runs, "runs")
     place = F.struct("doc_id", "first_line")
     originals = (
-        extended.groupBy("fingerprint", "extension")
+        runs.groupBy(*RUN_KEY)
         .agg(F.min(place).alias("original"), F.count("*").alias("count"))
         .where(F.col("count") > 1)
         .drop("count")
     )
     return (
-        join_lookup(extended, originals, ["fingerprint", "extension"])
+        join_lookup(runs.where("is_removable"), originals, RUN_KEY)
         .where(place > F.col("original"))
         .select(*TEXT_KEY, F.explode(F.sequence("first_line", "last_line")).alias("line"))
         .groupBy(*TEXT_KEY)
@@ -117,6 +107,70 @@ def find_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     )
 
 
+def _shared_windows(docs: DataFrame, min_run: int) -> DataFrame:
+    """The positions that share a fingerprint, extended both ways to every window around it."""
+    positions = materialize(winnow(docs, min_run), "fingerprints")
+    shared = positions.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
+    shifts = F.sequence(F.lit(1), F.size("around") - min_run + 1)
+    windows = (
+        join_lookup(positions, shared, ["fingerprint"], "semi")
+        .withColumn("shift", F.explode(shifts))
+        .withColumn("run", F.slice("around", "shift", min_run))
+    )
+    return _describe_runs(windows, F.lit(True))
+
+
+def _short_runs(docs: DataFrame, min_run: int) -> DataFrame:
+    """The runs that fill no window, but are a passage or have the lines of some whole text.
+
+    A short text may first occur inside a longer one, where it is an original but not removable.
+    """
+    texts = materialize(_per_text(docs, _hashed_lines(with_words=True).alias("lines")), "lines")
+    lines, n_lines = F.col("lines"), F.size("lines")
+
+    def runs_of(size: Column) -> Column:
+        starts = F.slice(lines, 1, F.greatest(n_lines - size + 1, F.lit(0)))
+        return F.transform(starts, lambda _, at: F.slice(lines, at + 1, size))
+
+    every_run = F.flatten(F.transform(F.sequence(F.lit(1), F.lit(min_run - 1)), runs_of))
+    runs = texts.withColumn("n_lines", n_lines).withColumn("run", F.explode(every_run))
+    is_passage = F.aggregate("run.words", F.lit(0), lambda total, n: total + n) > PASSAGE_WORDS
+    is_whole = F.size("run") == F.col("n_lines")
+
+    short_texts = texts.where(n_lines.between(1, min_run - 1)).withColumn("run", lines)
+    wanted = _describe_runs(short_texts.where(~is_passage), F.lit(True)).select(*RUN_KEY).distinct()
+    brief = join_lookup(_describe_runs(runs.where(~is_passage), is_whole), wanted, RUN_KEY, "semi")
+    return _describe_runs(runs.where(is_passage), F.lit(True)).unionByName(brief)
+
+
+def _describe_runs(runs: DataFrame, is_removable: Column) -> DataFrame:
+    return runs.select(
+        *TEXT_KEY,
+        F.array_min("run.hash").alias("fingerprint"),
+        F.xxhash64("run.hash").alias("extension"),
+        F.array_min("run.line").alias("first_line"),
+        F.array_max("run.line").alias("last_line"),
+        is_removable.alias("is_removable"),
+    )
+
+
+def _hashed_lines(with_words: bool = False) -> Column:
+    """The ``hash`` and ``line`` number of each line that is not blank, and maybe its ``words``."""
+
+    def hashed(line: Column, number: Column) -> Column:
+        bare = F.btrim(line, F.lit(LINE_PADDING))
+        fields = [F.xxhash64(bare).alias("hash"), number.alias("line")]
+        if with_words:
+            fields.append(F.regexp_count(line, F.lit(WORD_PATTERN)).alias("words"))
+        return F.when(bare != "", F.struct(*fields))
+
+    return F.array_compact(F.transform(F.split("text", "\n"), hashed))
+
+
+def _per_text(docs: DataFrame, value: Column) -> DataFrame:
+    return docs.where(F.col("doc_id").isNotNull()).select(doc_id(), _text_hash(), value)
+
+
 def _cut(docs: DataFrame, min_run: int) -> DataFrame:
     with releasing_shuffles(docs.sparkSession):
         edits = Lookup.measure(find_repeated_lines(docs, min_run))

@@ -39,7 +39,7 @@ def pack_sequences(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def deduplicate_lines(spark: SparkSession, tables: str) -> DataFrame:
-    """Every document's text without the runs of three or more lines that came before."""
+    """Every document's text without the runs of lines, passages and whole texts seen before."""
     return line_dedup.deduplicate_lines(read(spark, tables, "documents"))
 
 

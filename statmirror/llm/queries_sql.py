@@ -15,12 +15,17 @@ WITH lines AS (
     FROM (SELECT doc_id, string_split(text, chr(10)) AS parts FROM documents)
 ),
 bare AS (SELECT *, trim(line, ' ' || chr(9) || chr(11) || chr(12) || chr(13)) AS bare FROM lines),
-runs AS (
-    SELECT doc_id, number, lead(number, 2) OVER down AS last_number,
-        [bare, lead(bare, 1) OVER down, lead(bare, 2) OVER down] AS run
+windows AS (
+    SELECT doc_id, number, count(*) OVER (PARTITION BY doc_id) AS n_filled,
+        [number, lead(number, 1) OVER down, lead(number, 2) OVER down] AS numbers,
+        [bare, lead(bare, 1) OVER down, lead(bare, 2) OVER down] AS ahead
     FROM bare WHERE bare <> ''
     WINDOW down AS (PARTITION BY doc_id ORDER BY number)
 ),
+runs AS (
+    SELECT doc_id, number, numbers[size] AS last_number, ahead[1:size] AS run, size, n_filled
+    FROM windows, (VALUES (1), (2), (3)) AS sizes(size)
+),
 later AS (
     SELECT * FROM runs WHERE last_number IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY run ORDER BY doc_id, number) > 1
@@ -28,6 +33,8 @@ later AS (
 removed AS (
     SELECT DISTINCT doc_id, unnest(generate_series(number, last_number)) AS number, true AS gone
     FROM later
+    WHERE size IN (3, n_filled)
+        OR len(regexp_extract_all(array_to_string(run, ' '), '[^\x20\x09-\x0D]+')) > 50
 ),
 edited AS (
     SELECT doc_id,

@@ -14,14 +14,19 @@ def brute_force(rows, min_run):
     def runs(key, text):
         lines = enumerate((text or "").encode().split(b"\n") if key is not None else [])
         lines = [(number, line.strip()) for number, line in lines if line.strip()]
-        return [tuple(zip(*lines[at : at + min_run])) for at in range(len(lines) - min_run + 1)]
+        for size in range(1, min_run + 1):
+            for at in range(len(lines) - size + 1):
+                numbers, run = zip(*lines[at : at + size])
+                is_passage = len(b" ".join(run).split()) > 50
+                yield numbers, run, is_passage or size in (min_run, len(lines))
 
     first = {}
     for key, text in rows:
-        for numbers, run in runs(key, text):
+        for numbers, run, _ in runs(key, text):
             first[run] = min(first.get(run, (key, numbers[0])), (key, numbers[0]))
     for key, text in rows:
-        later = [numbers for numbers, run in runs(key, text) if first[run] < (key, numbers[0])]
+        removable = [(numbers, run) for numbers, run, counts in runs(key, text) if counts]
+        later = [numbers for numbers, run in removable if first[run] < (key, numbers[0])]
         removed = {line for numbers in later for line in range(numbers[0], numbers[-1] + 1)}
         lines = [] if text is None else text.split("\n")
         left = "\n".join(line for number, line in enumerate(lines) if number not in removed)
@@ -41,10 +46,38 @@ def test_every_repeated_run_is_found(spark, min_run):
     assert_rows(deduplicate_lines(documents(spark, rows), min_run), brute_force(rows, min_run))
 
 
+def test_copies_of_one_or_two_lines_go_if_they_are_long_or_the_whole_text(spark):
+    long, fifty, left, right = (prose(words, words, per_line=words) for words in (51, 50, 25, 26))
+    cases = [
+        ("one", []),
+        ("two\nlines", []),
+        (f"title\n{long}\n{fifty}\n{left}\n{right}", []),
+        (" one\r\n", [0]),
+        ("two\n\nlines", [0, 1, 2]),
+        ("title", [0]),
+        (f"a\n{long}\nb", [1]),
+        (f"c\ntitle\n{long}\nd", [1, 2]),
+        (f"e\n{left}\n\n{right}\nf", [1, 2, 3]),
+        (f"g\n{fifty}\nh\n{right}\n{left}", []),
+        ("one\ni\ntwo\nlines", []),
+    ]
+    texts, removed = zip(*cases)
+    found = deduplicate_lines(documents(spark, list(enumerate(texts))))
+    assert_rows(found.select("doc_id", "removed_lines"), enumerate(removed))
+
+
+@pytest.mark.parametrize("min_run", [3, 5])
+def test_short_runs_are_found_without_broadcasts(spark, as_if_large, min_run):
+    draw = random.Random(min_run)
+    lines = [prose(words, words, per_line=99) for words in (0, 1, 2, 3, 12, 24, 25, 26, 50, 51)]
+    rows = [(key, "\n".join(draw.choices(lines, k=draw.randint(0, 7)))) for key in range(150)]
+    assert_rows(deduplicate_lines(documents(spark, rows), min_run), brute_force(rows, min_run))
+
+
 def test_dropping_keeps_the_other_columns_and_loses_only_emptied_rows(spark):
     rows = [(1, "a\nb\nc"), (2, "a\nb\n\nc\n"), (3, "x\na\nb\nc\ny")]
-    rows += [(4, "a\nb"), (5, ""), (6, None)]
-    left = [(1, "a\nb\nc"), (3, "x\ny"), *rows[3:]]
+    rows += [(4, "a\nb"), (5, ""), (6, None), (7, "a\nc"), (8, "a\nb\nz")]
+    left = [(1, "a\nb\nc"), (3, "x\ny"), *rows[4:]]
     kept = drop_repeated_lines(documents(spark, rows))
     assert kept.columns == documents(spark, left).columns
     assert_rows(kept, documents(spark, left).collect())
