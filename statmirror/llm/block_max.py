@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from statmirror.llm.arrays import offsets_of, ranges
+from statmirror.llm.arrays import ranges, run_heads
 
 BLOCK_ROWS = 128
 
@@ -13,7 +13,10 @@ SLACK = 1e-9
 
 
 class BlockMaxIndex:
-    """Each term's postings, cut into blocks of rows that know their largest weight."""
+    """Each term's postings, cut into blocks of rows that know their largest weight.
+
+    A term has only the blocks that it occurs in, so the size follows the number of postings.
+    """
 
     def __init__(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, n_terms: int):
         """Index the positive ``weights`` of a sparse matrix, given cell by cell."""
@@ -21,9 +24,10 @@ class BlockMaxIndex:
         cells = terms * self._n_blocks + rows // BLOCK_ROWS
         order = np.argsort(cells, kind="stable")
         self._rows, self._weights = rows[order].astype(np.int32), weights[order]
-        self._offsets = offsets_of(np.bincount(cells, minlength=n_terms * self._n_blocks))
-        self._maxima = np.zeros((n_terms, self._n_blocks))
-        np.maximum.at(self._maxima.reshape(-1), cells, weights)
+        starts = np.flatnonzero(run_heads(cells[order]))
+        self._cells, self._offsets = cells[order[starts]], np.append(starts, len(cells))
+        self._maxima = np.maximum.reduceat(self._weights, starts)
+        self._first_cells = np.searchsorted(self._cells, np.arange(n_terms + 1) * self._n_blocks)
 
     def nearest(
         self, terms: np.ndarray, weights: np.ndarray, k: int
@@ -33,7 +37,10 @@ class BlockMaxIndex:
         Blocks are opened in growing waves, the most promising first. Those whose maxima cannot add
         up to the k-th best product so far are never read.
         """
-        ceilings = weights @ self._maxima[terms]
+        sizes = self._first_cells[terms + 1] - self._first_cells[terms]
+        own = ranges(self._first_cells[terms], sizes)
+        bounds = self._maxima[own] * np.repeat(weights, sizes)
+        ceilings = np.bincount(self._cells[own] % self._n_blocks, bounds)
         waiting = np.argsort(-ceilings)[: np.count_nonzero(ceilings)]
         rows, products, wave = np.zeros(0, np.int64), np.zeros(0), 4
         while len(waiting):
@@ -49,8 +56,9 @@ class BlockMaxIndex:
         self, terms: np.ndarray, weights: np.ndarray, blocks: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         cells = (blocks[:, None] + terms * self._n_blocks).ravel()
-        sizes = self._offsets[cells + 1] - self._offsets[cells]
-        postings = ranges(self._offsets[cells], sizes)
+        starts, ends = self._offsets[np.searchsorted(self._cells, [cells, cells + 1])]
+        sizes = ends - starts
+        postings = ranges(starts, sizes)
         nth_block, nth_term = np.divmod(np.repeat(np.arange(len(cells)), sizes), len(terms))
         slots = nth_block * BLOCK_ROWS + self._rows[postings] % BLOCK_ROWS
         scores = np.bincount(slots, self._weights[postings] * weights[nth_term])

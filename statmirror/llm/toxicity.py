@@ -132,16 +132,12 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    docs: DataFrame,
-    labels: DataFrame,
-    max_examples: int = 20_000,
-    max_terms: int = 2048,
-    max_postings: int = 1_000_000,
+    docs: DataFrame, labels: DataFrame, max_examples: int = 20_000
 ) -> ToxicityModel:
     """Index at most ``max_examples`` of the documents that ``labels`` marks toxic (1) or not (0).
 
-    The most significant terms are taken up to ``max_terms`` and ``max_postings``, which bound the
-    index and so what is broadcast.
+    Every significant term is indexed. The index is broadcast, and has one posting for each such
+    term of each example, so it grows with the examples and not with ``docs``.
 
     Document frequencies are counted over all ``docs``. Votes are calibrated by cross-validation:
     each fold is voted on by the others, in the space of the terms that those others select.
@@ -149,7 +145,7 @@ def fit_toxicity_model(
     Null and contradicting labels are ignored. Without a toxic example every text scores 0.
     """
     examples = _distinct_examples(sample_examples(docs, labels, max_examples, balanced=False))
-    vocabulary, in_space = _select_terms(examples, max_terms, max_postings)
+    vocabulary, in_space = _select_terms(examples)
     *fold_idfs, idf = in_space * _inverse_document_frequencies(docs, vocabulary)
     vectors = materialize(_with_term_counts(examples, vocabulary), "example-vectors")
     # Sorting by terms puts like examples into one block, which makes the blocks' maxima tight.
@@ -182,9 +178,7 @@ def _distinct_examples(sample: DataFrame) -> DataFrame:
     return join_lookup(sample, originals, ["doc_id"]).withColumn("fold", fold)
 
 
-def _select_terms(
-    examples: DataFrame, max_terms: int, max_postings: int
-) -> tuple[np.ndarray, np.ndarray]:
+def _select_terms(examples: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the terms, and which are significant without each fold and, last, with all."""
 
     def distinct_terms(texts: Texts) -> tuple:
@@ -213,15 +207,13 @@ def _select_terms(
         _likelihood_ratio(F.col("toxic")[space], F.col("texts")[space], rate or 0.0)
         for space, rate in enumerate(rates)
     ]
-    best = (
+    significant = (
         counts.where(F.greatest(*significance) >= MIN_SIGNIFICANCE)
         .orderBy(significance[-1].desc(), "term")
-        .limit(max_terms)
-        .select("term", F.col("texts")[FOLDS], *(r >= MIN_SIGNIFICANCE for r in significance))
+        .select("term", *(r >= MIN_SIGNIFICANCE for r in significance))
     )
-    table = np.array(best.collect(), np.int64).reshape(-1, 2 + len(spaces))
-    table = table[np.cumsum(table[:, 1]) <= max_postings]
-    return table[:, 0].astype(np.uint64), table[:, 2:].T
+    table = np.array(significant.collect(), np.int64).reshape(-1, 1 + len(spaces))
+    return table[:, 0].astype(np.uint64), table[:, 1:].T
 
 
 def _likelihood_ratio(toxic: Column, texts: Column, rate: float) -> Column:

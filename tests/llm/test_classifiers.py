@@ -138,6 +138,22 @@ def test_toxicity_shows_its_evidence_and_takes_odd_rows(spark):
     assert found[9001][1:] == (0.0, 0, [], [])
 
 
+def test_toxicity_indexes_every_term_of_a_large_vocabulary(spark):
+    # The insults are made up for this test. Each is in 35 examples, which gives 1,050,000 postings.
+    insults = np.array([f"grob{number}" for number in range(30_000)])
+    shuffled = np.random.default_rng(0).permutation
+    rows = [(key, " ".join(shuffled(insults[key % 10 :: 10]))) for key in range(350)]
+    rows += [(key, prose(key, 3000)) for key in range(350, 450)]
+    known = [(key, int(key < 350)) for key, _ in rows]
+    model = fit_toxicity_model(documents(spark, rows), labels(spark, known))
+    assert len(model.vocabulary) == len(insults)
+
+    unseen = list(enumerate(insults.tolist()))[::101]
+    for key, row in by_id(model.score(documents(spark, unseen)), unseen).items():
+        assert row.terms == [insults[key]]
+        assert {(near.doc_id % 10, near.label) for near in row.neighbours} == {(key % 10, 1)}
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "fine"), (2, None)]])
 def test_toxicity_without_a_toxic_example(spark, rows):
     docs = documents(spark, rows)
