@@ -97,9 +97,7 @@ def _list_live_files(spark: SparkSession, path: str) -> tuple[arrow_fs.FileSyste
         raise FileNotFoundError(f"There is no file or folder at {path}.")
     file_system, root = folders.open_for_tasks(spark, path)
     start = spark.range(1, numPartitions=1).select(F.lit(root).alias("path"))
-    listing = list_files(start, file_system)
-    live = listing.files.where(~F.col("is_deleted")).drop("is_deleted")
-    return file_system, listing._replace(files=live)
+    return file_system, list_files(start, file_system)
 
 
 def _as_text(files: DataFrame) -> DataFrame:

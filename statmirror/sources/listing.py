@@ -19,24 +19,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statmirror.operators.relational import stack
+from statmirror.operators.skew import Lookup, join_lookup
 from statmirror.scratch import materialize_measured
-from statmirror.sources.markers import MARKERS_FOLDER, are_marked
+from statmirror.sources.markers import MARKERS_FOLDER, marked_file, marker_of
 from statmirror.tasks import deal_out, ship_package
 
 # How many subfolders a task opens on its own before it hands the rest back to be dealt out again.
 SUBFOLDERS_PER_TASK = 2_000
 
 _PAGE_ENTRIES = 10_000
-_ENTRY_COLUMNS = "path string, size_bytes bigint, is_deleted boolean, is_pending boolean"
+_ENTRY_COLUMNS = "path string, size_bytes bigint, is_marker boolean, is_pending boolean"
 _ENTRY_SCHEMA = pa.schema(
-    {"path": "string", "size_bytes": "int64", "is_deleted": "bool", "is_pending": "bool"}
+    {"path": "string", "size_bytes": "int64", "is_marker": "bool", "is_pending": "bool"}
 )
 
 
 class Listing(NamedTuple):
-    """``files`` has the ``path``, ``size_bytes`` and ``is_deleted`` of each file."""
+    """The ``path`` and ``size_bytes`` of live ``files`` and ``deleted`` ones. Sizes cover both."""
 
     files: DataFrame
+    deleted: DataFrame
     total_bytes: int
     largest_bytes: int
 
@@ -46,22 +48,34 @@ def list_files(
 ) -> Listing:
     """Every file at or under each ``path`` of ``starts``, without reading any content.
 
-    A small tree takes one pass; a large one is spread wider with each further pass.
+    A small tree takes one pass; a large one is spread wider with each further pass. Delete markers
+    are listed as rows too, and joined with the files.
     """
     ship_package(starts.sparkSession)
     explore = partial(_explore, file_system, budget)
-    measures = F.count_if("is_pending"), F.sum("size_bytes"), F.max("size_bytes")
-    passes, pending, total, largest = [], starts.select("path"), 0, 0
+    sizes = F.when(~F.col("is_marker"), F.col("size_bytes"))
+    measures = F.count_if("is_pending"), F.count_if("is_marker"), F.sum(sizes), F.max(sizes)
+    passes, pending, markers, total, largest = [], starts.select("path"), 0, 0, 0
     while True:
         entries = pending.mapInArrow(explore, _ENTRY_COLUMNS)
-        entries, left, size, top = materialize_measured(entries, "listing", *measures)
+        entries, left, marks, size, top = materialize_measured(entries, "listing", *measures)
         passes.append(entries.where(~F.col("is_pending")).drop("is_pending"))
-        total, largest = total + (size or 0), max(largest, top or 0)
+        markers, total, largest = markers + marks, total + (size or 0), max(largest, top or 0)
         if not left:
-            return Listing(stack(*passes), total, largest)
+            return Listing(*_live_and_deleted(stack(*passes), markers), total, largest)
         pending = deal_out(entries.where("is_pending").select("path"), "path", tasks=left / budget)
 
 
+def _live_and_deleted(entries: DataFrame, n_markers: int) -> tuple[DataFrame, DataFrame]:
+    files = entries.where(~F.col("is_marker")).drop("is_marker")
+    if not n_markers:
+        return files, files.limit(0)
+    in_force = entries.where(F.col("is_marker") & (F.col("size_bytes") > 0))
+    marked = Lookup.measure(in_force.select(marked_file(F.col("path")).alias("path")))
+    live = join_lookup(files, marked, ["path"], "anti")
+    return live, join_lookup(files, marked, ["path"], "semi")
+
+
 def _explore(
     file_system: arrow_fs.FileSystem, budget: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -69,15 +83,13 @@ def _explore(
     for start in (path.as_py() for batch in batches for path in batch["path"]):
         queue = deque([start])
         while queue:
-            for info, is_deleted in _children(file_system, queue.popleft()):
+            for info, is_marker in _children(file_system, queue.popleft()):
                 is_folder = info.type == arrow_fs.FileType.Directory
-                if is_folder and info.base_name == MARKERS_FOLDER:
-                    continue
                 if is_folder and budget > 0:
                     budget -= 1
                     queue.append(info.path)
                 elif is_folder or info.is_file:
-                    entries.append((info.path, info.size, is_deleted, is_folder))
+                    entries.append((info.path, info.size, is_marker, is_folder))
                 if len(entries) == _PAGE_ENTRIES:
                     yield pa.record_batch(list(zip(*entries)), schema=_ENTRY_SCHEMA)
                     entries = []
@@ -88,17 +100,19 @@ def _explore(
 def _children(
     file_system: arrow_fs.FileSystem, path: str
 ) -> Iterator[tuple[arrow_fs.FileInfo, bool]]:
-    """What a folder holds, or the file itself if ``path`` is one, and whether each is deleted."""
+    """What a folder holds, or the file itself if ``path`` is one, and their markers, flagged so."""
     info = file_system.get_file_info(path)
     if info.type != arrow_fs.FileType.Directory:
-        yield info, are_marked(file_system, [path])[0]
+        yield info, False
+        if (marker := file_system.get_file_info(marker_of(path))).is_file:
+            yield marker, True
         return
-    markers = file_system.get_file_info(f"{path}/{MARKERS_FOLDER}")
-    for page in _pages(file_system, path):
-        if markers.type == arrow_fs.FileType.Directory:
-            yield from zip(page, are_marked(file_system, [child.path for child in page]))
+    for child in itertools.chain.from_iterable(_pages(file_system, path)):
+        if child.type == arrow_fs.FileType.Directory and child.base_name == MARKERS_FOLDER:
+            for page in _pages(file_system, child.path):
+                yield from ((marker, True) for marker in page if marker.is_file)
         else:
-            yield from zip(page, itertools.repeat(False))
+            yield child, False
 
 
 def _pages(file_system: arrow_fs.FileSystem, folder: str) -> Iterator[list[arrow_fs.FileInfo]]:

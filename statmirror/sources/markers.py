@@ -7,27 +7,36 @@ depends on no clock and lies beside its file, so it holds in any copy of the fol
 from __future__ import annotations
 
 import posixpath
+import re
 from collections.abc import Sequence
 
 from pyarrow import fs as arrow_fs
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 MARKERS_FOLDER = ".deleted"
 
 
 def are_marked(file_system: arrow_fs.FileSystem, paths: Sequence[str]) -> list[bool]:
     """Whether each of the files counts as deleted."""
-    markers = file_system.get_file_info([_marker_of(path) for path in paths])
+    markers = file_system.get_file_info([marker_of(path) for path in paths])
     return [bool(marker.size) for marker in markers]
 
 
 def set_mark(file_system: arrow_fs.FileSystem, path: str, is_deleted: bool) -> None:
     """Hide a file, or show it again."""
     if are_marked(file_system, [path]) != [is_deleted]:
-        file_system.create_dir(posixpath.dirname(_marker_of(path)))
-        with file_system.open_output_stream(_marker_of(path), compression=None) as marker:
+        file_system.create_dir(posixpath.dirname(marker_of(path)))
+        with file_system.open_output_stream(marker_of(path), compression=None) as marker:
             marker.write(b"deleted\n" if is_deleted else b"")
 
 
-def _marker_of(path: str) -> str:
+def marker_of(path: str) -> str:
+    """Where the marker of a file lies."""
     folder, name = posixpath.split(path)
     return posixpath.join(folder, MARKERS_FOLDER, name)
+
+
+def marked_file(marker: Column) -> Column:
+    """The path of the file that a marker belongs to."""
+    return F.regexp_replace(marker, rf"{re.escape(MARKERS_FOLDER)}/(?=[^/]*\z)", "")

@@ -94,7 +94,7 @@ class ObjectStore:
         and each object comes once per owner whose prefix it has, with that owner's columns.
         """
         prefixes = None if owners is None else Prefixes.measure(owners, "prefix")
-        files = self._files(prefixes and prefixes.owners.rows).where(~F.col("is_deleted"))
+        files, _ = self._files(prefixes and prefixes.owners.rows)
         # Of a key's two possible places the plain one counts, and its path sorts last.
         live = latest_per_group(files, ["object_key"], ["path"])
         objects = self.with_locks(live.select("object_key", "size_bytes"))
@@ -123,7 +123,8 @@ class ObjectStore:
 
     def reclaimable(self) -> DataFrame:
         """The ``path`` of every deleted object that still takes up space."""
-        return self._files(None).where("is_deleted").select("object_key", "path", "size_bytes")
+        _, deleted = self._files(None)
+        return deleted.select("object_key", "path", "size_bytes")
 
     def lock(self, keys: DataFrame) -> None:
         """Protect each ``object_key`` from deletion. It can still be overwritten."""
@@ -152,8 +153,8 @@ class ObjectStore:
         self.bucket.file_system.create_dir(f"{self.bucket.root}/events")
         return stream_folder(self.spark, f"{self.folder}/events", "store_events")
 
-    def _files(self, owners: DataFrame | None) -> DataFrame:
-        """The files that can hold the owners' objects, deleted ones included."""
+    def _files(self, owners: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+        """The live and the deleted files that can hold the owners' objects."""
         plain = f"{self.bucket.root}/{OBJECTS_FOLDER}/"
         encoded = f"{self.bucket.root}/{ENCODED_FOLDER}/"
         areas = [plain, encoded] if owners is None else [encoded]
@@ -167,9 +168,8 @@ class ObjectStore:
         digits = F.replace(F.substr(path, F.lit(len(encoded) + 1)), F.lit(ENCODED_SUFFIX))
         encoded_key = F.unhex(F.replace(digits, F.lit("/"))).cast("string")
         listing = list_files(deal_out(starts, "path").distinct(), self.bucket.file_system)
-        return listing.files.withColumn(
-            "object_key", F.when(path.startswith(plain), plain_key).otherwise(encoded_key)
-        )
+        key = F.when(path.startswith(plain), plain_key).otherwise(encoded_key).alias("object_key")
+        return listing.files.select("*", key), listing.deleted.select("*", key)
 
     def _table(self, name: str, schema: str) -> DataFrame:
         if not folders.exists(self.spark, f"{self.folder}/{name}"):

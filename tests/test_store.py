@@ -6,8 +6,9 @@ import pytest
 from pyarrow.fs import LocalFileSystem
 
 from statmirror.sources.listing import list_files
+from statmirror.sources.markers import set_mark
 from statmirror.sources.store import LOCKED_ERROR, ObjectStore
-from tests.support import assert_rows
+from tests.support import assert_rows, plan_of
 
 ODD_KEYS = ["a", "a/b", "a/b/c", "_x", ".x", "a b/%20+?*:é", "../out", "a//b", "a/", "/", "", "n\0"]
 ODD_KEYS += ["x.gz", "l" * 300, "d" * 100 + "/f", ".deleted/_x", "e/.deleted"]
@@ -90,3 +91,21 @@ def test_a_tree_beyond_one_tasks_budget_is_listed_completely(spark, tmp_path):
     start = spark.createDataFrame([(str(tmp_path),)], "path string")
     listed = list_files(start, LocalFileSystem(), budget=1)
     assert_rows(listed.files.select("path"), [(str(path),) for path in paths])
+
+
+def test_markers_are_listed_as_rows_and_joined_with_the_files(spark, tmp_path):
+    live = [tmp_path / name for name in ("a/revived", "a/kept", "b/gone", "b/.deleted")]
+    deleted = [tmp_path / name for name in ("gone", "a/gone", "a/x.deleted/é $1\n")]
+    for path in live + deleted:
+        path.parent.mkdir(exist_ok=True)
+        path.write_bytes(b"1")
+    for path in [*deleted, live[0], tmp_path / "a/expired"]:
+        set_mark(LocalFileSystem(), str(path), is_deleted=True)
+    set_mark(LocalFileSystem(), str(live[0]), is_deleted=False)
+
+    start = spark.createDataFrame([(str(tmp_path),)], "path string")
+    listed = list_files(start, LocalFileSystem(), budget=1)
+    assert "LeftAnti" in plan_of(listed.files)
+    assert_rows(listed.files, [(str(path), 1) for path in live])
+    assert_rows(listed.deleted, [(str(path), 1) for path in deleted])
+    assert (listed.total_bytes, listed.largest_bytes) == (7, 1)
