@@ -29,6 +29,10 @@ from statmirror.tasks import in_waves, together
 # Unless the caller asks for less, a wave has about this many files for each core.
 WAVE_FILES_PER_CORE = 1_000
 
+# Each wave costs a commit and, on recorded hosts, a scan of all replies. So that this does not grow
+# with the square of a mirror's size, a cycle that would need more waves makes them larger instead.
+MAX_WAVES = 6
+
 OUTCOME_COLUMNS = [
     *reconcile.FILE,
     "target_key",
@@ -61,7 +65,9 @@ class Plan:
     def waves(self, files: int | None = None) -> list[DataFrame]:
         """All copies, in at least one wave. ``files`` makes the waves smaller than usual."""
         usual = WAVE_FILES_PER_CORE * self.steps.sparkSession.sparkContext.defaultParallelism
-        count = math.ceil(self.n_copies / min(files or usual, usual))
+        count = min(math.ceil(self.n_copies / usual), MAX_WAVES)
+        if files:
+            count = max(count, math.ceil(self.n_copies / files))
         return in_waves(self.copies(), count, *reconcile.FILE)
 
 

@@ -12,10 +12,11 @@ import pytest
 
 from statmirror.jobs.drill import MeteredHosts, Stopped
 from statmirror.jobs.landing import land_api_documents
-from statmirror.jobs.mirror import sync_mirror
+from statmirror.jobs.mirror import Plan, sync_mirror
 from statmirror.jobs.repair import repair_mirror
 from statmirror.operators.documents import latest_versions
 from statmirror.operators.reconcile import detect_changes
+from statmirror.operators.relational import stack
 from statmirror.plans import inputs, mirror, steps
 from statmirror.plans.inputs_sql import SUCCESSFUL_REPLIES
 from statmirror.plans.sync_log import summarize_outcomes
@@ -177,6 +178,14 @@ def test_a_first_run_stopped_between_waves_ends_as_if_unbroken(spark, awkward, s
     assert digests(site.store) == stored
 
 
+@pytest.mark.parametrize(("files", "count"), [(None, 6), (10**7, 6), (10**6, 10)])
+def test_a_large_cycle_has_few_waves_unless_asked_for_more(spark, files, count):
+    copies = spark.range(200).selectExpr("1 AS root_id", "string(id) AS url", "'new' AS label")
+    waves = Plan(None, None, copies, n_copies=10**7, n_removals=0).waves(files)
+    assert len(waves) == count
+    assert_rows(stack(*waves), copies.collect())
+
+
 def two_roots(tmp_path, **more) -> str:
     """Two healthy roots that mirror to one series key and land at one landing key."""
     tables = {name: [] for name in SCHEMAS}
