@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
+
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from statmirror.operators.series_files import split_lines
 from statmirror.sources import folders
@@ -13,6 +15,9 @@ from statmirror.sources.listing import Listing, list_files
 from statmirror.sources.pieces import PIECE_BYTES, TASK_BYTES, cut_into_ranges, read_range
 from statmirror.tasks import call_per_row, deal_out
 
+# The names that Spark's file sources pass over, anywhere in a path.
+_HIDDEN_NAME = r"/\.|(?:/_[^/=]*|\._COPYING_)(?:/|\z)"
+
 
 def read_delimited(
     spark: SparkSession,
@@ -40,10 +45,34 @@ def read_delimited(
 
 
 def read_json_document(
-    spark: SparkSession, path: str, schema: str | StructType | None = None
+    spark: SparkSession,
+    path: str,
+    schema: str | StructType | None = None,
+    path_column: str | None = None,
 ) -> DataFrame:
-    """Read each file as one JSON document, in any layout. A malformed one fails the job."""
-    return spark.read.json(path, schema, multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
+    """Read each file as one JSON document, in any layout. A malformed one fails the job.
+
+    A document that is an array gives a row per element. Names that start with ``_`` or a dot are
+    passed over. ``path_column`` names a further column that says which file a row is from.
+
+    The executors list a folder, so it may hold any number of files. A pattern, or a file system
+    that only Spark can open, is left to Spark's reader, which gathers the listing on one machine.
+    """
+    if not _tasks_can_open(spark, path):
+        rows = spark.read.json(
+            path, schema, multiLine=True, mode="FAILFAST", recursiveFileLookup=True
+        )
+        return rows.withColumn(path_column, F.col("_metadata.file_path")) if path_column else rows
+
+    texts = _read_json_texts(spark, path)
+    if schema is None:
+        schema = spark.read.json(texts.rdd.map(lambda file: file.content), mode="FAILFAST").schema
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    malformed = F.raise_error(F.concat(F.lit("Not a JSON object in "), "path"))
+    parsed = F.from_json("content", ArrayType(fields), {"mode": "FAILFAST"})
+    objects = F.transform(parsed, lambda element: F.coalesce(element, malformed))
+    origin = [F.col("path").alias(path_column)] if path_column else []
+    return texts.select(F.inline(objects), *origin)
 
 
 def read_whole_files(spark: SparkSession, path: str) -> DataFrame:
@@ -92,6 +121,30 @@ def read_series_lines(
     return split_lines(_as_text(blocks), all_columns)
 
 
+def _tasks_can_open(spark: SparkSession, path: str) -> bool:
+    try:
+        folders.open_for_tasks(spark, path)
+    except (OSError, ValueError):
+        return False
+    return folders.exists(spark, path)
+
+
+def _read_json_texts(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` and ``content`` of each visible file, decompressed and turned into UTF-8."""
+    file_system, listing = _list_live_files(spark, path)
+    _, root = folders.open_for_tasks(spark, path)
+
+    def read(file: str) -> dict:
+        with file_system.open_input_stream(file) as source:
+            content = source.read()
+        return {"content": content.decode(json.detect_encoding(content)).encode()}
+
+    is_hidden = F.substr("path", F.lit(len(root.rstrip("/")) + 1)).rlike(_HIDDEN_NAME)
+    visible = listing.files.where(~is_hidden & (F.col("size_bytes") > 0)).select("path")
+    files = deal_out(visible, "path", tasks=listing.total_bytes / TASK_BYTES)
+    return _as_text(call_per_row(files, read, ["path"], "content binary"))
+
+
 def _list_live_files(spark: SparkSession, path: str) -> tuple[arrow_fs.FileSystem, Listing]:
     if not folders.exists(spark, path):
         raise FileNotFoundError(f"There is no file or folder at {path}.")

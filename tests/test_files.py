@@ -53,6 +53,41 @@ def test_an_indented_document_is_read_whole(spark, tmp_path):
     assert_rows(flatten_struct(explode_records(documents)), [(1, 1), (2, 2)])
 
 
+def test_a_folder_of_documents_is_listed_by_the_executors(spark, tmp_path):
+    for number in range(40):
+        (tmp_path / f"{number}.json").write_text(json.dumps({"n": number}))
+    documents = files.read_json_document(spark, str(tmp_path), "n int")
+    assert not [file for file in documents.inputFiles() if file.endswith(".json")]
+    named = files.read_json_document(spark, str(tmp_path), "n int", path_column="file")
+    assert_rows(named, [(number, f"{tmp_path}/{number}.json") for number in range(40)])
+
+
+def test_documents_in_any_form_are_read_alike_from_a_folder_and_by_a_pattern(spark, tmp_path):
+    contents = {
+        "plain": b'{"path": 1}',
+        "deep/er/array": b'[{"path": 2}, {"path": 3}]',
+        "packed.gz": gzip.compress(b'{"path": 4}'),
+        "marked": '{"path": 5}'.encode("utf-8-sig"),
+        "wide": '{"path": 6}'.encode("utf-16"),
+        "empty": b"",
+        "blank": b" \n",
+        **dict.fromkeys(["_SUCCESS", ".hidden", "deep/_temporary/a"], b'{"path": 0}'),
+    }
+    for name, content in contents.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_bytes(content)
+    for path in (str(tmp_path), f"{tmp_path}/*"):
+        assert_rows(files.read_json_document(spark, path), [(number,) for number in range(1, 7)])
+
+
+# The damage is made up for the test.
+@pytest.mark.parametrize("text", ['{"n": 1', '{"n": "one"}', '[{"n": 1}, null]', "7"])
+def test_a_malformed_document_fails_the_job(spark, tmp_path, text):
+    (tmp_path / "d.json").write_text(text)
+    with pytest.raises(Exception, match="MALFORMED_RECORD|Not a JSON object"):
+        files.read_json_document(spark, str(tmp_path), "n int").collect()
+
+
 def test_a_file_read_in_pieces_gives_the_same_lines(spark, tmp_path):
     for file_id, _, _, content in awkward_tables.build()["series_files"]:
         (tmp_path / f"file {file_id}").write_bytes(content.encode())
