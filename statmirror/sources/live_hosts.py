@@ -41,7 +41,8 @@ class LiveHosts:
     """Makes at most ``max_requests`` requests at once, and ``max_per_host`` to any one host.
 
     Requests go out in waves of about ``requests_per_task`` for the busiest task, which is all that
-    a lost executor costs. Bodies go from the connection to the store in chunks.
+    a lost executor costs. Every wave waits for its slowest task, so rather than number more than
+    ``max_waves`` they grow. Bodies go from the connection to the store in chunks.
 
     Trees are followed to any depth. If ``max_depth`` is set, to guard against a host that makes up
     an endless one, a root with directories beyond it is aborted as ``too_deep``.
@@ -54,6 +55,7 @@ class LiveHosts:
     download_timeout_seconds: float = DOWNLOAD_TIMEOUT_SECONDS
     max_depth: int | None = None
     requests_per_task: int = 2_000
+    max_waves: int = 6
 
     def fetch_urls(
         self, urls: DataFrame, rule: RetryRule = FILE_RULE, count: int | None = None
@@ -133,7 +135,7 @@ class LiveHosts:
         if count is None or count > self.requests_per_task:
             per_task = rows.groupBy(self._task()).count().collect()
             count = max((requests for _, requests in per_task), default=0)
-        return in_waves(rows, math.ceil(count / self.requests_per_task), "url")
+        return in_waves(rows, min(math.ceil(count / self.requests_per_task), self.max_waves), "url")
 
     def _fetch_one(self, rule: RetryRule, request: Request, url: str) -> dict:
         return request("GET", url, rule, self.timeout_seconds, lambda reply: {"body": reply.read()})

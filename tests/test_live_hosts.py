@@ -112,6 +112,13 @@ def test_one_busy_host_is_worked_off_in_short_tasks(spark):
     assert max(per_task) < 70
 
 
+def test_more_requests_make_longer_waves_and_not_ever_more(spark):
+    urls = spark.range(300).select(F.concat(F.lit(URL), "id").alias("url"))
+    fetched = hosts({}, requests_per_task=10).fetch_urls(urls)
+    assert len({Path(file).parent for file in fetched.inputFiles()}) == 6
+    assert_rows(fetched.select("url"), urls.collect())
+
+
 def test_a_download_that_is_cut_short_keeps_the_old_object(spark, tmp_path):
     store, large = ObjectStore(spark, str(tmp_path)), b"x" * 3_000_000
     store.bucket.write("cut", [b"old"])
