@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statmirror.functions.keys import with_slash
+from statmirror.functions.keys import slash_count, with_slash
 from statmirror.functions.urls import url_host
 from statmirror.operators.links import directory_entries
 from statmirror.operators.relational import stack
@@ -23,7 +23,7 @@ from statmirror.operators.replies import (
     RetryRule,
 )
 from statmirror.operators.walk import TOO_DEEP_STATUS
-from statmirror.scratch import materialize_measured
+from statmirror.scratch import materialize, materialize_measured
 from statmirror.sources.bucket import Bucket
 from statmirror.sources.hosts import DESTINATION, TRANSFER_COLUMNS, store_body, with_destination
 from statmirror.sources.http_client import HttpClient, Reply
@@ -67,10 +67,11 @@ class LiveHosts:
     def listings(self, roots: DataFrame) -> DataFrame:
         bases = roots.select(with_slash(F.col("base_url")).alias("url"))
         known = bases.withColumn("is_new", F.lit(True))
-        levels = []
+        levels, slashes = [], slash_count(F.col("url"))
+        measures = F.count_if("is_new"), F.min(F.when(F.col("is_new"), slashes))
         for depth in itertools.count():
             known = known.groupBy("url").agg(F.every("is_new").alias("is_new"))
-            known, count = materialize_measured(known, "frontier", F.count_if("is_new"))
+            known, count, shallowest = materialize_measured(known, "frontier", *measures)
             wanted = known.where("is_new").select("url")
             if levels and not count:
                 break
@@ -79,8 +80,11 @@ class LiveHosts:
                 break
             levels.append(self.fetch_urls(wanted, count=count))
             linked = directory_entries(levels[-1]).where("is_dir").selectExpr("url", "true is_new")
-            known = stack(known.withColumn("is_new", F.lit(False)), linked)
-        return stack(*levels).select("url", "status", "body")
+            # Links only lead down, so a directory no deeper than any of these cannot come again.
+            ahead = known.where(slashes > F.lit(shallowest))
+            known = stack(ahead.withColumn("is_new", F.lit(False)), linked)
+        # As one table, or Spark would plan the parsing of pages anew for each level and wave.
+        return materialize(stack(*levels).select("url", "status", "body"), "pages")
 
     def probe(self, files: DataFrame) -> DataFrame:
         adds = "remote_token string, error string"
@@ -111,20 +115,22 @@ class LiveHosts:
 
         call = resume, ["_resume", *arguments], f"{adds}, deferral {_DEFERRAL_TYPE}", ["_resume"]
         waiting, ended = rows.withColumn("_resume", F.lit(None).cast(_DEFERRAL_TYPE)), []
+        measures = F.max("deferral.due"), F.count("deferral")
         while True:
-            deferred, due = [], 0
+            deferred, due, left = [], 0, 0
             for wave in self._waves(waiting, count):
                 lanes = wave.repartitionById(self.max_requests, self._task())
-                answers, last_due = materialize_measured(
-                    call_per_row(lanes, *call), "requests", F.max("deferral.due")
+                answers, last_due, put_off = materialize_measured(
+                    call_per_row(lanes, *call), "requests", *measures
                 )
                 ended.append(answers.where(F.isnull("deferral")).drop("deferral"))
                 deferred.append(answers.where(F.isnotnull("deferral")))
-                due = max(due, last_due or 0)
+                due, left = max(due, last_due or 0), left + put_off
             if not due:
                 return stack(*ended)
             self.client.clock.sleep_until(due)
             waiting = stack(*deferred).select(*rows.columns, F.col("deferral").alias("_resume"))
+            count = left
 
     def _task(self) -> Column:
         """A task makes one request at a time, so dealing rows out like this enforces both caps."""

@@ -15,6 +15,8 @@ from statmirror.jobs.reports import published_reports
 from statmirror.operators.replies import API_RULE, FILE_RULE
 from statmirror.operators.walk import walk_directory
 from statmirror.plans.sync_log import summarize_outcomes
+from statmirror.scratch import materialize_measured
+from statmirror.sources import live_hosts
 from statmirror.sources.http_client import Clock, HttpClient
 from statmirror.sources.live_hosts import LiveHosts
 from statmirror.sources.store import ObjectStore
@@ -148,6 +150,25 @@ def test_a_tree_is_followed_to_any_depth(spark):
     assert_rows(files.select("target_key"), [("m/" + "d/" * 40 + "f",)])
 
 
+def test_a_deep_branch_does_not_carry_the_finished_directories_along(spark, monkeypatch):
+    frontiers = []
+
+    def keep_frontiers(rows, purpose, *measures):
+        table, *values = materialize_measured(rows, purpose, *measures)
+        if purpose == "frontier":
+            frontiers.append(table.count())
+        return table, *values
+
+    monkeypatch.setattr(live_hosts, "materialize_measured", keep_frontiers)
+    wide = [f"w{number}/" for number in range(100)]
+    pages = {URL + name: index() for name in [*wide, "d/" * 5]}
+    pages |= {URL + "d/" * depth: index("d/") for depth in range(1, 5)}
+    pages[URL] = index("d/", "d/d/d/", *wide)
+    roots = spark.createDataFrame([(URL,), (URL + "d/" * 4,)], "base_url string")
+    assert_rows(hosts(pages).listings(roots).select("url", "status"), [(url, 200) for url in pages])
+    assert sum(frontiers) < 1.5 * len(pages)
+
+
 def test_a_tree_beyond_a_given_depth_aborts_its_root(spark):
     web = hosts({URL + "d/" * depth: index("d/", "f") for depth in range(9)}, max_depth=2)
     roots = spark.createDataFrame([(1, URL, "m")], ["root_id", "base_url", "target_prefix"])
