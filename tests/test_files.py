@@ -228,6 +228,12 @@ def test_any_text_survives_a_csv_report(spark, tmp_path):
     assert_rows(write_csv_report(report, str(tmp_path)), rows)
 
 
+def test_a_long_report_from_one_task_is_read_back_by_several(spark, tmp_path):
+    report = write_csv_report(spark.range(600_000, numPartitions=1), str(tmp_path))
+    assert report.rdd.getNumPartitions() > 1
+    assert_rows(report.agg(F.count("*"), F.sum("id")), [(600_000, sum(range(600_000)))])
+
+
 def test_a_write_that_fails_leaves_the_earlier_table_in_force(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), "id bigint")
     table.replace(spark.range(2))
