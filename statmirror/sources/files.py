@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,6 +31,7 @@ def read_delimited(
 
     A file with another header fails the job. Padding is removed first, so that a blank cell does
     not turn a column of numbers into text. ``multiline`` allows line breaks in quoted cells.
+    Large files are still shared between tasks then, unless some line is not a record of its own.
     """
     return spark.read.csv(
         path,
@@ -40,7 +42,7 @@ def read_delimited(
         inferSchema=schema is None,
         ignoreLeadingWhiteSpace=True,
         ignoreTrailingWhiteSpace=True,
-        multiLine=multiline,
+        multiLine=multiline and not _should_split(spark, path, sep),
     )
 
 
@@ -121,6 +123,27 @@ def read_series_lines(
     return split_lines(_as_text(blocks), all_columns)
 
 
+def _should_split(spark: SparkSession, path: str, sep: str) -> bool:
+    """Whether a file is too large for one task, and reading line by line gives the same table."""
+    sizes = spark.read.format("binaryFile").load(path)
+    largest = sizes.agg(F.max(F.struct("length", "path"))).first()[0]
+    if not largest or largest.length <= TASK_BYTES:
+        return False
+    if b"\n" not in folders.read_bytes(spark, largest.path, PIECE_BYTES):
+        return False
+
+    lines = spark.read.text(path, lineSep="\n")
+    line, gap = F.col("value"), re.escape(sep)
+    cell = rf'(?:"(?:[^"\\]++|\\.)*+"|(?:(?!{gap})[^"])*+)'
+    is_closed = ~line.contains('"') | line.rlike(rf"^{cell}(?:{gap}{cell})*+\r?\z")
+    # Read by lines, a CR would end a record, and blank rows and repeated headers would not count.
+    is_one_line = ~line.contains("\r") | (F.instr(line, "\r") == F.length(line))
+    is_record = is_closed & is_one_line & line.rlike(r"[^\x00-\x20]|^\z")
+    is_plain = F.every(is_record) & (F.count_if(line == lines.first().value) == 1)
+    by_file = lines.groupBy("_metadata.file_path").agg(is_plain.alias("is_plain"))
+    return by_file.where(~F.col("is_plain")).isEmpty()
+
+
 def _tasks_can_open(spark: SparkSession, path: str) -> bool:
     try:
         folders.open_for_tasks(spark, path)

@@ -17,6 +17,7 @@ from statmirror.operators.cleaning import clean_table, explode_records, flatten_
 from statmirror.operators.documents import population_records
 from statmirror.operators.series_files import parse_lines, split_lines
 from statmirror.plans.series_files import best_year_changes, upsert_observations
+from statmirror.session import changed_settings
 from statmirror.sources import files
 from statmirror.sources.manifest import Manifest
 from statmirror.sources.roots import InvalidRootsError, read_roots
@@ -47,6 +48,31 @@ def test_a_file_with_another_header_is_refused(spark, tmp_path):
         files.read_delimited(spark, str(tmp_path)).collect()
 
 
+@pytest.mark.parametrize(
+    ("line", "is_shared"),
+    [
+        ('7\t""', True),
+        ('7\t"a\t\\"b"', True),
+        ('7\t"a\nb"', False),
+        ('7\t"a\\"\n8\t\\"b"', False),
+        ("7\ta\rb", False),
+        ("\t", False),
+        ("n\tnote", False),
+    ],
+)
+def test_tasks_share_a_large_file_if_each_line_is_a_record(
+    spark, tmp_path, monkeypatch, line, is_shared
+):
+    (tmp_path / "large").write_bytes(("n\tnote\n" + "1\tplain\n" * 500 + f"{line}\n").encode())
+    whole = files.read_delimited(spark, str(tmp_path), multiline=True)
+    monkeypatch.setattr(files, "TASK_BYTES", 1000)
+    with changed_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        rows = files.read_delimited(spark, str(tmp_path), multiline=True)
+        assert (rows.rdd.getNumPartitions() > 1) == is_shared
+        assert rows.dtypes == whole.dtypes
+        assert_rows(rows, whole.collect())
+
+
 def test_an_indented_document_is_read_whole(spark, tmp_path):
     (tmp_path / "d.json").write_text(json.dumps({"data": [{"Year": 1}, {"Year": 2}]}, indent=2))
     documents = files.read_json_document(spark, str(tmp_path))
