@@ -186,6 +186,23 @@ def test_a_large_cycle_has_few_waves_unless_asked_for_more(spark, files, count):
     assert_rows(stack(*waves), copies.collect())
 
 
+@pytest.fixture
+def downloads(spark, awkward, monkeypatch):
+    """The downloads of cycles that may have two waves, where a usual wave is a single file."""
+    share = 1 / spark.sparkContext.defaultParallelism
+    monkeypatch.setattr("statmirror.jobs.mirror.WAVE_FILES_PER_CORE", share)
+    monkeypatch.setattr("statmirror.jobs.mirror.MAX_WAVES", 2)
+    hosts = MeteredHosts(**vars(inputs.hosts(spark, awkward)))
+    monkeypatch.setattr(inputs, "hosts", lambda *_: hosts)
+    return hosts.downloads
+
+
+def test_a_large_restart_scans_the_replies_a_fixed_number_of_times(spark, awkward, downloads):
+    assert_rows(mirror.sync_mirror_restart(spark, awkward), world(awkward).sync_mirror_restart())
+    stopped, *restarted = downloads
+    assert len(restarted) == 2 and stack(*restarted).count() == stopped.count()
+
+
 def two_roots(tmp_path, **more) -> str:
     """Two healthy roots that mirror to one series key and land at one landing key."""
     tables = {name: [] for name in SCHEMAS}
