@@ -203,6 +203,12 @@ def test_a_large_restart_scans_the_replies_a_fixed_number_of_times(spark, awkwar
     assert len(restarted) == 2 and stack(*restarted).count() == stopped.count()
 
 
+def test_large_cycles_log_every_file_in_few_appends(spark, awkward, downloads):
+    entries = mirror.log_mirror_runs(spark, awkward)
+    assert_rows(entries.select(entries.columns[:7]), world(awkward).log_entries())
+    assert entries.select("logged_at").distinct().count() <= len(downloads) <= 4
+
+
 def two_roots(tmp_path, **more) -> str:
     """Two healthy roots that mirror to one series key and land at one landing key."""
     tables = {name: [] for name in SCHEMAS}
