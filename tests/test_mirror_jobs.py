@@ -209,6 +209,11 @@ def test_large_cycles_log_every_file_in_few_appends(spark, awkward, downloads):
     assert entries.select("logged_at").distinct().count() <= len(downloads) <= 4
 
 
+def test_a_large_daily_run_copies_in_few_waves(spark, awkward, downloads):
+    assert_rows(mirror.daily_run(spark, awkward), world(awkward).daily_run())
+    assert len(downloads) == 2
+
+
 def two_roots(tmp_path, **more) -> str:
     """Two healthy roots that mirror to one series key and land at one landing key."""
     tables = {name: [] for name in SCHEMAS}
