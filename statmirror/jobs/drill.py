@@ -56,7 +56,7 @@ def stop_and_restart(
     with suppress(Stopped):
         run_cycle(plan, [*early, plan.copies().where(~is_early)], manifest, store, before, out)
 
-    manifest, store = Manifest(store.spark, manifest.folder), ObjectStore(store.spark, store.folder)
+    manifest, store = Manifest(store.spark, manifest.folder), type(store)(store.spark, store.folder)
     found = project(manifest.read(), *FILE, found="last_modified")
     after = MeteredHosts(**vars(hosts))
     sync_mirror(roots, manifest, store, after, out, wave_files=math.ceil(plan.n_copies / 6))

@@ -234,6 +234,36 @@ def test_roots_that_share_their_keys_report_their_own_data(spark, tmp_path):
     assert_rows(summary, [(1, None, 1, 1.0, 100.0, 0), (2, None, 1, 2.0, 200.0, 0)])
 
 
+@pytest.fixture
+def quiet_site(tmp_path, monkeypatch):
+    """A root with 20 unchanged files, a new one and an orphan, and the files of its store."""
+    base, api, day = "https://h.example/1/", "https://api.example/1", datetime(2024, 3, 1)
+    kept, series = [f"s{number}" for number in range(20)], f"{HEADER}A\t2013\tQ01\t7".encode()
+    listed, tracked = [*kept, "new"], [*kept, "orphan"]
+    replies = [(base + name, "HEAD", 1, 200, "v") for name in listed]
+    tables = two_roots(
+        tmp_path,
+        mirror_roots=[(1, base, "m", "m/s0", api, "p")],
+        listing_pages=[(base, 200, "".join(f'<a href="{name}">' for name in listed).encode())],
+        file_replies=[*replies, (base + "new", "GET", 1, 200, "v", b"new")],
+        sync_state=[(base + name, 1, f"m/{name}", "v") for name in tracked],
+        stored_objects=[(f"m/{name}", day, False, series) for name in tracked],
+    )
+    monkeypatch.setattr(inputs, "scratch_folder", lambda _, purpose: str(tmp_path / purpose))
+
+    def files() -> set[str]:
+        return {path.name for path in (tmp_path / "store/objects/m").iterdir() if path.is_file()}
+
+    return SimpleNamespace(tables=tables, kept=kept, size=len(series), files=files)
+
+
+def test_a_restart_makes_no_file_for_an_unchanged_object(spark, quiet_site):
+    state = mirror.sync_mirror_restart(spark, quiet_site.tables)
+    expected = [(f"m/{name}", "v") for name in [*quiet_site.kept, "new"]]
+    assert_rows(state.select("target_key", "last_modified"), expected)
+    assert quiet_site.files() == {"new", "orphan"}
+
+
 def test_an_orphan_that_cannot_be_deleted_fails_alone_and_stays_tracked(spark, tmp_path):
     orphan = "https://h.example/1/old", 1, "m/" + "k" * 2200, "v"
     tables = two_roots(tmp_path, sync_state=[orphan])

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 from pyarrow.fs import LocalFileSystem
+from pyspark.sql import functions as F
 
+from statmirror.sources.archive import ArchivedStore
 from statmirror.sources.listing import list_files
 from statmirror.sources.markers import set_mark
 from statmirror.sources.store import LOCKED_ERROR, ObjectStore
@@ -83,6 +85,47 @@ def test_a_broken_write_leaves_the_old_object_and_nothing_else(store, tmp_path):
     assert [path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()] == [b"old"]
 
 
+def test_a_repeated_write_replaces_the_file_only_if_that_changes_the_object(store, tmp_path):
+    bucket, path = store.bucket, tmp_path / "a store/objects/key"
+    written, first = bucket.write("key", [b"old"]), path.stat().st_ino
+    assert bucket.write("key", [b"old"]) == written and path.stat().st_ino == first
+
+    for chunks in ([b"new"], [b"new", b"er"], [], [b"new"]):
+        bucket.write("key", chunks)
+        assert bucket.read("key") == {"content": b"".join(chunks)}
+    bucket.write("key", [b"new"], copy_key="copy")
+    bucket.delete("key")
+    bucket.write("key", [b"new"])
+    assert bucket.read("key") == bucket.read("copy") == {"content": b"new"}
+
+
+def test_an_archived_store_has_every_object_and_never_undoes_a_change(spark, tmp_path):
+    contents = {key: key.encode() for key in [*ODD_KEYS, "gone", "held", "changed", "emptied"]}
+    archive = objects(spark, contents).withColumn("locked", F.col("object_key") == "held")
+    store = ArchivedStore.create(archive.union(archive), str(tmp_path))
+    store.bucket.write("changed", [b"new"])
+    store.delete(archive.where("object_key IN ('gone', 'held', 'a//b')"))
+    copies = [("_x", "copied"), ("gone", "emptied")]
+    store.copy(spark.createDataFrame(copies, ["object_key", "copy_key"]))
+    keys = [*contents, "copied", "absent"]
+    contents |= {"changed": b"new", "copied": b"_x"}
+    for key in ("gone", "a//b", "emptied"):
+        del contents[key]
+
+    store = ArchivedStore(spark, str(tmp_path))
+    sizes = {key: len(content) for key, content in contents.items()}
+    assert_rows(store.list(), [(key, size, key == "held") for key, size in sizes.items()])
+    below = store.list(spark.range(1).selectExpr("'a/' AS prefix")).select("object_key")
+    assert_rows(below, [(key,) for key in contents if key.startswith("a/")])
+    wanted = spark.createDataFrame([(key,) for key in [*keys, None]], "object_key string")
+    sized = store.with_sizes(wanted, F.col("object_key"))
+    assert_rows(sized, [(key, sizes.get(key)) for key in [*keys, None]])
+    assert not store.bucket.has_file("x.gz")
+    pieces = store.read_in_pieces(wanted.where("object_key IN ('x.gz', 'changed', 'gone')"))
+    assert_rows(pieces, [("x.gz", b"x.gz"), ("changed", b"new")])
+    assert_rows(store.read(wanted.dropna()), contents.items())
+
+
 def test_a_tree_beyond_one_tasks_budget_is_listed_completely(spark, tmp_path):
     paths = [tmp_path / f"{a}/{b}/file" for a in range(6) for b in range(4)]
     for path in paths:
