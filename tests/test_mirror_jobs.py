@@ -264,6 +264,16 @@ def test_a_restart_makes_no_file_for_an_unchanged_object(spark, quiet_site):
     assert quiet_site.files() == {"new", "orphan"}
 
 
+def test_the_log_has_the_sizes_of_objects_that_were_never_restored(spark, quiet_site):
+    entries = mirror.log_mirror_runs(spark, quiet_site.tables)
+    kept = [(f"m/{name}", "skipped", quiet_site.size) for name in quiet_site.kept]
+    first = [*kept, ("m/new", "copied", 3), ("m/orphan", "deleted", None)]
+    second = [*kept, ("m/new", "skipped", 3)]
+    expected = [(cycle, *row) for cycle, rows in enumerate([first, second], 1) for row in rows]
+    assert_rows(entries.select("cycle", "target_key", "outcome", "size_bytes"), expected)
+    assert quiet_site.files() == {"new", "orphan"}
+
+
 def test_an_orphan_that_cannot_be_deleted_fails_alone_and_stays_tracked(spark, tmp_path):
     orphan = "https://h.example/1/old", 1, "m/" + "k" * 2200, "v"
     tables = two_roots(tmp_path, sync_state=[orphan])
