@@ -274,6 +274,11 @@ def test_the_log_has_the_sizes_of_objects_that_were_never_restored(spark, quiet_
     assert quiet_site.files() == {"new", "orphan"}
 
 
+def test_a_daily_run_restores_only_the_unchanged_object_that_it_reports_from(spark, quiet_site):
+    assert_rows(mirror.daily_run(spark, quiet_site.tables), [(1, None, 1, 7.0, 100.0, 0)])
+    assert quiet_site.files() == {"s0", "new", "orphan"}
+
+
 def test_an_orphan_that_cannot_be_deleted_fails_alone_and_stays_tracked(spark, tmp_path):
     orphan = "https://h.example/1/old", 1, "m/" + "k" * 2200, "v"
     tables = two_roots(tmp_path, sync_state=[orphan])
