@@ -30,7 +30,7 @@ def merge_urls(page_url: Column, href: Column) -> Column:
     folder = F.regexp_extract(page_url, f"^{_ORIGIN}(?:[^?#]*/)?", 0)
     lacks_path = page_url.rlike(rf"^(?:{_SCHEME})?+//[^/?#]*+(?!/)")
     return (
-        F.when(href.rlike(f"^{_SCHEME}"), href)
+        F.when(href.contains(":") & href.rlike(f"^{_SCHEME}"), href)
         .when(href.startswith("//"), F.concat(scheme, href))
         .when(href.startswith("/"), F.concat(origin, href))
         .when(lacks_path, F.concat(origin, F.lit("/"), href))
@@ -53,7 +53,8 @@ def remove_dot_segments(url: Column) -> Column:
 
     segments = F.regexp_extract_all(path, F.lit("/[^/]*|[^/]+"), 0)
     kept = F.aggregate(segments, F.array().cast("array<string>"), follow)
-    has_dots = url.rlike(r"(?<![^/:])\.\.?(?![^/?#])")
+    # The dot comes first, so that the pattern looks back only at dots and not at every character.
+    has_dots = url.rlike(r"\.(?<![^/:]\.)\.?(?![^/?#])")
     return F.when(has_dots, F.concat(origin, F.array_join(kept, ""), rest)).otherwise(url)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from statmirror.operators import reconcile
 from statmirror.operators.relational import project, stack
-from statmirror.operators.skew import join_lookup
+from statmirror.operators.skew import join_lookup, screen
 from statmirror.operators.walk import Walk, walk_directory
 from statmirror.scratch import materialize_measured
 from statmirror.sources.hosts import Hosts
@@ -134,7 +134,7 @@ def plan_cycle(
 ) -> Plan:
     """Walk and probe the hosts, and pin every decision in a table."""
     walk = walk_directory(roots, hosts.listings(roots))
-    listed = walk.of_syncable_roots(walk.found)
+    listed = walk.of_syncable_roots(walk.found).select(*reconcile.FILE, "target_key")
     changes = reconcile.detect_changes(hosts.probe(listed), known, refresh_unversioned)
     skipped_key = F.when(F.col("label") == "unchanged", F.col("target_key"))
     changes = store.with_sizes(changes, skipped_key, walk.n_found)
@@ -210,10 +210,11 @@ def delete_given_up(plan: Plan, store: ObjectStore) -> DataFrame:
     # A listed file and a row of the state each claim their key, and an orphan takes its claim back.
     label = F.col("label")
     claims = F.sum(F.when(label == "orphan", -1).when(label == "leftover", 0).otherwise(1))
-    keys = stack(plan.steps, plan.known).groupBy(F.col("target_key").alias("object_key"))
+    removals = plan.steps.where(is_given_up())
+    claimed = screen(stack(plan.steps, plan.known), removals, "target_key", plan.n_removals)
+    keys = claimed.groupBy(F.col("target_key").alias("object_key"))
     free = keys.agg(claims.alias("claims")).where("claims = 0")
     results, faults = store.delete_counting_faults(free, plan.n_removals)
-    removals = plan.steps.where(is_given_up())
     if not faults:
         return removals
     failures = project(results.dropna(subset="error"), target_key="object_key", failure="error")

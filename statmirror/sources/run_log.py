@@ -68,5 +68,4 @@ def _numbered(rows: DataFrame, name: str, first: int) -> DataFrame:
     """Add unique numbers from ``first`` on. The tasks take turns, which leaves few gaps."""
     tasks = rows.sparkSession.sparkContext.defaultParallelism
     turn = F.monotonically_increasing_id() % 2**_ROW_NUMBER_BITS
-    dealt = rows.repartition(tasks, *rows.columns)
-    return dealt.withColumn(name, first + turn * tasks + F.spark_partition_id())
+    return rows.coalesce(tasks).withColumn(name, first + turn * tasks + F.spark_partition_id())

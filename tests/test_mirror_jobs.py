@@ -12,7 +12,7 @@ import pytest
 
 from statmirror.jobs.drill import MeteredHosts, Stopped
 from statmirror.jobs.landing import land_api_documents
-from statmirror.jobs.mirror import Plan, sync_mirror
+from statmirror.jobs.mirror import Plan, delete_given_up, sync_mirror
 from statmirror.jobs.repair import repair_mirror
 from statmirror.operators.documents import latest_versions
 from statmirror.operators.reconcile import detect_changes
@@ -22,6 +22,7 @@ from statmirror.plans.inputs_sql import SUCCESSFUL_REPLIES
 from statmirror.plans.sync_log import summarize_outcomes
 from statmirror.session import changed_settings
 from statmirror.sources.manifest import Manifest
+from statmirror.sources.run_log import RunLog
 from statmirror.sources.store import ObjectStore
 from statmirror.sources.tables import SCHEMAS, read_table
 from statmirror.sources.versioned import MissingTableError, VersionedTable
@@ -290,6 +291,35 @@ def test_an_orphan_that_cannot_be_deleted_fails_alone_and_stays_tracked(spark, t
     assert len(state := manifest.read().collect()) == 3 and orphan in state
 
 
+def many_steps(spark):
+    """The plan of a root with 20,000 files, of which only the first is an orphan."""
+    return spark.range(20_000, numPartitions=50).selectExpr(
+        "1L AS root_id",
+        "md5(string(id)) AS url",
+        "md5(string(id)) AS target_key",
+        "if(id = 0, 'orphan', 'unchanged') AS label",
+        "if(id = 0, 'deleted', 'skipped') AS outcome",
+        "'v' AS remote_token",
+        "id AS size_bytes",
+        "string(NULL) AS error",
+    )
+
+
+def test_entries_get_unique_ids_without_being_shuffled(spark, tmp_path):
+    log = RunLog(spark.range(1, 2).toDF("root_id"), str(tmp_path))
+    assert shuffled_bytes(spark, lambda: [log.append(many_steps(spark)) for _ in range(2)]) == 0
+    assert log.read().count() == log.read().select("entry_id").distinct().count() == 40_000
+
+
+def test_keys_that_no_root_gives_up_are_not_shuffled(spark, tmp_path):
+    planned, store = many_steps(spark), ObjectStore(spark, str(tmp_path))
+    plan = Plan(None, planned.select("target_key"), planned, n_copies=0, n_removals=1)
+    for key in (md5(b"0"), md5(b"1")):
+        store.bucket.write(key, [b"old"])
+    assert shuffled_bytes(spark, lambda: delete_given_up(plan, store)) < 10_000
+    assert digests(store) == {md5(b"1"): md5(b"old")}
+
+
 def test_bodies_that_nobody_asks_for_are_not_shuffled(spark, tmp_path):
     noise, day = random.Random(0).randbytes, datetime(2024, 3, 1)
     replies = [(f"https://h.example/{n}", "GET", 1, 200, "v", noise(50_000)) for n in range(40)]

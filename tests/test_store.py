@@ -126,6 +126,39 @@ def test_an_archived_store_has_every_object_and_never_undoes_a_change(spark, tmp
     assert_rows(store.read(wanted.dropna()), contents.items())
 
 
+def test_sizes_are_only_joined_until_a_working_copy_has_a_file(spark, tmp_path):
+    archive = objects(spark, {"a": b"1", "a//b": b"22"}).withColumn("locked", F.lit(False))
+    store = ArchivedStore.create(archive, str(tmp_path))
+    wanted = spark.createDataFrame([("a",), ("a//b",), ("absent",), (None,)], "object_key string")
+    others = [("a", 1), ("absent", None), (None, None)]
+    sized = store.with_sizes(wanted, F.col("object_key"))
+    assert "MapInArrow" not in plan_of(sized)
+    assert_rows(sized, [*others, ("a//b", 2)])
+
+    store.bucket.write("a//b", [b"333"])
+    assert_rows(store.with_sizes(wanted, F.col("object_key")), [*others, ("a//b", 3)])
+
+
+def test_many_archived_objects_are_deleted_and_stay_reclaimable(spark, tmp_path, as_if_large):
+    contents = {f"d{number % 3}/{number}": b"x" * number for number in range(60)}
+    archive = objects(spark, contents).withColumn("locked", F.col("object_key") == "d0/3")
+    store = ArchivedStore.create(archive, str(tmp_path))
+    gone = [key for key in contents if key.startswith("d0/") and key != "d0/3"]
+    results = store.delete(archive.where("object_key LIKE 'd0/%'"))
+    assert_rows(results, [("d0/3", True, LOCKED_ERROR), *((key, False, None) for key in gone)])
+    assert_rows(store.list().select("object_key"), [(key,) for key in contents if key not in gone])
+    assert_rows(store.reclaimable().drop("path"), [(key, len(contents[key])) for key in gone])
+
+
+def test_a_delete_marker_takes_no_more_disk_than_a_file_without_data(store, tmp_path):
+    store.bucket.write("key", [b"old"])
+    store.bucket.delete("key")
+    marker, hole = tmp_path / "a store/objects/.deleted/key", tmp_path / "hole"
+    with hole.open("wb") as output:
+        output.truncate(marker.stat().st_size)
+    assert store.bucket.read("key") == {} and marker.stat().st_blocks == hole.stat().st_blocks
+
+
 def test_a_tree_beyond_one_tasks_budget_is_listed_completely(spark, tmp_path):
     paths = [tmp_path / f"{a}/{b}/file" for a in range(6) for b in range(4)]
     for path in paths:
