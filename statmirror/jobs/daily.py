@@ -60,7 +60,8 @@ def mirror_and_land(
         is_gone = F.every(is_given_up() & F.isnull("error"))
         store.delete(steps.agg(is_gone.alias("is_gone")).where("is_gone"))
     mirrored = roots.join(cycle.clean_roots(), "root_id", "semi")
-    mirrored = _with_copy_key(mirrored, "landing_key", own)
+    # Hosts go over their calls more than once, which would scan the cycle's outcomes each time.
+    mirrored = materialize(_with_copy_key(mirrored, "landing_key", own), "mirrored")
     return cycle, land_api_documents(mirrored, store, hosts, out), own
 
 

@@ -22,6 +22,7 @@ from statmirror.plans.inputs_sql import SUCCESSFUL_REPLIES
 from statmirror.plans.sync_log import summarize_outcomes
 from statmirror.session import changed_settings
 from statmirror.sources.manifest import Manifest
+from statmirror.sources.recorded_hosts import RecordedHosts
 from statmirror.sources.run_log import RunLog
 from statmirror.sources.store import ObjectStore
 from statmirror.sources.tables import SCHEMAS, read_table
@@ -30,7 +31,7 @@ from statmirror.streaming.arrivals import record_arrivals, watched_arrivals
 from statmirror.streaming.runner import StreamRun
 from tests.awkward_tables import HEADER
 from tests.brute_force import md5, world
-from tests.support import assert_rows, run_sql, shuffled_bytes, write_tables
+from tests.support import assert_rows, plan_of, run_sql, shuffled_bytes, write_tables
 
 
 @pytest.fixture
@@ -280,6 +281,18 @@ def test_a_daily_run_restores_only_the_unchanged_object_that_it_reports_from(spa
     assert quiet_site.files() == {"s0", "new", "orphan"}
 
 
+def test_a_daily_run_decides_once_which_roots_may_land(spark, quiet_site, monkeypatch):
+    plans, land = [], RecordedHosts.land
+
+    def watched_land(hosts, calls, store):
+        plans.append(plan_of(calls))
+        return land(hosts, calls, store)
+
+    monkeypatch.setattr(RecordedHosts, "land", watched_land)
+    assert_rows(mirror.daily_run(spark, quiet_site.tables), [(1, None, 1, 7.0, 100.0, 0)])
+    assert len(plans) == 1 and "Join" not in plans[0]
+
+
 def test_an_orphan_that_cannot_be_deleted_fails_alone_and_stays_tracked(spark, tmp_path):
     orphan = "https://h.example/1/old", 1, "m/" + "k" * 2200, "v"
     tables = two_roots(tmp_path, sync_state=[orphan])

@@ -150,6 +150,16 @@ def test_many_archived_objects_are_deleted_and_stay_reclaimable(spark, tmp_path,
     assert_rows(store.reclaimable().drop("path"), [(key, len(contents[key])) for key in gone])
 
 
+def test_an_archived_object_is_restored_in_the_pass_that_reads_it(spark, tmp_path):
+    archive = objects(spark, {"shared": b"1", "unread": b"2"}).withColumn("locked", F.lit(False))
+    store = ArchivedStore.create(archive, str(tmp_path))
+    readers = [(1, "shared"), (2, "shared"), (2, "shared"), (3, "absent")]
+    found = store.read(spark.createDataFrame(readers, ["root_id", "object_key"]))
+    assert not store.bucket.has_file("shared")
+    assert_rows(found, [(*reader, b"1") for reader in readers[:3]])
+    assert store.bucket.has_file("shared") and not store.bucket.has_file("unread")
+
+
 def test_a_delete_marker_takes_no_more_disk_than_a_file_without_data(store, tmp_path):
     store.bucket.write("key", [b"old"])
     store.bucket.delete("key")
