@@ -59,8 +59,10 @@ def wrong_annual_averages(current: DataFrame) -> DataFrame:
     """Published annual averages that miss the mean of their year by more than the last digit."""
     is_average = F.col("period").isin(*ANNUAL_AVERAGES)
     is_member = F.col("period").isin(*chain(*ANNUAL_AVERAGES.values()))
+    # Current values come with each year's periods scattered over the tasks. Summing them there
+    # would keep a total in memory for nearly every row, so they are brought together first.
     years = (
-        current.where(F.col("value").isNotNull() & (is_average | is_member))
+        by_series(current.where(F.col("value").isNotNull() & (is_average | is_member)))
         .groupBy("series_id", "year", _calendar().alias("calendar"))
         .agg(
             F.max(F.when(is_average, F.col("value"))).alias("published"),
