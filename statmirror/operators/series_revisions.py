observation_revisions: shuffle each series' lines together

Symptom: Tracing revisions shuffled about four times the bytes that it read.
Evidence: Hashing by series, year and period tore apart lines that share their id and release, so they compressed badly: 164 MB written and read for 10.1 million rows. One hot key also sent all other keys through two more shuffles.
Fix: Shuffle by series, with the shared cells side by side. The existing count finds the series that are too large for that, which are spread by key, and only hot keys take the further shuffles. Repeats within a release are dropped in the sort that follows, not in hash tables, so the coarser tasks need no more memory.
Effect: at 1 GB of input CPU 818 -> 635 s, shuffle 2.26 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 1309 -> 671 MB; at 6 GB of input CPU 6547 -> 4120 s, shuffle 40.98 -> 9.15 GB, spill 6.76 -> 0.27 GB, read 5.43 -> 5.43 GB, longest task 35 -> 19 s, peak JVM execution memory of a task 1007 -> 1208 MB; with hot keys, at 1 GB of input CPU 823 -> 745 s, shuffle 2.20 -> 1.29 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 1309 -> 604 MB.

@@ -5,36 +5,42 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statmirror.operators.relational import latest_per_group
+from statmirror.operators.relational import latest_per_group, stack
 from statmirror.operators.series import KEY, by_series, keyed_rows
 from statmirror.operators.skew import Timeline
 
 # Of several landed rows with one key, the greatest by these columns holds.
 LANDING_ORDER = ["landed_at", "file_id", "line_no"]
 
+# These columns tell releases apart and put them in order.
+RELEASE = ["released_at", "release_id"]
+
 
 def revision_history(observations: DataFrame) -> DataFrame:
     """For each key whose value ever changed between releases: how often, how far and when."""
-    release = ["released_at", "release_id"]
-    timeline = Timeline(observations, KEY, *release)
-    printed = (
-        timeline.gather(keyed_rows(observations, *release, "value"))
-        .groupBy(*KEY, *release)
-        .agg(F.max("value").alias("value"))
-    )
+    timeline = Timeline(observations, KEY, *RELEASE, group=["series_id"])
+    rows = keyed_rows(observations, *RELEASE, "value")
+    # With the cells that a series' lines share side by side, the shuffle compresses them as one.
+    rows = rows.select("period", "series_id", *RELEASE, "value", "year")
+    return stack(*(_revised_keys(*part) for part in timeline.split(rows)))
+
+
+def _revised_keys(timeline: Timeline, rows: DataFrame) -> DataFrame:
+    # This shares the sort of the look back, where an aggregate would hash nearly every row too.
+    printed = latest_per_group(timeline.gather(rows), [*timeline.keys, *RELEASE], ["value"])
     steps = timeline.with_previous(printed, "value").where(F.col("previous").isNotNull())
 
     value, previous = F.col("value"), F.col("previous.value")
     is_revision = ~value.eqNullSafe(previous)
-    history = steps.groupBy(*KEY).agg(
+    history = steps.groupBy(*timeline.keys).agg(
         (F.count("*") + 1).alias("releases"),
         F.count_if(is_revision).alias("revisions"),
         F.min("previous")["value"].alias("first_value"),
-        F.max(F.struct(*release, "value"))["value"].alias("latest_value"),
+        F.max(F.struct(*RELEASE, "value"))["value"].alias("latest_value"),
         F.max(F.abs(value - previous)).alias("largest_step"),
         F.max(F.when(is_revision, F.col("released_at"))).alias("last_revised_at"),
     )
-    return history.where(F.col("revisions") > 0)
+    return history.where(F.col("revisions") > 0).drop("_salt")
 
 
 def upsert(current: DataFrame, landed: DataFrame) -> DataFrame:

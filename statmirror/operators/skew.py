@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from copy import copy
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -36,12 +37,32 @@ MEDIAN_BUCKET_BITS = 16
 NUMBER_ROW_BYTES = 40
 
 
-def tasks_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """Count the keys. Gives the number of tasks that a row's key needs, or None if none is hot."""
-    typed_keys = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
-    bucket = F.pmod(F.xxhash64(*typed_keys), F.lit(KEY_BUCKETS)).cast("int")
-    counts = dict(rows.groupBy(bucket).count().collect())
-    fair_share = max(_setting(rows, HOT_KEY_ROWS_SETTING), 2 * sum(counts.values()) / KEY_BUCKETS)
+def count_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[dict[int, int]]:
+    """For each set of key columns the number of rows per hash bucket, all from one scan."""
+    buckets = F.array(*(_key_bucket(rows, keys) for keys in key_sets))
+    counted = rows.select(F.posexplode(buckets)).groupBy("pos", "col").count().collect()
+    return [
+        {bucket: count for position, bucket, count in counted if position == wanted}
+        for wanted in range(len(key_sets))
+    ]
+
+
+def tasks_per_key(
+    rows: DataFrame,
+    keys: Sequence[str],
+    counts: dict[int, int] | None = None,
+    most_rows: float = math.inf,
+) -> Column | None:
+    """The number of tasks that a row's key needs, or None if none is hot.
+
+    This counts the keys, unless it is given their ``counts`` from :func:`count_keys`.
+    ``most_rows`` lowers the session's limit on the rows of one key in a task.
+    """
+    bucket = _key_bucket(rows, keys)
+    if counts is None:
+        counts = dict(rows.groupBy(bucket).count().collect())
+    limit = min(_setting(rows, HOT_KEY_ROWS_SETTING), most_rows)
+    fair_share = max(limit, 2 * sum(counts.values()) / KEY_BUCKETS)
     tasks = [math.ceil(counts.get(number, 1) / fair_share) for number in range(KEY_BUCKETS)]
     if max(tasks) == 1:
         return None
@@ -128,15 +149,48 @@ class Timeline:
     An ordinary key is one window partition. A hot key is cut into seconds: each second is
     summed up, the summaries are scanned in order, and each second starts from what the earlier
     ones carry in. Hot keys are looked for once, in the ``rows`` given here.
+
+    ``group`` names a part of the key whose rows :meth:`gather` keeps together, since rows that are
+    alike compress well in a shuffle. The keys of a group that is hot, or larger than an average
+    task, are spread by a column ``_salt``. To aggregate the gathered rows without another shuffle,
+    use the attribute ``keys``, which includes it.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], time: str, row_id: str):
-        self._keys, self._time, self._order = list(keys), time, [time, row_id]
-        self._tasks = tasks_per_key(rows, keys)
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        time: str,
+        row_id: str,
+        group: Sequence[str] = (),
+    ):
+        self._time, self._order = time, [time, row_id]
+        self._group, self._salt, key_counts = list(group or keys), {}, None
+        if group:
+            key_counts, group_counts = count_keys(rows, keys, group)
+            partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            task_rows = sum(group_counts.values()) // partitions + 1
+            group_tasks = tasks_per_key(rows, group, group_counts, most_rows=task_rows)
+            if group_tasks is not None:
+                self._salt = {"_salt": F.when(group_tasks > 1, F.hash(*keys))}
+        self._tasks = tasks_per_key(rows, keys, key_counts)
+        self.keys = [*keys, *self._salt]
+
+    def split(self, rows: DataFrame) -> list[tuple[Timeline, DataFrame]]:
+        """The ordinary keys' rows and the hot keys', if any, each with a timeline for them.
+
+        Treated apart, the ordinary keys are spared the further shuffles that hot ones need.
+        """
+        if self._tasks is None:
+            return [(self, rows)]
+        is_hot, ordinary = self._tasks > 1, copy(self)
+        ordinary._tasks = None
+        return [(ordinary, rows.where(~is_hot)), (self, rows.where(is_hot))]
 
     def gather(self, rows: DataFrame) -> DataFrame:
-        """If no key is hot, shuffle by key now, so that deduplicating first costs no second one."""
-        return rows.repartition(*self._keys) if self._tasks is None else rows
+        """If no key is hot, shuffle now, so that deduplicating first costs no second shuffle."""
+        rows = rows.withColumns(self._salt)
+        return rows.repartition(*self._group, *self._salt) if self._tasks is None else rows
 
     def with_previous(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add ``previous``: the time, id and ``columns`` of the key's row before, if any."""
@@ -158,7 +212,7 @@ class Timeline:
         summarize: Callable[[str], Column],
         scan: Callable[[WindowSpec], Column],
     ) -> DataFrame:
-        keys = self._keys
+        keys = self.keys
         if self._tasks is None:
             return rows.withColumn(name, scan(_ordered(keys, *self._order)))
 
@@ -232,6 +286,11 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) ->
     return dealt.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
+def _key_bucket(rows: DataFrame, keys: Sequence[str]) -> Column:
+    typed_keys = [F.col(key).cast(rows.schema[key].dataType) for key in keys]
+    return F.pmod(F.xxhash64(*typed_keys), F.lit(KEY_BUCKETS)).cast("int")
+
+
 def _ordered(partition: Sequence[str], *order: str) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*order)
 

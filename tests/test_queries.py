@@ -31,6 +31,7 @@ EXACT = [name for name in QUERIES if name not in TESTED_ELSEWHERE]
 SIZE_AWARE = [
     "export_joined_report",
     "population_revisions",
+    "observation_revisions",
     "crawl_coverage",
     "detect_moved_files",
     "audit_mirror",

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
+import pytest
+
+from statmirror.operators.skew import HOT_KEY_ROWS_SETTING
 from statmirror.plans import series
-from tests.support import assert_rows, plan_of, write_tables
+from statmirror.session import changed_settings
+from tests.support import assert_rows, plan_of, shuffled_bytes, write_tables
 
 
 def day(number: int) -> datetime:
@@ -46,3 +51,57 @@ def test_annual_averages_count_only_the_current_numbers_of_full_keys(spark, tmp_
     ]
     found = series.annual_average_check(spark, write_tables(tmp_path, observations=rows))
     assert_rows(found, [("twice", 2020, "Q05", 9.0, 2.5, 6.5)])
+
+
+def test_revisions_take_one_shuffle_by_series_and_one_sort(spark, sample_tables):
+    plan = plan_of(series.observation_revisions(spark, sample_tables))
+    assert re.search(r"Exchange hashpartitioning\(series_id#\d+, (_salt#\d+, )?\d+\)", plan)
+    assert plan.count("Exchange") == plan.count("Sort [") == 1 and "HashAggregate" not in plan
+
+
+def test_a_hot_key_costs_the_other_keys_no_further_shuffle(spark, tmp_path):
+    years = [(f"S{n // 30}", str(1990 + n % 30), *map(str, range(n, n + 4))) for n in range(9000)]
+    rows = [row for year in years for row in quarters(*year)]
+    rows += [line("hot", "2020", "Q01", str(n), release=1 + n % 20) for n in range(1000)]
+    tables = write_tables(tmp_path, observations=rows)
+
+    def shuffled(hot_key_rows: int) -> int:
+        with changed_settings(spark, {HOT_KEY_ROWS_SETTING: str(hot_key_rows)}):
+            return shuffled_bytes(spark, series.observation_revisions(spark, tables).collect)
+
+    assert shuffled(hot_key_rows=900) < 1.2 * shuffled(hot_key_rows=len(rows))
+
+
+@pytest.mark.parametrize(
+    "settings",
+    [{"spark.sql.shuffle.partitions": "1"}, {}, {HOT_KEY_ROWS_SETTING: "3"}],
+    ids=["whole series", "spread series", "hot keys"],
+)
+def test_revisions_of_odd_rows_do_not_depend_on_what_is_hot(spark, tmp_path, settings):
+    def releases(series_id, year, period, *values) -> list[tuple]:
+        return [line(series_id, year, period, value, n) for n, value in enumerate(values, 1)]
+
+    rows = [
+        *releases("A", "2020", "Q01", "1", "1.0", "4", "4") * 2,
+        *releases("A", "2020", "Q02", None, "2", "-"),
+        *releases("A", "2020", "Q03", None, "NaN"),
+        *releases("B", "2020", "q1", "5", "3"),
+        line(" B ", "2020", "q1", "7", release=2),
+        line("B", "2020", "q1", None, release=2),
+        line("C", "2020", "A01", "1"),
+        ("C", "2020", "A01", "2", None, 0, day(1)),
+        *releases(None, "2020", "Q01", "1", "2"),
+        *releases("D", None, "Q01", "1", "2"),
+        *releases("D", "2020", "", "1", "2"),
+    ]
+    with changed_settings(spark, settings):
+        found = series.observation_revisions(spark, write_tables(tmp_path, observations=rows))
+    assert_rows(
+        found,
+        [
+            ("A", 2020, "Q01", 4, 1, 1.0, 4.0, 3.0, day(3)),
+            ("A", 2020, "Q02", 3, 2, None, None, None, day(3)),
+            ("B", 2020, "q1", 2, 1, 5.0, 7.0, 2.0, day(2)),
+            ("C", 2020, "A01", 2, 1, 2.0, 1.0, 1.0, day(1)),
+        ],
+    )

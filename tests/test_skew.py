@@ -71,6 +71,15 @@ def test_a_hot_timeline_carries_across_its_pieces(spark, as_if_large):
     assert_rows(rows, map(looking_back, entries))
 
 
+def test_a_timeline_gathers_whole_groups_but_spreads_a_large_one(spark, lopsided):
+    rows = lopsided.selectExpr("key", "id % 101 AS part", "timestamp_seconds(id) AS time", "id")
+    with changed_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        timeline = skew.Timeline(rows, ["key", "part"], "time", "id", group=["key"])
+        placed = timeline.gather(rows).select("key", F.spark_partition_id()).distinct()
+        tasks = dict(placed.groupBy("key").count().collect())
+    assert tasks.pop(0) >= 4 and set(tasks.values()) == {1}
+
+
 def test_medians_are_exact_within_and_across_buckets(spark):
     rng = random.Random(3)
     groups = {
